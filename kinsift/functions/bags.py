@@ -7,34 +7,30 @@ A bag is a struct of three parallel arrays: its distinct `elements` in ascending
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kinsift.functions.arrays import flatten
+from kinsift.functions.hashing import content_key
 
-def collect_bag(element: str, count: str | None = None, weight: str | None = None) -> Column:
-    """Aggregate the rows of one record, one for each distinct element, into its bag."""
-    entry = F.struct(
-        F.col(element).cast("int").alias("element"),
-        (F.col(count) if count else F.lit(1)).cast("int").alias("count"),
-        (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
-    )
-    entries = F.sort_array(F.collect_list(entry))
-    return F.struct(
-        entries["element"].alias("elements"), entries["count"].alias("counts"), entries["weight"].alias("weights")
-    )
+# Scores that are sums of real numbers tie when they agree to this many decimals; ratios of integers are exact.
+TIE_DECIMALS = {"cosine": 9, "weighted_minmax": 9}
 
 
 def set_of(elements: Column) -> Column:
-    """The bag that holds each element of an ascending array once."""
-    distinct = F.array_distinct(elements)
-    ones = F.array_repeat(F.lit(1), F.size(distinct))
-    return F.struct(distinct.alias("elements"), ones.alias("counts"), ones.cast("array<double>").alias("weights"))
+    """The bag that holds each element of a strictly ascending array once."""
+    counts, weights = (F.array_repeat(F.lit(one), F.size(elements)) for one in (1, 1.0))
+    return F.struct(elements.alias("elements"), counts.alias("counts"), weights.alias("weights"))
 
 
 def bag_digest(bag: Column) -> Column:
     """128 bits that identify a bag by its elements and counts, on which its weights depend."""
-    return F.unhex(F.md5(F.concat(bag["elements"].cast("string"), bag["counts"].cast("string"))))
+    return content_key(bag["elements"], bag["counts"])
 
 
 def shared_elements(a: Column, b: Column) -> Column:
@@ -50,19 +46,17 @@ def jaccard(a: Column, b: Column) -> Column:
 
 def minmax(a: Column, b: Column) -> Column:
     """The sum of the smaller counts divided by the sum of the larger ones."""
-    return _smaller_over_larger(_by_element(a, a["counts"]), _by_element(b, b["counts"]))
+    return _paired_score(a, b, "minmax")
 
 
 def weighted_minmax(a: Column, b: Column) -> Column:
     """MinMax with every count multiplied by its element's weight."""
-    return _smaller_over_larger(_by_element(a, _masses(a)), _by_element(b, _masses(b)))
+    return _paired_score(a, b, "weighted_minmax")
 
 
 def cosine(a: Column, b: Column) -> Column:
     """The cosine of the two vectors of count times weight."""
-    dot = _total_over_elements(_by_element(a, _masses(a)), _by_element(b, _masses(b)), lambda x, y: x * y)
-    squares = [_total(F.transform(_masses(bag), lambda mass: mass * mass)) for bag in (a, b)]
-    return F.try_divide(dot, F.sqrt(squares[0] * squares[1]))
+    return _paired_score(a, b, "cosine")
 
 
 MEASURES: dict[str, Callable[[Column, Column], Column]] = {
@@ -72,9 +66,6 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "weighted_minmax": weighted_minmax,
 }
 
-# Scores that are sums of real numbers tie when they agree to this many decimals; ratios of integers are exact.
-TIE_DECIMALS = {"cosine": 9, "weighted_minmax": 9}
-
 
 def comparable(score: Column | str, measure: str) -> Column:
     """A score in the form it is ranked by, so that the order of summation cannot break a tie."""
@@ -82,30 +73,51 @@ def comparable(score: Column | str, measure: str) -> Column:
     return F.round(score, TIE_DECIMALS[measure]) if measure in TIE_DECIMALS else score
 
 
-def _masses(bag: Column) -> Column:
-    return F.zip_with(bag["counts"], bag["weights"], lambda count, weight: count * weight)
-
-
-def _by_element(bag: Column, values: Column) -> Column:
-    return F.map_from_arrays(bag["elements"], values.cast("array<double>"))
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
-def _total_over_elements(a: Column, b: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    zero = F.lit(0.0)
-    combined = F.map_zip_with(a, b, lambda _, x, y: combine(F.coalesce(x, zero), F.coalesce(y, zero)))
-    return _total(F.map_values(combined))
-
-
-def _smaller_over_larger(a: Column, b: Column) -> Column:
-    zero = F.lit(0.0)
-    pairs = F.map_values(F.map_zip_with(a, b, lambda _, x, y: F.array(F.coalesce(x, zero), F.coalesce(y, zero))))
-    return F.aggregate(
-        pairs,
-        F.array(zero, zero),
-        lambda sums, pair: F.array(sums[0] + F.array_min(pair), sums[1] + F.array_max(pair)),
-        lambda sums: F.try_divide(sums[0], sums[1]),
-    )
+@dataclass(frozen=True)
+class BagBatch:
+    """An Arrow batch of bags laid end to end, with what each entry is worth under one measure."""
+
+    measure: str
+    elements: np.ndarray
+    values: np.ndarray
+    bounds: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, bags: pa.Array | pa.ChunkedArray, measure: str) -> BagBatch:
+        """Unpack a column of bags."""
+        elements, bounds = flatten(pc.struct_field(bags, "elements"))
+        values = np.ones(len(elements))
+        if measure != "jaccard":
+            values *= flatten(pc.struct_field(bags, "counts"))[0]
+        if measure in ("cosine", "weighted_minmax"):
+            values *= flatten(pc.struct_field(bags, "weights"))[0]
+        return cls(measure, elements, values, bounds, np.repeat(np.arange(len(bags)), np.diff(bounds)))
+
+    def overlap(self, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """What two values of one element contribute to the overlap of their bags."""
+        return own * other if self.measure == "cosine" else np.minimum(own, other)
+
+    def sizes(self) -> np.ndarray:
+        """Each bag's overlap with itself."""
+        return np.bincount(self.owners, self.overlap(self.values, self.values), len(self.bounds) - 1)
+
+    def divisor(self, shared: np.ndarray, own_size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+        """What the overlap of two bags is divided by to give their score."""
+        return np.sqrt(own_size * other_size) if self.measure == "cosine" else own_size + other_size - shared
+
+
+def _paired_score(a: Column, b: Column, measure: str) -> Column:
+    """Score pairs in NumPy, which is about ten times faster than zipping two maps with Spark's lambdas."""
+
+    @F.arrow_udf("double")
+    def score(left_bags: pa.Array, right_bags: pa.Array) -> pa.Array:
+        left, right = BagBatch.of(left_bags, measure), BagBatch.of(right_bags, measure)
+        entries = [(side.owners << 32) + side.elements for side in (left, right)]
+        _, in_left, in_right = np.intersect1d(*entries, assume_unique=True, return_indices=True)
+        overlaps = left.overlap(left.values[in_left], right.values[in_right])
+        shared = np.bincount(left.owners[in_left], overlaps, len(left_bags))
+        divisor = left.divisor(shared, left.sizes(), right.sizes())
+        return pa.array(shared / np.where(divisor > 0, divisor, 1.0), mask=divisor <= 0)
+
+    return score(a, b)

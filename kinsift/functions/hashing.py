@@ -32,6 +32,11 @@ def seeded_uniform(seed: int, *keys: Column | str) -> Column:
     return F.shiftrightunsigned(seeded_hash(seed, *keys), 11) / float(2**53)
 
 
+def content_key(*values: Column | str) -> Column:
+    """16 bytes that equal values share and that, in any real table, no others do."""
+    return F.unhex(F.concat(*(F.lpad(F.hex(seeded_hash(seed, *values)), 16, "0") for seed in (0, 1))))
+
+
 def division_bucket(key: Column, n_buckets: int) -> Column:
     """The division method: key mod m."""
     return F.pmod(key, F.lit(n_buckets))

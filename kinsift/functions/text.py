@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MIN_TERM_LENGTH = 3
-
 _SPACE = r"\p{IsWhite_Space}"
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
@@ -33,14 +31,14 @@ def letters_and_numbers(text: Column | str) -> Column:
 
 def clean_words(text: Column | str) -> Column:
     """The words between white space, reduced to their letters and numbers, in lower case. None is empty."""
-    cleaned = F.lower(F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}{_SPACE}]+", ""))
-    return F.regexp_extract_all(cleaned, F.lit(f"[^{_SPACE}]+"), 0)
+    cleaned = F.lower(F.regexp_replace(text, rf"[^a-z \p{{L}}\p{{N}}{_SPACE}]", ""))
+    return F.array_remove(F.split(cleaned, _SPACE), "")
 
 
-def index_terms(text: Column | str) -> Column:
-    """The runs of three or more word characters that remain once decimal digits are deleted."""
-    without_digits = F.regexp_replace(text, r"\p{Nd}+", "")
-    return F.regexp_extract_all(without_digits, F.lit(f"{_WORD_CHARACTER}{{{MIN_TERM_LENGTH},}}"), 0)
+def runs_without_digits(word: Column) -> Column:
+    """The runs of word characters that remain once decimal digits are deleted. Most words need no such work."""
+    runs = F.regexp_extract_all(F.regexp_replace(word, r"\p{Nd}+", ""), F.lit(f"{_WORD_CHARACTER}+"), 0)
+    return F.when(word.rlike(r"\A[a-z]++\z"), F.array(word)).otherwise(runs)
 
 
 def sentences(text: Column | str) -> Column:

@@ -100,10 +100,12 @@ def nearest_rows(
 
 
 def roughly_nearest_rows(points: np.ndarray, others: np.ndarray, k: int) -> np.ndarray:
-    """For each point, up to `k` rows of `others` at the least Euclidean distance, in no order and ties open."""
+    """For each point, the up to `k` rows of `others` with the least `squared_distances`, in no order."""
     last = min(k, len(others)) - 1
+    earlier_rows_first = 1 + np.arange(len(others)) * 2.0**-50
     blocks = np.array_split(points, math.ceil(len(points) * len(others) / _MATRIX_CELLS))
-    return np.vstack([np.argpartition(squared_distances(block, others), last)[:, : last + 1] for block in blocks])
+    squares = (squared_distances(block, others) * earlier_rows_first for block in blocks)
+    return np.vstack([np.argpartition(block, last)[:, : last + 1].copy() for block in squares])
 
 
 @dataclass(frozen=True)

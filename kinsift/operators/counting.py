@@ -1,10 +1,13 @@
-"""Counting within rows."""
+"""From arrays to counted rows, and from counted rows to bags."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinsift.functions.bags import set_of
 from kinsift.functions.records import with_parsed
 
 
@@ -21,3 +24,15 @@ def count_items(rows: DataFrame, items: str, item: str, count: str) -> DataFrame
         F.expr("_sorted[_end - 1]").alias(item),
         F.expr("_end - _edges[_run - 1]").alias(count),
     )
+
+
+def collect_bags(rows: DataFrame, keys: Sequence[str], element: str, count: str | None, weight: str | None) -> DataFrame:
+    """`keys` and `bag`, from one row per record and distinct `element`. Without a `count`, the bag is a plain set."""
+    item, entries = F.col(element).cast("int"), F.col("entries")
+    if count is None:
+        entry, bag = item, set_of(entries)
+    else:
+        amounts = F.col(count).cast("int").alias("counts"), (F.col(weight) if weight else F.lit(1.0)).alias("weights")
+        entry = F.struct(item.alias("elements"), *amounts)
+        bag = F.struct(*(entries[name].alias(name) for name in ("elements", "counts", "weights")))
+    return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries")).select(*keys, bag.alias("bag"))

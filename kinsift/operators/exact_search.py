@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinsift.functions.arrays import flatten, to_matrix
-from kinsift.functions.bags import MEASURES, TIE_DECIMALS
+from kinsift.functions.bags import MEASURES, TIE_DECIMALS, BagBatch
 from kinsift.functions.vectors import METRICS, nearest_rows
 from kinsift.operators.ranking import top_rows_per_group
 from kinsift.storage import materialize_measured
@@ -38,9 +38,9 @@ def most_similar(queries: DataFrame, base: DataFrame, measure: str, k: int) -> D
     """
     if measure not in MEASURES:
         raise ValueError(f"unknown measure {measure!r}")
-    decimals = TIE_DECIMALS.get(measure)
-    queries, base = (rows.select("id", "bag.*") for rows in (queries, base))
-    found = _search(queries, base, F.size("elements"), partial(_search_bags, measure, k, decimals), k, decimals)
+    queries, base = (rows.select("id", "bag") for rows in (queries, base))
+    search = partial(_search_bags, measure, k)
+    found = _search(queries, base, F.size("bag.elements"), search, k, TIE_DECIMALS.get(measure))
     return found.select("query_id", "id", (-F.col("cost")).alias("score"), "rank")
 
 
@@ -112,35 +112,25 @@ def _keep_best(found: pa.Table, k: int) -> pa.Table:
     return found.filter(np.concatenate((np.ones(min(k, len(owners)), bool), owners[k:] != owners[:-k])))
 
 
-def _search_bags(
-    measure: str, k: int, decimals: int | None, queries: pa.Table, shard: pa.Table
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    elements, values, bounds, sizes = _unpack(shard, measure)
-    by_element = np.argsort(elements, kind="stable")
-    posted_rows, posted_values = np.repeat(np.arange(len(shard)), np.diff(bounds))[by_element], values[by_element]
-    wanted, query_values, query_bounds, query_sizes = _unpack(queries, measure)
-    starts, ends = (np.searchsorted(elements[by_element], wanted, side) for side in ("left", "right"))
-    combine = np.multiply if measure == "cosine" else np.minimum
-
-    for first, last, query_size in zip(query_bounds, query_bounds[1:], query_sizes):
-        lists = [slice(0, 0), *map(slice, starts[first:last].tolist(), ends[first:last].tolist())]
-        own_values = np.repeat(query_values[first:last], ends[first:last] - starts[first:last])
-        terms = combine(np.concatenate([posted_values[part] for part in lists]), own_values)
-        shared = np.bincount(np.concatenate([posted_rows[part] for part in lists]), terms)
+def _search_bags(measure: str, k: int, queries: pa.Table, shard: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    asked, stored = BagBatch.of(queries["bag"], measure), BagBatch.of(shard["bag"], measure)
+    by_element = np.argsort(stored.elements, kind="stable")
+    posted_rows, posted_values, sizes = stored.owners[by_element], stored.values[by_element], stored.sizes()
+    starts, ends = (np.searchsorted(stored.elements[by_element], asked.elements, side) for side in ("left", "right"))
+
+    for own, own_size in zip(map(slice, asked.bounds, asked.bounds[1:]), asked.sizes()):
+        lists = [slice(0, 0), *map(slice, starts[own].tolist(), ends[own].tolist())]
+        own_values = np.repeat(asked.values[own], ends[own] - starts[own])
+        overlaps = asked.overlap(own_values, np.concatenate([posted_values[part] for part in lists]))
+        shared = np.bincount(np.concatenate([posted_rows[part] for part in lists]), overlaps)
         rows = np.flatnonzero(shared > 0)
-        shared, size = shared[rows], sizes[rows]
-        cost = -shared / (np.sqrt(query_size * size) if measure == "cosine" else query_size + size - shared)
-        ranked_by = cost if decimals is None else cost.round(decimals)
-        close = np.flatnonzero(ranked_by <= np.partition(ranked_by, k - 1)[k - 1]) if len(rows) > k else np.arange(len(rows))
-        best = close[np.argsort(ranked_by[close], kind="stable")[:k]]
+        shared = shared[rows]
+        cost = -shared / asked.divisor(shared, own_size, sizes[rows])
+        best = _smallest(cost.round(TIE_DECIMALS[measure]) if measure in TIE_DECIMALS else cost, k)
         yield rows[best], cost[best]
 
 
-def _unpack(bags: pa.Table, measure: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All elements, what each is worth under the measure, the bags' bounds, and each bag's total or squared norm."""
-    elements, bounds = flatten(bags["elements"])
-    values = np.ones(len(elements)) if measure == "jaccard" else flatten(bags["counts"])[0].astype(np.float64)
-    if measure in ("cosine", "weighted_minmax"):
-        values = values * flatten(bags["weights"])[0]
-    owners = np.repeat(np.arange(len(bags)), np.diff(bounds))
-    return elements, values, bounds, np.bincount(owners, values**2 if measure == "cosine" else values, len(bags))
+def _smallest(values: np.ndarray, k: int) -> np.ndarray:
+    """The places of the `k` smallest values, ties going to the earlier place."""
+    close = np.flatnonzero(values <= np.partition(values, k - 1)[k - 1]) if len(values) > k else np.arange(len(values))
+    return close[np.argsort(values[close], kind="stable")[:k]]

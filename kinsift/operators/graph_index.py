@@ -6,7 +6,7 @@ ever thinner random layers of the vectors add ever longer links. The index is a
 * `params`: the number of links chosen per vector and layer.
 * `nodes`: `id`, `vec` and `links`, an array of (`id`, `rank`). The links up to a rank form the graph that fewer links
   per vector would have given.
-* `entries`: the ids of the topmost nodes, where every walk starts.
+* `entries`: `id` and `vec` of the topmost nodes, where every walk starts.
 """
 
 from __future__ import annotations
@@ -16,23 +16,25 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.functions.hashing import DEFAULT_SEED, seeded_uniform
 from kinsift.functions.vectors import distance
+from kinsift.operators.exact_search import nearest_vectors
 from kinsift.operators.joins import broadcast_if_small
 from kinsift.operators.neighbor_graph import distinct_vectors, near_links
 from kinsift.operators.ranking import top_rows_per_group
 from kinsift.operators.settings import each_setting
-from kinsift.storage import load_params, materialize_counted, materialize_measured, save_params
+from kinsift.storage import load_params, materialize, materialize_counted, materialize_measured, save_params, save_table
 
 # Each layer holds one in so many vectors of the layer below.
 LAYER_RATIO = 12
-ENTRY_POINTS = 256
+# About so many nodes are entry points, which every query is measured against.
+ENTRY_POINTS = 512
 
 _WALK = ["n_links", "beam", "query_id"]
-_NODES = "id bigint, vec array<float>, links array<struct<id: bigint, rank: int>>"
+_NODES = "id bigint, vec array<float>, links array<struct<id: bigint, rank: int>>, is_entry boolean"
 _FINDS = "array<struct<distance: double, id: bigint, links: array<bigint>>>"
 
 
@@ -60,9 +62,10 @@ class GraphIndex:
         n_layers = 1 + math.ceil(math.log(max(n_nodes / ENTRY_POINTS, 1), LAYER_RATIO))
         layered = each_setting(nodes, layer=range(n_layers)).where(luck < F.pow(1.0 / LAYER_RATIO, "layer"))
         links = _both_ways(near_links(layered, params.n_links, params.seed), params.n_links)
-        linked = nodes.join(links, "id", "left").withColumn("links", F.coalesce("links", F.array()))
-        linked.sortWithinPartitions("id").write.mode("overwrite").parquet(f"{path}/nodes")
-        nodes.select("id").orderBy(luck, "id").limit(ENTRY_POINTS).write.mode("overwrite").parquet(f"{path}/entries")
+        is_entry = luck < ENTRY_POINTS / max(n_nodes, 1)
+        columns = {"links": F.coalesce("links", F.array()), "is_entry": is_entry}
+        save_table(nodes.join(links, "id", "left").withColumns(columns), f"{path}/nodes")
+        save_table(nodes.where(is_entry).repartition(1), f"{path}/entries")
         save_params(base.sparkSession, params, f"{path}/params")
         return cls(base.sparkSession, path, params)
 
@@ -87,34 +90,27 @@ class GraphIndex:
         """
         if max(link_counts) > self.params.n_links:
             raise ValueError(f"the graph was built with {self.params.n_links} links per vector")
-        queries = queries.select(F.col("id").alias("query_id"), F.col("vec").alias("query_vec"))
-        queries, sizes = materialize_measured(queries, n_queries=F.count("*"), n_values=F.sum(F.size("query_vec")))
-        entries = self.spark.read.schema("id bigint").parquet(f"{self.path}/entries").take(ENTRY_POINTS)
-        walks = each_setting(queries.select("query_id"), n_links=link_counts, beam=beams).withColumns(
-            {
-                "finds": F.array().cast(_FINDS),
-                "measured": F.array().cast("array<bigint>"),
-                "frontier": F.expr(f"array({', '.join(f'{row.id}L' for row in entries)})").cast("array<bigint>"),
-            }
-        )
-        n_steps = sizes["n_queries"] * len(link_counts) * len(beams) * len(entries)
-        query_vectors, nodes = broadcast_if_small(queries, sizes["n_values"]), self.nodes()
-        finished, is_done = [walks.limit(0)], F.size("frontier") == 0
-        while n_steps:
-            walks, totals = materialize_measured(_hop(walks, n_steps, nodes, query_vectors), n=F.sum(F.size("frontier")))
+        queries, sizes = materialize_measured(queries.select("id", "vec"), n_values=F.sum(F.size("vec")))
+        query_vectors = broadcast_if_small(queries.toDF("query_id", "query_vec"), sizes["n_values"])
+        entries = self.spark.read.schema("id bigint, vec array<float>").parquet(f"{self.path}/entries")
+        nodes, is_done = self.nodes(), F.size("frontier") == 0
+
+        walks, finished = _first_steps(queries, entries, link_counts, beams), []
+        while True:
+            walks, totals = materialize_measured(walks, n_steps=F.sum(F.size("frontier")))
             finished.append(walks.where(is_done))
-            walks, n_steps = walks.where(~is_done), totals["n"]
-        finds = reduce(DataFrame.unionByName, finished).select(
-            *_WALK, F.posexplode("finds"), F.size("measured").cast("bigint").alias("n_candidates")
-        )
+            if not totals["n_steps"]:
+                break
+            walks = _hop(walks.where(~is_done), totals["n_steps"], nodes, query_vectors)
+        n_candidates = (F.col("n_beyond_entries") + entries.count()).alias("n_candidates")
+        finds = reduce(DataFrame.unionByName, finished).select(*_WALK, F.posexplode("finds"), n_candidates)
         return finds.select(*_WALK, "col.id", "col.distance", (F.col("pos") + 1).alias("rank"), "n_candidates")
 
 
 def _both_ways(chosen: DataFrame, n_links: int) -> DataFrame:
     """Each node's `links` over all layers: those it chose, and links back to the nodes that rank it highest."""
-    forward = chosen.select("layer", "id", F.posexplode("links")).select(
-        "layer", F.col("id").alias("source"), F.col("col.id").alias("target"), (F.col("pos") + 1).alias("rank")
-    )
+    targets = materialize(chosen.selectExpr("layer", "id AS source", "links.id AS targets"))
+    forward = targets.select("*", F.posexplode("targets")).selectExpr("layer", "source", "col AS target", "pos + 1 AS rank")
     back = top_rows_per_group(forward, ["layer", "target"], ["rank", "source"], n_links, "place")
     links = forward.drop("layer").union(back.select("target", "source", F.greatest("rank", "place")))
     ranked = links.groupBy("source", "target").agg(F.min("rank").alias("rank"))
@@ -122,22 +118,32 @@ def _both_ways(chosen: DataFrame, n_links: int) -> DataFrame:
     return ranked.groupBy(F.col("source").alias("id")).agg(F.sort_array(F.collect_list(link)).alias("links"))
 
 
+def _first_steps(queries: DataFrame, entries: DataFrame, link_counts: Sequence[int], beams: Sequence[int]) -> DataFrame:
+    """Walks that are about to visit their query's nearest entry points."""
+    nearest = nearest_vectors(queries, entries, max(beams)).groupBy("query_id")
+    starts = nearest.agg(F.sort_array(F.collect_list(F.struct("rank", "id")))["id"].alias("starts"))
+    return each_setting(starts, n_links=link_counts, beam=beams).selectExpr(
+        *_WALK,
+        f"CAST(array() AS {_FINDS}) AS finds",
+        "CAST(array() AS array<bigint>) AS measured",
+        "0L AS n_beyond_entries",
+        "slice(starts, 1, beam) AS frontier",
+    )
+
+
 def _hop(walks: DataFrame, n_steps: int, nodes: DataFrame, query_vectors: DataFrame) -> DataFrame:
     """Measure every walk's frontier, keep its nearest finds, and make their unmeasured links the new frontier."""
-
-    def is_followed(link: Column) -> Column:
-        return link["rank"] <= F.col("n_links")
-
-    steps = broadcast_if_small(walks.select(*_WALK, F.explode("frontier").alias("id")), n_steps)
-    find = F.struct(distance("query_vec", "vec").alias("distance"), "id", F.filter("links", is_followed)["id"].alias("links"))
-    fresh = nodes.join(steps, "id").join(query_vectors, "query_id").select(*_WALK, F.array(find).alias("finds"))
-    earlier = walks.select(*_WALK, "finds", F.concat("measured", "frontier").alias("measured"))
-    merged = (
-        earlier.unionByName(fresh, allowMissingColumns=True)
-        .groupBy(*_WALK)
-        .agg(
-            F.slice(F.sort_array(F.flatten(F.collect_list("finds"))), 1, F.col("beam")).alias("finds"),
-            F.any_value("measured", ignoreNulls=True).alias("measured"),
-        )
+    steps = walks.selectExpr(*_WALK, "get(finds, beam - 1).distance AS to_beat", "explode(frontier) AS id")
+    reached = nodes.join(broadcast_if_small(steps, n_steps), "id").join(query_vectors, "query_id")
+    find = "named_struct('distance', distance, 'id', id, 'links', filter(links, link -> link.rank <= n_links).id)"
+    fresh = reached.withColumn("distance", distance("query_vec", "vec")).selectExpr(
+        *_WALK, f"if(distance > to_beat, NULL, array({find}))", "NULL", "if(is_entry, 0, 1)"
+    )
+    earlier = walks.selectExpr(*_WALK, "finds", "concat(measured, frontier) AS measured", "n_beyond_entries")
+    merged = earlier.union(fresh).groupBy(*_WALK)
+    merged = merged.agg(
+        F.expr("slice(sort_array(flatten(collect_list(finds))), 1, beam) AS finds"),
+        F.expr("flatten(collect_list(measured)) AS measured"),
+        F.expr("sum(n_beyond_entries) AS n_beyond_entries"),
     )
-    return merged.withColumn("frontier", F.array_except(F.flatten("finds.links"), "measured"))
+    return merged.selectExpr("*", "array_except(flatten(finds.links), measured) AS frontier")

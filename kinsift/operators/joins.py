@@ -13,6 +13,7 @@ BROADCAST_ROWS = 500_000
 # A key with more rows than this on one side of a join is cut into tiles of about this many rows a side.
 TILE_ROWS = 4_096
 
+_ROWS_PER_TASK = 500_000
 _PAIRS_PER_TASK = 200_000_000
 
 
@@ -47,7 +48,7 @@ def bucket_join(left: DataFrame, right: DataFrame, key: str, n_right: int) -> Da
     spark = left.sparkSession
     n_tasks = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
-        task_count(spark, n_right, BROADCAST_ROWS),
+        task_count(spark, n_right, _ROWS_PER_TASK),
         task_count(spark, totals["n_tiles"] * TILE_ROWS**2, _PAIRS_PER_TASK),
     )
     joined = left.repartition(n_tasks, *keys).join(right.repartition(n_tasks, *keys).hint("merge"), keys)

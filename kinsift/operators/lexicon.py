@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinsift.functions.text import clean_words, index_terms
+from kinsift.functions.text import clean_words, runs_without_digits
 from kinsift.operators.joins import broadcast_if_small
 from kinsift.operators.stop_words import StopWords, in_order
 
@@ -23,6 +23,8 @@ CLASS_TAGS = {
 }
 WORD_CLASSES = ("noun", *CLASS_TAGS)
 
+MIN_TERM_LENGTH = 3
+
 
 def word_class(tag: Column) -> Column:
     """The word class that a part-of-speech tag belongs to."""
@@ -57,8 +59,8 @@ class Analyzer:
     def term_counts(self, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`keys`, `term` and `tf`, the number of times the term occurs in the `text` that the keys identify."""
         words = texts.select(*keys, F.explode(clean_words("text")).alias("word")).join(self._lemmas, "word", "left")
-        terms = words.select(*keys, F.explode(index_terms(F.coalesce("lemma", "word"))).alias("term"))
-        kept = self._stop_words.drop_rows(terms, "term")
+        terms = words.select(*keys, F.explode(runs_without_digits(F.coalesce("lemma", "word"))).alias("term"))
+        kept = self._stop_words.drop_rows(terms.where(F.length("term") >= MIN_TERM_LENGTH), "term")
         return kept.groupBy(*keys, "term").agg(F.count("*").cast("int").alias("tf"))
 
 

@@ -36,7 +36,7 @@ def sweep_settings(
     (queries, n_queries), (base, n_base) = (materialize_counted(distinct_bags(with_bag_key(rows))) for rows in (queries, base))
 
     def sign(bag: str) -> Column:
-        return minhash.signature(F.col(bag), "jaccard", n_bands * stride, seed)
+        return minhash.signature(F.col(bag), "jaccard", n_bands * stride, seed)["values"]
 
     def key(values: str, band: Column) -> Column:
         return minhash.band_key(values, band, F.col("key_length"), stride)

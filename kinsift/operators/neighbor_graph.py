@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinsift.functions.arrays import to_lists, to_matrix
-from kinsift.functions.hashing import DEFAULT_SEED, seeded_bucket, seeded_hash, seeded_uniform
+from kinsift.functions.hashing import DEFAULT_SEED, content_key, seeded_bucket, seeded_uniform
 from kinsift.functions.vectors import lengths, roughly_nearest_rows
 from kinsift.operators.exact_search import nearest_vectors
 from kinsift.operators.joins import broadcast_if_small
@@ -34,14 +34,9 @@ _POINTS_PER_PIECE = 10_000
 _POINTS_PER_TASK = 100_000
 
 
-def vector_key(vec: Column) -> Column:
-    """128 bits that equal vectors share."""
-    return F.struct(seeded_hash(0, vec).alias("high"), seeded_hash(1, vec).alias("low"))
-
-
 def distinct_vectors(vectors: DataFrame, n_ids: int = 1) -> DataFrame:
     """One row per distinct vector: `vec_key`, `vec`, its `n_ids` smallest ids as `first_ids`, and the smallest as `id`."""
-    first = top_rows_per_group(vectors.withColumn("vec_key", vector_key(F.col("vec"))), ["vec_key"], ["id"], n_ids)
+    first = top_rows_per_group(vectors.withColumn("vec_key", content_key("vec")), ["vec_key"], ["id"], n_ids)
     return first.groupBy("vec_key").agg(
         F.min("id").alias("id"), F.any_value("vec").alias("vec"), F.sort_array(F.collect_list("id")).alias("first_ids")
     )
@@ -67,7 +62,7 @@ def neighbor_graph(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Data
         .drop("id")
     )
     others = F.slice(F.filter("shortlist", lambda link: link["id"] != F.col("id")), 1, k)
-    members = vectors.select("id", vector_key(F.col("vec")).alias("vec_key")).join(shortlists, "vec_key")
+    members = vectors.select("id", content_key("vec").alias("vec_key")).join(shortlists, "vec_key")
     return members.select("id", F.posexplode(others)).select(
         "id", F.col("col.id").alias("neighbor_id"), "col.distance", (F.col("pos") + 1).alias("rank")
     )
@@ -128,16 +123,18 @@ def _follow_leaders(crowded: DataFrame, overlap: int, seed: int, n_tasks: int) -
     """One row per point and each of its `overlap` nearest among random leaders of its cell."""
 
     def assign(points: pa.Table, leaders: pa.Table) -> pa.Table:
-        leaders, chosen = leaders.sort_by("id"), np.zeros((len(points), 1), np.int64)
+        leaders, chosen = leaders.sort_by("leader_id"), np.zeros((len(points), 1), np.int64)
         if len(points) and len(leaders):
-            rows = roughly_nearest_rows(to_matrix(points["vec"]), to_matrix(leaders["vec"]), overlap)
-            chosen = leaders["id"].to_numpy()[rows]
+            rows = roughly_nearest_rows(to_matrix(points["vec"]), to_matrix(leaders["leader_vec"]), overlap)
+            chosen = leaders["leader_id"].to_numpy()[rows]
         return points.select(["layer", "id", "vec", "cell"]).append_column("leaders", to_lists(chosen))
 
     n_pieces = F.ceil(F.col("size") / _POINTS_PER_PIECE)
     share = F.least(F.lit(overlap / TARGET_CELL_POINTS), MAX_LEADERS / F.col("size"))
-    leaders = crowded.where(seeded_uniform(seed, "cell", "id") < share).select(
-        F.col("cell").alias("led_cell"), "id", "vec", F.explode(F.sequence(F.lit(0), n_pieces - 1)).alias("led_piece")
+    leaders = (
+        crowded.where(seeded_uniform(seed, "cell", "id") < share)
+        .select("cell", F.explode(F.sequence(F.lit(0), n_pieces - 1)), "id", "vec")
+        .toDF("led_cell", "led_piece", "leader_id", "leader_vec")
     )
     pieces = crowded.withColumn("piece", seeded_bucket(seed, n_pieces, "id"))
     assigned = (

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinsift.operators.joins import broadcast_if_small
-from kinsift.storage import materialize, materialize_counted
+from kinsift.storage import materialize_columns, materialize_counted
 
 Order = Sequence[Column | str]
 
@@ -37,7 +37,8 @@ def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     Adds `_slice`, which rises with the order, and `_place`, which rises by one from row to row within a slice.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return materialize_columns(ordered.withColumns(places))
 
 
 def total_before(amount: Column | str, by: Sequence[str] = ()) -> Column:

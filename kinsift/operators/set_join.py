@@ -1,9 +1,9 @@
 """Exact joins of sets by Jaccard similarity, without comparing all pairs.
 
 Sets of sizes x and y reach similarity t only if they share at least t / (1 + t) * (x + y) elements. Reading each set
-from its rarest element on, they must therefore meet early, so only a prefix of each set is joined, and common
-elements, although they count in every score, hardly ever key the join. Two further tests reject most pairs that do
-meet before their sets are fetched, and never a similar one:
+from its rarest element on, they must therefore meet early. Only a prefix of each set is joined, and only with sets of
+a fitting size, so common elements, although they count in every score, hardly ever key the join. Two further tests
+reject most pairs that do meet before their sets are fetched, and never a similar one:
 
 * Parity bitmaps. Every element flips one bit, so the bitmaps differ in no more places than the sets do.
 * Repeated meetings. Long sets, which saturate the bitmap, join a little more of their prefix and must meet that much
@@ -18,6 +18,7 @@ prefix filtering?" (2012), and Sandes et al., "Bitmap filter" (2020).
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -28,16 +29,18 @@ from kinsift.functions.bags import shared_elements
 from kinsift.functions.records import with_parsed
 from kinsift.operators.joins import broadcast_if_small, bucket_join
 from kinsift.operators.ranking import top_rows
-from kinsift.session import task_count
+from kinsift.session import in_parallel, task_count
 from kinsift.storage import materialize_measured
 
 # How many elements `number_by_frequency` ranks; all others count as equally rare.
-COMMON_ELEMENTS = 100_000
+COMMON_ELEMENTS = 50_000
 
-_BITMAP_WORDS = 8
+_WORDS = [f"bits{number}" for number in range(8)]
 # One more meeting is required for every so many elements that a pair has to share.
 _OVERLAP_PER_MEETING = 24
-_ELEMENTS_PER_TASK = 1_000_000
+# Sets whose sizes lie within this factor form a class. No int size has a class above 63.
+_SIZE_CLASS_RATIO = 1.5
+_ELEMENTS_PER_TASK = 2_000_000
 
 
 def number_by_frequency(items: DataFrame, element: str, name: str) -> DataFrame:
@@ -45,7 +48,8 @@ def number_by_frequency(items: DataFrame, element: str, name: str) -> DataFrame:
     counts = items.groupBy(element).count().where(F.col("count") > 1)
     common = top_rows(counts, [F.desc("count"), element], COMMON_ELEMENTS, "_rank").select(element, "_rank")
     number = F.coalesce(F.col("_rank") - COMMON_ELEMENTS - 1, F.col(element))
-    return items.join(F.broadcast(common), element, "left").select(*items.columns, number.alias(name))
+    ranked = items.join(broadcast_if_small(common, COMMON_ELEMENTS), element, "left")
+    return ranked.select(*items.columns, number.alias(name))
 
 
 def similar_pairs(sets: DataFrame, threshold: float, with_self: Column | None = None) -> DataFrame:
@@ -55,9 +59,7 @@ def similar_pairs(sets: DataFrame, threshold: float, with_self: Column | None =
     condition `with_self` are also paired with themselves. Collapse copies first, or all of them are compared.
     """
     ratio, stored = _as_ratio(threshold), _StoredSets.of(sets)
-    # `b` is never the larger set, which lets it join a shorter prefix.
-    in_order = F.expr("size_b < size_a OR (size_b = size_a AND id_b < id_a)")
-    pairs = _join(stored, stored, ratio, 2 * ratio / (1 + ratio), in_order)
+    pairs = _join(stored, stored, ratio)
     if with_self is not None:
         row, size = F.struct(*sets.columns), F.size("bag.elements")
         pairs = pairs.union(stored.rows.where(with_self).select(row, row, size, size, F.lit(1.0)))
@@ -67,56 +69,48 @@ def similar_pairs(sets: DataFrame, threshold: float, with_self: Column | None =
 def similar_between(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Like `similar_pairs`, with `a` from `left` and `b` from `right`, which should be the smaller table."""
     ratio = _as_ratio(threshold)
-    return _join(_StoredSets.of(left), _StoredSets.of(right), ratio, ratio, F.lit(True))
+    return _join(*in_parallel(left.sparkSession, lambda: _StoredSets.of(left), lambda: _StoredSets.of(right)), ratio)
 
 
 @dataclass(frozen=True)
 class _StoredSets:
+    """Non-empty sets with their bitmaps."""
+
     rows: DataFrame
     n_sets: int
     n_elements: int
 
     @classmethod
     def of(cls, sets: DataFrame) -> _StoredSets:
+        bitmap = [
+            f"aggregate(bag.elements, 0L, (bits, e) -> if(e & 7 = {number}, bits ^ shiftleft(1L, hash(e)), bits)) {word}"
+            for number, word in enumerate(_WORDS)
+        ]
         size = F.size("bag.elements")
-        rows, totals = materialize_measured(sets.where(size > 0), n_sets=F.count("*"), n_elements=F.sum(size))
+        described = sets.where(size > 0).selectExpr("*", *bitmap)
+        rows, totals = materialize_measured(described, n_sets=F.count("*"), n_elements=F.sum(size))
         return cls(rows, **totals)
 
-    def prefixes(self, side: str, share: Fraction) -> DataFrame:
-        """One row per early element of each set, given that a partner holds at least `share` of the set."""
+    def prefixes(self, ratio: Fraction, smallest_partner: Fraction) -> DataFrame:
+        """One row per `element` at which a set may first meet a partner, with the largest such partner as `reach`."""
         n_tasks = task_count(self.rows.sparkSession, self.n_elements, _ELEMENTS_PER_TASK)
-        sets = self.rows.select("id", "bag.elements").repartition(n_tasks, "id")
-        words = [
-            f"aggregate(filter(elements, e -> pmod(e, {_BITMAP_WORDS}) = {word}), 0L, "
-            f"(bits, e) -> bits ^ shiftleft(1L, hash(e))) AS bits{word}_{side}"
-            for word in range(_BITMAP_WORDS)
-        ]
-        length = f"size(elements) - {_tail(_ceil(share, 'size(elements)'))} + 1"
-        described = sets.selectExpr(
-            f"id AS id_{side}", f"size(elements) AS size_{side}", *words, f"slice(reverse(elements), 1, {length}) AS head"
-        )
-        placed = described.select("*", F.posexplode_outer("head").alias("place", "element"))
-        return placed.withColumn(f"rest_{side}", F.col(f"size_{side}") - F.col("place")).drop("head", "place")
+        sets = self.rows.selectExpr("id", *_WORDS, "size(bag.elements) AS size", "bag.elements").repartition(n_tasks, "id")
+        overlap = _ceil(ratio / (1 + ratio) * (1 + smallest_partner), "size")
+        prefix = f"slice(reverse(elements), 1, int(size - {overlap} + {overlap} DIV {_OVERLAP_PER_MEETING} + 1))"
+        possible = f"(size - place + (size - place) DIV {_OVERLAP_PER_MEETING - 1})"
+        reach = f"{possible} * {ratio.numerator + ratio.denominator} DIV {ratio.numerator} - size AS reach"
+        placed = sets.selectExpr("*", f"posexplode_outer({prefix}) AS (place, element)")
+        return placed.selectExpr("id", *_WORDS, "size", "element", reach)
 
     def payloads(self, side: str) -> DataFrame:
-        rows = self.rows.select(F.col("id").alias(f"id_{side}"), F.struct(*self.rows.columns).alias(side))
-        return broadcast_if_small(rows, self.n_elements)
-
-
-def _join(left: _StoredSets, right: _StoredSets, ratio: Fraction, right_share: Fraction, wanted: Column) -> DataFrame:
-    overlap = _ceil(ratio / (1 + ratio), "size_a + size_b")
-    bit_distance = " + ".join(f"bit_count(bits{word}_a ^ bits{word}_b)" for word in range(_BITMAP_WORDS))
-    n_right = right.n_sets + int(right.n_elements * (1 - right_share * (1 - Fraction(1, _OVERLAP_PER_MEETING))))
-    meetings = (
-        bucket_join(left.prefixes("a", ratio), right.prefixes("b", right_share), "element", n_right)
-        .where(f"{bit_distance} <= size_a + size_b - 2 * {overlap} AND least(rest_a, rest_b) >= {_tail(overlap)}")
-        .where(wanted)
-    )
-    candidates = (
-        meetings.groupBy("id_a", "id_b")
-        .agg(F.expr(f"count(*) > max({overlap} DIV {_OVERLAP_PER_MEETING})").alias("met_enough"))
-        .where("met_enough")
-    )
+        row = F.struct(*(name for name in self.rows.columns if name not in _WORDS))
+        return broadcast_if_small(self.rows.select(F.col("id").alias(f"id_{side}"), row.alias(side)), self.n_elements)
+
+
+def _join(left: _StoredSets, right: _StoredSets, ratio: Fraction) -> DataFrame:
+    meetings = _meetings(left, right, ratio).groupBy("id_a", "id_b")
+    required = f"max({_ceil(ratio / (1 + ratio), 'size_a + size_b')} DIV {_OVERLAP_PER_MEETING}) + 1"
+    candidates = meetings.agg(F.expr(f"count(*) >= {required}").alias("met_enough")).where("met_enough")
     fetched = candidates.join(left.payloads("a"), "id_a").join(right.payloads("b"), "id_b")
     n_shared = F.col("n_shared")
     n_either = F.size("a.bag.elements") + F.size("b.bag.elements") - n_shared
@@ -127,6 +121,34 @@ def _join(left: _StoredSets, right: _StoredSets, ratio: Fraction, right_share: F
     )
 
 
+def _meetings(left: _StoredSets, right: _StoredSets, ratio: Fraction) -> DataFrame:
+    """One row per pair of sets and early element they share, unless their sizes or bitmaps rule the pair out."""
+
+    def size_class(size: str) -> str:
+        return f"floor(log({_SIZE_CLASS_RATIO}D, least({size}, {2**31})))"
+
+    def keyed(prefixes: DataFrame, side: str, classes: str) -> DataFrame:
+        columns = (f"{name} AS {name}_{side}" for name in ("id", "size", "reach", *_WORDS))
+        return prefixes.selectExpr("*", f"{classes} AS class").selectExpr("element * 64L + class AS key", *columns)
+
+    # Within one table, `a` is never the smaller set. That finds each pair once and shortens the prefix of `b`.
+    smallest_a = Fraction(1) if left is right else ratio
+    a = keyed(left.prefixes(ratio, ratio), "a", size_class("size"))
+    classes_of_a = f"explode_outer(sequence({size_class(_ceil(smallest_a, 'size'))}, {size_class('reach')}))"
+    b = keyed(right.prefixes(ratio, smallest_a), "b", classes_of_a)
+
+    skipped_share = ratio / (1 + ratio) * (1 + smallest_a) * (1 - Fraction(1, _OVERLAP_PER_MEETING))
+    n_classes = math.ceil(math.log(1 / (ratio * smallest_a), _SIZE_CLASS_RATIO)) + 1
+    met = bucket_join(a, b, "key", math.ceil(right.n_sets + right.n_elements * (1 - skipped_share)) * n_classes)
+    if left is right:
+        met = met.where("size_b < size_a OR (size_b = size_a AND id_b < id_a)")
+    unshared = (1 - ratio) / (1 + ratio)
+    bit_distance = " + ".join(f"bit_count({word}_a ^ {word}_b)" for word in _WORDS)
+    return met.where("size_a <= reach_b AND size_b <= reach_a").where(
+        f"({bit_distance}) * {unshared.denominator}L <= (size_a + size_b) * {unshared.numerator}L"
+    )
+
+
 def _as_ratio(threshold: float) -> Fraction:
     """The threshold as a fraction, so that pairs exactly on it are decided in integers."""
     ratio = Fraction(threshold).limit_denominator(1_000_000)
@@ -136,9 +158,4 @@ def _as_ratio(threshold: float) -> Fraction:
 
 
 def _ceil(factor: Fraction, amount: str) -> str:
-    return f"int((({amount}) * {factor.numerator}L + {factor.denominator - 1}) DIV {factor.denominator})"
-
-
-def _tail(overlap: str) -> str:
-    """How many elements both sets still have left at the last meeting that this overlap requires."""
-    return f"int({overlap} - {overlap} DIV {_OVERLAP_PER_MEETING})"
+    return f"((({amount}) * {factor.numerator}L + {factor.denominator - 1}) DIV {factor.denominator})"

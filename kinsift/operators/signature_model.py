@@ -42,5 +42,5 @@ class SignatureModel:
     def sign(self, terms: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`keys` and `signature`, the earliest `term_id` in each order, from one row per text and `term`."""
         sets = to_bags(self.vocabulary.encode(terms), keys, binary=True).withColumnRenamed("id", keys[0])
-        values = minhash.signature(F.col("bag"), "jaccard", self.params.n_values, self.params.seed)
+        values = minhash.signature(F.col("bag"), "jaccard", self.params.n_values, self.params.seed)["values"]
         return sets.select(*keys, F.transform(values, minhash.element_of).alias("signature"))

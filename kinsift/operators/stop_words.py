@@ -25,7 +25,7 @@ class StopWords:
     def drop_rows(self, rows: DataFrame, word: str) -> DataFrame:
         """The rows whose `word` column is not on the list."""
         if self._inline is not None:
-            return rows.where(~F.col(word).isin(self._inline))
+            return rows.where(self._is_kept(word))
         return rows.join(self._entries, F.col(word) == F.col("_stop_word"), "left_anti")
 
     def drop_items(self, rows: DataFrame, words: str) -> DataFrame:
@@ -34,13 +34,18 @@ class StopWords:
         The other columns must identify a row.
         """
         if self._inline is not None:
-            return rows.withColumn(words, F.filter(words, lambda word: ~word.isin(self._inline)))
+            return rows.withColumn(words, F.expr(f"filter({words}, word -> {self._is_kept('word')})"))
         keys = [name for name in rows.columns if name != words]
         items = rows.select(*keys, F.posexplode_outer(words).alias("_position", "_word"))
         marked = items.join(self._entries.distinct(), F.col("_word") == F.col("_stop_word"), "left")
         kept = in_order("_position", F.when(F.col("_stop_word").isNull(), F.col("_word")))
         return marked.groupBy(*keys).agg(kept.alias(words)).select(*rows.columns)
 
+    def _is_kept(self, word: str) -> str:
+        """The test as SQL, which is far quicker to build than `Column.isin`. Byte literals need no escaping."""
+        listed = ", ".join(f"CAST(X'{entry.encode().hex()}' AS STRING)" for entry in self._inline)
+        return f"{word} NOT IN ({listed})" if listed else "true"
+
 
 def in_order(position: str, word: Column) -> Column:
     """Aggregate the non-null words of one text back into an array."""

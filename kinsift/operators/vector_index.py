@@ -1,8 +1,10 @@
 """A saved locality-sensitive hash index for approximate nearest-neighbour search over vectors.
 
-The index is a folder of tables: `params`, `vectors` (`id`, `vec`) and `buckets` (`band`, `bucket`, `id`). Each file
-of buckets covers some vectors and is sorted by band and bucket, so a lookup skips most of it while a crowded bucket
-is spread over all files.
+The index is a folder of tables:
+
+* `params`: the hash family and its settings, which later inserts and searches must share.
+* `vectors`: `id`, `vec` and its `keys`, one per table. A batch of queries unfolds the keys as it scans them.
+* `buckets`, if asked for: `band`, `bucket` and `id`, sorted for looking up single buckets.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from kinsift.operators.joins import broadcast_if_small, bucket_join
 from kinsift.operators.ranking import top_rows_per_group
 from kinsift.operators.sampling import sample_rows
 from kinsift.operators.settings import each_setting
-from kinsift.storage import load_params, materialize_measured, save_params, save_table
+from kinsift.storage import exists, load_params, materialize_counted, materialize_measured, save_params, save_table
 
 # How many base vectors are asked for their nearest neighbour when fitting a cell width.
 CALIBRATION_VECTORS = 128
@@ -54,13 +56,14 @@ class VectorIndex:
     params: VectorHash
 
     @classmethod
-    def build(cls, base: DataFrame, path: str, params: VectorHash) -> VectorIndex:
-        """Index vectors, replacing what is at `path`."""
-        vectors = save_table(base.select("id", F.col("vec").cast("array<float>")), f"{path}/vectors")
+    def build(cls, base: DataFrame, path: str, params: VectorHash, with_lookup: bool = False) -> VectorIndex:
+        """Index vectors, replacing what is at `path`. An index that once had a lookup table keeps having one."""
         if params.family != "angular" and not params.cell_width:
-            params = replace(params, cell_width=fit_cell_width(vectors, params))
+            params = replace(params, cell_width=fit_cell_width(base, params))
         index = cls(base.sparkSession, path, params)
-        index._write_buckets(index._filed(vectors), "overwrite")
+        vectors = save_table(index._keyed(base), f"{path}/vectors")
+        if with_lookup or index._has_lookup():
+            save_table(_unfold(vectors).sortWithinPartitions("bucket"), f"{path}/buckets")
         save_params(index.spark, params, f"{path}/params")
         return index
 
@@ -71,19 +74,23 @@ class VectorIndex:
 
     def insert(self, base: DataFrame) -> None:
         """Add the vectors whose id is new. Repeating an insert changes nothing and completes an interrupted one."""
-        added = base.select("id", F.col("vec").cast("array<float>")).join(self.vectors(), "id", "left_anti")
-        added, totals = materialize_measured(added, n_rows=F.count("*"))
-        if totals["n_rows"]:
-            left_over = self.buckets().join(added, "id", "left_semi")
-            self._write_buckets(self._filed(added).join(left_over, ["id", "band"], "left_anti"), "append")
-            added.write.mode("append").parquet(f"{self.path}/vectors")
+        new, n_new = materialize_counted(self._keyed(base.join(self.vectors(), "id", "left_anti")))
+        if not n_new:
+            return
+        if self._has_lookup():
+            written = self.buckets().join(broadcast_if_small(new.select("id"), n_new), "id", "left_semi")
+            lacking = _unfold(new).join(written, ["id", "band"], "left_anti")
+            lacking.sortWithinPartitions("bucket").write.mode("append").parquet(f"{self.path}/buckets")
+        new.write.mode("append").parquet(f"{self.path}/vectors")
 
     def vectors(self) -> DataFrame:
-        """The indexed vectors."""
-        return self.spark.read.schema("id bigint, vec array<float>").parquet(f"{self.path}/vectors")
+        """`id` and `vec` of the indexed vectors."""
+        return self._stored().drop("keys")
 
     def buckets(self) -> DataFrame:
-        """One row per vector and table."""
+        """`band`, `bucket` and `id`: one row per vector and table."""
+        if not self._has_lookup():
+            return _unfold(self._stored())
         return self.spark.read.schema("band int, bucket bigint, id bigint").parquet(f"{self.path}/buckets")
 
     def nearest(self, queries: DataFrame, metric: str | None = None) -> DataFrame:
@@ -91,52 +98,67 @@ class VectorIndex:
 
         The distance is that of the hash family, Euclidean for an angular index, unless `metric` says otherwise.
         """
-        return _nearest_per(self._candidates(queries, metric), ["query_id"])
+        best = F.min(F.struct("distance", "id")).alias("best")
+        found = self._candidates(queries, metric).groupBy("query_id").agg(best, F.count("*").alias("n_candidates"))
+        return found.select("query_id", "best.id", "best.distance", "n_candidates")
 
     def top(self, queries: DataFrame, k: int, metric: str | None = None) -> DataFrame:
         """Each query's `k` nearest bucket mates: `query_id`, `id`, `distance` and `rank`."""
         return top_rows_per_group(self._candidates(queries, metric), ["query_id"], ["distance", "id"], k)
 
-    def nearest_by_setting(
-        self, queries: DataFrame, table_counts: Sequence[int], key_lengths: Sequence[int]
-    ) -> DataFrame:
-        """`nearest` for every `n_tables` and `key_length`, from an angular index's first tables and first bits."""
+    def reach_by_setting(self, queries: DataFrame, table_counts: Sequence[int], key_lengths: Sequence[int]) -> DataFrame:
+        """Search an angular index by its first tables and first bits, for every `n_tables` and `key_length`.
+
+        Gives each `query_id` that has candidates their number, `n_candidates`, and the `distance` of the nearest.
+        """
         if self.params.family != "angular":
             raise ValueError("only angular keys can be shortened")
         found = self._candidates(queries, None, sorted(set(key_lengths)))
-        found = found.select("*", F.explode("first_bands").alias("key_length", "first_band"))
-        found = each_setting(found, n_tables=table_counts).where(F.col("first_band") < F.col("n_tables"))
-        return _nearest_per(found, ["n_tables", "key_length", "query_id"])
+        by_band = (
+            found.select("query_id", "distance", F.explode("first_bands").alias("key_length", "first_band"))
+            .where(F.col("first_band").isNotNull())
+            .groupBy("query_id", "key_length", "first_band")
+            .agg(F.min("distance").alias("distance"), F.count("*").alias("n_candidates"))
+        )
+        return (
+            each_setting(by_band, n_tables=table_counts)
+            .where(F.col("first_band") < F.col("n_tables"))
+            .groupBy("n_tables", "key_length", "query_id")
+            .agg(F.min("distance").alias("distance"), F.sum("n_candidates").alias("n_candidates"))
+        )
 
     def _candidates(self, queries: DataFrame, metric: str | None, short_keys: Sequence[int] = ()) -> DataFrame:
-        """Measure every distinct pair of bucket mates once.
+        """Measure every distinct pair of bucket mates once. Only ids are shuffled to find them.
 
         With `short_keys`, mates need to share only that many first bits, and `first_bands` maps each such length to
         the first table in which they do.
         """
-        queries, totals = materialize_measured(queries, n_queries=F.count("*"), n_values=F.sum(F.size("vec")))
+        queries, totals = materialize_measured(self._keyed(queries), n_rows=F.count("*"), n_values=F.sum(F.size("vec")))
         mask = 2 ** min(short_keys) - 1 if short_keys else -1
         key = F.xxhash64("band", F.col("bucket").bitwiseAND(mask)).alias("key")
-        probes = self._filed(queries).select(key, F.col("id").alias("query_id"), F.col("bucket").alias("query_bucket"))
-        mates = bucket_join(self.buckets().select(key, "*"), probes, "key", totals["n_queries"] * self.params.n_tables)
+        probes = _unfold(queries).select(key, F.col("id").alias("query_id"), F.col("bucket").alias("query_bucket"))
+        filed = _unfold(self._stored()).select(key, "*")
+        mates = bucket_join(filed, probes, "key", totals["n_rows"] * self.params.n_tables)
         if short_keys:
             firsts = (f"{n}, min(if((bucket ^ query_bucket) & {2**n - 1} = 0, band, NULL))" for n in short_keys)
             pairs = mates.groupBy("query_id", "id").agg(F.expr(f"map({', '.join(firsts)})").alias("first_bands"))
         else:
             pairs = mates.select("query_id", "id").distinct()
-        query_vectors = broadcast_if_small(queries.select("id", "vec").toDF("query_id", "query_vec"), totals["n_values"])
-        fetched = pairs.join(self.vectors(), "id").join(query_vectors, "query_id")
+        query_vectors = queries.select("id", "vec").toDF("query_id", "query_vec")
+        fetched = pairs.join(self.vectors().hint("merge"), "id")
+        fetched = fetched.join(broadcast_if_small(query_vectors, totals["n_values"]), "query_id")
         metric = metric or ("manhattan" if self.params.family == "manhattan" else "euclidean")
         return fetched.select(*pairs.columns, distance("query_vec", "vec", metric).alias("distance"))
 
-    def _filed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(F.posexplode_outer(self.params("vec")).alias("band", "bucket"), "id")
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        return rows.select("id", F.col("vec").cast("array<float>")).withColumn("keys", self.params("vec"))
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema("id bigint, vec array<float>, keys array<bigint>").parquet(f"{self.path}/vectors")
 
-    def _write_buckets(self, filed: DataFrame, mode: str) -> None:
-        filed.sortWithinPartitions("band", "bucket").write.mode(mode).parquet(f"{self.path}/buckets")
+    def _has_lookup(self) -> bool:
+        return exists(self.spark, f"{self.path}/buckets")
 
 
-def _nearest_per(candidates: DataFrame, by: Sequence[str]) -> DataFrame:
-    best = F.min(F.struct("distance", "id")).alias("best")
-    found = candidates.groupBy(*by).agg(best, F.count("*").alias("n_candidates"))
-    return found.select(*by, "best.id", "best.distance", "n_candidates")
+def _unfold(keyed: DataFrame) -> DataFrame:
+    return keyed.select(F.posexplode("keys").alias("band", "bucket"), "id")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinsift.functions.bags import collect_bag
+from kinsift.operators.counting import collect_bags
 from kinsift.operators.joins import BROADCAST_ROWS, broadcast_if_small
 from kinsift.operators.lexicon import Analyzer
 from kinsift.operators.ranking import number_rows, top_rows
@@ -80,8 +80,7 @@ def to_bags(encoded: DataFrame, keys: Sequence[str], binary: bool = False) -> Da
 
     The first key, which must identify the text, is renamed to `id`.
     """
-    bag = collect_bag("term_id") if binary else collect_bag("term_id", "tf", "idf")
-    return encoded.groupBy(*keys).agg(bag.alias("bag")).withColumnRenamed(keys[0], "id")
+    return collect_bags(encoded, keys, "term_id", None if binary else "tf", "idf").withColumnRenamed(keys[0], "id")
 
 
 def expand_counts(encoded: DataFrame) -> DataFrame:
@@ -98,8 +97,7 @@ def to_sparse_vectors(encoded: DataFrame, keys: Sequence[str], width: int, binar
         bag["elements"].alias("indices"),
         bag["counts"].cast("array<double>").alias("values"),
     )
-    bags = encoded.groupBy(*keys).agg(collect_bag("term_id", None if binary else "tf").alias("bag"))
-    return bags.select(*keys, vector.alias("vector"))
+    return collect_bags(encoded, keys, "term_id", None if binary else "tf", None).select(*keys, vector.alias("vector"))
 
 
 def from_sparse_vectors(vectors: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinsift.jobs import job
 from kinsift.operators.timeline import hourly_actions
-from kinsift.sources.catalog import read_table
+from kinsift.sources.catalog import read_spread
 from kinsift.sources.events import parse_actions
 from kinsift.sources.sinks import quarantine
 from kinsift.storage import materialize, output_folder, save_table
@@ -18,7 +18,7 @@ ACTION_COUNTS_VIEW = "action_counts"
 def action_json_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load JSON event lines into the typed table `events`, and malformed lines into `quarantine`."""
     output = output_folder(spark, output)
-    parsed = parse_actions(read_table(spark, source, "action_lines"))
+    parsed = parse_actions(read_spread(spark, source, "action_lines"))
     events = quarantine(parsed, ["file_name", "line"], f"{output}/quarantine")
     return save_table(events.select("file_name", "event_time", "action"), f"{output}/events")
 
@@ -26,6 +26,6 @@ def action_json_load(spark: SparkSession, source: str, output: str | None = None
 @job
 def action_hourly_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count each action per UTC hour, in time order. SQL can then query the stored counts as `action_counts`."""
-    counts = materialize(hourly_actions(parse_actions(read_table(spark, source, "action_lines"))))
+    counts = materialize(hourly_actions(parse_actions(read_spread(spark, source, "action_lines"))))
     counts.createOrReplaceTempView(ACTION_COUNTS_VIEW)
     return counts.orderBy("window_start", "action")

@@ -11,9 +11,10 @@ from kinsift.operators.lexicon import Analyzer
 from kinsift.operators.sampling import Holdout, split_holdout
 from kinsift.operators.stop_words import StopWords
 from kinsift.operators.vocabulary import Encoder, Vocabulary, to_bags
+from kinsift.session import in_parallel
 from kinsift.sources.catalog import read_table, spread
 from kinsift.sources.lists import STOP_WORDS, read_list
-from kinsift.storage import materialize, output_folder
+from kinsift.storage import materialize_columns, output_folder
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ def split_posts(spark: SparkSession, source: str, params: CorpusParams) -> Holdo
 
 def encode_corpus(posts: DataFrame, n_posts: int, analyzer: Analyzer, output: str, params: CorpusParams) -> Corpus:
     """Analyze posts once, fit a vocabulary on them, save it as `output/vocabulary`, and encode them with it."""
-    counts = materialize(analyzer.term_counts(spread(posts), ["post_id"]))
+    counts = materialize_columns(analyzer.term_counts(spread(posts), ["post_id"]))
     vocabulary = Vocabulary.fit(counts, n_posts, f"{output}/vocabulary", params.vocabulary_size)
     return Corpus(vocabulary.encode(counts), Encoder(analyzer, vocabulary))
 
@@ -67,11 +68,14 @@ def encode_corpus(posts: DataFrame, n_posts: int, analyzer: Analyzer, output: st
 def read_corpus(spark: SparkSession, source: str, output: str | None, params: CorpusParams) -> Corpus:
     """All posts of a source, under a vocabulary fitted on all of them."""
     posts = read_table(spark, source, "posts")
-    return encode_corpus(posts, posts.count(), read_analyzer(spark, source), output_folder(spark, output), params)
+    analyzer, n_posts = in_parallel(spark, lambda: read_analyzer(spark, source), posts.count)
+    return encode_corpus(posts, n_posts, analyzer, output_folder(spark, output), params)
 
 
 def read_holdout(spark: SparkSession, source: str, output: str | None, params: CorpusParams) -> tuple[Corpus, Corpus]:
     """The base posts and the held-out posts of a source, both under a vocabulary fitted on the base alone."""
-    analyzer, split = read_analyzer(spark, source), split_posts(spark, source, params)
+    analyzer, split = in_parallel(
+        spark, lambda: read_analyzer(spark, source), lambda: split_posts(spark, source, params)
+    )
     base = encode_corpus(split.side("base"), split.n_base, analyzer, output_folder(spark, output), params)
     return base, Corpus(base.encoder.terms(spread(split.side("query")), "post_id"), base.encoder)

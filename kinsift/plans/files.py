@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from kinsift.functions.vectors import dot
 from kinsift.jobs import job
@@ -30,10 +30,11 @@ def load_indexed_csv(spark: SparkSession, source: str, schema: str | None = None
     Inference picks the narrowest type that fits. A `schema` such as 'id bigint, name string' selects columns and
     widens them, so that the result does not change type with the content.
     """
-    rows = read_indexed_csv(spark, source)
     if schema is None:
-        return rows
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)))
+        return read_indexed_csv(spark, source)
+    declared = StructType.fromDDL(schema)
+    rows = read_indexed_csv(spark, source, [field.name for field in declared if field.dataType == StringType()])
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in declared))
 
 
 @job

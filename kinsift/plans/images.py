@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinsift.functions.bags import collect_bag, minmax, set_of
+from kinsift.functions.bags import minmax, set_of
 from kinsift.functions.hashing import DEFAULT_SEED
+from kinsift.functions.records import with_parsed
 from kinsift.jobs import job
 from kinsift.operators.copies import Copies
-from kinsift.operators.counting import count_items
+from kinsift.operators.counting import collect_bags, count_items
 from kinsift.operators.minhash_index import MinHashIndex, MinHashParams
 from kinsift.operators.ranking import number_rows
 from kinsift.operators.set_join import number_by_frequency, similar_between, similar_pairs
@@ -81,12 +82,11 @@ def image_search(
     Query files that name no image of the collection are reported in `missing_queries`.
     """
     output = output_folder(spark, output)
-    word_set = set_of(F.col("words")).alias("bag")
-    images = read_images(spark, source).select(F.col("image_id").alias("id"), word_set)
+    images = _word_sets(read_images(spark, source), "image_id")
     index = MinHashIndex.build(images, f"{output}/index", MinHashParams("jaccard", n_tables, key_length, seed))
     queries = materialize(read_queries(spark, source))
     save_table(queries.where(F.col("words").isNull()).drop("words"), f"{output}/missing_queries")
-    found = index.matches(queries.dropna().select(F.col("query_path").alias("id"), word_set), wanted_similarity)
+    found = index.matches(_word_sets(queries.dropna(), "query_path"), wanted_similarity)
     return _ranked_photos(found.toDF("query_path", "image_id", "jaccard"))
 
 
@@ -108,11 +108,15 @@ def _word_counts(images: DataFrame) -> DataFrame:
     return count_items(images.select("image_id", "words"), "words", "word_id", "n_features")
 
 
+def _word_sets(rows: DataFrame, key: str) -> DataFrame:
+    distinct = with_parsed(rows, "distinct_words", F.array_distinct("words"))
+    return distinct.select(F.col(key).alias("id"), set_of(F.col("distinct_words")).alias("bag"))
+
+
 def _rare_word_bags(images: DataFrame, binary: bool = False) -> DataFrame:
     """`id` and `bag` of every image with words, renumbered so that joins start from the rare ones."""
     words = number_by_frequency(_word_counts(materialize(images)), "word_id", "element")
-    bag = collect_bag("element", None if binary else "n_features")
-    return words.groupBy(F.col("image_id").alias("id")).agg(bag.alias("bag"))
+    return collect_bags(words, ["image_id"], "element", None if binary else "n_features", None).toDF("id", "bag")
 
 
 def _ranked_photos(matches: DataFrame) -> DataFrame:

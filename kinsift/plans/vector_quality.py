@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import time
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ def vector_search_accuracy(
             _per_query(F.sum("n_candidates"), n_queries).alias("mean_candidates"),
         )
 
-    return reduce(DataFrame.union, in_parallel(spark, evaluate, METHODS))
+    return reduce(DataFrame.union, in_parallel(spark, *(partial(evaluate, method) for method in METHODS)))
 
 
 @job
@@ -68,7 +68,7 @@ def vector_search_throughput(
             F.lit(n_queries / seconds).alias("queries_per_second"),
         )
 
-    indexes = in_parallel(spark, lambda method: _build(method, base, output), METHODS)
+    indexes = in_parallel(spark, *(partial(_build, method, base, output) for method in METHODS))
     return reduce(DataFrame.union, map(measure, METHODS, indexes))
 
 
@@ -96,7 +96,7 @@ def vector_search_sweep(
         "query_id", "true_distance", (1 - angle("vec", "true_vec") / math.pi).alias("agreement")
     )
     settings = {"n_tables": table_counts, "key_length": key_lengths}
-    found = index.nearest_by_setting(queries, table_counts, key_lengths)
+    found = index.reach_by_setting(queries, table_counts, key_lengths)
     return (
         each_setting(truth, **settings)
         .join(found, ["query_id", *settings], "left")

@@ -14,7 +14,7 @@ from kinsift.operators.exact_search import nearest_vectors
 from kinsift.operators.graph_index import GraphIndex, GraphParams
 from kinsift.operators.neighbor_graph import neighbor_graph
 from kinsift.operators.vector_index import VectorIndex
-from kinsift.sources.catalog import read_table, spread
+from kinsift.sources.catalog import read_spread
 from kinsift.sources.sinks import accepted, rejected
 from kinsift.storage import output_folder, save_table
 
@@ -30,10 +30,11 @@ ANGULAR = VectorHash("angular", n_tables=20, key_length=20)
 def read_vectors(spark: SparkSession, source: str, output: str, width: int, *tables: str) -> list[DataFrame]:
     """`id` and `vec` of each table's usable vectors. The others are listed in `output/unusable` with the reason."""
     reason = unusable_reason(F.col("vec"), width)
-    judged = {name: read_table(spark, source, name).toDF("id", "vec").withColumn("reason", reason) for name in tables}
+    stored = {name: read_spread(spark, source, name, reused=True).toDF("id", "vec") for name in tables}
+    judged = {name: rows.withColumn("reason", reason) for name, rows in stored.items()}
     unusable = [rejected(rows, ["id"]).withColumn("table", F.lit(name)) for name, rows in judged.items()]
     save_table(reduce(DataFrame.union, unusable), f"{output}/unusable")
-    return [spread(accepted(rows, ["id", "vec"])) for rows in judged.values()]
+    return [accepted(rows, ["id", "vec"]) for rows in judged.values()]
 
 
 def read_base_and_queries(spark: SparkSession, source: str, output: str, width: int) -> list[DataFrame]:
@@ -87,7 +88,7 @@ def vector_angular_index(
     """Save an `index` that files every base vector under keys of sign bits, and list its buckets."""
     output = output_folder(spark, output)
     (base,) = read_vectors(spark, source, output, width, "base_vectors")
-    buckets = _with_vec_id(VectorIndex.build(base, f"{output}/index", keys).buckets())
+    buckets = _with_vec_id(VectorIndex.build(base, f"{output}/index", keys, with_lookup=True).buckets())
     fits_int = keys.family == "angular" and keys.key_length < 32
     return buckets.select("vec_id", "band", F.col("bucket").cast("int" if fits_int else "bigint"))
 

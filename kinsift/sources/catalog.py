@@ -12,7 +12,7 @@ from kinsift.session import core_count
 from kinsift.sources import text_files
 from kinsift.sources.csv_files import read_csv_files
 from kinsift.sources.vector_files import read_vector_files
-from kinsift.storage import exists, stored_bytes
+from kinsift.storage import exists, materialize, stored_size
 
 SCHEMAS = {
     "action_lines": "file_name string, line string",
@@ -31,6 +31,7 @@ SCHEMAS = {
     "review_lines": "line_id bigint, line string",
     "visits": "seq bigint, visited_at timestamp, visitor_id bigint, url string",
 }
+_WITHOUT_KEY = ("action_lines", "feed_messages")
 
 # Stored bytes that are worth a task of their own, and bytes above which a file is sure to be read by several tasks.
 _SMALLEST_SHARE = 128 * 1024
@@ -56,21 +57,23 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"{source} holds neither {name}.parquet nor a folder {name}")
 
 
-def read_spread(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read a table with a unique first column, ready for work that is costly per row."""
-    return spread(read_table(spark, source, name))
+def read_spread(spark: SparkSession, source: str, name: str, reused: bool = False) -> DataFrame:
+    """Read a table for work that is costly per row."""
+    return spread(read_table(spark, source, name), keyed=name not in _WITHOUT_KEY, reused=reused)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out by their unique first column if they come from too few files to occupy the cores.
+def spread(rows: DataFrame, keyed: bool = True, reused: bool = False) -> DataFrame:
+    """Deal rows out, by their unique first column if `keyed`, when they come from too few files to occupy the cores.
 
-    Any larger table is returned as it is, so this never shuffles much data.
+    Rows that will be `reused` are then kept that way. Any larger table is returned as it is, so this never moves
+    much data.
     """
-    n_bytes = stored_bytes(rows)
+    n_files, n_bytes = stored_size(rows)
     n_tasks = min(core_count(rows.sparkSession), n_bytes // _SMALLEST_SHARE)
-    if n_tasks <= max(len(rows.inputFiles()), n_bytes // _SPLITTABLE_SHARE):
+    if n_tasks <= max(n_files, n_bytes // _SPLITTABLE_SHARE):
         return rows
-    return rows.repartition(n_tasks, rows.columns[0])
+    dealt = rows.repartition(n_tasks, rows.columns[0]) if keyed else rows.repartition(n_tasks)
+    return materialize(dealt) if reused else dealt
 
 
 def _read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 log = logging.getLogger(__name__)
 
@@ -25,14 +27,21 @@ def write_indexed_csv(rows: DataFrame, folder: str) -> None:
     indexed.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(folder)
 
 
-def read_csv_files(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+def read_csv_files(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
     """Read CSV files whose fields may span lines. Without a schema, an extra pass infers the types."""
     return spark.read.options(**_DIALECT, multiLine=True, inferSchema=schema is None).csv(folder, schema=schema)
 
 
-def read_indexed_csv(spark: SparkSession, folder: str, preview_rows: int = 5) -> DataFrame:
-    """Read exported CSV files with inferred types, drop their unnamed index, and log the schema and a preview."""
-    rows = read_csv_files(spark, folder).drop(_UNNAMED)
+def read_indexed_csv(
+    spark: SparkSession, folder: str, text_columns: Collection[str] = (), preview_rows: int = 5
+) -> DataFrame:
+    """Read exported CSV files with inferred types, drop their unnamed index, and log the schema and a preview.
+
+    The `text_columns` stay text even where every value looks like a number or a date.
+    """
+    inferred = read_csv_files(spark, folder).schema
+    fields = [StructField(field.name, StringType()) if field.name in text_columns else field for field in inferred]
+    rows = read_csv_files(spark, folder, StructType(fields)).drop(_UNNAMED)
     log.info("%s has the schema %s", folder, rows.schema.simpleString())
     for row in rows.take(preview_rows):
         log.info("%s", row)

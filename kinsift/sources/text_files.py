@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.operators.ranking import number_rows
-from kinsift.storage import full_path
+from kinsift.storage import arrow_location, full_path
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +33,17 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file at any depth: its `path` below the folder and its `content`."""
+    """One row per file at any depth: its `path` below the folder and its `content`."""
     root = full_path(spark, folder)
+
+    def list_empty_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Spark's readers pass over files of no bytes. Like them, this ignores hidden names."""
+        file_system, location = arrow_location(root)
+        found = file_system.get_file_info(fs.FileSelector(location, recursive=True))
+        paths = (file.path[len(location) + 1 :] for file in found if file.is_file and file.size == 0)
+        yield pa.record_batch({"path": pa.array([path for path in paths if not re.search(r"(^|/)[._]", path)], "string")})
+
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return files.select(F.substr("path", F.lit(len(root) + 2)).alias("path"), F.col("content").cast("string"))
+    filled = files.select(F.substr("path", F.lit(len(root) + 2)).alias("path"), F.col("content").cast("string"))
+    empty = spark.range(1, numPartitions=1).mapInArrow(list_empty_files, "path string")
+    return filled.union(empty.withColumn("content", F.lit("")))

@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from kinsift.functions.arrays import flatten, to_lists
 from kinsift.operators.ranking import running_total
 from kinsift.session import task_count
-from kinsift.storage import find_paths, full_path, materialize, materialize_measured
+from kinsift.storage import arrow_location, find_paths, full_path, materialize, materialize_measured
 
 # File suffix, NumPy type and Spark type of the values.
 VALUE_TYPES = {"fvecs": ("<f4", "float"), "ivecs": ("<i4", "int")}
@@ -44,7 +43,7 @@ def write_vector_files(rows: DataFrame, order: str, values: str, folder: str, su
     folder, (numpy_type, _) = full_path(spark, folder), VALUE_TYPES[suffix]
     if find_paths(spark, f"{folder}/*.{suffix}"):
         raise FileExistsError(f"{folder} already holds .{suffix} files")
-    file_system, location = locate(folder)
+    file_system, location = arrow_location(folder)
     file_system.create_dir(location)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,13 +97,6 @@ def read_vector_files(spark: SparkSession, folder: str, suffix: str = "fvecs") -
     return records.unionByName(stumps, allowMissingColumns=True)
 
 
-def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and the path within it, for an absolute path as Spark reports it."""
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-
-
 def _record_ranges(files: DataFrame) -> DataFrame:
     """Cut every file into runs of whole records of about `RANGE_BYTES`."""
     counted = running_total(files.where(F.col("n_records") > 0), ["path"], "n_records", "records_so_far")
@@ -120,7 +112,7 @@ def _record_ranges(files: DataFrame) -> DataFrame:
 
 
 def _read_bytes(path: str, offset: int, length: int) -> bytes:
-    file_system, location = locate(path)
+    file_system, location = arrow_location(path)
     with file_system.open_input_file(location) as file:
         return file.read_at(length, offset)
 

@@ -8,6 +8,7 @@ import typing
 import uuid
 from urllib.parse import unquote
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, as a Parquet table: slower to set up, but much quicker to read for many narrow rows."""
+    return save_table(rows, output_folder(rows.sparkSession, None))
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
     """Materialize rows and take totals over them in the same pass. A total over no rows is 0."""
     observation = Observation()
@@ -99,12 +105,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
-def stored_bytes(rows: DataFrame) -> int:
-    """The size of the files that rows are read from, extrapolated from the first few."""
-    files = rows.inputFiles()
-    located = [_locate(rows.sparkSession, unquote(file)) for file in files[:_SIZED_FILES]]
+def stored_size(rows: DataFrame) -> tuple[int, int]:
+    """The number of files that rows are read from, and their bytes as extrapolated from the first few."""
+    files = rows._jdf.inputFiles()
+    located = [_locate(rows.sparkSession, unquote(files[place])) for place in range(min(len(files), _SIZED_FILES))]
     sizes = [file_system.getFileStatus(location).getLen() for file_system, location in located]
-    return sum(sizes) * len(files) // max(len(sizes), 1)
+    return len(files), sum(sizes) * len(files) // max(len(sizes), 1)
 
 
 def full_path(spark: SparkSession, path: str) -> str:
@@ -125,6 +131,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and the path within it, through which a task can reach a `full_path`."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.sources.catalog import SCHEMAS, raw_path, read_table, table_path
-from kinsift.storage import exists, is_complete, is_folder, stored_bytes
+from kinsift.storage import exists, is_complete, is_folder, stored_size
 from kinsift.streaming.runner import Pace
 from kinsift.streaming.tables import AppendTable
 
@@ -39,8 +39,8 @@ def watch_folder(spark: SparkSession, folder: str, file_format: str, schema: str
     reader = spark.readStream.format(file_format).schema(schema).options(lineSep="\n", mode="FAILFAST")
     files_per_batch = pace.files_per_batch
     if files_per_batch is None and not pace.follow:
-        backlog = spark.read.format(file_format).schema(schema).load(folder).inputFiles()
-        files_per_batch = math.ceil(len(backlog) / BACKLOG_BATCHES)
+        n_waiting, _ = stored_size(spark.read.format(file_format).schema(schema).load(folder))
+        files_per_batch = math.ceil(n_waiting / BACKLOG_BATCHES)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).load(folder)
 
 
@@ -51,7 +51,8 @@ def replay(rows: DataFrame, inbox: str, pace: Pace, as_text: bool = False) -> Da
     """
     spark, file_format = rows.sparkSession, "text" if as_text else "parquet"
     if not is_complete(spark, inbox):
-        n_files = BACKLOG_BATCHES * max(1, math.ceil(stored_bytes(rows) / BACKLOG_BATCHES / _FILE_BYTES))
+        _, n_bytes = stored_size(rows)
+        n_files = BACKLOG_BATCHES * max(1, math.ceil(n_bytes / BACKLOG_BATCHES / _FILE_BYTES))
         # JSON treats both line-break characters alike, but only a line feed would end the line.
         content = rows.select(F.replace("line", F.lit("\n"), F.lit("\r"))) if as_text else rows
         content.repartition(n_files).write.mode("overwrite").format(file_format).save(inbox)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from kinsift.session import core_count, is_local
 from kinsift.streaming.tables import AppendTable
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -30,15 +31,15 @@ class Pace:
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:
     """Start a query, or resume it from its checkpoint folder."""
     trigger = {"processingTime": f"{pace.refresh_seconds} seconds"} if pace.follow else {"availableNow": True}
-    # Stateful queries do not coalesce their partitions, and each costs a file per batch. One machine gains nothing
-    # from more of them than it has cores. The query keeps the setting it was started with.
-    configured = spark.conf.get(_PARTITIONS)
-    if is_local(spark):
-        spark.conf.set(_PARTITIONS, min(int(configured), core_count(spark)))
-    try:
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        spark.conf.set(_PARTITIONS, configured)
+    with _starting:
+        # A query keeps the settings it was started with, so the session gets its own back at once.
+        wanted = _single_machine_settings(spark) if is_local(spark) else {}
+        previous = {name: spark.conf.get(name, None) for name in wanted}
+        _configure(spark, wanted)
+        try:
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        finally:
+            _configure(spark, previous)
 
 
 def for_each_batch(
@@ -83,3 +84,26 @@ def finish(*queries: StreamingQuery) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """Every partition of state costs files in every batch, so one machine keeps no more of them than it has cores.
+
+    Its file system checksums those files itself and renames them atomically.
+    """
+    partitions = "spark.sql.shuffle.partitions"
+    return {
+        partitions: str(min(int(spark.conf.get(partitions)), core_count(spark))),
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

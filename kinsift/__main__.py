@@ -67,7 +67,11 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
         how = {"type": typing.get_args(kind)[0], "nargs": "+"}
     else:
         how = {"type": kind}
-    command.add_argument(f"--{name.replace('_', '-')}", default=default, help="(default: %(default)s)", **how)
+    if default is inspect.Parameter.empty:
+        how |= {"required": True}
+    else:
+        how |= {"default": default, "help": "(default: %(default)s)"}
+    command.add_argument(f"--{name.replace('_', '-')}", **how)
 
 
 if __name__ == "__main__":

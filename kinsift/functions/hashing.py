@@ -37,14 +37,14 @@ def content_key(*values: Column | str) -> Column:
     return F.unhex(F.concat(*(F.lpad(F.hex(seeded_hash(seed, *values)), 16, "0") for seed in (0, 1))))
 
 
-def division_bucket(key: Column, n_buckets: int) -> Column:
+def division_bucket(key: str, n_buckets: int) -> Column:
     """The division method: key mod m."""
     return F.pmod(key, F.lit(n_buckets))
 
 
-def multiplication_bucket(key: Column, n_buckets: int, factor: float = GOLDEN_FRACTION) -> Column:
+def multiplication_bucket(key: str, n_buckets: int, factor: float = GOLDEN_FRACTION) -> Column:
     """The multiplication method: floor(m * frac(factor * key)), in 64-bit floating point."""
-    return F.floor(F.pmod(key.cast("double") * factor, F.lit(1.0)) * n_buckets)
+    return F.floor(F.pmod(F.col(key).cast("double") * factor, F.lit(1.0)) * n_buckets)
 
 
 @dataclass(frozen=True)
@@ -65,21 +65,36 @@ class UniversalHash:
         bits = int.from_bytes(hashlib.sha256(f"{seed}:{number}".encode()).digest(), "big")
         return cls(a=1 + (bits >> 128) % (prime - 1), b=bits % prime, prime=prime)
 
-    def __call__(self, key: Column) -> Column:
-        """Hash an integer column. The key is multiplied in 16-bit halves, so no product overflows."""
-        reduced = F.pmod(key.cast("bigint"), F.lit(self.prime))
-        high = F.shiftright(reduced, 16) * ((self.a << 16) % self.prime)
-        low = reduced.bitwiseAND(0xFFFF) * (self.a % self.prime)
-        return (high + low + self.b % self.prime) % self.prime
-
-
-def polynomial_hash(text: Column | str, base: int, prime: int) -> Column:
-    """The sum of code point i times base^i, modulo `prime`, for a text of any length."""
-    return F.aggregate(
-        F.reverse(F.split(text, "")),
-        F.lit(0).cast("bigint"),
-        lambda total, character: (total * base + F.ascii(character)) % prime,
-    )
+    def __call__(self, key: str) -> Column:
+        """Hash the integer column with this name."""
+        return F.expr(self.sql(key))
+
+    def sql(self, key: str) -> str:
+        """The hash as SQL. The key is multiplied in 16-bit halves, so no product overflows."""
+        reduced = f"pmod({key}, {self.prime}L)"
+        high = f"shiftright({reduced}, 16) * {(self.a << 16) % self.prime}L"
+        low = f"({reduced} & 65535) * {self.a % self.prime}L"
+        return f"(({high} + {low} + {self.b % self.prime}L) % {self.prime}L)"
+
+
+# The default hash table: its number of buckets and its member of the universal family.
+N_BUCKETS = 281
+UNIVERSAL = UniversalHash(a=48271, b=11213, prime=104729)
+
+
+def polynomial_hash(text: Column | str, base: float, prime: int) -> Column:
+    """The sum of code point i times base^i, modulo `prime`.
+
+    With a whole base it is exact for a text of any length. With a fractional one it is the whole part of a 64-bit
+    floating-point sum, and 0 for a text so long that the sum overflows.
+    """
+    characters = F.split(text, "")
+    if base == int(base):
+        zero = F.lit(0).cast("bigint")
+        return F.aggregate(F.reverse(characters), zero, lambda total, one: (total * int(base) + F.ascii(one)) % prime)
+    terms = F.transform(characters, lambda one, place: F.ascii(one) * F.pow(base, place))
+    remainder = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) % prime
+    return F.floor(F.nanvl(remainder, F.lit(0.0)))
 
 
 def candidate_chance(agreement: Column, n_tables: Column | int, key_length: Column | int) -> Column:

@@ -31,6 +31,15 @@ def all_jobs() -> dict[str, Job]:
     return dict(sorted(_jobs.items()))
 
 
+def table_jobs() -> dict[str, Job]:
+    """The jobs that need nothing but a source of input tables: no saved index and no folder of other files."""
+    return {
+        name: function
+        for name, function in all_jobs().items()
+        if "saved" not in inspect.signature(function).parameters and not name.startswith("load_")
+    }
+
+
 def run_job(spark: SparkSession, name: str, source: str, output: str, **options: object) -> DataFrame:
     """Run a job and save its rows as `output/result`. Indexes, models and quarantines go beside them."""
     function = all_jobs()[name]

@@ -18,11 +18,11 @@ _CERTAIN_COLLISION = 100
 
 @dataclass(frozen=True)
 class Bucketing:
-    """A named way of giving a key a bucket from 0 to `n_buckets` - 1."""
+    """A named way of giving the keys in a column a bucket from 0 to `n_buckets` - 1."""
 
     method: str
     n_buckets: int
-    bucket_of: Callable[[Column], Column]
+    bucket_of: Callable[[str], Column]
 
 
 def bucket_loads(keys: DataFrame, bucketings: Sequence[Bucketing]) -> DataFrame:
@@ -40,7 +40,7 @@ def bucket_loads(keys: DataFrame, bucketings: Sequence[Bucketing]) -> DataFrame:
 
 
 def collision_report(keys: DataFrame, bucketings: Sequence[Bucketing]) -> DataFrame:
-    """Observed collisions of the distinct `key`s per `method` and `n_buckets`, beside those of an ideal hash."""
+    """Observed collisions per `method` and `n_buckets`, beside those of an ideal hash. Each row is one `key`."""
     keys, n_keys = materialize_counted(keys.select("key"))
     loads = _placed(keys, bucketings).groupBy("method", "n_buckets", "bucket").count()
     observed = loads.groupBy("method", "n_buckets").agg(F.count("*").alias("used_buckets"), F.max("count").alias("max_load"))
@@ -85,7 +85,7 @@ def _placed(keys: DataFrame, bucketings: Sequence[Bucketing]) -> DataFrame:
         F.struct(
             F.lit(way.method).alias("method"),
             F.lit(way.n_buckets).alias("n_buckets"),
-            way.bucket_of(F.col("key")).cast("bigint").alias("bucket"),
+            way.bucket_of("key").cast("bigint").alias("bucket"),
         )
         for way in bucketings
     ]

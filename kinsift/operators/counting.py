@@ -26,7 +26,9 @@ def count_items(rows: DataFrame, items: str, item: str, count: str) -> DataFrame
     )
 
 
-def collect_bags(rows: DataFrame, keys: Sequence[str], element: str, count: str | None, weight: str | None) -> DataFrame:
+def collect_bags(
+    rows: DataFrame, keys: Sequence[str], element: str, count: str | None = None, weight: str | None = None
+) -> DataFrame:
     """`keys` and `bag`, from one row per record and distinct `element`. Without a `count`, the bag is a plain set."""
     item, entries = F.col(element).cast("int"), F.col("entries")
     if count is None:

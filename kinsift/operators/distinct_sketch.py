@@ -36,10 +36,10 @@ class DistinctSketch:
         """The hash function of each bitmap."""
         return [UniversalHash.draw(self.seed, number) for number in range(self.n_groups * self.group_size)]
 
-    def of(self, key: Column) -> Column:
+    def of(self, key: str) -> Column:
         """Aggregate a column of integer keys into bitmaps. Nulls are ignored."""
-        hashed = [function(key) for function in self.hashes]
-        return F.array(*(F.coalesce(F.bit_or(value.bitwiseAND(-value)), F.lit(0)) for value in hashed))
+        hashed = (function.sql(key) for function in self.hashes)
+        return F.expr(f"array({', '.join(f'coalesce(bit_or({value} & -{value}), 0)' for value in hashed)})")
 
     def merge(self, bitmaps: str, over: WindowSpec | None = None) -> Column:
         """Aggregate sketches, in a group or over a window, into the sketch of all their keys together."""

@@ -23,7 +23,7 @@ from kinsift.functions.hashing import DEFAULT_SEED, seeded_uniform
 from kinsift.functions.vectors import distance
 from kinsift.operators.exact_search import nearest_vectors
 from kinsift.operators.joins import broadcast_if_small
-from kinsift.operators.neighbor_graph import distinct_vectors, near_links
+from kinsift.operators.neighbor_graph import first_copies, near_links
 from kinsift.operators.ranking import top_rows_per_group
 from kinsift.operators.settings import each_setting
 from kinsift.storage import load_params, materialize, materialize_counted, materialize_measured, save_params, save_table
@@ -57,7 +57,7 @@ class GraphIndex:
     @classmethod
     def build(cls, base: DataFrame, path: str, params: GraphParams = GraphParams()) -> GraphIndex:
         """Link vectors, replacing what is at `path`. Of equal vectors, the one with the smallest id is the node."""
-        nodes, n_nodes = materialize_counted(distinct_vectors(base).select("id", "vec"))
+        nodes, n_nodes = materialize_counted(first_copies(base, 1).select("id", "vec"))
         luck = seeded_uniform(params.seed, "id")
         n_layers = 1 + math.ceil(math.log(max(n_nodes / ENTRY_POINTS, 1), LAYER_RATIO))
         layered = each_setting(nodes, layer=range(n_layers)).where(luck < F.pow(1.0 / LAYER_RATIO, "layer"))
@@ -80,7 +80,13 @@ class GraphIndex:
 
     def nearest(self, queries: DataFrame, beam: int = 10) -> DataFrame:
         """The nearest find of each query: `query_id`, `id`, `distance` and `n_candidates`."""
-        return self.walk(queries, [self.params.n_links], [beam]).where(F.col("rank") == 1).drop("n_links", "beam", "rank")
+        finds = self.walk(queries, [self.params.n_links], [beam])
+        return finds.where(F.col("rank") == 1).select("query_id", "id", "distance", "n_candidates")
+
+    def top(self, queries: DataFrame, k: int, beam: int = 10) -> DataFrame:
+        """The `k` nearest distinct vectors that each query finds: `query_id`, `id`, `distance` and `rank`."""
+        finds = self.walk(queries, [self.params.n_links], [max(k, beam)])
+        return finds.where(F.col("rank") <= k).select("query_id", "id", "distance", "rank")
 
     def walk(self, queries: DataFrame, link_counts: Sequence[int], beams: Sequence[int]) -> DataFrame:
         """Walk the graph for every query, `n_links` and `beam`, and return each walk's `beam` nearest finds.

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from kinsift.functions.hashing import DEFAULT_SEED
 from kinsift.operators.joins import broadcast_if_small
-from kinsift.operators.ranking import sorted_slices, total_before
-from kinsift.operators.sampling import sample_rows
-from kinsift.storage import materialize
+from kinsift.operators.ranking import carried_totals, sorted_slices, top_rows_per_group, total_in_earlier_slices
+from kinsift.operators.sampling import draw_order, sample_rows
+from kinsift.storage import materialize, materialize_columns
 
 ORDERS = (1, 2, 3)
 DRAWS_SCHEMA = "seq bigint, key bigint, tail_count bigint"
@@ -37,23 +37,20 @@ def running_moments(rows: DataFrame) -> DataFrame:
     """
     sliced = sorted_slices(rows.select("seq", "key"), ["seq"])
     counts = sliced.groupBy("key", "_slice").count()
-    counts = materialize(counts.withColumn("before", total_before("count", ["key"])))
-
+    counts = materialize_columns(counts.withColumn("before", total_in_earlier_slices("count", ["key"])))
     before, after = F.col("before").cast(_EXACT), (F.col("before") + F.col("count")).cast(_EXACT)
-    gains = counts.groupBy("_slice").agg(*(F.sum(_power(after, k) - _power(before, k)).alias(f"gain{k}") for k in ORDERS))
-    carried = gains.select("_slice", *(total_before(f"gain{k}").alias(f"carried{k}") for k in ORDERS))
+    n_slices, carried = carried_totals(counts, *(_power(after, k) - _power(before, k) for k in ORDERS))
 
     # A key's earlier arrivals enter its slice as one row without a seq, which sorts first.
     head_starts = counts.where(F.col("before") > 0).select("_slice", "key", F.lit(None).alias("seq"), "before")
-    arrivals = sliced.select("_slice", "key", "seq", F.lit(1).alias("weight")).union(head_starts).repartition("_slice")
+    arrivals = sliced.select("_slice", "key", "seq", F.lit(1).alias("weight")).union(head_starts)
     so_far = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = arrivals.withColumn("nth", F.sum("weight").over(so_far.partitionBy("_slice", "key")))
-    in_slice = [F.sum(_gain(F.col("nth").cast(_EXACT), k)).over(so_far.partitionBy("_slice")) for k in ORDERS]
+    own = [F.sum(_gain(F.col("nth").cast(_EXACT), k)).over(so_far.partitionBy("_slice")) for k in ORDERS]
     return (
-        numbered.where(F.col("seq").isNotNull())
-        .select("_slice", "seq", *(total.alias(f"own{k}") for k, total in zip(ORDERS, in_slice)))
-        .join(F.broadcast(carried), "_slice")
-        .select("seq", *((F.col(f"carried{k}") + F.col(f"own{k}")).cast(_EXACT).alias(f"moment{k}") for k in ORDERS))
+        arrivals.repartitionById(n_slices, "_slice")
+        .withColumn("nth", F.sum("weight").over(so_far.partitionBy("_slice", "key")))
+        .where(F.col("seq").isNotNull())
+        .select("seq", *((start + gain).cast(_EXACT).alias(f"moment{k}") for k, start, gain in zip(ORDERS, carried, own)))
     )
 
 
@@ -80,6 +77,36 @@ def estimate_moments(draws: DataFrame, length: str) -> DataFrame:
     return draws.withColumns({f"moment{k}": F.col(length) * mean[k] for k in ORDERS})
 
 
+def moment_errors(rows: DataFrame, n_stages: int, n_draws: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The `exact` moment and its `estimate` for every order `k`, after each `stage` of the stream.
+
+    Rows also have the `stage` in which they arrive, from 1 to `n_stages` in `seq` order.
+    """
+
+    def onwards(table: DataFrame) -> DataFrame:
+        return table.withColumn("stage", F.explode(F.sequence("stage", F.lit(n_stages))))
+
+    def by_order(table: DataFrame, name: str, totals: list[Column]) -> DataFrame:
+        per_stage = table.groupBy("stage").agg(*(total.alias(str(k)) for k, total in zip(ORDERS, totals)))
+        return per_stage.unpivot("stage", None, "k", name).withColumn("k", F.col("k").cast("int"))
+
+    def first_draws(table: DataFrame) -> DataFrame:
+        return top_rows_per_group(table, ["stage"], draw_order("seq", seed), n_draws).drop("rank")
+
+    counts = onwards(rows.groupBy("key", "stage").count()).groupBy("key", "stage").agg(F.sum("count").alias("count"))
+    exact = by_order(counts, "exact", [F.sum(_power(F.col("count").cast(_EXACT), k)) for k in ORDERS])
+
+    draws = materialize(first_draws(onwards(first_draws(rows))).withColumnRenamed("seq", "start"))
+    starts = broadcast_if_small(draws.select("start", "key").distinct(), n_stages * n_draws)
+    arrivals = rows.join(starts, "key").where(F.col("seq") >= F.col("start")).groupBy("start", "stage").count()
+    tails = onwards(arrivals).groupBy("start", "stage").agg(F.sum("count").cast(_EXACT).alias("tail"))
+    gains = [F.sum(_gain(F.col("tail"), k)).cast("double") / F.count("*") for k in ORDERS]
+    mean_gains = by_order(tails.join(draws, ["start", "stage"]), "mean_gain", gains)
+
+    length = F.min("exact").over(Window.partitionBy("stage"))
+    return exact.join(mean_gains, ["stage", "k"]).withColumn("estimate", length * F.col("mean_gain")).drop("mean_gain")
+
+
 def _power(count: Column, k: int) -> Column:
     return count if k == 1 else count * _power(count, k - 1)
 

@@ -18,7 +18,7 @@ from kinsift.functions.arrays import to_lists, to_matrix
 from kinsift.functions.hashing import DEFAULT_SEED, content_key, seeded_bucket, seeded_uniform
 from kinsift.functions.vectors import lengths, roughly_nearest_rows
 from kinsift.operators.exact_search import nearest_vectors
-from kinsift.operators.joins import broadcast_if_small
+from kinsift.operators.joins import broadcast_if_small, bucket_join
 from kinsift.operators.ranking import top_rows_per_group
 from kinsift.session import task_count
 from kinsift.storage import materialize, materialize_measured
@@ -34,38 +34,26 @@ _POINTS_PER_PIECE = 10_000
 _POINTS_PER_TASK = 100_000
 
 
-def distinct_vectors(vectors: DataFrame, n_ids: int = 1) -> DataFrame:
-    """One row per distinct vector: `vec_key`, `vec`, its `n_ids` smallest ids as `first_ids`, and the smallest as `id`."""
-    first = top_rows_per_group(vectors.withColumn("vec_key", content_key("vec")), ["vec_key"], ["id"], n_ids)
-    return first.groupBy("vec_key").agg(
-        F.min("id").alias("id"), F.any_value("vec").alias("vec"), F.sort_array(F.collect_list("id")).alias("first_ids")
-    )
+def first_copies(vectors: DataFrame, n_copies: int) -> DataFrame:
+    """The rows with the `n_copies` smallest ids of every distinct vector, with its `vec_key` and their `copy_no`."""
+    return top_rows_per_group(vectors.withColumn("vec_key", content_key("vec")), ["vec_key"], ["id"], n_copies, "copy_no")
 
 
 def neighbor_graph(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly min(k, n - 1) links for each of n rows with a bigint `id` and a usable `vec`.
 
-    Returns `id`, `neighbor_id`, the exact Euclidean `distance`, and `rank`. Only distinct vectors are compared. A
-    copy links to the first of its fellow copies, and to its vector's neighbours if those do not suffice.
+    Returns `id`, `neighbor_id`, the exact Euclidean `distance`, and `rank`. Of a vector's copies only the first k + 1
+    are compared, since nobody needs more of them as neighbours. The others share the links of the last of those.
     """
-    distinct = materialize(distinct_vectors(vectors, k + 1))
-    links = _complete(near_links(distinct.select(F.lit(0).alias("layer"), "id", "vec"), k, seed), distinct, k)
-
-    own = F.struct(F.lit(0.0).alias("distance"), F.col("id"))
-    reach = links.select("id", F.inline(F.array_prepend("links", own)).alias("distance", "neighbor_id"))
-    targets = F.transform("first_ids", lambda target: F.struct("distance", target.alias("id")))
-    shortlists = (
-        reach.join(distinct.select(F.col("id").alias("neighbor_id"), "first_ids"), "neighbor_id")
-        .groupBy("id")
-        .agg(F.slice(F.sort_array(F.flatten(F.collect_list(targets))), 1, k + 1).alias("shortlist"))
-        .join(distinct.select("id", "vec_key"), "id")
-        .drop("id")
-    )
-    others = F.slice(F.filter("shortlist", lambda link: link["id"] != F.col("id")), 1, k)
-    members = vectors.select("id", content_key("vec").alias("vec_key")).join(shortlists, "vec_key")
-    return members.select("id", F.posexplode(others)).select(
-        "id", F.col("col.id").alias("neighbor_id"), "col.distance", (F.col("pos") + 1).alias("rank")
-    )
+    is_last = F.col("copy_no") == k + 1
+    points, totals = materialize_measured(first_copies(vectors, k + 1), n_last=F.count_if(is_last))
+    links = _complete(near_links(points.select(F.lit(0).alias("layer"), "id", "vec"), k, seed), points, k)
+    if totals["n_last"]:
+        shared = links.join(points.where(is_last), "id").select("vec_key", F.col("id").alias("last_id"), "links")
+        copies = bucket_join(vectors.select("id", content_key("vec").alias("vec_key")), shared, "vec_key", k * totals["n_last"])
+        links = links.union(copies.where(F.col("id") > F.col("last_id")).select("id", "links"))
+    placed = links.select("id", F.posexplode("links"))
+    return placed.selectExpr("id", "col.id AS neighbor_id", "col.distance", "pos + 1 AS rank")
 
 
 def near_links(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -123,18 +111,18 @@ def _follow_leaders(crowded: DataFrame, overlap: int, seed: int, n_tasks: int) -
     """One row per point and each of its `overlap` nearest among random leaders of its cell."""
 
     def assign(points: pa.Table, leaders: pa.Table) -> pa.Table:
-        leaders, chosen = leaders.sort_by("leader_id"), np.zeros((len(points), 1), np.int64)
+        chosen = np.zeros((len(points), 1), np.int64)
         if len(points) and len(leaders):
-            rows = roughly_nearest_rows(to_matrix(points["vec"]), to_matrix(leaders["leader_vec"]), overlap)
-            chosen = leaders["leader_id"].to_numpy()[rows]
+            distinct_leaders = np.unique(to_matrix(leaders["leader_vec"]), axis=0)
+            chosen = roughly_nearest_rows(to_matrix(points["vec"]), distinct_leaders, overlap)
         return points.select(["layer", "id", "vec", "cell"]).append_column("leaders", to_lists(chosen))
 
     n_pieces = F.ceil(F.col("size") / _POINTS_PER_PIECE)
     share = F.least(F.lit(overlap / TARGET_CELL_POINTS), MAX_LEADERS / F.col("size"))
     leaders = (
         crowded.where(seeded_uniform(seed, "cell", "id") < share)
-        .select("cell", F.explode(F.sequence(F.lit(0), n_pieces - 1)), "id", "vec")
-        .toDF("led_cell", "led_piece", "leader_id", "leader_vec")
+        .select("cell", F.explode(F.sequence(F.lit(0), n_pieces - 1)), "vec")
+        .toDF("led_cell", "led_piece", "leader_vec")
     )
     pieces = crowded.withColumn("piece", seeded_bucket(seed, n_pieces, "id"))
     assigned = (
@@ -146,14 +134,14 @@ def _follow_leaders(crowded: DataFrame, overlap: int, seed: int, n_tasks: int) -
     return assigned.withColumn("leader", F.explode("leaders"))
 
 
-def _complete(links: DataFrame, distinct: DataFrame, k: int) -> DataFrame:
+def _complete(links: DataFrame, points: DataFrame, k: int) -> DataFrame:
     """Search exactly for the few points whose cells were too small to give them `k` links."""
     links, totals = materialize_measured(links.drop("layer"), n_points=F.count("*"), fewest=F.min(F.size("links")))
     wanted = min(k, totals["n_points"] - 1)
     if totals["fewest"] >= wanted:
         return links
     is_short = F.size("links") < wanted
-    exact = nearest_vectors(distinct.join(links.where(is_short), "id", "left_semi"), distinct, k + 1)
+    exact = nearest_vectors(points.join(links.where(is_short), "id", "left_semi"), points, k + 1)
     relinked = (
         exact.where(F.col("id") != F.col("query_id"))
         .groupBy("query_id")

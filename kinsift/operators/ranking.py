@@ -5,7 +5,9 @@ Every `order` must be total, so it usually ends in a unique id.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,17 +34,32 @@ def top_rows_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int,
 
 
 def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort rows into consecutive slices of similar size, and store them so that the cuts stay where they are.
+    """Sort rows into consecutive slices, one per task, and store them so that the cuts stay where they are.
 
-    Adds `_slice`, which rises with the order, and `_place`, which rises by one from row to row within a slice.
+    Adds `_slice`, which rises with the order, and `_place`, which counts the rows of a slice from 0.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    # Spark's increasing id holds the row's number within its partition in the lower 33 bits.
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id() % 2**33}
     return materialize_columns(ordered.withColumns(places))
 
 
-def total_before(amount: Column | str, by: Sequence[str] = ()) -> Column:
-    """In a table with one row per slice and group, the sum of `amount` over the group's earlier slices."""
+def carried_totals(sliced: DataFrame, *amounts: Column) -> tuple[int, list[Column]]:
+    """The number of slices and, for each integer amount, a column of its sum over all slices before a row's own."""
+    sums = sliced.groupBy("_slice").agg(*(F.sum(amount).alias(f"sum{n}") for n, amount in enumerate(amounts)))
+    by_slice = {row[0]: row for row in sums.collect()}
+    n_slices = max(by_slice, default=0) + 1
+
+    def carried(name: str, sql_type: str) -> Column:
+        totals = (int(by_slice[number][name] or 0) if number in by_slice else 0 for number in range(n_slices))
+        before = F.from_json(F.lit(json.dumps(list(accumulate(totals, initial=0)))), f"array<{sql_type}>")
+        return F.get(before, "_slice")
+
+    return n_slices, [carried(*column) for column in sums.dtypes[1:]]
+
+
+def total_in_earlier_slices(amount: str, by: Sequence[str]) -> Column:
+    """In a table with one row per group and slice, the sum of `amount` over the group's earlier slices."""
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
@@ -53,18 +70,18 @@ def number_rows(rows: DataFrame, order: Order, by: Sequence[str] = (), rank: str
     A large group spans many slices. Only the slices' row counts meet, to tell each slice where to start.
     """
     sliced = sorted_slices(rows, [*by, *order])
-    runs = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("_length"), F.min("_place").alias("_first"))
-    shifts = runs.select(*by, "_slice", (total_before("_length", by) - F.col("_first") + start).alias("_shift"))
-    # Without groups there is one shift per slice; with them the number has to be counted.
-    shifts = broadcast_if_small(*materialize_counted(shifts)) if by else F.broadcast(shifts)
-    return sliced.join(shifts, [*by, "_slice"]).select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(rank))
+    if by:
+        runs = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("_length"), F.min("_place").alias("_first"))
+        shifts = runs.select(*by, "_slice", (total_in_earlier_slices("_length", by) - F.col("_first")).alias("_shift"))
+        sliced, shift = sliced.join(broadcast_if_small(*materialize_counted(shifts)), [*by, "_slice"]), F.col("_shift")
+    else:
+        _, (shift,) = carried_totals(sliced, F.lit(1))
+    return sliced.select(*rows.columns, (F.col("_place") + shift + start).alias(rank))
 
 
 def running_total(rows: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
-    """Add the sum of `amount` over every row up to and including the current one."""
+    """Add the sum of the integer `amount` over every row up to and including the current one."""
     sliced = sorted_slices(rows, order)
-    totals = sliced.groupBy("_slice").agg(F.sum(amount).alias("_total"))
-    carried = F.broadcast(totals.select("_slice", total_before("_total").alias("_carried")))
+    _, (carried,) = carried_totals(sliced, F.col(amount))
     so_far = Window.partitionBy("_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    total = F.col("_carried") + F.sum(amount).over(so_far)
-    return sliced.join(carried, "_slice").select(*rows.columns, total.alias(name))
+    return sliced.select(*rows.columns, (carried + F.sum(amount).over(so_far)).alias(name))

@@ -9,6 +9,7 @@ The index is a folder of tables:
 
 from __future__ import annotations
 
+import math
 import statistics
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -16,6 +17,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinsift.functions.hashing import seeded_uniform
 from kinsift.functions.vectors import VectorHash, distance, same_cell_chance
 from kinsift.operators.exact_search import nearest_vectors
 from kinsift.operators.joins import broadcast_if_small, bucket_join
@@ -24,18 +26,24 @@ from kinsift.operators.sampling import sample_rows
 from kinsift.operators.settings import each_setting
 from kinsift.storage import exists, load_params, materialize_counted, materialize_measured, save_params, save_table
 
-# How many base vectors are asked for their nearest neighbour when fitting a cell width.
-CALIBRATION_VECTORS = 128
+# Fitting a cell width asks so many probes for their nearest neighbour in a sample of at least so many vectors.
+PROBE_VECTORS = 128
+SAMPLE_VECTORS = 2_000
+SAMPLE_GROWTH = 10
 
 
 def fit_cell_width(base: DataFrame, params: VectorHash, recall: float = 0.95) -> float:
     """The narrowest cells with which a vector is expected to meet its nearest neighbour with chance `recall`.
 
-    Neighbours draw closer as a collection grows, so the width, and the share of the base a query measures, shrink.
-    Copies meet at any width and say nothing about it, so they count once and not as neighbours.
+    Neighbours are measured within a sample that grows with the square root of the base. They draw closer as it
+    grows, so a query measures an ever smaller share of the base. Yet the sample is too thin for the base's own near
+    copies, which a fresh query does not have, to make neighbours look closer than they are. Exact copies are ignored.
     """
-    probes = sample_rows(base, "id", CALIBRATION_VECTORS, params.seed).dropDuplicates(["vec"])
-    gaps = sorted(row.distance for row in nearest_vectors(probes, base, 1, params.family, skip_equal=True).collect())
+    n_base = max(base.count(), 1)
+    share = max(SAMPLE_VECTORS, SAMPLE_GROWTH * math.sqrt(n_base)) / n_base
+    sample = base.where(seeded_uniform(params.seed, "id") < share)
+    probes = sample_rows(sample, "id", PROBE_VECTORS, params.seed).dropDuplicates(["vec"])
+    gaps = sorted(row.distance for row in nearest_vectors(probes, sample, 1, params.family, skip_equal=True).collect())
 
     def expected_recall(width: float) -> float:
         chances = (same_cell_chance(params.family, width / gap) for gap in gaps)

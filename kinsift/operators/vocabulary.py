@@ -97,7 +97,7 @@ def to_sparse_vectors(encoded: DataFrame, keys: Sequence[str], width: int, binar
         bag["elements"].alias("indices"),
         bag["counts"].cast("array<double>").alias("values"),
     )
-    return collect_bags(encoded, keys, "term_id", None if binary else "tf", None).select(*keys, vector.alias("vector"))
+    return collect_bags(encoded, keys, "term_id", None if binary else "tf").select(*keys, vector.alias("vector"))
 
 
 def from_sparse_vectors(vectors: DataFrame) -> DataFrame:

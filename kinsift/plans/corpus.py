@@ -28,8 +28,9 @@ class CorpusParams:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Posts as `terms`, rows of `post_id`, `term`, `term_id`, `tf` and `idf`, and the means to encode more texts."""
+    """Raw `posts`, their `terms` as rows of `post_id`, `term`, `term_id`, `tf` and `idf`, and what encoded them."""
 
+    posts: DataFrame
     terms: DataFrame
     encoder: Encoder
 
@@ -53,6 +54,14 @@ def read_analyzer(spark: SparkSession, source: str) -> Analyzer:
     return Analyzer(read_table(spark, source, "lexicon"), read_stop_words(spark, source))
 
 
+def open_encoder(spark: SparkSession, source: str, folder: str) -> Encoder:
+    """An encoder with the source's lexicon and stop words and the vocabulary saved in `folder`."""
+    analyzer, vocabulary = in_parallel(
+        spark, lambda: read_analyzer(spark, source), lambda: Vocabulary.open(spark, f"{folder}/vocabulary")
+    )
+    return Encoder(analyzer, vocabulary)
+
+
 def split_posts(spark: SparkSession, source: str, params: CorpusParams) -> Holdout:
     """The source's posts, cut into base and held-out ones."""
     return split_holdout(read_table(spark, source, "posts"), "post_id", params.base_percent, params.seed)
@@ -62,7 +71,7 @@ def encode_corpus(posts: DataFrame, n_posts: int, analyzer: Analyzer, output: st
     """Analyze posts once, fit a vocabulary on them, save it as `output/vocabulary`, and encode them with it."""
     counts = materialize_columns(analyzer.term_counts(spread(posts), ["post_id"]))
     vocabulary = Vocabulary.fit(counts, n_posts, f"{output}/vocabulary", params.vocabulary_size)
-    return Corpus(vocabulary.encode(counts), Encoder(analyzer, vocabulary))
+    return Corpus(posts, vocabulary.encode(counts), Encoder(analyzer, vocabulary))
 
 
 def read_corpus(spark: SparkSession, source: str, output: str | None, params: CorpusParams) -> Corpus:
@@ -78,4 +87,5 @@ def read_holdout(spark: SparkSession, source: str, output: str | None, params: C
         spark, lambda: read_analyzer(spark, source), lambda: split_posts(spark, source, params)
     )
     base = encode_corpus(split.side("base"), split.n_base, analyzer, output_folder(spark, output), params)
-    return base, Corpus(base.encoder.terms(spread(split.side("query")), "post_id"), base.encoder)
+    held_out = split.side("query")
+    return base, Corpus(held_out, base.encoder.terms(held_out, "post_id"), base.encoder)

@@ -6,10 +6,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import MinHashLSH
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinsift.functions.bags import jaccard
+from kinsift.functions.bags import jaccard, set_of
 from kinsift.functions.hashing import DEFAULT_SEED
 from kinsift.jobs import job
 from kinsift.operators.classifier import NaiveBayes
@@ -21,7 +22,7 @@ from kinsift.operators.sampling import split_holdout
 from kinsift.operators.set_join import similar_pairs
 from kinsift.operators.signature_model import SignatureModel, SignatureParams
 from kinsift.operators.stop_words import tokenize_punctuation_first
-from kinsift.operators.vocabulary import Vocabulary, from_sparse_vectors, to_bags, to_sparse_vectors
+from kinsift.operators.vocabulary import Vocabulary, from_sparse_vectors, read_ml_vectors, to_bags, to_sparse_vectors
 from kinsift.plans.corpus import read_stop_words
 from kinsift.sources.catalog import read_table, spread
 from kinsift.storage import materialize, materialize_counted, output_folder, save_table
@@ -110,6 +111,29 @@ def dialogue_signatures(
     return signed.withColumn("signature", F.array_join(F.col("signature").cast("array<string>"), " "))
 
 
+@job
+def dialogue_mllib_signatures(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    transcript: TranscriptParams = TranscriptParams(),
+    hashes: SignatureParams = SignatureParams(),
+) -> DataFrame:
+    """Save an MLlib min-hash model of the lines' `vectors` as `mllib_model`, and list every line's hashes under it.
+
+    The model fits into `pyspark.ml` workflows. Its values are hashes of terms, not the terms themselves.
+    """
+    output = output_folder(spark, output)
+    terms = dialogue_term_vectors(spark, source, output, transcript)
+    if terms.isEmpty():
+        return terms.select("line_id", "speaker", F.lit("").alias("signature"))
+    vectors = read_ml_vectors(spark, f"{output}/vectors")
+    model = MinHashLSH(inputCol="vector", outputCol="hashes", seed=hashes.seed, numHashTables=hashes.n_values).fit(vectors)
+    model.write().overwrite().save(f"{output}/mllib_model")
+    values = F.transform("hashes", lambda vector: F.unwrap_udt(vector)["values"][0].cast("int").cast("string"))
+    return model.transform(vectors).select("line_id", "speaker", F.array_join(values, " ").alias("signature"))
+
+
 @job
 def dialogue_similar_pairs(
     spark: SparkSession,
@@ -140,7 +164,10 @@ def dialogue_speaker_agreement(
     """
     lines = read_line_sets(spark, source, output, transcript)
     per_speaker = F.array(*(F.count_if(F.col("speaker") == name) for name in sorted(set(transcript.speakers))))
-    sets = lines.groupBy("bag").agg(F.min("id").alias("id"), F.count("*").alias("n"), per_speaker.alias("per_speaker"))
+    sets = lines.groupBy("bag.elements").agg(
+        F.min("id").alias("id"), F.count("*").alias("n"), per_speaker.alias("per_speaker")
+    )
+    sets = sets.withColumn("bag", set_of(F.col("elements"))).drop("elements")
     products = F.zip_with("a.per_speaker", "b.per_speaker", lambda x, y: x * y)
     same = F.aggregate(products, F.lit(0).cast("bigint"), lambda total, product: total + product)
     outcomes = F.stack(F.lit(2), F.lit(True), same, F.lit(False), F.col("a.n") * F.col("b.n") - same)

@@ -116,7 +116,7 @@ def _word_sets(rows: DataFrame, key: str) -> DataFrame:
 def _rare_word_bags(images: DataFrame, binary: bool = False) -> DataFrame:
     """`id` and `bag` of every image with words, renumbered so that joins start from the rare ones."""
     words = number_by_frequency(_word_counts(materialize(images)), "word_id", "element")
-    return collect_bags(words, ["image_id"], "element", None if binary else "n_features", None).toDF("id", "bag")
+    return collect_bags(words, ["image_id"], "element", None if binary else "n_features").toDF("id", "bag")
 
 
 def _ranked_photos(matches: DataFrame) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinsift.functions.hashing import LARGE_PRIME, UNIVERSAL, UniversalHash, polynomial_hash
 from kinsift.jobs import job
+from kinsift.operators.buckets import Bucketing, collision_report
 from kinsift.operators.ranking import number_rows, top_rows
 from kinsift.sources.catalog import read_spread
 from kinsift.sources.players import RECORD_COLUMNS, parse_plain_lines, parse_records
@@ -97,6 +102,24 @@ def player_derived_columns(spark: SparkSession, source: str, pesos_per_euro: int
     )
 
 
+@job
+def player_name_collisions(
+    spark: SparkSession,
+    source: str,
+    bases: Sequence[float] = (1, 1.13, 11),
+    n_buckets: int = 1_000_000,
+    universal: UniversalHash = replace(UNIVERSAL, prime=LARGE_PRIME),
+) -> DataFrame:
+    """Compare bases of the polynomial text hash by the collisions of the players' names. Base 1 ignores their order."""
+    names = read_players(spark, source).select("short_name").dropna().distinct()
+    numbers = F.array(*(polynomial_hash("short_name", base, universal.prime) for base in bases))
+
+    def bucketing(place: int, base: float) -> Bucketing:
+        return Bucketing(f"base {base:g}", n_buckets, lambda key: universal(f"{key}[{place}]") % n_buckets)
+
+    return collision_report(names.select(numbers.alias("key")), [bucketing(*each) for each in enumerate(bases)])
+
+
 def export_players(players: DataFrame, sink: Sink) -> DataFrame:
     """Deliver players to any sink and return the control totals of the delivery."""
     totals = [

@@ -123,7 +123,7 @@ def post_keyword_search(
     spark: SparkSession, source: str, output: str | None = None, corpus: CorpusParams = CorpusParams()
 ) -> DataFrame:
     """Index the posts and list, for each keyword search, all matching posts by the number of terms they match."""
-    matches = _match_searches(spark, source, output, corpus).drop("cosine")
+    matches = _index_and_match(spark, source, output, corpus).drop("cosine")
     return number_rows(matches, [F.desc("matched_terms"), "post_id"], ["search_id"])
 
 
@@ -132,13 +132,23 @@ def keyword_cosine_ranking(
     spark: SparkSession, source: str, output: str | None = None, corpus: CorpusParams = CorpusParams(), k: int = 10
 ) -> DataFrame:
     """Index the posts and list, for each keyword search, the `k` best matching posts by TF-IDF cosine."""
-    matches = _match_searches(spark, source, output, corpus).where(F.col("cosine") > 0)
-    return top_rows_per_group(matches, ["search_id"], [comparable("cosine", "cosine").desc(), "post_id"], k)
+    return best_by_cosine(_index_and_match(spark, source, output, corpus), k)
 
 
-def _match_searches(spark: SparkSession, source: str, output: str | None, corpus: CorpusParams) -> DataFrame:
+def match_searches(spark: SparkSession, source: str, index: InvertedIndex, encoder: Encoder) -> DataFrame:
+    """`search_id`, `post_id`, `matched_terms` and `cosine` for the source's searches and the posts they match."""
+    searches = encoder.terms(read_searches(spark, source).withColumnRenamed("search_id", "query_id"), "query_id")
+    return index.search(searches).withColumnsRenamed({"query_id": "search_id", "id": "post_id"})
+
+
+def best_by_cosine(matches: DataFrame, k: int) -> DataFrame:
+    """Each search's `k` matches with the highest cosine above 0."""
+    order = [comparable("cosine", "cosine").desc(), "post_id"]
+    return top_rows_per_group(matches.where(F.col("cosine") > 0), ["search_id"], order, k)
+
+
+def _index_and_match(spark: SparkSession, source: str, output: str | None, corpus: CorpusParams) -> DataFrame:
     output = output_folder(spark, output)
     posts = read_corpus(spark, source, output, corpus)
     index = InvertedIndex.build(posts.terms.withColumnRenamed("post_id", "id"), f"{output}/postings")
-    searches = posts.encoder.terms(read_searches(spark, source).withColumnRenamed("search_id", "query_id"), "query_id")
-    return index.search(searches).withColumnsRenamed({"query_id": "search_id", "id": "post_id"})
+    return match_searches(spark, source, index, posts.encoder)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinsift.functions.hashing import UniversalHash, polynomial_hash, seeded_bucket
+from kinsift.functions.hashing import N_BUCKETS, UNIVERSAL, UniversalHash, polynomial_hash, seeded_bucket
 from kinsift.functions.times import utc_instant
 from kinsift.jobs import job
 from kinsift.operators.bloom import BloomFilter, BloomParams
 from kinsift.operators.joins import broadcast_if_small
 from kinsift.operators.settings import each_setting
-from kinsift.plans.visitors import CUTOFF, N_BUCKETS, UNIVERSAL
+from kinsift.plans.visitors import CUTOFF
 from kinsift.sources.catalog import read_table
 from kinsift.sources.lists import POPULAR_URLS, read_list
 from kinsift.storage import materialize, materialize_measured, output_folder
@@ -31,11 +31,12 @@ def build_popular_filter(spark: SparkSession, source: str, path: str, params: Bl
 
 @job
 def url_string_buckets(
-    spark: SparkSession, source: str, base: int = 11, n_buckets: int = N_BUCKETS, universal: UniversalHash = UNIVERSAL
+    spark: SparkSession, source: str, base: float = 11, n_buckets: int = N_BUCKETS, universal: UniversalHash = UNIVERSAL
 ) -> DataFrame:
     """Assign every URL to a bucket by a polynomial of its characters, with the number of URLs in that bucket."""
-    bucket = universal(polynomial_hash("url", base, universal.prime)) % n_buckets
-    placed = materialize(distinct_urls(read_table(spark, source, "visits")).withColumn("bucket", bucket.cast("int")))
+    urls = distinct_urls(read_table(spark, source, "visits"))
+    numbered = urls.withColumn("number", polynomial_hash("url", base, universal.prime))
+    placed = materialize(numbered.select("url", (universal("number") % n_buckets).cast("int").alias("bucket")))
     loads = placed.groupBy("bucket").agg(F.count("*").alias("bucket_load"))
     return placed.join(broadcast_if_small(loads, n_buckets), "bucket").select("url", "bucket", "bucket_load")
 

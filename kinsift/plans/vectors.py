@@ -81,6 +81,20 @@ def vector_angular_search(
     return _hash_search(spark, source, output, width, keys)
 
 
+@job
+def vector_ranked_search(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    width: int = WIDTH,
+    keys: VectorHash = EUCLIDEAN,
+    k: int = 10,
+) -> DataFrame:
+    """Save a hash `index` of the base and list the `k` nearest vectors that it retrieves for each query."""
+    index, queries = _hash_index(spark, source, output, width, keys)
+    return _with_vec_id(index.top(queries, k))
+
+
 @job
 def vector_angular_index(
     spark: SparkSession, source: str, output: str | None = None, width: int = WIDTH, keys: VectorHash = ANGULAR
@@ -123,10 +137,17 @@ def vector_graph_search(
     return _with_vec_id(GraphIndex.build(base, f"{output}/graph", graph).nearest(queries, beam))
 
 
-def _hash_search(spark: SparkSession, source: str, output: str | None, width: int, keys: VectorHash) -> DataFrame:
+def _hash_index(
+    spark: SparkSession, source: str, output: str | None, width: int, keys: VectorHash
+) -> tuple[VectorIndex, DataFrame]:
     output = output_folder(spark, output)
     base, queries = read_base_and_queries(spark, source, output, width)
-    return _with_vec_id(VectorIndex.build(base, f"{output}/index", keys).nearest(queries))
+    return VectorIndex.build(base, f"{output}/index", keys), queries
+
+
+def _hash_search(spark: SparkSession, source: str, output: str | None, width: int, keys: VectorHash) -> DataFrame:
+    index, queries = _hash_index(spark, source, output, width, keys)
+    return _with_vec_id(index.nearest(queries))
 
 
 def _with_vec_id(rows: DataFrame) -> DataFrame:

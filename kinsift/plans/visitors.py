@@ -7,23 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinsift.functions.hashing import DEFAULT_SEED, LARGE_PRIME, UniversalHash, division_bucket, multiplication_bucket
+from kinsift.functions.hashing import (
+    DEFAULT_SEED,
+    LARGE_PRIME,
+    N_BUCKETS,
+    UNIVERSAL,
+    UniversalHash,
+    division_bucket,
+    multiplication_bucket,
+)
 from kinsift.functions.times import utc_date, utc_instant
 from kinsift.jobs import job
 from kinsift.operators.buckets import Bucketing, bucket_loads, collision_report
 from kinsift.operators.distinct_sketch import DistinctSketch
-from kinsift.operators.moments import draw_positions, estimate_moments, exact_moments, running_moments
+from kinsift.operators.moments import draw_positions, estimate_moments, exact_moments, moment_errors, running_moments
 from kinsift.operators.multiset import apply_requests
-from kinsift.operators.sampling import sample_groups
+from kinsift.operators.sampling import sample_groups, sample_rows
 from kinsift.sources.catalog import read_table
 from kinsift.storage import output_folder, save_table
 from kinsift.streaming.inputs import consecutive_parts
 from kinsift.streaming.tables import UpsertTable
 
-# The default hash table: its number of buckets and its member of the universal family.
-N_BUCKETS = 281
-UNIVERSAL = UniversalHash(a=48271, b=11213, prime=104729)
-
 # The UTC time that by default parts the earlier visits from the later ones.
 CUTOFF = "2024-04-01 00:00:00"
 N_DRAWS = 50
@@ -46,6 +50,13 @@ def visitor_histogram(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "visits").groupBy("visitor_id").agg(F.count("*").alias("n_visits"))
 
 
+@job
+def visit_sample(spark: SparkSession, source: str, size: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Draw a uniform sample of `size` visits in one pass. It is the sample that `stream_visit_sample` ends with."""
+    visits = read_table(spark, source, "visits")
+    return sample_rows(visits, "seq", size, seed).withColumn("n_seen", F.lit(visits.count()).cast("bigint"))
+
+
 @job
 def visit_daily_sample(spark: SparkSession, source: str, size: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw a uniform sample of `size` visits from every UTC day."""
@@ -91,10 +102,24 @@ def visitor_bitmap_sketches(
     spark: SparkSession, source: str, output: str | None = None, sketch: DistinctSketch = DistinctSketch()
 ) -> DataFrame:
     """Summarise the distinct visitors in small mergeable bitmaps, saved as `sketches`, and estimate their number."""
-    bitmaps = read_table(spark, source, "visits").agg(sketch.of(F.col("visitor_id")).alias("bitmaps"))
+    bitmaps = read_table(spark, source, "visits").agg(sketch.of("visitor_id").alias("bitmaps"))
     return save_table(sketch.itemize(bitmaps), f"{output_folder(spark, output)}/sketches")
 
 
+@job
+def visitor_distinct_accuracy(spark: SparkSession, source: str, sketch: DistinctSketch = DistinctSketch()) -> DataFrame:
+    """Set the bitmap estimate of the distinct visitors, and Spark's own estimate, beside their exact number."""
+    visitors = visitor_stream(read_table(spark, source, "visits")).select("key").distinct()
+    totals = visitors.agg(
+        F.count("*").alias("n_distinct"),
+        sketch.of("key").alias("bitmaps"),
+        F.approx_count_distinct("key").cast("double").alias("hyperloglog"),
+    )
+    estimates = totals.withColumn("flajolet_martin", sketch.estimate("bitmaps")).drop("bitmaps")
+    methods = estimates.unpivot("n_distinct", None, "method", "estimate").select("method", "n_distinct", "estimate")
+    return methods.withColumn("relative_error", F.try_divide("estimate", "n_distinct") - 1)
+
+
 @job
 def visitor_daily_distinct(
     spark: SparkSession,
@@ -113,7 +138,7 @@ def visitor_daily_distinct(
     visits = read_table(spark, source, "visits").where("visitor_id IS NOT NULL AND visited_at IS NOT NULL")
     for load in consecutive_parts(visits, "seq", n_loads, after=table.read().agg(F.max("last_seq")).first()[0]):
         days = load.groupBy(utc_date("visited_at").alias("visit_date")).agg(
-            F.count("*").alias("n_visits"), F.max("seq").alias("last_seq"), sketch.of(F.col("visitor_id")).alias("bitmaps")
+            F.count("*").alias("n_visits"), F.max("seq").alias("last_seq"), sketch.of("visitor_id").alias("bitmaps")
         )
         counts = F.sum("n_visits").alias("n_visits"), F.max("last_seq").alias("last_seq")
         table.merge(days, table.next_batch_id(), [*counts, sketch.merge("bitmaps").alias("bitmaps")])
@@ -146,6 +171,18 @@ def visitor_moment_estimates(
     return describe_draws(draw_positions(stream, n_draws, seed), stream.count())
 
 
+@job
+def visitor_moment_accuracy(
+    spark: SparkSession, source: str, n_stages: int = 10, n_draws: int = N_DRAWS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Follow the moment estimates beside the exact moments through `n_stages` equally wide ranges of `seq`."""
+    stream = visitor_stream(read_table(spark, source, "visits"))
+    first, last = (bound or 0 for bound in stream.agg(F.min("seq"), F.max("seq")).first())
+    stage = F.expr(f"int((seq - {first}BD) * {n_stages} DIV {last - first + 1}BD) + 1")
+    errors = moment_errors(stream.withColumn("stage", stage), n_stages, n_draws, seed)
+    return errors.withColumn("relative_error", F.col("estimate") / F.col("exact") - 1)
+
+
 def _classic_methods(n_buckets: int, universal: UniversalHash) -> list[Bucketing]:
     return [
         Bucketing("division", n_buckets, lambda key: division_bucket(key, n_buckets)),

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinsift.jobs import job
-from kinsift.operators.minhash_index import MinHashIndex, MinHashParams
-from kinsift.operators.vocabulary import Encoder
+from kinsift.operators.minhash_index import MinHashParams
 from kinsift.plans.corpus import CorpusParams, read_analyzer
-from kinsift.plans.post_minhash import open_or_build_index
+from kinsift.plans.post_minhash import PostIndex, index_base_posts
 from kinsift.storage import output_folder
 from kinsift.streaming.inputs import open_stream, replay
 from kinsift.streaming.runner import Pace, checkpoint_of, finish, for_each_batch
@@ -19,7 +18,7 @@ from kinsift.streaming.tables import AppendTable, SnapshotTable, UpsertTable
 
 def matches_table(spark: SparkSession, output: str) -> AppendTable:
     """The matches found so far."""
-    return AppendTable(spark, f"{output}/matches", "query_id bigint, post_id bigint, jaccard double")
+    return AppendTable(spark, f"{output}/matches", "query_id bigint, post_id bigint, score double")
 
 
 def postings_table(spark: SparkSession, output: str) -> AppendTable:
@@ -33,16 +32,15 @@ def term_statistics_table(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, f"{output}/term_statistics", schema, ["term"])
 
 
-def start_matching(
-    posts: DataFrame, encoder: Encoder, index: MinHashIndex, threshold: float, table: AppendTable, pace: Pace
-) -> StreamingQuery:
-    """Record, for a stream of `post_id` and `text`, the indexed posts whose Jaccard similarity reaches `threshold`."""
+def record_matches(posts: DataFrame, index: PostIndex, threshold: float, output: str, pace: Pace) -> DataFrame:
+    """Stream `post_id` and `text` past an index, and append the matches that reach `threshold` to a table."""
+    table = matches_table(posts.sparkSession, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        found = index.matches(encoder.bags(batch, "post_id", binary=True), threshold)
-        table.write(found.where(F.col("score") >= threshold).toDF("query_id", "post_id", "jaccard"), batch_id)
+        table.write(index.matches(batch, threshold).withColumnRenamed("id", "post_id"), batch_id)
 
-    return for_each_batch(posts, handle, checkpoint_of(table.path), pace)
+    finish(for_each_batch(posts, handle, checkpoint_of(table.path), pace))
+    return table.read()
 
 
 @job
@@ -59,11 +57,19 @@ def stream_post_matching(
     """Index the base posts, then stream the held-out ones past the index and record every strong match."""
     output = output_folder(spark, output)
     params = MinHashParams("jaccard", n_tables, key_length, corpus.seed)
-    index, encoder, held_out = open_or_build_index(spark, source, output, corpus, params)
+    index, held_out = index_base_posts(spark, source, output, corpus, params, reuse=True)
     arrivals = replay(held_out.select("post_id", "text"), f"{output}/inbox", pace)
-    table = matches_table(spark, output)
-    finish(start_matching(arrivals, encoder, index, threshold, table, pace))
-    return table.read()
+    return record_matches(arrivals, index, threshold, output, pace).withColumnRenamed("score", "jaccard")
+
+
+@job
+def stream_saved_post_matching(
+    spark: SparkSession, source: str, saved: str, output: str | None = None, pace: Pace = Pace(), threshold: float = 0.5
+) -> DataFrame:
+    """Match the source's posts, as they arrive, against the min-hash index that an earlier job left in `saved`."""
+    output = output_folder(spark, output)
+    arrivals = open_stream(spark, source, "posts", f"{output}/inbox", pace)
+    return record_matches(arrivals, PostIndex.open(spark, source, saved), threshold, output, pace)
 
 
 @job

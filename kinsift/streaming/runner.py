@@ -33,7 +33,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace:
     trigger = {"processingTime": f"{pace.refresh_seconds} seconds"} if pace.follow else {"availableNow": True}
     with _starting:
         # A query keeps the settings it was started with, so the session gets its own back at once.
-        wanted = _single_machine_settings(spark) if is_local(spark) else {}
+        wanted = _single_machine_settings(spark) if is_local(spark) else _cluster_settings(spark)
         previous = {name: spark.conf.get(name, None) for name in wanted}
         _configure(spark, wanted)
         try:
@@ -101,6 +101,13 @@ def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def _cluster_settings(spark: SparkSession) -> dict[str, str]:
+    """State with one entry per hashtag or message outgrows the heap, so it goes to RocksDB unless chosen otherwise."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    rocksdb = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    return {provider: spark.conf.get(provider, None) or rocksdb}
+
+
 def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
     for name, value in settings.items():
         if value is None:

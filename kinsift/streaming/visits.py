@@ -208,5 +208,5 @@ def _filter_blocks(spark: SparkSession, output: str) -> UpsertTable:
 
 def _estimate_visitors(visits: DataFrame, by: list[str], sketch: DistinctSketch) -> DataFrame:
     groups = visits.where(F.col("visitor_id").isNotNull()).groupBy(*by)
-    sketches = groups.agg(F.count("*").alias("n_visits"), sketch.of(F.col("visitor_id")).alias("bitmaps"))
+    sketches = groups.agg(F.count("*").alias("n_visits"), sketch.of("visitor_id").alias("bitmaps"))
     return sketches.select(*by, "n_visits", sketch.estimate("bitmaps").alias("estimate"))

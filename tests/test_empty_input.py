@@ -2,19 +2,21 @@
 
 import pytest
 
-from kinsift.jobs import all_jobs
+from kinsift.jobs import table_jobs
 
-JOBS = {name: job for name, job in all_jobs().items() if not name.startswith("load_")}
+JOBS = table_jobs()
 
 # Reports have their rows even then.
 ROW_COUNTS = {
     "key_bucket_loads": 843,
     "key_collision_report": 6,
+    "player_name_collisions": 3,
     "post_search_sweep": 9,
     "vector_search_accuracy": 4,
     "vector_search_sweep": 9,
     "vector_search_throughput": 4,
     "visitor_bitmap_sketches": 25,
+    "visitor_distinct_accuracy": 2,
 }
 TOTALS = {
     "player_export_totals": (0, 0, None, None),

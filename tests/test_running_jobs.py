@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from kinsift.__main__ import build_parser, main
-from kinsift.jobs import all_jobs
+from kinsift.jobs import all_jobs, table_jobs
 from kinsift.storage import output_folder, shared_folder
 from tests.support import rows
 
@@ -14,7 +14,8 @@ from tests.support import rows
 def test_every_job_has_a_command():
     parser = build_parser()
     for name in all_jobs():
-        assert parser.parse_args([name, "in", "out"]).job == name
+        required = [] if name in table_jobs() or name.startswith("load_") else ["--saved", "earlier"]
+        assert parser.parse_args([name, "in", "out", *required]).job == name
     assert "post_jaccard_search" in parser.format_help()
 
 

@@ -16,8 +16,9 @@ from kinsift.operators.buckets import collision_chance, expected_collisions
 from kinsift.operators.distinct_sketch import DistinctSketch
 from kinsift.operators.moments import draw_positions, estimate_moments, exact_moments
 from kinsift.operators.sampling import sample_groups, split_holdout
-from kinsift.plans import urls, visitors
+from kinsift.plans import players, urls, visitors
 from kinsift.plans.files_sql import LIST_ENTRIES
+from kinsift.plans.players_sql import LOADED_PLAYERS
 from kinsift.streaming import visits as streams
 from tests.odd_rows import LARGEST, SMALLEST
 from tests.support import assert_same_rows, grouped, rows, sql, utc
@@ -32,7 +33,11 @@ JOBS = (
     urls.url_seeded_buckets,
     urls.popular_url_filter,
     urls.url_seen_before_filter,
+    players.player_name_collisions,
+    visitors.visit_sample,
     visitors.visit_daily_sample,
+    visitors.visitor_distinct_accuracy,
+    visitors.visitor_moment_accuracy,
     visitors.visitor_bitmap_sketches,
     visitors.visitor_daily_distinct,
     visitors.visitor_moment_estimates,
@@ -138,6 +143,7 @@ def test_stream_sample_holds_ten_unchanged_visits(result, visits):
     place_of = {(*row[:4], len(visits)): place for place, row in enumerate(visits)}
     places = {place_of[row] for row in result(streams.stream_visit_sample)}
     assert len(places) == 10 and 0.15 <= fmean(places) / len(visits) <= 0.85
+    assert_same_rows(result(visitors.visit_sample), result(streams.stream_visit_sample))
 
 
 def test_bitmaps_and_estimates_follow_their_definition(result, visits):
@@ -187,6 +193,35 @@ def test_moment_estimates_use_exact_tails_and_equal_the_streamed_ones(result, vi
     assert_same_rows(result(streams.stream_moment_estimates), draws)
 
 
+def test_distinct_estimates_stand_beside_the_exact_number(result, visits):
+    report, keys = {row.method: row for row in result(visitors.visitor_distinct_accuracy)}, set(visitors_of(visits))
+    assert report["flajolet_martin"].estimate == pytest.approx(combined_estimate_of(keys))
+    assert abs(report["hyperloglog"].relative_error) < 0.2
+    assert all(row[1::2] == (len(keys), row.estimate / len(keys) - 1) for row in report.values())
+
+
+def test_moment_errors_are_those_of_each_prefix(spark, result, visits):
+    stream = [(row.seq, row.visitor_id) for row in visits if row.visitor_id is not None]
+    (first, _), (last, _), report = stream[0], stream[-1], grouped(result(visitors.visitor_moment_accuracy), "stage")
+    assert sorted(report) == list(range(1, 11))
+    for stage in (1, 6, 10):
+        prefix = [row for row in stream if (row[0] - first) * 10 // (last - first + 1) < stage]
+        draws = draw_positions(spark.createDataFrame(prefix, "seq bigint, key bigint"), 50)
+        estimates, counts = visitors.describe_draws(draws, len(prefix)).first(), Counter(key for _, key in prefix)
+        expected = [(k, sum(count**k for count in counts.values()), estimates[f"moment{k}"]) for k in (1, 2, 3)]
+        assert_same_rows([(row.k, int(row.exact), row.estimate) for row in report[stage]], expected)
+
+
+def test_name_collisions_equal_brute_force(result, source):
+    names = {row.short_name for row in sql(source, LOADED_PLAYERS)} - {None}
+    expected = []
+    for base in (1, 1.13, 11):
+        numbers = (int(sum(ord(c) * base**place for place, c in enumerate(name))) for name in names)
+        loads = Counter((48271 * number + 11213) % LARGE_PRIME % 10**6 for number in numbers)
+        expected.append((f"base {base}", 10**6, len(names), len(loads), max(loads.values()), len(names) - len(loads)))
+    assert_same_rows([row[:6] for row in result(players.player_name_collisions)], expected)
+
+
 def test_drawing_every_position_gives_the_exact_moments(spark):
     stream = spark.range(100).selectExpr("id AS seq", "id * id % 10 AS key")
     estimates = estimate_moments(draw_positions(stream, 100).withColumn("n", F.lit(100)), "n")

@@ -9,16 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from kinsift.jobs import all_jobs
+from kinsift.jobs import table_jobs
 from kinsift.plans.visitors import visitor_daily_distinct
-from kinsift.streaming import actions, feed, visits
+from kinsift.streaming import actions, feed, feed_sql, visits
 from kinsift.streaming.runner import Pace
 from kinsift.streaming.tables import AppendTable, SnapshotTable, UpsertTable
 from kinsift.streaming.topics import FolderTopic, KafkaTopic, open_topic
 from tests import odd_rows
-from tests.support import assert_same_rows, rows, write_rows
+from tests.support import assert_same_rows, rows, sql, write_rows
 
-STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
+STREAMS = {name: job for name, job in table_jobs().items() if name.startswith("stream_")}
 
 
 def crash_and_resume(job, output, spark, source):
@@ -161,3 +161,12 @@ def test_topic_addresses():
     assert open_topic("/data/texts") == FolderTopic("/data/texts")
     with pytest.raises(ValueError, match="topic"):
         open_topic("kafka://a:9092")
+
+
+def test_cluster_settings_give_the_same_rows_and_leave_the_session_alone(spark, odd_source, tmp_path, monkeypatch):
+    monkeypatch.setattr("kinsift.streaming.runner.is_local", lambda session: False)
+    settings = spark.conf.getAll
+    result = feed.stream_hourly_hashtags(spark, odd_source, str(tmp_path))
+    assert_same_rows(rows(result), sql(odd_source, feed_sql.HOURLY_HASHTAGS))
+    assert "RocksDB" in (tmp_path / "hourly_hashtags.checkpoint/offsets/0").read_text()
+    assert spark.conf.getAll == settings

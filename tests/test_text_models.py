@@ -7,6 +7,7 @@ from collections import Counter
 from statistics import fmean
 
 import pytest
+from pyspark.ml.feature import MinHashLSHModel
 from pyspark.ml.linalg import SparseVector
 
 from kinsift.operators.signature_model import SignatureModel
@@ -104,3 +105,12 @@ def test_key_line_is_a_parameter(spark, tmp_path, key_line, expected):
     source = transcript(tmp_path, "a b", "B a a", "a c", "z")
     nearest = rows(dialogue.dialogue_nearest_lines(spark, source, key_line=key_line))
     assert [row.line_id for row in sorted(nearest, key=lambda row: row.rank)] == expected
+
+
+def test_mllib_model_can_be_reloaded_and_signs_equal_sets_alike(spark, odd_source, tmp_path):
+    signed = {row.line_id: row.signature for row in rows(dialogue.dialogue_mllib_signatures(spark, odd_source, str(tmp_path)))}
+    terms = grouped(sql(odd_source, dialogue_sql.TERM_VECTORS), "line_id")
+    pairs = {(frozenset(row.term for row in terms[line]), signature) for line, signature in signed.items()}
+    assert signed.keys() == terms.keys() and len(pairs) == len(dict(pairs)) == len(set(signed.values()))
+    again = MinHashLSHModel.load(str(tmp_path / "mllib_model")).transform(read_ml_vectors(spark, str(tmp_path / "vectors")))
+    assert {row.line_id: " ".join(str(int(value[0])) for value in row.hashes) for row in again.collect()} == signed

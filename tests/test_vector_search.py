@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from kinsift.functions.vectors import VectorHash
-from kinsift.operators import graph_index, neighbor_graph
+from kinsift.operators import graph_index, neighbor_graph, vector_index
 from kinsift.operators.exact_search import nearest_vectors
 from kinsift.operators.graph_index import GraphIndex, GraphParams
 from kinsift.operators.vector_index import VectorIndex, fit_cell_width
@@ -27,6 +27,7 @@ REPORTS = (
     vector_quality.vector_search_throughput,
     vector_quality.vector_search_sweep,
 )
+OTHERS = (vectors.vector_angular_index, vectors.vector_neighbor_graph, vectors.vector_ranked_search)
 
 
 @dataclass
@@ -54,7 +55,7 @@ class Points:
 
 @pytest.fixture(scope="module")
 def result(run_all, source):
-    futures = run_all([*REPORTS, *SEARCHES.values(), vectors.vector_angular_index, vectors.vector_neighbor_graph], source)
+    futures = run_all([*REPORTS, *SEARCHES.values(), *OTHERS], source)
     return lambda job: futures[job].result().rows
 
 
@@ -111,6 +112,15 @@ def test_hash_search_is_accurate_while_measuring_little(result, queries, base, m
     assert not is_large or fmean(row.n_candidates for row in found) <= largest_share * len(base.place)
 
 
+def test_ranked_lists_start_with_the_nearest_candidate(result):
+    lists = grouped(result(vectors.vector_ranked_search), "query_id")
+    for nearest in result(vectors.vector_euclidean_search):
+        listed = sorted(lists.pop(nearest.query_id), key=lambda row: (row.distance, row.vec_id))
+        assert listed[0][:3] == nearest[:3]
+        assert [row.rank for row in listed] == list(range(1, min(10, nearest.n_candidates) + 1))
+    assert not lists
+
+
 def test_graph_search_answers_every_query(result, queries, base):
     found = result(vectors.vector_graph_search)
     assert len(found) == len(queries.place)
@@ -237,3 +247,12 @@ def test_reopened_index_takes_inserts_and_retrieves_exactly_the_bucket_mates(spa
     mates = np.argwhere((query_keys[:, None] == keys).any(axis=2)).tolist()
     assert 0 < len(mates) < len(points) * len(asked)
     assert sorted([row.query_id, row.id] for row in rows(index.top(table_of(spark, asked), 90))) == mates
+
+
+def test_near_copies_in_the_base_do_not_make_fresh_queries_miss(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(vector_index, "SAMPLE_VECTORS", 100)
+    points, asked = clustered(9, 1500)[500:], clustered(10, 300)[100:]
+    shaken = [(10 * number + copy, [vec[0] + copy / 128, *vec[1:]]) for number, vec in points for copy in range(10)]
+    index = VectorIndex.build(table_of(spark, shaken), str(tmp_path), VectorHash("euclidean", 10, 4))
+    found = rows(index.nearest(table_of(spark, asked)).withColumnRenamed("id", "vec_id"))
+    assert accuracy_of(found, Points.of(asked), Points.of(shaken), "euclidean") >= 0.8

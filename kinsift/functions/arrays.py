@@ -13,6 +13,11 @@ def flatten(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False), np.concatenate(([0], np.cumsum(lengths)))
 
 
+def owners_of(bounds: np.ndarray) -> np.ndarray:
+    """For each flattened value, the number of its list."""
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more equally long lists as the rows of a 64-bit matrix."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1).astype(np.float64)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kinsift.functions.arrays import flatten
+from kinsift.functions.arrays import flatten, owners_of
 from kinsift.functions.hashing import content_key
 
 # Scores that are sums of real numbers tie when they agree to this many decimals; ratios of integers are exact.
@@ -92,7 +92,7 @@ class BagBatch:
             values *= flatten(pc.struct_field(bags, "counts"))[0]
         if measure in ("cosine", "weighted_minmax"):
             values *= flatten(pc.struct_field(bags, "weights"))[0]
-        return cls(measure, elements, values, bounds, np.repeat(np.arange(len(bags)), np.diff(bounds)))
+        return cls(measure, elements, values, bounds, owners_of(bounds))
 
     def overlap(self, own: np.ndarray, other: np.ndarray) -> np.ndarray:
         """What two values of one element contribute to the overlap of their bags."""

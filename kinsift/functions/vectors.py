@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kinsift.functions.arrays import to_lists, to_matrix
+from kinsift.functions.arrays import flatten, owners_of, to_lists, to_matrix
 from kinsift.functions.hashing import DEFAULT_SEED
 
 METRICS = ("euclidean", "manhattan")
@@ -49,6 +49,20 @@ def distance(a: Column | str, b: Column | str, metric: str = "euclidean") -> Col
     return measure(a, b)
 
 
+def checksums(vec: Column | str) -> Column:
+    """A struct of a vector's `value_sum`, its `weighted_sum` of each value times its place from 1, and its `norm`."""
+
+    @F.arrow_udf("value_sum double, weighted_sum double, norm double")
+    def add_up(vectors: pa.Array) -> pa.Array:
+        values, bounds = flatten(vectors)
+        values, owners = values.astype(np.float64), owners_of(bounds)
+        places = np.arange(len(values)) - bounds[owners] + 1
+        plain, weighted, squares = (np.bincount(owners, values * by, len(vectors)) for by in (1, places, values))
+        return pa.StructArray.from_arrays([plain, weighted, np.sqrt(squares)], ["value_sum", "weighted_sum", "norm"])
+
+    return add_up(vec)
+
+
 def dot(a: Column | str, b: Column | str) -> Column:
     """The dot product of two arrays of numbers."""
     products = F.zip_with(a, b, lambda x, y: x.cast("double") * y)

@@ -8,6 +8,7 @@ filter of one block is a classic Bloom filter; a larger one errs a few percent m
 from __future__ import annotations
 
 import math
+import operator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -49,7 +50,7 @@ class BloomParams:
         stored = blocks.select(F.col("block").alias("_block"), F.col("words").alias("_words"))
         stored = broadcast_if_small(stored, math.ceil(self.n_bits / BLOCK_BITS))
         is_set = [F.getbit(F.get("_words", F.shiftright(bit, 6)), bit % 64) == 1 for bit in self._bits()]
-        passes = reduce(lambda so_far, next_set: so_far & next_set, is_set, F.col(key).isNotNull() & F.col("_words").isNotNull())
+        passes = reduce(operator.and_, [F.col(key).isNotNull(), F.col("_words").isNotNull(), *is_set])
         return self._with_block(rows, key).join(stored, "_block", "left").select(*rows.columns, passes.alias("passes"))
 
     def _with_block(self, rows: DataFrame, key: str) -> DataFrame:

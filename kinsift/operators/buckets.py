@@ -43,7 +43,9 @@ def collision_report(keys: DataFrame, bucketings: Sequence[Bucketing]) -> DataFr
     """Observed collisions per `method` and `n_buckets`, beside those of an ideal hash. Each row is one `key`."""
     keys, n_keys = materialize_counted(keys.select("key"))
     loads = _placed(keys, bucketings).groupBy("method", "n_buckets", "bucket").count()
-    observed = loads.groupBy("method", "n_buckets").agg(F.count("*").alias("used_buckets"), F.max("count").alias("max_load"))
+    observed = loads.groupBy("method", "n_buckets").agg(
+        F.count("*").alias("used_buckets"), F.max("count").alias("max_load")
+    )
     expected = keys.sparkSession.range(1, numPartitions=1).select(
         F.inline(F.array(*(_expectations(way, n_keys) for way in bucketings)))
     )
@@ -51,15 +53,13 @@ def collision_report(keys: DataFrame, bucketings: Sequence[Bucketing]) -> DataFr
         expected.join(observed, ["method", "n_buckets"], "left")
         .fillna(0, ["used_buckets", "max_load"])
         .withColumn("collisions", F.col("n_keys") - F.col("used_buckets"))
-        .select(*expected.columns[:3], "used_buckets", "max_load", "collisions", *expected.columns[3:])
+        .select("method", "n_buckets", "n_keys", "used_buckets", "max_load", "collisions", "ideal.*")
     )
 
 
 def expected_collisions(n_buckets: int, n_keys: int) -> float:
     """How many of `n_keys` random keys are expected to land in a bucket that is already taken."""
-    if n_buckets == 1 or n_keys <= 1:
-        return float(max(n_keys - 1, 0))
-    return n_keys + n_buckets * math.expm1(n_keys * math.log1p(-1 / n_buckets))
+    return max(0.0, n_keys - n_buckets * (1 - ((n_buckets - 1) / n_buckets) ** n_keys))
 
 
 def collision_chance(n_buckets: int, n_keys: int) -> float:
@@ -70,23 +70,18 @@ def collision_chance(n_buckets: int, n_keys: int) -> float:
 
 
 def _expectations(way: Bucketing, n_keys: int) -> Column:
-    return F.struct(
-        F.lit(way.method).alias("method"),
-        F.lit(way.n_buckets).alias("n_buckets"),
-        F.lit(n_keys).cast("bigint").alias("n_keys"),
+    ideal = F.struct(
         F.lit(expected_collisions(way.n_buckets, n_keys)).alias("expected_collisions"),
         F.lit(collision_chance(way.n_buckets, n_keys)).alias("p_collision"),
         F.lit(abs(math.expm1(-(n_keys**2) / (2 * way.n_buckets)))).alias("p_collision_approx"),
     )
+    return F.struct(*_heading(way), F.lit(n_keys).cast("bigint").alias("n_keys"), ideal.alias("ideal"))
 
 
 def _placed(keys: DataFrame, bucketings: Sequence[Bucketing]) -> DataFrame:
-    places = [
-        F.struct(
-            F.lit(way.method).alias("method"),
-            F.lit(way.n_buckets).alias("n_buckets"),
-            way.bucket_of("key").cast("bigint").alias("bucket"),
-        )
-        for way in bucketings
-    ]
+    places = (F.struct(*_heading(way), way.bucket_of("key").cast("bigint").alias("bucket")) for way in bucketings)
     return keys.select("*", F.inline(F.array(*places)))
+
+
+def _heading(way: Bucketing) -> list[Column]:
+    return [F.lit(way.method).alias("method"), F.lit(way.n_buckets).alias("n_buckets")]

@@ -1,4 +1,4 @@
-"""A multinomial naive Bayes classifier whose model is a pair of tables."""
+"""A multinomial naive Bayes classifier whose model is a pair of tables, `labels` and `weights`."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.operators.joins import broadcast_if_small
@@ -38,29 +38,31 @@ class NaiveBayes:
         Features seen fewer than `min_count` times are ignored. The others are smoothed towards the labels' overall
         shares with the force of `smoothing` sightings per label, so a rare feature says little either way.
         """
+        spark = examples.sparkSession
         sightings = examples.select("label", F.posexplode_outer("features").alias("place", "feature"))
-        counts = materialize(
-            sightings.groupBy("label", "feature").agg(
-                F.count("feature").alias("n"), F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_first")
-            )
-        )
-        totals = counts.groupBy("label").agg(F.sum("n_first").alias("n_examples"), F.sum("n").alias("n_features"))
-        labels = _read_labels(save_table(totals, f"{path}/labels"))
-        n_features = sum(row.n_features + 1 for row in labels)
-        weights = [
-            F.log1p(F.sum(F.when(F.col("label") == row.label, F.col("n")).otherwise(0)) / prior_sightings)
-            for row in labels
-            for prior_sightings in [smoothing * len(labels) * (row.n_features + 1) / n_features]
-        ]
-        scores = F.array(*(F.round(weight * _UNIT) for weight in weights)).cast("array<bigint>")
-        table = counts.groupBy("feature").agg(scores.alias("scores"), F.sum("n").alias("n"))
-        save_table(table.where(F.col("n") >= max(min_count, 1)).drop("n"), f"{path}/weights")
-        return cls.open(examples.sparkSession, path)
+        opens_example = F.col("place").isNull() | (F.col("place") == 0)
+        amounts = F.count("feature").alias("n"), F.count_if(opens_example).alias("n_opened")
+        counts = materialize(sightings.groupBy("label", "feature").agg(*amounts))
+        totals = counts.groupBy("label").agg(F.sum("n_opened").alias("n_examples"), F.sum("n").alias("n_sightings"))
+        save_table(totals, f"{path}/labels")
+
+        labels = _read_labels(spark, path)
+        all_sightings = sum(label.n_sightings + 1 for label in labels)
+
+        def weight(label: Row) -> Column:
+            assumed = smoothing * len(labels) * (label.n_sightings + 1) / all_sightings
+            seen = F.sum(F.when(F.col("label") == label.label, F.col("n")).otherwise(0))
+            return F.round(F.log1p(seen / assumed) * _UNIT)
+
+        scores = F.array(*map(weight, labels)).cast("array<bigint>")
+        features = counts.dropna(subset="feature").groupBy("feature").agg(scores.alias("scores"), F.sum("n").alias("n"))
+        save_table(features.where(F.col("n") >= min_count).drop("n"), f"{path}/weights")
+        return cls.open(spark, path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> NaiveBayes:
         """Reopen a saved model."""
-        labels = _read_labels(spark.read.parquet(f"{path}/labels"))
+        labels = _read_labels(spark, path)
         weights = spark.read.schema("feature string, scores array<bigint>").parquet(f"{path}/weights")
         priors = [log_odds(row.n_examples) for row in labels]
         return cls([row.label for row in labels], priors, broadcast_if_small(weights))
@@ -68,32 +70,37 @@ class NaiveBayes:
     def score_lists(self, rows: DataFrame, keys: Sequence[str], features: str) -> DataFrame:
         """`keys` and one of the `scores` per label, for rows that hold their features in one array."""
         sightings = rows.select(*keys, F.explode_outer(features).alias("feature")).join(self.weights, "feature", "left")
-        totals = [F.sum(F.col("scores")[place]) for place in range(len(self.labels))]
-        return sightings.groupBy(*keys).agg(self._with_priors([[total] for total in totals]))
+        evidence = [F.sum(_weight("scores", place)) for place in range(len(self.labels))]
+        return sightings.groupBy(*keys).agg(self._with_priors(evidence))
 
     def score_columns(self, rows: DataFrame, features: Sequence[Column]) -> DataFrame:
         """Add the `scores` of rows with a fixed number of features, which takes lookups only and no grouping."""
-        scored = rows
-        for number, feature in enumerate(features):
-            weights = self.weights.toDF(f"_feature{number}", f"_scores{number}")
-            scored = scored.join(weights, feature == F.col(f"_feature{number}"), "left")
-        terms = [
-            [F.col(f"_scores{number}")[place] for number in range(len(features))] for place in range(len(self.labels))
-        ]
-        return scored.select(*rows.columns, self._with_priors(terms))
+        names = [f"_scores{number}" for number in range(len(features))]
+        looked_up = rows
+        for name, feature in zip(names, features):
+            weights = self.weights.toDF(f"{name}_feature", name)
+            looked_up = looked_up.join(weights, feature == F.col(f"{name}_feature"), "left")
+        evidence = [sum(_weight(name, place) for name in names) for place in range(len(self.labels))]
+        return looked_up.select(*rows.columns, self._with_priors(evidence))
 
     def best_label(self, scores: Column) -> Column:
         """The label with the highest non-null score; of tied labels, the most frequent."""
         labels = F.lit(self.labels).cast("array<string>")
         return F.get(labels, (F.array_position(scores, F.array_max(scores)) - 1).cast("int"))
 
-    def _with_priors(self, terms: list[list[Column]]) -> Column:
-        totals = [sum((F.coalesce(term, F.lit(0)) for term in own), F.lit(prior)) for own, prior in zip(terms, self.priors)]
-        return F.array(*totals).cast("array<bigint>").alias("scores")
+    def _with_priors(self, evidence: Sequence[Column]) -> Column:
+        scores = (total + prior for total, prior in zip(evidence, self.priors))
+        return F.array(*scores).cast("array<bigint>").alias("scores")
+
+
+def _weight(scores: str, place: int) -> Column:
+    """What a feature says for one label; nothing if the feature is unknown."""
+    return F.coalesce(F.col(scores)[place], F.lit(0))
 
 
-def _read_labels(totals: DataFrame) -> list:
-    labels = totals.orderBy(F.desc("n_examples"), "label").limit(MAX_LABELS + 1).collect()
+def _read_labels(spark: SparkSession, path: str) -> list[Row]:
+    totals = spark.read.schema("label string, n_examples bigint, n_sightings bigint").parquet(f"{path}/labels")
+    labels = totals.orderBy(F.desc("n_examples"), "label").take(MAX_LABELS + 1)
     if len(labels) > MAX_LABELS:
         raise ValueError(f"a classifier takes at most {MAX_LABELS} labels")
     return labels

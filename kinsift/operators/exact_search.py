@@ -13,10 +13,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from kinsift.functions.arrays import flatten, to_matrix
+from kinsift.functions.arrays import to_matrix
 from kinsift.functions.bags import MEASURES, TIE_DECIMALS, BagBatch
 from kinsift.functions.vectors import METRICS, nearest_rows
 from kinsift.operators.ranking import top_rows_per_group
@@ -65,7 +65,7 @@ def nearest_vectors(
 def _search(
     queries: DataFrame, base: DataFrame, size: Column, search: ShardSearch, k: int, decimals: int | None = None
 ) -> DataFrame:
-    queries, totals = materialize_measured(queries, n_values=F.sum(size))
+    queries, totals = materialize_measured(queries, n_values=F.sum(size + 1))
     id_types = [rows.schema["id"].dataType.simpleString() for rows in (queries, base)]
     schema = "query_id {}, id {}, cost double, ranked_by double".format(*id_types)
 
@@ -99,7 +99,7 @@ def _search(
     return top_rows_per_group(partial_results, ["query_id"], ["ranked_by", "id"], k).drop("ranked_by")
 
 
-def _deal(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
+def _deal(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
     """Hash rows into their own side's parts and repeat them for every part of the other side."""
     dealt = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int"))
     dealt = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))

@@ -4,8 +4,8 @@ As in Malkov and Yashunin's hierarchical small worlds (2018), every distinct vec
 ever thinner random layers of the vectors add ever longer links. The index is a folder of tables:
 
 * `params`: the number of links chosen per vector and layer.
-* `nodes`: `id`, `vec` and `links`, an array of (`id`, `rank`). The links up to a rank form the graph that fewer links
-  per vector would have given.
+* `nodes`: `id`, `vec`, `is_entry` and `links`, an array of (`id`, `rank`). The links up to a rank form the graph that
+  fewer links per vector would have given.
 * `entries`: `id` and `vec` of the topmost nodes, where every walk starts.
 """
 
@@ -16,25 +16,31 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinsift import storage
 from kinsift.functions.hashing import DEFAULT_SEED, seeded_uniform
 from kinsift.functions.vectors import distance
 from kinsift.operators.exact_search import nearest_vectors
-from kinsift.operators.joins import broadcast_if_small
+from kinsift.operators.joins import broadcast_if_small, is_small
 from kinsift.operators.neighbor_graph import first_copies, near_links
 from kinsift.operators.ranking import top_rows_per_group
 from kinsift.operators.settings import each_setting
-from kinsift.storage import load_params, materialize, materialize_counted, materialize_measured, save_params, save_table
+from kinsift.session import in_parallel
 
 # Each layer holds one in so many vectors of the layer below.
 LAYER_RATIO = 12
 # About so many nodes are entry points, which every query is measured against.
 ENTRY_POINTS = 512
 
+_ENTRIES = "id bigint, vec array<float>"
+_NODES = f"{_ENTRIES}, is_entry boolean, links array<struct<id: bigint, rank: int>>"
+
+# A walk is one row: these keys, its nearest `finds` so far, the ids it has `measured`, how many of them are
+# `n_beyond_entries`, and the `frontier` of ids that it measures next.
 _WALK = ["n_links", "beam", "query_id"]
-_NODES = "id bigint, vec array<float>, links array<struct<id: bigint, rank: int>>, is_entry boolean"
 _FINDS = "array<struct<distance: double, id: bigint, links: array<bigint>>>"
 
 
@@ -57,22 +63,29 @@ class GraphIndex:
     @classmethod
     def build(cls, base: DataFrame, path: str, params: GraphParams = GraphParams()) -> GraphIndex:
         """Link vectors, replacing what is at `path`. Of equal vectors, the one with the smallest id is the node."""
-        nodes, n_nodes = materialize_counted(first_copies(base, 1).select("id", "vec"))
+        spark = base.sparkSession
+        points, n_points = storage.materialize_counted(first_copies(base, 1).select("id", "vec"))
         luck = seeded_uniform(params.seed, "id")
-        n_layers = 1 + math.ceil(math.log(max(n_nodes / ENTRY_POINTS, 1), LAYER_RATIO))
-        layered = each_setting(nodes, layer=range(n_layers)).where(luck < F.pow(1.0 / LAYER_RATIO, "layer"))
-        links = _both_ways(near_links(layered, params.n_links, params.seed), params.n_links)
-        is_entry = luck < ENTRY_POINTS / max(n_nodes, 1)
-        columns = {"links": F.coalesce("links", F.array()), "is_entry": is_entry}
-        save_table(nodes.join(links, "id", "left").withColumns(columns), f"{path}/nodes")
-        save_table(nodes.where(is_entry).repartition(1), f"{path}/entries")
-        save_params(base.sparkSession, params, f"{path}/params")
-        return cls(base.sparkSession, path, params)
+        is_entry = luck < ENTRY_POINTS / max(n_points, 1)
+        n_layers = 1 + math.ceil(math.log(max(n_points / ENTRY_POINTS, 1), LAYER_RATIO))
+
+        def save_nodes() -> None:
+            layered = each_setting(points, layer=range(n_layers)).where(luck < F.pow(1.0 / LAYER_RATIO, "layer"))
+            links = _both_ways(near_links(layered, params.n_links, params.seed), params.n_links)
+            columns = {"is_entry": is_entry, "links": F.coalesce("links", F.array())}
+            storage.save_table(points.join(links, "id", "left").withColumns(columns), f"{path}/nodes")
+
+        def save_entries() -> None:
+            storage.save_table(points.where(is_entry).hint("rebalance"), f"{path}/entries")
+
+        in_parallel(spark, save_nodes, save_entries)
+        storage.save_params(spark, params, f"{path}/params")
+        return cls(spark, path, params)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> GraphIndex:
         """Reopen a saved graph."""
-        return cls(spark, path, load_params(spark, GraphParams, f"{path}/params"))
+        return cls(spark, path, storage.load_params(spark, GraphParams, f"{path}/params"))
 
     def nodes(self) -> DataFrame:
         """The vectors with their links."""
@@ -96,35 +109,28 @@ class GraphIndex:
         """
         if max(link_counts) > self.params.n_links:
             raise ValueError(f"the graph was built with {self.params.n_links} links per vector")
-        queries, sizes = materialize_measured(queries.select("id", "vec"), n_values=F.sum(F.size("vec")))
-        query_vectors = broadcast_if_small(queries.toDF("query_id", "query_vec"), sizes["n_values"])
-        entries = self.spark.read.schema("id bigint, vec array<float>").parquet(f"{self.path}/entries")
-        nodes, is_done = self.nodes(), F.size("frontier") == 0
-
-        walks, finished = _first_steps(queries, entries, link_counts, beams), []
-        while True:
-            walks, totals = materialize_measured(walks, n_steps=F.sum(F.size("frontier")))
-            finished.append(walks.where(is_done))
-            if not totals["n_steps"]:
-                break
-            walks = _hop(walks.where(~is_done), totals["n_steps"], nodes, query_vectors)
+        entries = self.spark.read.schema(_ENTRIES).parquet(f"{self.path}/entries")
+        queries, totals = storage.materialize_measured(queries.select("id", "vec"), n_values=F.sum(F.size("vec")))
+        query_vectors = broadcast_if_small(queries.toDF("query_id", "query_vec"), totals["n_values"])
+        ended = _walk_to_the_end(_start_walks(queries, entries, link_counts, beams), self.nodes(), query_vectors)
         n_candidates = (F.col("n_beyond_entries") + entries.count()).alias("n_candidates")
-        finds = reduce(DataFrame.unionByName, finished).select(*_WALK, F.posexplode("finds"), n_candidates)
-        return finds.select(*_WALK, "col.id", "col.distance", (F.col("pos") + 1).alias("rank"), "n_candidates")
+        finds = ended.select(*_WALK, F.posexplode("finds").alias("place", "find"), n_candidates)
+        return finds.selectExpr(*_WALK, "find.id", "find.distance", "place + 1 AS rank", "n_candidates")
 
 
 def _both_ways(chosen: DataFrame, n_links: int) -> DataFrame:
     """Each node's `links` over all layers: those it chose, and links back to the nodes that rank it highest."""
-    targets = materialize(chosen.selectExpr("layer", "id AS source", "links.id AS targets"))
-    forward = targets.select("*", F.posexplode("targets")).selectExpr("layer", "source", "col AS target", "pos + 1 AS rank")
-    back = top_rows_per_group(forward, ["layer", "target"], ["rank", "source"], n_links, "place")
-    links = forward.drop("layer").union(back.select("target", "source", F.greatest("rank", "place")))
-    ranked = links.groupBy("source", "target").agg(F.min("rank").alias("rank"))
+    targets = storage.materialize(chosen.selectExpr("layer", "id AS source", "links.id AS targets"))
+    placed = targets.select("layer", "source", F.posexplode("targets").alias("place", "target"))
+    forward = placed.selectExpr("layer", "source", "target", "place + 1 AS rank")
+    back = top_rows_per_group(forward, ["layer", "target"], ["rank", "source"], n_links, "back_rank")
+    links = forward.drop("layer").union(back.select("target", "source", F.greatest("rank", "back_rank")))
+    ranked = links.repartition("source").groupBy("source", "target").agg(F.min("rank").alias("rank"))
     link = F.struct(F.col("target").alias("id"), "rank")
     return ranked.groupBy(F.col("source").alias("id")).agg(F.sort_array(F.collect_list(link)).alias("links"))
 
 
-def _first_steps(queries: DataFrame, entries: DataFrame, link_counts: Sequence[int], beams: Sequence[int]) -> DataFrame:
+def _start_walks(queries: DataFrame, entries: DataFrame, link_counts: Sequence[int], beams: Sequence[int]) -> DataFrame:
     """Walks that are about to visit their query's nearest entry points."""
     nearest = nearest_vectors(queries, entries, max(beams)).groupBy("query_id")
     starts = nearest.agg(F.sort_array(F.collect_list(F.struct("rank", "id")))["id"].alias("starts"))
@@ -137,19 +143,43 @@ def _first_steps(queries: DataFrame, entries: DataFrame, link_counts: Sequence[i
     )
 
 
+def _walk_to_the_end(walks: DataFrame, nodes: DataFrame, query_vectors: DataFrame) -> DataFrame:
+    """Hop until no walk has a frontier. Every hop is stored, so the plan stays short and lost work is one hop's."""
+    # A frontier too large to broadcast is shuffled to the nodes, which are then partitioned for it only once.
+    partitioned = nodes.repartition("id").sortWithinPartitions("id").persist(StorageLevel.DISK_ONLY)
+    ended = []
+    try:
+        while True:
+            walks, totals = storage.materialize_measured(walks, n_steps=F.sum(F.size("frontier")))
+            ended.append(walks.where("size(frontier) = 0"))
+            n_steps = totals["n_steps"]
+            if not n_steps:
+                return reduce(DataFrame.unionByName, ended)
+            walking = walks.where("size(frontier) > 0")
+            walks = _hop(walking, n_steps, nodes if is_small(n_steps) else partitioned, query_vectors)
+    finally:
+        partitioned.unpersist()
+
+
 def _hop(walks: DataFrame, n_steps: int, nodes: DataFrame, query_vectors: DataFrame) -> DataFrame:
     """Measure every walk's frontier, keep its nearest finds, and make their unmeasured links the new frontier."""
     steps = walks.selectExpr(*_WALK, "get(finds, beam - 1).distance AS to_beat", "explode(frontier) AS id")
     reached = nodes.join(broadcast_if_small(steps, n_steps), "id").join(query_vectors, "query_id")
     find = "named_struct('distance', distance, 'id', id, 'links', filter(links, link -> link.rank <= n_links).id)"
     fresh = reached.withColumn("distance", distance("query_vec", "vec")).selectExpr(
-        *_WALK, f"if(distance > to_beat, NULL, array({find}))", "NULL", "if(is_entry, 0, 1)"
+        *_WALK,
+        f"if(distance > to_beat, NULL, array({find})) AS finds",
+        "NULL AS measured",
+        "if(is_entry, 0, 1) AS n_beyond_entries",
     )
     earlier = walks.selectExpr(*_WALK, "finds", "concat(measured, frontier) AS measured", "n_beyond_entries")
-    merged = earlier.union(fresh).groupBy(*_WALK)
-    merged = merged.agg(
-        F.expr("slice(sort_array(flatten(collect_list(finds))), 1, beam) AS finds"),
-        F.expr("flatten(collect_list(measured)) AS measured"),
-        F.expr("sum(n_beyond_entries) AS n_beyond_entries"),
+    merged = (
+        earlier.union(fresh)
+        .groupBy(*_WALK)
+        .agg(
+            F.expr("slice(sort_array(flatten(collect_list(finds))), 1, beam) AS finds"),
+            F.expr("flatten(collect_list(measured)) AS measured"),
+            F.expr("sum(n_beyond_entries) AS n_beyond_entries"),
+        )
     )
     return merged.selectExpr("*", "array_except(flatten(finds.links), measured) AS frontier")

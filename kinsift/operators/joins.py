@@ -17,6 +17,11 @@ _ROWS_PER_TASK = 500_000
 _PAIRS_PER_TASK = 200_000_000
 
 
+def is_small(n_rows: int) -> bool:
+    """Whether so many narrow rows, or so many values in wide ones, may be sent to every executor."""
+    return n_rows <= BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Mark rows for a broadcast join if there are few enough, and for a shuffled join otherwise.
 
@@ -24,7 +29,7 @@ def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     """
     if n_rows is None:
         n_rows = rows.limit(BROADCAST_ROWS + 1).count()
-    return F.broadcast(rows) if n_rows <= BROADCAST_ROWS else rows.hint("merge")
+    return F.broadcast(rows) if is_small(n_rows) else rows.hint("merge")
 
 
 def bucket_join(left: DataFrame, right: DataFrame, key: str, n_right: int) -> DataFrame:
@@ -34,7 +39,7 @@ def bucket_join(left: DataFrame, right: DataFrame, key: str, n_right: int) -> Da
     sides of every crowded key are hashed into parts, and each pair of parts, a tile, is joined separately. That reads
     the inputs twice, so they should be cheap to recompute. Filters applied to the result run inside the join.
     """
-    if n_right <= BROADCAST_ROWS:
+    if is_small(n_right):
         return left.join(F.broadcast(right), key)
 
     crowded, totals = materialize_measured(

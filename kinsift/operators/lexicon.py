@@ -6,13 +6,12 @@ class, and its `valence`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinsift.functions.text import clean_words, runs_without_digits
 from kinsift.operators.joins import broadcast_if_small
+from kinsift.operators.partitioning import spread_by
 from kinsift.operators.stop_words import StopWords, in_order
 
 # The Penn Treebank tags of each word class. Any other tag counts as a noun's.
@@ -44,7 +43,7 @@ def usual_lemmas(lexicon: DataFrame) -> DataFrame:
 
 def lemmatize(texts: DataFrame, key: str, lexicon: DataFrame) -> DataFrame:
     """`key` and `words`: the cleaned words of each `text` in order, each replaced by its usual lemma."""
-    words = texts.select(key, F.posexplode_outer(clean_words("text")).alias("position", "word"))
+    words = spread_by(texts, key).select(key, F.posexplode_outer(clean_words("text")).alias("position", "word"))
     looked_up = words.join(broadcast_if_small(usual_lemmas(lexicon), lexicon.count()), "word", "left")
     return looked_up.groupBy(key).agg(in_order("position", F.coalesce("lemma", "word")).alias("words"))
 
@@ -56,12 +55,13 @@ class Analyzer:
         self._lemmas = broadcast_if_small(usual_lemmas(lexicon), lexicon.count())
         self._stop_words = stop_words
 
-    def term_counts(self, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """`keys`, `term` and `tf`, the number of times the term occurs in the `text` that the keys identify."""
-        words = texts.select(*keys, F.explode(clean_words("text")).alias("word")).join(self._lemmas, "word", "left")
-        terms = words.select(*keys, F.explode(runs_without_digits(F.coalesce("lemma", "word"))).alias("term"))
+    def term_counts(self, texts: DataFrame, key: str) -> DataFrame:
+        """The unique `key` of each `text`, a `term`, and `tf`, the number of times it occurs in that text."""
+        words = spread_by(texts, key).select(key, F.explode(clean_words("text")).alias("word"))
+        runs = runs_without_digits(F.coalesce("lemma", "word"))
+        terms = words.join(self._lemmas, "word", "left").select(key, F.explode(runs).alias("term"))
         kept = self._stop_words.drop_rows(terms.where(F.length("term") >= MIN_TERM_LENGTH), "term")
-        return kept.groupBy(*keys, "term").agg(F.count("*").cast("int").alias("tf"))
+        return kept.groupBy(key, "term").agg(F.count("*").cast("int").alias("tf"))
 
 
 def label_sentiment(words: DataFrame, lexicon: DataFrame) -> DataFrame:

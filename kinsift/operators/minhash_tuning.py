@@ -1,8 +1,10 @@
-"""What different numbers of tables and key lengths find, and what they cost, on a given corpus."""
+"""Choosing the shape of a min-hash index: by the size of a corpus, or by trying settings on it."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,67 +14,104 @@ from kinsift.functions.hashing import DEFAULT_SEED, candidate_chance
 from kinsift.operators.copies import distinct_bags, with_bag_key
 from kinsift.operators.set_join import similar_between
 from kinsift.operators.settings import each_setting
-from kinsift.session import task_count
+from kinsift.session import in_parallel, task_count
 from kinsift.storage import materialize_counted
 
+# Up to so many records, the weak pairs that share short keys cost less than longer keys would.
+SHORT_KEY_RECORDS = 500_000
+# Each further value in a key is taken to part this many times more unrelated texts.
+_GROWTH_PER_VALUE = 15
+_MISSED_SHARE = 0.01
 _KEYS_PER_TASK = 5_000_000
 
 
-def sweep_settings(
-    queries: DataFrame,
-    base: DataFrame,
-    threshold: float,
-    table_counts: Sequence[int],
-    key_lengths: Sequence[int],
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Evaluate Jaccard search between two tables of `id` and non-empty `bag` for every `n_tables` and `key_length`.
+def shape_for(n_records: int, wanted_similarity: float, n_tables: int, key_length: int) -> tuple[int, int]:
+    """The number of tables and the key length for a corpus, given those that suit a small one.
 
-    `n_true` counts the pairs that reach `threshold`, `n_found` those of them that share a bucket, and
-    `expected_recall` is the share that theory predicts. `n_collisions` counts all bucket mates, once per table. All
-    settings cut their keys from one long signature, so they differ by design and not by luck.
+    With a fixed shape, the unrelated bucket mates of each query grow in step with the corpus. Lengthening the keys
+    holds their number steady, and further tables keep finding 99% of the pairs at the wanted similarity.
     """
-    n_bands, stride = max(table_counts), max(key_lengths)
-    (queries, n_queries), (base, n_base) = (materialize_counted(distinct_bags(with_bag_key(rows))) for rows in (queries, base))
-
-    def sign(bag: str) -> Column:
-        return minhash.signature(F.col(bag), "jaccard", n_bands * stride, seed)["values"]
-
-    def key(values: str, band: Column) -> Column:
-        return minhash.band_key(values, band, F.col("key_length"), stride)
-
-    true_pairs = similar_between(base, queries, threshold).select(
-        "jaccard", (F.col("a.n_copies") * F.col("b.n_copies")).alias("n"), sign("a.bag").alias("x"), sign("b.bag").alias("y")
-    )
-    found = F.exists(F.sequence(F.lit(0), F.col("n_tables") - 1), lambda band: key("x", band) == key("y", band))
-    recall = each_setting(true_pairs, n_tables=table_counts, key_length=key_lengths).select(
-        "n_tables",
-        "key_length",
-        F.col("n").alias("n_true"),
-        F.when(found, F.col("n")).alias("n_found"),
-        (F.col("n") * candidate_chance(F.col("jaccard"), F.col("n_tables"), F.col("key_length"))).alias("expected"),
-    )
-
-    # Collisions are counted from bucket sizes, so no colliding pair is ever formed.
-    sides = queries.select("bag_key", "bag", F.col("n_copies").alias("n_query"), F.lit(0).alias("n_base"))
-    sides = sides.union(base.select("bag_key", "bag", F.lit(0), "n_copies"))
-    n_tasks = task_count(base.sparkSession, (n_queries + n_base) * n_bands * len(key_lengths), _KEYS_PER_TASK)
-    signed = sides.repartition(n_tasks, "bag_key").withColumn("x", sign("bag"))
-    per_band = (
-        each_setting(signed, key_length=key_lengths, band=range(n_bands))
-        .groupBy("key_length", "band", key("x", F.col("band")))
-        .agg((F.sum("n_query") * F.sum("n_base")).alias("n"))
-        .groupBy("key_length", "band")
-        .agg(F.sum("n").alias("n_collisions"))
-    )
-    work = each_setting(per_band, n_tables=table_counts).where(F.col("band") < F.col("n_tables"))
-
-    grid = each_setting(base.sparkSession.range(1, numPartitions=1), n_tables=table_counts, key_length=key_lengths)
-    total = {name: F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_true", "n_found", "n_collisions")}
-    expected_recall = F.try_divide(F.sum("expected"), F.sum("n_true")).alias("expected_recall")
-    return (
-        grid.unionByName(recall, allowMissingColumns=True)
-        .unionByName(work, allowMissingColumns=True)
-        .groupBy("n_tables", "key_length")
-        .agg(total["n_true"], total["n_found"], expected_recall, total["n_collisions"])
-    )
+    if n_records <= SHORT_KEY_RECORDS or not 0 < wanted_similarity < 1:
+        return n_tables, key_length
+    key_length += math.ceil(math.log(n_records / SHORT_KEY_RECORDS, _GROWTH_PER_VALUE))
+    needed = math.log(_MISSED_SHARE) / math.log1p(-(wanted_similarity**key_length))
+    return max(n_tables, math.ceil(needed)), key_length
+
+
+@dataclass(frozen=True)
+class Sweep:
+    """Settings of Jaccard search to compare. All cut their keys from one signature, so luck does not part them."""
+
+    table_counts: Sequence[int]
+    key_lengths: Sequence[int]
+    seed: int = DEFAULT_SEED
+
+    def evaluate(self, queries: DataFrame, base: DataFrame, threshold: float) -> DataFrame:
+        """One row per `n_tables` and `key_length`, for two tables of `id` and non-empty `bag`.
+
+        `n_true` counts the pairs that reach `threshold`, `n_found` those of them that share a bucket, and
+        `expected_recall` is the share that theory predicts. `n_collisions` counts all bucket mates, once per table.
+        """
+        (queries, n_queries), (base, n_base) = in_parallel(
+            base.sparkSession,
+            lambda: materialize_counted(distinct_bags(with_bag_key(queries))),
+            lambda: materialize_counted(distinct_bags(with_bag_key(base))),
+        )
+
+        def total(name: str) -> Column:
+            return F.coalesce(F.sum(name), F.lit(0)).alias(name)
+
+        expected_recall = F.try_divide(F.sum("n_expected"), F.sum("n_true")).alias("expected_recall")
+        return (
+            self._each_setting(base.sparkSession.range(1, numPartitions=1))
+            .unionByName(self._true_pairs(queries, base, threshold), allowMissingColumns=True)
+            .unionByName(self._collisions(queries, base, n_queries + n_base), allowMissingColumns=True)
+            .groupBy("n_tables", "key_length")
+            .agg(total("n_true"), total("n_found"), expected_recall, total("n_collisions"))
+        )
+
+    def _true_pairs(self, queries: DataFrame, base: DataFrame, threshold: float) -> DataFrame:
+        """Per setting and similar pair of distinct bags, how many record pairs it stands for, finds and should find."""
+        signed = similar_between(base, queries, threshold).select(
+            "jaccard",
+            (F.col("a.n_copies") * F.col("b.n_copies")).alias("n_true"),
+            self._values("a.bag").alias("values_a"),
+            self._values("b.bag").alias("values_b"),
+        )
+        bands = F.sequence(F.lit(0), F.col("n_tables") - 1)
+        is_found = F.exists(bands, lambda band: self._key("values_a", band) == self._key("values_b", band))
+        chance = candidate_chance(F.col("jaccard"), F.col("n_tables"), F.col("key_length"))
+        return self._each_setting(signed).select(
+            "n_tables",
+            "key_length",
+            "n_true",
+            F.when(is_found, F.col("n_true")).alias("n_found"),
+            (F.col("n_true") * chance).alias("n_expected"),
+        )
+
+    def _collisions(self, queries: DataFrame, base: DataFrame, n_bags: int) -> DataFrame:
+        """Per setting and table, the number of bucket mates. It comes from bucket sizes, so no pair is formed."""
+        n_bands = max(self.table_counts)
+        bags = queries.selectExpr("bag_key", "bag", "n_copies AS n_queries", "0 AS n_base").union(
+            base.selectExpr("bag_key", "bag", "0 AS n_queries", "n_copies AS n_base")
+        )
+        n_tasks = task_count(bags.sparkSession, n_bags * n_bands * len(self.key_lengths), _KEYS_PER_TASK)
+        signed = bags.repartition(n_tasks, "bag_key").withColumn("values", self._values("bag"))
+        per_band = (
+            each_setting(signed, key_length=self.key_lengths, band=range(n_bands))
+            .groupBy("key_length", "band", self._key("values", F.col("band")))
+            .agg((F.sum("n_queries") * F.sum("n_base")).alias("n_mates"))
+            .groupBy("key_length", "band")
+            .agg(F.sum("n_mates").alias("n_collisions"))
+        )
+        return each_setting(per_band, n_tables=self.table_counts).where(F.col("band") < F.col("n_tables"))
+
+    def _each_setting(self, rows: DataFrame) -> DataFrame:
+        return each_setting(rows, n_tables=self.table_counts, key_length=self.key_lengths)
+
+    def _values(self, bag: str) -> Column:
+        n_values = max(self.table_counts) * max(self.key_lengths)
+        return minhash.signature(F.col(bag), "jaccard", n_values, self.seed)["values"]
+
+    def _key(self, values: str, band: Column) -> Column:
+        return F.slice(values, band * max(self.key_lengths) + 1, F.col("key_length"))

@@ -45,16 +45,22 @@ def running_moments(rows: DataFrame) -> DataFrame:
     head_starts = counts.where(F.col("before") > 0).select("_slice", "key", F.lit(None).alias("seq"), "before")
     arrivals = sliced.select("_slice", "key", "seq", F.lit(1).alias("weight")).union(head_starts)
     so_far = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    own = [F.sum(_gain(F.col("nth").cast(_EXACT), k)).over(so_far.partitionBy("_slice")) for k in ORDERS]
+
+    def moment(k: int, before_slice: Column) -> Column:
+        within_slice = F.sum(_gain(F.col("nth").cast(_EXACT), k)).over(so_far.partitionBy("_slice"))
+        return (before_slice + within_slice).cast(_EXACT).alias(f"moment{k}")
+
     return (
         arrivals.repartitionById(n_slices, "_slice")
         .withColumn("nth", F.sum("weight").over(so_far.partitionBy("_slice", "key")))
         .where(F.col("seq").isNotNull())
-        .select("seq", *((start + gain).cast(_EXACT).alias(f"moment{k}") for k, start, gain in zip(ORDERS, carried, own)))
+        .select("seq", *map(moment, ORDERS, carried))
     )
 
 
-def draw_positions(rows: DataFrame, n_draws: int, seed: int = DEFAULT_SEED, earlier: DataFrame | None = None) -> DataFrame:
+def draw_positions(
+    rows: DataFrame, n_draws: int, seed: int = DEFAULT_SEED, earlier: DataFrame | None = None
+) -> DataFrame:
     """Draw rows uniformly, each with its `tail_count`: how often its key occurs from that row on.
 
     Given the draws from an `earlier` part of the stream, the result is that for both parts together.

@@ -11,7 +11,9 @@ def apply_requests(requests: DataFrame, key: str, is_insert: Column) -> DataFram
 
     Returns per key `n_inserted`, `n_deleted`, the `n_missed` deletions that found nothing, `n_left` and `is_member`.
     """
-    counted = requests.groupBy(key).agg(F.count_if(is_insert).alias("n_inserted"), F.count_if(~is_insert).alias("asked"))
+    counted = requests.groupBy(key).agg(
+        F.count_if(is_insert).alias("n_inserted"), F.count_if(~is_insert).alias("asked")
+    )
     deleted = F.least("n_inserted", "asked")
     return counted.select(
         key,

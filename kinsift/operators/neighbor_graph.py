@@ -36,7 +36,8 @@ _POINTS_PER_TASK = 100_000
 
 def first_copies(vectors: DataFrame, n_copies: int) -> DataFrame:
     """The rows with the `n_copies` smallest ids of every distinct vector, with its `vec_key` and their `copy_no`."""
-    return top_rows_per_group(vectors.withColumn("vec_key", content_key("vec")), ["vec_key"], ["id"], n_copies, "copy_no")
+    keyed = vectors.withColumn("vec_key", content_key("vec"))
+    return top_rows_per_group(keyed, ["vec_key"], ["id"], n_copies, "copy_no")
 
 
 def neighbor_graph(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -50,7 +51,8 @@ def neighbor_graph(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Data
     links = _complete(near_links(points.select(F.lit(0).alias("layer"), "id", "vec"), k, seed), points, k)
     if totals["n_last"]:
         shared = links.join(points.where(is_last), "id").select("vec_key", F.col("id").alias("last_id"), "links")
-        copies = bucket_join(vectors.select("id", content_key("vec").alias("vec_key")), shared, "vec_key", k * totals["n_last"])
+        keyed = vectors.select("id", content_key("vec").alias("vec_key"))
+        copies = bucket_join(keyed, shared, "vec_key", k * totals["n_last"])
         links = links.union(copies.where(F.col("id") > F.col("last_id")).select("id", "links"))
     placed = links.select("id", F.posexplode("links"))
     return placed.selectExpr("id", "col.id AS neighbor_id", "col.distance", "pos + 1 AS rank")
@@ -90,9 +92,8 @@ def _carve(points: DataFrame, seed: int) -> tuple[DataFrame, int]:
     points = points.withColumn("cell", F.col("layer").cast("bigint"))
     for depth in itertools.count():
         is_crowded = F.col("size") > MAX_CELL_POINTS
-        sizes, totals = materialize_measured(
-            points.groupBy("cell").agg(F.count("*").alias("size")), n_points=F.sum("size"), n_crowded=F.count_if(is_crowded)
-        )
+        sizes = points.groupBy("cell").agg(F.count("*").alias("size"))
+        sizes, totals = materialize_measured(sizes, n_points=F.sum("size"), n_crowded=F.count_if(is_crowded))
         if not totals["n_crowded"]:
             return points, totals["n_points"]
         sized = points.join(broadcast_if_small(sizes.where(is_crowded), totals["n_crowded"]), "cell", "left")

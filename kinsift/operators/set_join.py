@@ -82,19 +82,19 @@ class _StoredSets:
 
     @classmethod
     def of(cls, sets: DataFrame) -> _StoredSets:
-        bitmap = [
-            f"aggregate(bag.elements, 0L, (bits, e) -> if(e & 7 = {number}, bits ^ shiftleft(1L, hash(e)), bits)) {word}"
-            for number, word in enumerate(_WORDS)
-        ]
+        def bitmap_word(number: int) -> str:
+            flipped = f"if(pmod(element, {len(_WORDS)}) = {number}, bits ^ shiftleft(1L, hash(element)), bits)"
+            return f"aggregate(bag.elements, 0L, (bits, element) -> {flipped}) AS {_WORDS[number]}"
+
         size = F.size("bag.elements")
-        described = sets.where(size > 0).selectExpr("*", *bitmap)
+        described = sets.where(size > 0).selectExpr("*", *map(bitmap_word, range(len(_WORDS))))
         rows, totals = materialize_measured(described, n_sets=F.count("*"), n_elements=F.sum(size))
         return cls(rows, **totals)
 
     def prefixes(self, ratio: Fraction, smallest_partner: Fraction) -> DataFrame:
         """One row per `element` at which a set may first meet a partner, with the largest such partner as `reach`."""
         n_tasks = task_count(self.rows.sparkSession, self.n_elements, _ELEMENTS_PER_TASK)
-        sets = self.rows.selectExpr("id", *_WORDS, "size(bag.elements) AS size", "bag.elements").repartition(n_tasks, "id")
+        sets = self.rows.repartition(n_tasks, "id").selectExpr("*", "bag.elements", "size(bag.elements) AS size")
         overlap = _ceil(ratio / (1 + ratio) * (1 + smallest_partner), "size")
         prefix = f"slice(reverse(elements), 1, int(size - {overlap} + {overlap} DIV {_OVERLAP_PER_MEETING} + 1))"
         possible = f"(size - place + (size - place) DIV {_OVERLAP_PER_MEETING - 1})"

@@ -25,7 +25,8 @@ def words_in_context(texts: DataFrame, key: str, lexicon: DataFrame) -> DataFram
     Known words also have their `lemmas`, their `usual_class` and all their possible `classes`.
     """
     split = texts.select(key, F.posexplode(sentences("text")).alias("sentence_no", "sentence"))
-    placed = with_parsed(split, "words", clean_words("sentence")).select("*", F.posexplode("words").alias("position", "word"))
+    cleaned = with_parsed(split, "words", clean_words("sentence"))
+    placed = cleaned.select("*", F.posexplode("words").alias("position", "word"))
     words = placed.select(
         key,
         "sentence_no",
@@ -50,14 +51,16 @@ def train_tagger(words: DataFrame, path: str) -> NaiveBayes:
 def tag_words(words: DataFrame, model: NaiveBayes) -> DataFrame:
     """Add the `word_class` and `lemma` of each row of `words_in_context`. A known word keeps to its own classes."""
 
-    def weigh(label: Column, score: Column) -> Column:
-        allowed = F.col("classes").isNull() | F.array_contains("classes", label)
-        return F.when(label == F.col("usual_class"), score + log_odds(USUAL_CLASS_ODDS)).when(allowed, score)
+    def weigh(place: int, label: str) -> Column:
+        score, is_possible = F.col("scores")[place], F.col("classes").isNull() | F.array_contains("classes", label)
+        return F.when(F.col("usual_class") == label, score + log_odds(USUAL_CLASS_ODDS)).when(is_possible, score)
 
-    weighed = F.zip_with(F.lit(model.labels).cast("array<string>"), "scores", weigh)
-    scored = with_parsed(model.score_columns(words, _features()), "weighed", weighed)
+    is_uncertain = F.col("classes").isNull() | (F.size("classes") > 1)
+    scored = model.score_columns(words, [F.when(is_uncertain, feature) for feature in _features()])
+    weighed = F.array(*(weigh(place, label) for place, label in enumerate(model.labels))).cast("array<bigint>")
     chosen = F.coalesce(model.best_label(F.col("weighed")), "usual_class", F.lit("noun"))
-    tagged = scored.select(*words.columns, chosen.alias("word_class"))
+    judged = with_parsed(scored, "weighed", F.when(is_uncertain, weighed))
+    tagged = judged.select(*words.columns, chosen.alias("word_class"))
     return tagged.withColumn("lemma", F.coalesce(lemma_for(F.col("lemmas"), F.col("word_class")), "word"))
 
 

@@ -114,7 +114,9 @@ class VectorIndex:
         """Each query's `k` nearest bucket mates: `query_id`, `id`, `distance` and `rank`."""
         return top_rows_per_group(self._candidates(queries, metric), ["query_id"], ["distance", "id"], k)
 
-    def reach_by_setting(self, queries: DataFrame, table_counts: Sequence[int], key_lengths: Sequence[int]) -> DataFrame:
+    def reach_by_setting(
+        self, queries: DataFrame, table_counts: Sequence[int], key_lengths: Sequence[int]
+    ) -> DataFrame:
         """Search an angular index by its first tables and first bits, for every `n_tables` and `key_length`.
 
         Gives each `query_id` that has candidates their number, `n_candidates`, and the `distance` of the nearest.

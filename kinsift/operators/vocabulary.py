@@ -68,7 +68,7 @@ class Encoder:
 
     def terms(self, texts: DataFrame, key: str) -> DataFrame:
         """Rows of `key`, `term`, `term_id`, `tf` and `idf` for each `text`."""
-        return self.vocabulary.encode(self.analyzer.term_counts(texts, [key]))
+        return self.vocabulary.encode(self.analyzer.term_counts(texts, key))
 
     def bags(self, texts: DataFrame, key: str, binary: bool = False) -> DataFrame:
         """`id` and `bag` of each `text` that has terms."""
@@ -102,8 +102,8 @@ def to_sparse_vectors(encoded: DataFrame, keys: Sequence[str], width: int, binar
 
 def from_sparse_vectors(vectors: DataFrame) -> DataFrame:
     """The inverse of `to_sparse_vectors`: one row per `term_id` and its `tf`."""
-    entries = F.arrays_zip(F.col("vector.indices").alias("term_id"), F.col("vector.values").cast("array<int>").alias("tf"))
-    return vectors.select("*", F.inline(entries)).drop("vector")
+    entries = F.arrays_zip("vector.indices", F.col("vector.values").cast("array<int>"))
+    return vectors.select("*", F.inline(entries).alias("term_id", "tf")).drop("vector")
 
 
 def read_ml_vectors(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from kinsift.operators.sampling import Holdout, split_holdout
 from kinsift.operators.stop_words import StopWords
 from kinsift.operators.vocabulary import Encoder, Vocabulary, to_bags
 from kinsift.session import in_parallel
-from kinsift.sources.catalog import read_table, spread
+from kinsift.sources.catalog import read_table
 from kinsift.sources.lists import STOP_WORDS, read_list
 from kinsift.storage import materialize_columns, output_folder
 
@@ -31,6 +31,7 @@ class Corpus:
     """Raw `posts`, their `terms` as rows of `post_id`, `term`, `term_id`, `tf` and `idf`, and what encoded them."""
 
     posts: DataFrame
+    n_posts: int
     terms: DataFrame
     encoder: Encoder
 
@@ -69,9 +70,9 @@ def split_posts(spark: SparkSession, source: str, params: CorpusParams) -> Holdo
 
 def encode_corpus(posts: DataFrame, n_posts: int, analyzer: Analyzer, output: str, params: CorpusParams) -> Corpus:
     """Analyze posts once, fit a vocabulary on them, save it as `output/vocabulary`, and encode them with it."""
-    counts = materialize_columns(analyzer.term_counts(spread(posts), ["post_id"]))
+    counts = materialize_columns(analyzer.term_counts(posts, "post_id"))
     vocabulary = Vocabulary.fit(counts, n_posts, f"{output}/vocabulary", params.vocabulary_size)
-    return Corpus(posts, vocabulary.encode(counts), Encoder(analyzer, vocabulary))
+    return Corpus(posts, n_posts, vocabulary.encode(counts), Encoder(analyzer, vocabulary))
 
 
 def read_corpus(spark: SparkSession, source: str, output: str | None, params: CorpusParams) -> Corpus:
@@ -88,4 +89,4 @@ def read_holdout(spark: SparkSession, source: str, output: str | None, params: C
     )
     base = encode_corpus(split.side("base"), split.n_base, analyzer, output_folder(spark, output), params)
     held_out = split.side("query")
-    return base, Corpus(held_out, base.encoder.terms(held_out, "post_id"), base.encoder)
+    return base, Corpus(held_out, split.n_query, base.encoder.terms(held_out, "post_id"), base.encoder)

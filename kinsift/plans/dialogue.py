@@ -17,6 +17,7 @@ from kinsift.operators.classifier import NaiveBayes
 from kinsift.operators.copies import Copies
 from kinsift.operators.counting import count_items
 from kinsift.operators.joins import broadcast_if_small
+from kinsift.operators.partitioning import spread
 from kinsift.operators.ranking import top_rows
 from kinsift.operators.sampling import split_holdout
 from kinsift.operators.set_join import similar_pairs
@@ -24,7 +25,7 @@ from kinsift.operators.signature_model import SignatureModel, SignatureParams
 from kinsift.operators.stop_words import tokenize_punctuation_first
 from kinsift.operators.vocabulary import Vocabulary, from_sparse_vectors, read_ml_vectors, to_bags, to_sparse_vectors
 from kinsift.plans.corpus import read_stop_words
-from kinsift.sources.catalog import read_table, spread
+from kinsift.sources.catalog import read_table
 from kinsift.storage import materialize, materialize_counted, output_folder, save_table
 
 log = logging.getLogger(__name__)
@@ -41,9 +42,14 @@ class TranscriptParams:
     min_lines: int = 1
 
 
+def read_lines(spark: SparkSession, source: str, speakers: Sequence[str]) -> DataFrame:
+    """The transcript's rows for exactly these speakers."""
+    return read_table(spark, source, "dialogue").where(F.col("speaker").isin(*speakers))
+
+
 def read_line_tokens(spark: SparkSession, source: str, speakers: Sequence[str]) -> DataFrame:
     """`line_id`, `speaker` and `tokens` of the speakers' lines that have any."""
-    lines = spread(read_table(spark, source, "dialogue").where(F.col("speaker").isin(*speakers)))
+    lines = spread(read_lines(spark, source, speakers))
     tokens = tokenize_punctuation_first(lines, ["line_id", "speaker"], "line", read_stop_words(spark, source))
     return tokens.where(F.size("tokens") > 0)
 
@@ -67,8 +73,7 @@ def read_line_sets(spark: SparkSession, source: str, output: str | None, params:
 @job
 def dialogue_speaker_counts(spark: SparkSession, source: str, speakers: Sequence[str] = MAIN_SPEAKERS) -> DataFrame:
     """Count the lines of each main speaker."""
-    lines = read_table(spark, source, "dialogue").where(F.col("speaker").isin(*speakers))
-    return lines.groupBy("speaker").agg(F.count("*").alias("n_lines"))
+    return read_lines(spark, source, speakers).groupBy("speaker").agg(F.count("*").alias("n_lines"))
 
 
 @job
@@ -128,7 +133,8 @@ def dialogue_mllib_signatures(
     if terms.isEmpty():
         return terms.select("line_id", "speaker", F.lit("").alias("signature"))
     vectors = read_ml_vectors(spark, f"{output}/vectors")
-    model = MinHashLSH(inputCol="vector", outputCol="hashes", seed=hashes.seed, numHashTables=hashes.n_values).fit(vectors)
+    estimator = MinHashLSH(inputCol="vector", outputCol="hashes", seed=hashes.seed, numHashTables=hashes.n_values)
+    model = estimator.fit(vectors)
     model.write().overwrite().save(f"{output}/mllib_model")
     values = F.transform("hashes", lambda vector: F.unwrap_udt(vector)["values"][0].cast("int").cast("string"))
     return model.transform(vectors).select("line_id", "speaker", F.array_join(values, " ").alias("signature"))
@@ -160,9 +166,14 @@ def dialogue_speaker_agreement(
 ) -> DataFrame:
     """Count how many of the pairs of `dialogue_similar_pairs` are said by one speaker, and how many by two.
 
-    Each distinct set carries its number of lines per speaker, so pairs of copies are multiplied, never listed.
+    Each distinct set carries its number of lines per speaker, so pairs of copies are multiplied, never listed. Lines
+    without a vocabulary term cannot be compared and are listed in `lines_without_terms`.
     """
-    lines = read_line_sets(spark, source, output, transcript)
+    output = output_folder(spark, output)
+    lines = materialize(read_line_sets(spark, source, output, transcript))
+    spoken = read_lines(spark, source, transcript.speakers).select("line_id", "speaker")
+    save_table(spoken.join(lines, F.col("line_id") == F.col("id"), "left_anti"), f"{output}/lines_without_terms")
+
     per_speaker = F.array(*(F.count_if(F.col("speaker") == name) for name in sorted(set(transcript.speakers))))
     sets = lines.groupBy("bag.elements").agg(
         F.min("id").alias("id"), F.count("*").alias("n"), per_speaker.alias("per_speaker")

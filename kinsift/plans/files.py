@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from kinsift.functions.vectors import dot
+from kinsift.functions.vectors import checksums
 from kinsift.jobs import job
 from kinsift.sources.catalog import read_table
 from kinsift.sources.csv_files import read_indexed_csv
@@ -46,13 +46,7 @@ def load_vector_files(spark: SparkSession, source: str, output: str | None = Non
     output = output_folder(spark, output)
     records = _sound_records(spark, source, "fvecs", output)
     vectors = save_table(records.select("record_no", "width", F.col("values").alias("vec")), f"{output}/vectors")
-    return vectors.select(
-        "record_no",
-        "width",
-        F.aggregate("vec", F.lit(0.0), lambda total, value: total + value).alias("value_sum"),
-        dot("vec", F.transform("vec", lambda _, place: place + 1)).alias("weighted_sum"),
-        F.sqrt(dot("vec", "vec")).alias("norm"),
-    )
+    return vectors.withColumn("sums", checksums("vec")).select("record_no", "width", "sums.*")
 
 
 @job

@@ -14,7 +14,7 @@ from kinsift.operators.lexicon import lemmatize
 from kinsift.operators.ranking import number_rows, top_rows_per_group
 from kinsift.operators.sampling import split_holdout
 from kinsift.operators.tagger import tag_words, train_tagger, words_in_context
-from kinsift.operators.vocabulary import expand_counts, from_sparse_vectors, to_sparse_vectors
+from kinsift.operators.vocabulary import Encoder, expand_counts, from_sparse_vectors, to_sparse_vectors
 from kinsift.plans.corpus import CorpusParams, read_corpus, read_holdout
 from kinsift.sources.catalog import read_spread, read_table
 from kinsift.sources.lists import read_searches
@@ -47,7 +47,7 @@ def post_substring_counts(spark: SparkSession, source: str, shortest: int = 5, l
 @job
 def post_lemmatized_text(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Clean every post and replace each word by the lemma of its usual class, in the table `lemmatized`."""
-    posts = lemmatize(read_spread(spark, source, "posts"), "post_id", read_table(spark, source, "lexicon"))
+    posts = lemmatize(read_table(spark, source, "posts"), "post_id", read_table(spark, source, "lexicon"))
     texts = posts.select("post_id", F.array_join("words", " ").alias("lemmatized"), F.size("words").alias("n_words"))
     return save_table(texts, f"{output_folder(spark, output)}/lemmatized")
 

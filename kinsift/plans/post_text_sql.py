@@ -58,8 +58,8 @@ SUBSTRING_COUNTS = r"""
 WITH split AS (SELECT post_id, regexp_extract_all(text, '[\pL\pN]') AS characters FROM posts),
 characters AS (SELECT post_id, unnest(characters) AS c, generate_subscripts(characters, 1) AS place FROM split),
 starts AS (
-    SELECT string_agg(c, '') OVER (PARTITION BY post_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
-    FROM characters
+    SELECT string_agg(c, '') OVER next_ten AS ahead FROM characters
+    WINDOW next_ten AS (PARTITION BY post_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
 )
 SELECT ahead[1:n] AS fragment, n::INT AS n_chars, count(*) AS occurrences
 FROM (SELECT ahead, unnest(range(5, length(ahead) + 1)) AS n FROM starts) GROUP BY ALL

@@ -6,13 +6,15 @@ A table called NAME is the Parquet file or folder `NAME.parquet`. Where there is
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kinsift.session import core_count
+from kinsift.operators.partitioning import spread
 from kinsift.sources import text_files
 from kinsift.sources.csv_files import read_csv_files
 from kinsift.sources.vector_files import read_vector_files
-from kinsift.storage import exists, materialize, stored_size
+from kinsift.storage import exists, materialize
 
 SCHEMAS = {
     "action_lines": "file_name string, line string",
@@ -31,21 +33,16 @@ SCHEMAS = {
     "review_lines": "line_id bigint, line string",
     "visits": "seq bigint, visited_at timestamp, visitor_id bigint, url string",
 }
-_WITHOUT_KEY = ("action_lines", "feed_messages")
-
-# Stored bytes that are worth a task of their own, and bytes above which a file is sure to be read by several tasks.
-_SMALLEST_SHARE = 128 * 1024
-_SPLITTABLE_SHARE = 128 * 1024 * 1024
 
 
 def table_path(source: str, name: str) -> str:
     """Where the Parquet form of a table lies."""
-    return f"{source.rstrip('/')}/{name}.parquet"
+    return posixpath.join(source, f"{name}.parquet")
 
 
 def raw_path(source: str, name: str) -> str:
     """Where the raw files of a table lie."""
-    return f"{source.rstrip('/')}/{name}"
+    return posixpath.join(source, name)
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -58,22 +55,10 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, source: str, name: str, reused: bool = False) -> DataFrame:
-    """Read a table for work that is costly per row."""
-    return spread(read_table(spark, source, name), keyed=name not in _WITHOUT_KEY, reused=reused)
-
-
-def spread(rows: DataFrame, keyed: bool = True, reused: bool = False) -> DataFrame:
-    """Deal rows out, by their unique first column if `keyed`, when they come from too few files to occupy the cores.
-
-    Rows that will be `reused` are then kept that way. Any larger table is returned as it is, so this never moves
-    much data.
-    """
-    n_files, n_bytes = stored_size(rows)
-    n_tasks = min(core_count(rows.sparkSession), n_bytes // _SMALLEST_SHARE)
-    if n_tasks <= max(n_files, n_bytes // _SPLITTABLE_SHARE):
-        return rows
-    dealt = rows.repartition(n_tasks, rows.columns[0]) if keyed else rows.repartition(n_tasks)
-    return materialize(dealt) if reused else dealt
+    """Read a table for work that is costly per row. If it has to be `spread` and will be `reused`, it is kept so."""
+    rows = read_table(spark, source, name)
+    dealt = spread(rows)
+    return materialize(dealt) if reused and dealt is not rows else dealt
 
 
 def _read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:

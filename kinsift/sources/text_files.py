@@ -41,7 +41,8 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
         file_system, location = arrow_location(root)
         found = file_system.get_file_info(fs.FileSelector(location, recursive=True))
         paths = (file.path[len(location) + 1 :] for file in found if file.is_file and file.size == 0)
-        yield pa.record_batch({"path": pa.array([path for path in paths if not re.search(r"(^|/)[._]", path)], "string")})
+        visible = [path for path in paths if not re.search(r"(^|/)[._]", path)]
+        yield pa.record_batch({"path": pa.array(visible, pa.string())})
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     filled = files.select(F.substr("path", F.lit(len(root) + 2)).alias("path"), F.col("content").cast("string"))

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinsift.session import task_count
 from kinsift.sources.catalog import SCHEMAS, raw_path, read_table, table_path
 from kinsift.storage import exists, is_complete, is_folder, stored_size
 from kinsift.streaming.runner import Pace
@@ -15,8 +16,8 @@ from kinsift.streaming.tables import AppendTable
 
 # A backlog of files is taken in this many batches unless the pace says otherwise.
 BACKLOG_BATCHES = 3
-# Replayed rows are written in files of about this size.
-_FILE_BYTES = 16 * 1024 * 1024
+# Replayed rows are written in files of up to about this size, and in smaller ones if that leaves cores idle.
+_FILE_BYTES = 32 * 1024 * 1024
 _TEXT_TABLES = ("action_lines",)
 
 
@@ -52,7 +53,7 @@ def replay(rows: DataFrame, inbox: str, pace: Pace, as_text: bool = False) -> Da
     spark, file_format = rows.sparkSession, "text" if as_text else "parquet"
     if not is_complete(spark, inbox):
         _, n_bytes = stored_size(rows)
-        n_files = BACKLOG_BATCHES * max(1, math.ceil(n_bytes / BACKLOG_BATCHES / _FILE_BYTES))
+        n_files = BACKLOG_BATCHES * task_count(spark, n_bytes / BACKLOG_BATCHES, _FILE_BYTES)
         # JSON treats both line-break characters alike, but only a line feed would end the line.
         content = rows.select(F.replace("line", F.lit("\n"), F.lit("\r"))) if as_text else rows
         content.repartition(n_files).write.mode("overwrite").format(file_format).save(inbox)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from kinsift.jobs import job
-from kinsift.operators.minhash_index import MinHashParams
 from kinsift.plans.corpus import CorpusParams, read_analyzer
-from kinsift.plans.post_minhash import PostIndex, index_base_posts
+from kinsift.plans.post_minhash import PostIndex, SearchParams, index_base_posts
 from kinsift.storage import output_folder
 from kinsift.streaming.inputs import open_stream, replay
 from kinsift.streaming.runner import Pace, checkpoint_of, finish, for_each_batch
@@ -50,16 +50,14 @@ def stream_post_matching(
     output: str | None = None,
     pace: Pace = Pace(),
     corpus: CorpusParams = CorpusParams(),
-    threshold: float = 0.5,
-    n_tables: int = 50,
-    key_length: int = 3,
+    search: SearchParams = SearchParams(wanted_similarity=0.5, key_length=3),
 ) -> DataFrame:
-    """Index the base posts, then stream the held-out ones past the index and record every strong match."""
+    """Index the base posts, stream the held-out ones past them, and record the matches as similar as wanted."""
     output = output_folder(spark, output)
-    params = MinHashParams("jaccard", n_tables, key_length, corpus.seed)
-    index, held_out = index_base_posts(spark, source, output, corpus, params, reuse=True)
+    hashing = partial(search.hashing, "jaccard", corpus.seed)
+    index, held_out = index_base_posts(spark, source, output, corpus, hashing, reuse=True)
     arrivals = replay(held_out.select("post_id", "text"), f"{output}/inbox", pace)
-    return record_matches(arrivals, index, threshold, output, pace).withColumnRenamed("score", "jaccard")
+    return record_matches(arrivals, index, search.wanted_similarity, output, pace).withColumnRenamed("score", "jaccard")
 
 
 @job
@@ -81,12 +79,19 @@ def stream_inverted_index(
     analyzer = read_analyzer(spark, source)
     postings, statistics = postings_table(spark, output), term_statistics_table(spark, output)
     corpus_size = SnapshotTable(spark, f"{output}/corpus_size", "n_posts bigint")
-    combine = {"occurrences": F.sum, "n_posts": F.sum, "first_post_id": F.min, "last_post_id": F.max}
+    totals = [
+        F.sum("occurrences").alias("occurrences"),
+        F.sum("n_posts").alias("n_posts"),
+        F.min("first_post_id").alias("first_post_id"),
+        F.max("last_post_id").alias("last_post_id"),
+    ]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        postings.write(analyzer.term_counts(batch, ["post_id"]).sortWithinPartitions("term", "post_id"), batch_id)
-        added = postings.read_batch(batch_id).select("term", "tf", F.lit(1), "post_id", "post_id")
-        statistics.merge(added.toDF("term", *combine), batch_id, [how(name).alias(name) for name, how in combine.items()])
+        postings.write(analyzer.term_counts(batch, "post_id").sortWithinPartitions("term", "post_id"), batch_id)
+        added = postings.read_batch(batch_id).selectExpr(
+            "term", "tf AS occurrences", "1 AS n_posts", "post_id AS first_post_id", "post_id AS last_post_id"
+        )
+        statistics.merge(added, batch_id, totals)
         sizes = corpus_size.read(before=batch_id).union(batch.select(F.lit(1)))
         corpus_size.write(sizes.agg(F.sum("n_posts").alias("n_posts")), batch_id)
 

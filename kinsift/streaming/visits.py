@@ -112,11 +112,11 @@ def stream_moment_estimates(
 ) -> DataFrame:
     """Keep estimates of the first three frequency moments of the visitors, from `n_draws` sampled visits.
 
-    Raw files must arrive in `seq` order. A stored table has no order, so it is replayed in that order.
+    A stored table has no order, so it is replayed in `seq` order. Raw or followed files must arrive in that order.
     """
     output = output_folder(spark, output)
     table, inbox = moments_table(spark, output), f"{output}/inbox"
-    if exists(spark, table_path(source, "visits")):
+    if exists(spark, table_path(source, "visits")) and not pace.follow:
         for visits in replay_in_order(read_table(spark, source, "visits").select("seq", "visitor_id"), "seq", inbox):
             finish(start_moment_estimates(visits, table, Pace(), n_draws, seed))
     else:

@@ -115,7 +115,8 @@ def similarity(measure, a, b, weights=None):
     weighted = weights and measure in ("cosine", "weighted_minmax")
     pairs = [(a[e] * w, b[e] * w) for e in sorted(a | b) for w in [weights[e] if weighted else 1]]
     if measure == "cosine":
-        above, below = sum(x * y for x, y in pairs), (sum(x * x for x, _ in pairs) * sum(y * y for _, y in pairs)) ** 0.5
+        above = sum(x * y for x, y in pairs)
+        below = (sum(x * x for x, _ in pairs) * sum(y * y for _, y in pairs)) ** 0.5
     else:
         above, below = sum(map(min, pairs)), sum(map(max, pairs))
     return above / below if below else None

@@ -12,7 +12,7 @@ from kinsift.functions.bags import MEASURES
 from kinsift.operators.copies import Copies
 from kinsift.operators.exact_search import most_similar
 from kinsift.operators.minhash_index import MinHashIndex, MinHashParams
-from kinsift.operators.minhash_tuning import sweep_settings
+from kinsift.operators.minhash_tuning import Sweep, shape_for
 from kinsift.operators.set_join import similar_between, similar_pairs
 from tests.support import assert_same_rows, bag_rows, rows, similarity
 
@@ -33,8 +33,8 @@ def families(seed, n_families, universe, sizes):
 
 
 def signature_values(spark, bags, measure, n_values, weights=None):
-    signed = bag_rows(spark, bags, weights).select("id", minhash.signature(F.col("bag"), measure, n_values, 2021)["values"])
-    return dict(rows(signed))
+    signature = minhash.signature(F.col("bag"), measure, n_values, 2021)
+    return dict(rows(bag_rows(spark, bags, weights).select("id", signature["values"])))
 
 
 @pytest.mark.parametrize("measure", MEASURES)
@@ -156,11 +156,19 @@ def test_sweep_counts_equal_brute_force(spark):
     bags = {number: set(bag) for number, bag in families(6, 8, range(30), [3, 9]).items() if bag}
     queries, base = ({number: bag for number, bag in bags.items() if number % 2 == side} for side in (0, 1))
     values = signature_values(spark, bags, "jaccard", 12)
-    for row in rows(sweep_settings(bag_rows(spark, queries), bag_rows(spark, base), 0.4, [2, 4], [1, 3])):
+    for row in rows(Sweep([2, 4], [1, 3]).evaluate(bag_rows(spark, queries), bag_rows(spark, base), 0.4)):
         starts = range(0, 3 * row.n_tables, 3)
         collisions = {
             (a, b): sum(values[a][at : at + row.key_length] == values[b][at : at + row.key_length] for at in starts)
             for a, b in product(queries, base)
         }
         true = [count for (a, b), count in collisions.items() if similarity("jaccard", bags[a], bags[b]) >= 0.4]
-        assert (row.n_true, row.n_found, row.n_collisions) == (len(true), sum(map(bool, true)), sum(collisions.values()))
+        assert (row.n_true, row.n_found) == (len(true), sum(map(bool, true)))
+        assert row.n_collisions == sum(collisions.values())
+
+
+def test_keys_grow_with_the_corpus_while_recall_holds():
+    assert shape_for(100_000, 0.4, 50, 2) == (50, 2)
+    shapes = [shape_for(10**power, 0.4, 50, 2) for power in (6, 7, 9)]
+    assert [key_length for _, key_length in shapes] == [3, 4, 5]
+    assert all(0.99 <= 1 - (1 - 0.4**key_length) ** n_tables < 0.995 for n_tables, key_length in shapes)

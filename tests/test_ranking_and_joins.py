@@ -56,7 +56,7 @@ def test_a_crowded_key_is_joined_in_full_by_many_tasks(spark, monkeypatch):
 
 
 def test_items_are_counted_without_a_shuffle(spark):
-    table = spark.createDataFrame([(1, ["b", "a", "b", "", "b"]), (2, ["a"]), (3, []), (4, None)], "id int, xs array<string>")
-    counted = count_items(table, "xs", "x", "n")
+    lists = [(1, ["b", "a", "b", "", "b"]), (2, ["a"]), (3, []), (4, None)]
+    counted = count_items(spark.createDataFrame(lists, "id int, xs array<string>"), "xs", "x", "n")
     assert sorted(rows(counted)) == [(1, "", 1), (1, "a", 1), (1, "b", 3), (2, "a", 1)]
     assert "Exchange" not in plan_of(counted)

@@ -36,4 +36,5 @@ def test_a_saved_vector_is_found_again(spark, odd_source, tmp_path, build):
     build(spark, odd_source, str(tmp_path / "saved"))
     vec_id, vec = TABLES["base_vectors"][-1]
     source = write_source(tmp_path, query_vectors=[(1, vec)])
-    assert rows(saved_indexes.search_saved_vectors(spark, source, str(tmp_path / "saved"), k=1)) == [(1, vec_id, 0.0, 1)]
+    found = saved_indexes.search_saved_vectors(spark, source, str(tmp_path / "saved"), k=1)
+    assert rows(found) == [(1, vec_id, 0.0, 1)]

@@ -19,6 +19,7 @@ from kinsift.operators.sampling import sample_groups, split_holdout
 from kinsift.plans import players, urls, visitors
 from kinsift.plans.files_sql import LIST_ENTRIES
 from kinsift.plans.players_sql import LOADED_PLAYERS
+from kinsift.sources.catalog import read_table
 from kinsift.streaming import visits as streams
 from tests.odd_rows import LARGEST, SMALLEST
 from tests.support import assert_same_rows, grouped, rows, sql, utc
@@ -122,7 +123,7 @@ def test_later_urls_are_tested_against_the_earlier_ones(result, visits):
 
 def test_grown_filter_equals_one_built_at_once(spark, result, source, visits, tmp_path):
     params = BloomParams(max(1000, 2 * len(visits)))
-    bits_set, _ = BloomFilter.build(spark.read.parquet(f"{source}/visits.parquet"), "url", str(tmp_path), params).totals()
+    bits_set, _ = BloomFilter.build(read_table(spark, source, "visits"), "url", str(tmp_path), params).totals()
     n_urls, fill_ratio = len(urls_of(visits)), bits_set / params.n_bits
     n_registered = sum(row.url is not None for row in visits)
     assert result(streams.stream_url_filter_growth) == [(params.n_bits, n_registered, n_urls, bits_set, fill_ratio)]
@@ -172,7 +173,8 @@ def test_daily_sketches_merge_into_running_totals(result, visits):
 def test_hourly_estimates_are_close(result, visits):
     hours = grouped((row for row in visits if row.hour and row.visitor_id is not None), "hour")
     estimates = result(streams.stream_hourly_distinct_visitors)
-    assert_same_rows(estimates, [(hour, len(own), combined_estimate_of(visitors_of(own))) for hour, own in hours.items()])
+    expected = [(hour, len(own), combined_estimate_of(visitors_of(own))) for hour, own in hours.items()]
+    assert_same_rows(estimates, expected)
     factors = [factor_off(row.estimate, visitors_of(hours[row.window_start])) for row in estimates]
     assert fmean(factor <= 2.5 for factor in factors) >= 0.9 and max(factors) <= 5
 

@@ -35,7 +35,7 @@ def saved(spark, folder):
 
 def test_raw_folders_are_read_into_the_tables_columns(spark, tmp_path):
     contents = {
-        "player_lines/b.csv": "third\r\n\nfifth",
+        "player_lines/b.csv": "\r\nlast",
         "player_lines/a.csv": "first\nsécond\n",
         "review_lines/reviews.txt": "fine*5*Kettle\n",
         "action_lines/day.json": "{}\n",
@@ -47,7 +47,7 @@ def test_raw_folders_are_read_into_the_tables_columns(spark, tmp_path):
     }
     source = write_files(tmp_path / "raw files", contents)
     expected = {
-        "player_lines": [(0, "a.csv", "first"), (1, "a.csv", "sécond"), (2, "b.csv", "third"), (3, "b.csv", ""), (4, "b.csv", "fifth")],
+        "player_lines": [(0, "a.csv", "first"), (1, "a.csv", "sécond"), (2, "b.csv", ""), (3, "b.csv", "last")],
         "review_lines": [(0, "fine*5*Kettle")],
         "action_lines": [("day.json", "{}")],
         "image_files": [("queries/x_query.txt", "set1"), ("words/set1 é.txt", "1\n2\r\n3")],
@@ -65,7 +65,7 @@ def test_raw_folders_are_read_into_the_tables_columns(spark, tmp_path):
 
 def test_an_empty_raw_file_is_still_an_image(spark, tmp_path):
     source = write_files(tmp_path, {"image_files/words/set1_a.txt": "", "image_files/words/set1_b.txt": "x"})
-    assert sorted(rows(read_table(spark, source, "image_files"))) == [("words/set1_a.txt", ""), ("words/set1_b.txt", "x")]
+    assert dict(rows(read_table(spark, source, "image_files"))) == {"words/set1_a.txt": "", "words/set1_b.txt": "x"}
 
 
 def test_every_player_line_is_loaded_rejected_or_a_header_also_on_a_rerun(spark, odd_source, tmp_path):

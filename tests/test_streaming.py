@@ -100,7 +100,8 @@ def test_files_per_batch_and_the_allowed_delay_are_parameters(spark, tmp_path):
 
 def test_sql_sees_hashtag_counts_grow_while_the_job_follows_its_input(spark, tmp_path):
     def post(number, text):
-        deliver(tmp_path / "feed_messages", f"{number}.json", {"message_id": number, "payload": json.dumps({"text": text})})
+        message = {"message_id": number, "payload": json.dumps({"text": text})}
+        deliver(tmp_path / "feed_messages", f"{number}.json", message)
 
     def shows(*ranking):
         assert not running.done(), running.exception()
@@ -125,8 +126,8 @@ def test_sql_sees_hashtag_counts_grow_while_the_job_follows_its_input(spark, tmp
 def test_unusable_payloads_are_logged_with_the_reason(spark, odd_source, tmp_path):
     feed.stream_publish_tracked_text(spark, odd_source, str(tmp_path))
     reasons = {row.payload: row.reason for row in rows(spark.read.parquet(str(tmp_path / "errors")))}
-    without_text, broken = odd_rows.PAYLOADS[7:9], odd_rows.PAYLOADS[10:]
-    assert reasons == dict.fromkeys(without_text, "no top-level text") | dict.fromkeys(broken, "not one complete JSON object")
+    without_text = dict.fromkeys(odd_rows.PAYLOADS[7:9], "no top-level text")
+    assert reasons == without_text | dict.fromkeys(odd_rows.PAYLOADS[10:], "not one complete JSON object")
 
 
 def test_upserts_survive_replays_and_reuse_a_fixed_number_of_folders(spark, tmp_path):

@@ -73,8 +73,8 @@ def test_a_line_of_unknown_words_gets_the_most_frequent_speaker(spark, tmp_path)
 
 def test_tagger_reads_ambiguous_and_unknown_words_from_their_sentence(spark, tmp_path):
     nouns, verbs, chance = ["dog", "cat", "box", "tree"], ["lifted", "pushed", "opened", "moved"], random.Random(1)
-    lexicon = [(word, "NN", None, None) for word in nouns] + [(word, "VBD", {"verb": word[:-2]}, None) for word in verbs]
-    lexicon.append(("saw", "NN", {"verb": "see"}, None))
+    lexicon = [("saw", "NN", {"verb": "see"}, None), *((word, "NN", None, None) for word in nouns)]
+    lexicon += [(word, "VBD", {"verb": word[:-2]}, None) for word in verbs]
     texts = ["They saw the saw. They jumped"]
     texts += [f"They {chance.choice(verbs)} the {chance.choice(nouns)}." for _ in range(40)]
     source = write_source(tmp_path, lexicon=lexicon, posts=[(n, text, False) for n, text in enumerate(texts)])
@@ -91,7 +91,8 @@ def test_tagger_recovers_the_class_of_words_held_out_of_the_lexicon(spark, sampl
     hidden, posts = lexicon[: len(lexicon) // 10], sql(sample_source, "SELECT * FROM posts")
     source = write_source(tmp_path, lexicon=lexicon[len(hidden) :], posts=posts)
     tagged = rows(post_context_lemmas(spark, source))
-    assert Counter(row.post_id for row in tagged) == +Counter({row.post_id: row.n_words for row in sql(source, LEMMATIZED_TEXT)})
+    n_words = {row.post_id: row.n_words for row in sql(source, LEMMATIZED_TEXT) if row.n_words}
+    assert Counter(row.post_id for row in tagged) == n_words
 
     classes = {"JJ": "adjective", "VB": "verb", "RB": "adverb"}
     truth = {row.word: classes.get(row.tag[:2], "noun") for row in hidden if row.tag}
@@ -108,9 +109,10 @@ def test_key_line_is_a_parameter(spark, tmp_path, key_line, expected):
 
 
 def test_mllib_model_can_be_reloaded_and_signs_equal_sets_alike(spark, odd_source, tmp_path):
-    signed = {row.line_id: row.signature for row in rows(dialogue.dialogue_mllib_signatures(spark, odd_source, str(tmp_path)))}
+    signed = dict(rows(dialogue.dialogue_mllib_signatures(spark, odd_source, str(tmp_path)).drop("speaker")))
     terms = grouped(sql(odd_source, dialogue_sql.TERM_VECTORS), "line_id")
     pairs = {(frozenset(row.term for row in terms[line]), signature) for line, signature in signed.items()}
     assert signed.keys() == terms.keys() and len(pairs) == len(dict(pairs)) == len(set(signed.values()))
-    again = MinHashLSHModel.load(str(tmp_path / "mllib_model")).transform(read_ml_vectors(spark, str(tmp_path / "vectors")))
+    model = MinHashLSHModel.load(str(tmp_path / "mllib_model"))
+    again = model.transform(read_ml_vectors(spark, str(tmp_path / "vectors")))
     assert {row.line_id: " ".join(str(int(value[0])) for value in row.hashes) for row in again.collect()} == signed

@@ -43,7 +43,8 @@ class Points:
         return cls({number: place for place, number in enumerate(ids)}, np.array(values))
 
     def distances(self, others, metric="euclidean"):
-        return np.array([np.linalg.norm(others.values - one, 1 if metric == "manhattan" else 2, 1) for one in self.values])
+        order = 1 if metric == "manhattan" else 2
+        return np.array([np.linalg.norm(others.values - one, order, axis=1) for one in self.values])
 
     def bit_agreement(self, others):
         """1 - angle / pi for all pairs."""
@@ -105,10 +106,10 @@ def table_of(spark, points):
     return spark.createDataFrame(points, "id bigint, vec array<float>")
 
 
-@pytest.mark.parametrize(("method", "least_accuracy", "largest_share"), [("euclidean", 0.8, 1 / 4), ("manhattan", 0.8, 1 / 3)])
-def test_hash_search_is_accurate_while_measuring_little(result, queries, base, method, least_accuracy, largest_share):
+@pytest.mark.parametrize(("method", "largest_share"), [("euclidean", 1 / 4), ("manhattan", 1 / 3)])
+def test_hash_search_is_accurate_while_measuring_little(result, queries, base, method, largest_share):
     found, is_large = result(SEARCHES[method]), len(base.place) >= 1000
-    assert accuracy_of(found, queries, base, method) >= (least_accuracy if is_large else 0.5)
+    assert accuracy_of(found, queries, base, method) >= (0.8 if is_large else 0.5)
     assert not is_large or fmean(row.n_candidates for row in found) <= largest_share * len(base.place)
 
 
@@ -151,12 +152,11 @@ def test_neighbor_graph_is_complete_and_mostly_right(result, base):
 
 
 def test_reports_summarise_the_searches(result, queries, base):
-    expected = [
-        (method, len(queries.place), len(base.place), len(found), float(accuracy_of(found, queries, base, method)), work)
-        for method, job in SEARCHES.items()
-        for found in [result(job)]
-        for work in [sum(row.n_candidates for row in found) / len(queries.place)]
-    ]
+    expected, n_queries = [], len(queries.place)
+    for method, job in SEARCHES.items():
+        found = result(job)
+        accuracy, work = float(accuracy_of(found, queries, base, method)), sum(row.n_candidates for row in found)
+        expected.append((method, n_queries, len(base.place), len(found), accuracy, work / n_queries))
     assert_same_rows(result(vector_quality.vector_search_accuracy), expected)
     timings = result(vector_quality.vector_search_throughput)
     assert_same_rows([row[:4] for row in timings], [(*row[:3], row[-1]) for row in expected])
@@ -199,13 +199,15 @@ def test_exact_neighbors_break_ties_by_id(spark, any_size, metric, skip_equal):
     for (query, _), distances in zip(asked, Points.of(asked).distances(Points.of(points), metric).tolist()):
         found = sorted((far, number) for number, far in enumerate(distances) if far or not skip_equal)
         expected += [(query, number, far, rank) for rank, (far, number) in enumerate(found[:5], 1)]
-    assert_same_rows(rows(nearest_vectors(table_of(spark, asked), table_of(spark, points), 5, metric, skip_equal)), expected)
+    nearest = nearest_vectors(table_of(spark, asked), table_of(spark, points), 5, metric, skip_equal)
+    assert_same_rows(rows(nearest), expected)
 
 
 @pytest.mark.parametrize("n_points", [2, 9, 1500])
 def test_neighbor_graph_of_any_size_with_many_copies(spark, any_size, n_points):
     points = clustered(2, n_points)
-    assert share_of_right_links(rows(neighbor_graph.neighbor_graph(table_of(spark, points), 16)), Points.of(points), 16) >= 0.9
+    links = rows(neighbor_graph.neighbor_graph(table_of(spark, points), 16))
+    assert share_of_right_links(links, Points.of(points), 16) >= 0.9
 
 
 @pytest.mark.parametrize("overlap", [(), (1, 1)])
@@ -214,7 +216,8 @@ def test_tiny_or_random_cells_still_give_every_point_its_links(spark, monkeypatc
     monkeypatch.setattr(neighbor_graph, "TARGET_CELL_POINTS", 5)
     monkeypatch.setattr(neighbor_graph, "OVERLAP", overlap)
     points = clustered(3, 200)
-    assert share_of_right_links(rows(neighbor_graph.neighbor_graph(table_of(spark, points), 16)), Points.of(points), 16) >= 0.8
+    links = rows(neighbor_graph.neighbor_graph(table_of(spark, points), 16))
+    assert share_of_right_links(links, Points.of(points), 16) >= 0.8
 
 
 def test_walks_descend_through_layers_and_fewer_links_equal_a_sparser_graph(spark, any_size, monkeypatch, tmp_path):
@@ -243,7 +246,7 @@ def test_reopened_index_takes_inserts_and_retrieves_exactly_the_bucket_mates(spa
         index.insert(table_of(spark, points[40:]))
     base, queries = Points.of(points), Points.of(asked)
     keys, query_keys = params.keys_of(base.values), params.keys_of(2 * queries.values)
-    assert sorted(rows(index.buckets())) == sorted((band, key, n) for n, own in enumerate(keys) for band, key in enumerate(own))
+    assert sorted(rows(index.buckets())) == sorted((band, key, number) for (number, band), key in np.ndenumerate(keys))
     mates = np.argwhere((query_keys[:, None] == keys).any(axis=2)).tolist()
     assert 0 < len(mates) < len(points) * len(asked)
     assert sorted([row.query_id, row.id] for row in rows(index.top(table_of(spark, asked), 90))) == mates

@@ -28,8 +28,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=10, help="how many result rows to print (default: 10)")
         for option, (kind, default) in _parameters(function).items():
             if dataclasses.is_dataclass(default):
+                group = command.add_argument_group(option, inspect.getdoc(kind))
                 for field, field_kind in typing.get_type_hints(kind).items():
-                    _add_option(command, field, field_kind, getattr(default, field))
+                    _add_option(group, field, field_kind, getattr(default, field))
             else:
                 _add_option(command, option, kind, default)
     return parser
@@ -58,7 +59,7 @@ def _parameters(function: Job) -> dict[str, tuple[type, object]]:
     return {name: (hints[name], parameter.default) for name, parameter in parameters.items() if name not in _LOCATIONS}
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
+def _add_option(command, name: str, kind: type, default: object) -> None:
     if isinstance(kind, types.UnionType):
         kind = typing.get_args(kind)[0]
     if kind is bool:

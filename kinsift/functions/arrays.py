@@ -1,4 +1,4 @@
-"""Moving array columns between Arrow and NumPy inside tasks."""
+"""Helpers for the array columns that tasks work on in NumPy."""
 
 from __future__ import annotations
 
@@ -27,3 +27,9 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as lists."""
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, pa.array(matrix.ravel()))
+
+
+def smallest(values: np.ndarray, k: int) -> np.ndarray:
+    """The places of the `k` smallest values in ascending order, ties going to the earlier place."""
+    close = np.flatnonzero(values <= np.partition(values, k - 1)[k - 1]) if len(values) > k else np.arange(len(values))
+    return close[np.argsort(values[close], kind="stable")[:k]]

@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinsift.functions.evaluation import with_column_once
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _CSV_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 
 
-def with_parsed(rows: DataFrame, name: str, parser: Column) -> DataFrame:
-    """Add a costly column that is evaluated once per row.
-
-    With `withColumn`, Spark would copy the expression into every later filter on it.
-    """
-    return rows.select("*", F.explode(F.array(parser)).alias(name))
-
-
 def with_json_object(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame:
     """Add the declared top-level fields of a JSON text as a struct; null unless it is exactly one whole object.
 
@@ -27,7 +21,7 @@ def with_json_object(rows: DataFrame, text: str, schema: str, name: str) -> Data
     items = F.from_json(wrapped, f"array<struct<{schema}, _closing: boolean>>", _STRICT_JSON)
     whole = (F.size("_items") == 2) & F.get("_items", 1)["_closing"]
     record = F.when(whole, F.get("_items", 0).dropFields("_closing"))
-    return with_parsed(rows, "_items", items).withColumn(name, record).drop("_items")
+    return with_column_once(rows, "_items", items).withColumn(name, record).drop("_items")
 
 
 def json_text(value: Column) -> Column:

@@ -14,14 +14,17 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kinsift.functions.arrays import flatten, owners_of, to_lists, to_matrix
+from kinsift.functions.arrays import flatten, owners_of, smallest, to_lists, to_matrix
 from kinsift.functions.hashing import DEFAULT_SEED
 
 METRICS = ("euclidean", "manhattan")
 FAMILIES = (*METRICS, "angular")
 
 # The most distances that are held in memory at once.
-_MATRIX_CELLS = 4_000_000
+_MATRIX_CELLS = 1_000_000
+# Far more than the relative error of a matrix product.
+_ROUNDING_MARGIN = 1e-11
+_SPARE_GUESSES = 32
 
 
 def unusable_reason(vec: Column, width: int) -> Column:
@@ -83,45 +86,58 @@ def lengths(differences: np.ndarray, metric: str = "euclidean") -> np.ndarray:
     return np.sqrt(np.square(differences).sum(axis=-1))
 
 
-def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """All squared Euclidean distances by one matrix product: fast, but not exact in the last digits."""
-    squares = points @ (-2 * others.T)
-    squares += np.square(points).sum(axis=1)[:, None]
-    squares += np.square(others).sum(axis=1)
-    return squares
-
-
 def nearest_rows(
     points: np.ndarray, others: np.ndarray, k: int, metric: str, skip_equal: bool = False
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each point, its `k` nearest rows of `others` and their exact distances. Ties go to the earlier row.
 
-    Euclidean distances from a matrix product draw up a shortlist. They never exceed Manhattan distances, so for both
-    metrics nothing beyond the farthest of any `k` measured rows, plus the product's error, can be among the nearest.
+    A matrix product puts a floor under every distance. Measuring the rows with the lowest floors shows how far the
+    nearest can be at most, and only rows whose floor is within that reach are measured as well.
     """
-    last = min(k, len(others)) - 1
-    error = 1e-12 * (np.square(points).sum(axis=1).max() + np.square(others).sum(axis=1).max())
-    for block in np.array_split(points, math.ceil(len(points) * len(others) / _MATRIX_CELLS)):
-        for point, squares in zip(block, squared_distances(block, others)):
-            guesses = np.argpartition(np.where(squares > error, squares, np.inf) if skip_equal else squares, last)
-            measured = lengths(others[guesses[: last + 1]] - point, metric)
-            reach = np.inf if skip_equal and not measured.all() else measured.max()
-            shortlist = np.flatnonzero(squares <= reach**2 + error)
-            distances = lengths(others[shortlist] - point, metric)
-            first = np.count_nonzero(distances == 0) if skip_equal else 0
-            best = np.argsort(distances, kind="stable")[first : first + k]
-            yield shortlist[best], distances[best]
+
+    def nearest_among(rows: np.ndarray, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distances = lengths(others[rows] - point, metric)
+        if skip_equal:
+            rows, distances = rows[distances > 0], distances[distances > 0]
+        best = smallest(distances, k)
+        return rows[best], distances[best]
+
+    for block in _blocks(points, others):
+        for point, floors in zip(block, _distance_floors(block, others, metric)):
+            _, guessed = nearest_among(smallest(floors, k + _SPARE_GUESSES), point)
+            reach = guessed[-1] if len(guessed) == k else np.inf
+            yield nearest_among(np.flatnonzero(floors <= reach), point)
 
 
 def roughly_nearest_rows(points: np.ndarray, others: np.ndarray, k: int) -> np.ndarray:
-    """For each point, the up to `k` rows of `others` with the least `squared_distances`, in no order."""
+    """For each point, in no order, the up to `k` rows of `others` that are nearest but for the last digits."""
     last = min(k, len(others)) - 1
     earlier_rows_first = 1 + np.arange(len(others)) * 2.0**-50
-    blocks = np.array_split(points, math.ceil(len(points) * len(others) / _MATRIX_CELLS))
-    squares = (squared_distances(block, others) * earlier_rows_first for block in blocks)
+    squares = (_squared_distances(block, others) * earlier_rows_first for block in _blocks(points, others))
     return np.vstack([np.argpartition(block, last)[:, : last + 1].copy() for block in squares])
 
 
+def _blocks(points: np.ndarray, others: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(points, math.ceil(len(points) * len(others) / _MATRIX_CELLS))
+
+
+def _squared_distances(points: np.ndarray, others: np.ndarray, margin: float = 0.0) -> np.ndarray:
+    """All squared Euclidean distances by one matrix product, less a `margin` relative to the squared lengths."""
+    squares = points @ (-2 * others.T)
+    squares += (1 - margin) * np.square(points).sum(axis=1)[:, None]
+    squares += (1 - margin) * np.square(others).sum(axis=1)
+    return squares
+
+
+def _distance_floors(points: np.ndarray, others: np.ndarray, metric: str) -> np.ndarray:
+    if metric == "euclidean":
+        return np.sqrt(_squared_distances(points, others, _ROUNDING_MARGIN).clip(min=0))
+    # Differences added up under any choice of signs come to no more than their absolute values do.
+    signs = np.sign(points - others.mean(axis=0))
+    own = (signs * points - _ROUNDING_MARGIN * np.abs(points)).sum(axis=1)
+    return own[:, None] - signs @ others.T - _ROUNDING_MARGIN * np.abs(others).sum(axis=1)
+
+
 @dataclass(frozen=True)
 class VectorHash:
     """`n_tables` keys per vector, each made of `key_length` random projections.

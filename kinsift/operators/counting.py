@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinsift.functions.bags import set_of
-from kinsift.functions.records import with_parsed
+from kinsift.functions.evaluation import with_column_once
 
 
 def count_items(rows: DataFrame, items: str, item: str, count: str) -> DataFrame:
@@ -16,9 +16,9 @@ def count_items(rows: DataFrame, items: str, item: str, count: str) -> DataFrame
 
     The counts are the lengths of the runs in the sorted array, so nothing is grouped or shuffled.
     """
-    ordered = with_parsed(rows, "_sorted", F.sort_array(items)).where(F.size("_sorted") > 0)
+    ordered = with_column_once(rows, "_sorted", F.sort_array(items)).where(F.size("_sorted") > 0)
     edges = F.expr("filter(sequence(0, size(_sorted)), i -> NOT get(_sorted, i) <=> get(_sorted, i - 1))")
-    runs = with_parsed(ordered, "_edges", edges).select("*", F.posexplode("_edges").alias("_run", "_end"))
+    runs = with_column_once(ordered, "_edges", edges).select("*", F.posexplode("_edges").alias("_run", "_end"))
     return runs.where("_run > 0").select(
         *(name for name in rows.columns if name != items),
         F.expr("_sorted[_end - 1]").alias(item),

@@ -1,14 +1,15 @@
 """Exact top-k search over bags and vectors, the ground truth for the approximate searches.
 
-The base is searched where it lies, one shard at a time, and a task passes on only its best `k` rows per query. No
-pair of query and base row is ever shuffled. The queries are broadcast if they are small enough, and otherwise sent to
-the shards in blocks.
+The base is searched one shard at a time, and a task passes on only its best `k` rows per query, so no pair of query
+and base row is ever shuffled. Queries that are small enough are broadcast to the base where it lies; otherwise they
+are sent to its shards in blocks.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from kinsift.functions.arrays import to_matrix
+from kinsift.functions.arrays import smallest, to_matrix
 from kinsift.functions.bags import MEASURES, TIE_DECIMALS, BagBatch
 from kinsift.functions.vectors import METRICS, nearest_rows
 from kinsift.operators.ranking import top_rows_per_group
@@ -26,8 +27,8 @@ from kinsift.storage import materialize_measured
 BROADCAST_VALUES = 4_000_000
 SHARD_VALUES = 4_000_000
 
-# Takes queries and a shard sorted by id; gives for each query its rows of the shard and their costs, lowest best.
-ShardSearch = Callable[[pa.Table, pa.Table], Iterator[tuple[np.ndarray, np.ndarray]]]
+# For each query in turn, its best rows of a shard and their costs. The lowest cost is the best.
+Finds = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def most_similar(queries: DataFrame, base: DataFrame, measure: str, k: int) -> DataFrame:
@@ -38,9 +39,8 @@ def most_similar(queries: DataFrame, base: DataFrame, measure: str, k: int) -> D
     """
     if measure not in MEASURES:
         raise ValueError(f"unknown measure {measure!r}")
-    queries, base = (rows.select("id", "bag") for rows in (queries, base))
-    search = partial(_search_bags, measure, k)
-    found = _search(queries, base, F.size("bag.elements"), search, k, TIE_DECIMALS.get(measure))
+    search = _ShardedSearch("bag", partial(_search_bags, measure, k), k, TIE_DECIMALS.get(measure))
+    found = search.run(queries, base, F.size("bag.elements"))
     return found.select("query_id", "id", (-F.col("cost")).alias("score"), "rank")
 
 
@@ -54,49 +54,63 @@ def nearest_vectors(
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}")
 
-    def search(query_rows: pa.Table, shard: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        return nearest_rows(to_matrix(query_rows["vec"]), to_matrix(shard["vec"]), k, metric, skip_equal)
+    def search_vectors(asked: pa.ChunkedArray, stored: pa.ChunkedArray) -> Finds:
+        return nearest_rows(to_matrix(asked), to_matrix(stored), k, metric, skip_equal)
 
-    queries, base = (rows.select("id", "vec") for rows in (queries, base))
-    found = _search(queries, base, F.size("vec"), search, k)
+    found = _ShardedSearch("vec", search_vectors, k).run(queries, base, F.size("vec"))
     return found.withColumnRenamed("cost", "distance")
 
 
-def _search(
-    queries: DataFrame, base: DataFrame, size: Column, search: ShardSearch, k: int, decimals: int | None = None
-) -> DataFrame:
-    queries, totals = materialize_measured(queries, n_values=F.sum(size + 1))
-    id_types = [rows.schema["id"].dataType.simpleString() for rows in (queries, base)]
-    schema = "query_id {}, id {}, cost double, ranked_by double".format(*id_types)
-
-    def answer(query_rows: pa.Table, shard: pa.Table) -> pa.Table:
+@dataclass(frozen=True)
+class _ShardedSearch:
+    """Distributes a `search` of the queries' `column` in that of a shard sorted by id."""
+
+    column: str
+    search: Callable[[pa.ChunkedArray, pa.ChunkedArray], Finds]
+    k: int
+    tie_decimals: int | None = None
+
+    def run(self, queries: DataFrame, base: DataFrame, size: Column) -> DataFrame:
+        """`query_id`, `id`, `cost` and `rank` of each query's best rows. `size` counts the values of a row."""
+        id_types = dict(queries.dtypes)["id"], dict(base.dtypes)["id"]
+        schema = "query_id {}, id {}, cost double, ranked_by double".format(*id_types)
+        queries, asked = materialize_measured(queries.select("id", self.column), n_values=F.sum(size + 1))
+        base = base.select("id", self.column)
+        if asked["n_values"] <= BROADCAST_VALUES:
+            shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
+            found = base.mapInArrow(lambda shards: self._answer_from_all(shared.value, shards), schema)
+        else:
+            base, stored = materialize_measured(base, n_values=F.sum(size + 1))
+            n_blocks, n_shards = (max(1, math.ceil(side["n_values"] / SHARD_VALUES)) for side in (asked, stored))
+            blocks = _deal(queries, "block", n_blocks, "shard", n_shards)
+            shards = _deal(base, "shard", n_shards, "block", n_blocks)
+            found = blocks.cogroup(shards).applyInArrow(lambda block, shard: self._answer(block, shard), schema)
+        return top_rows_per_group(found, ["query_id"], ["ranked_by", "id"], self.k).drop("ranked_by")
+
+    def _answer(self, queries: pa.Table, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
-        found = list(search(query_rows, shard)) if len(query_rows) and len(shard) else []
-        cost = np.concatenate([np.empty(0), *(costs for _, costs in found)])
-        owners = np.repeat(np.arange(len(found)), [len(rows) for rows, _ in found])
-        rows = np.concatenate([np.empty(0, np.int64), *(rows for rows, _ in found)])
-        ranked_by = cost if decimals is None else cost.round(decimals)
-        columns = [query_rows["id"].take(owners), shard["id"].take(rows), cost, ranked_by]
-        return pa.table(columns, names=["query_id", "id", "cost", "ranked_by"])
-
-    if totals["n_values"] <= BROADCAST_VALUES:
-        shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
-
-        def answer_all(shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            best = None
-            for shard in shards:
-                found = answer(shared.value, pa.Table.from_batches([shard]))
-                best = found if best is None else _keep_best(pa.concat_tables([best, found]), k)
-            if best is not None:
-                yield from best.to_batches()
-
-        partial_results = base.mapInArrow(answer_all, schema)
-    else:
-        n_blocks = math.ceil(totals["n_values"] / SHARD_VALUES)
-        n_shards = math.ceil((base.agg(F.sum(size)).first()[0] or 1) / SHARD_VALUES)
-        blocks = _deal(queries, "block", n_blocks, "shard", n_shards)
-        partial_results = blocks.cogroup(_deal(base, "shard", n_shards, "block", n_blocks)).applyInArrow(answer, schema)
-    return top_rows_per_group(partial_results, ["query_id"], ["ranked_by", "id"], k).drop("ranked_by")
+        finds = list(self.search(queries[self.column], shard[self.column])) if len(queries) and len(shard) else []
+        owners = np.repeat(np.arange(len(finds)), [len(rows) for rows, _ in finds])
+        rows = np.concatenate([np.empty(0, np.int64), *(rows for rows, _ in finds)])
+        cost = np.concatenate([np.empty(0), *(costs for _, costs in finds)])
+        return pa.table(
+            {
+                "query_id": queries["id"].take(owners),
+                "id": shard["id"].take(rows),
+                "cost": cost,
+                "ranked_by": cost if self.tie_decimals is None else cost.round(self.tie_decimals),
+            }
+        )
+
+    def _answer_from_all(self, queries: pa.Table, shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = []
+        for shard in shards:
+            found = pa.concat_tables([*best, self._answer(queries, pa.Table.from_batches([shard]))])
+            found = found.sort_by([("query_id", "ascending"), ("ranked_by", "ascending"), ("id", "ascending")])
+            owners = found["query_id"].to_numpy()
+            place_in_query = np.arange(len(owners)) - np.searchsorted(owners, owners)
+            best = [found.filter(place_in_query < self.k)]
+        return (batch for table in best for batch in table.to_batches())
 
 
 def _deal(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
@@ -106,14 +120,9 @@ def _deal(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> Gr
     return dealt.groupBy("block", "shard")
 
 
-def _keep_best(found: pa.Table, k: int) -> pa.Table:
-    found = found.sort_by([("query_id", "ascending"), ("ranked_by", "ascending"), ("id", "ascending")])
-    owners = found["query_id"].to_numpy()
-    return found.filter(np.concatenate((np.ones(min(k, len(owners)), bool), owners[k:] != owners[:-k])))
-
-
-def _search_bags(measure: str, k: int, queries: pa.Table, shard: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    asked, stored = BagBatch.of(queries["bag"], measure), BagBatch.of(shard["bag"], measure)
+def _search_bags(measure: str, k: int, query_bags: pa.ChunkedArray, shard_bags: pa.ChunkedArray) -> Finds:
+    """Sort the shard's entries into one list per element, and add up the lists of each query's elements."""
+    asked, stored = BagBatch.of(query_bags, measure), BagBatch.of(shard_bags, measure)
     by_element = np.argsort(stored.elements, kind="stable")
     posted_rows, posted_values, sizes = stored.owners[by_element], stored.values[by_element], stored.sizes()
     starts, ends = (np.searchsorted(stored.elements[by_element], asked.elements, side) for side in ("left", "right"))
@@ -126,11 +135,5 @@ def _search_bags(measure: str, k: int, queries: pa.Table, shard: pa.Table) -> It
         rows = np.flatnonzero(shared > 0)
         shared = shared[rows]
         cost = -shared / asked.divisor(shared, own_size, sizes[rows])
-        best = _smallest(cost.round(TIE_DECIMALS[measure]) if measure in TIE_DECIMALS else cost, k)
+        best = smallest(cost.round(TIE_DECIMALS[measure]) if measure in TIE_DECIMALS else cost, k)
         yield rows[best], cost[best]
-
-
-def _smallest(values: np.ndarray, k: int) -> np.ndarray:
-    """The places of the `k` smallest values, ties going to the earlier place."""
-    close = np.flatnonzero(values <= np.partition(values, k - 1)[k - 1]) if len(values) > k else np.arange(len(values))
-    return close[np.argsort(values[close], kind="stable")[:k]]

@@ -16,7 +16,6 @@ from kinsift.operators.sampling import draw_order, sample_rows
 from kinsift.storage import materialize, materialize_columns
 
 ORDERS = (1, 2, 3)
-DRAWS_SCHEMA = "seq bigint, key bigint, tail_count bigint"
 
 _EXACT = "decimal(38, 0)"
 
@@ -68,19 +67,18 @@ def draw_positions(
     pool = rows.select("seq", "key", F.lit(0).cast("bigint").alias("tail_count"))
     draws = materialize(sample_rows(pool if earlier is None else pool.unionByName(earlier), "seq", n_draws, seed))
     starts = broadcast_if_small(draws.select(F.col("seq").alias("start"), "key"), n_draws)
-    tails = rows.join(starts, "key").where(F.col("seq") >= F.col("start")).select("start", "key", F.lit(1))
-    return draws.union(tails).groupBy("seq", "key").agg(F.sum("tail_count").alias("tail_count"))
+    tails = rows.join(starts, "key").where("seq >= start").selectExpr("start AS seq", "key", "1 AS tail_count")
+    return draws.unionByName(tails).groupBy("seq", "key").agg(F.sum("tail_count").alias("tail_count"))
 
 
-def estimate_moments(draws: DataFrame, length: str) -> DataFrame:
+def estimate_moments(draws: DataFrame, length: int) -> DataFrame:
     """Add the estimates `moment1` to `moment3` to the few rows of `draw_positions`, given the stream's `length`.
 
     See Alon, Matias and Szegedy, "The space complexity of approximating the frequency moments" (1996).
     """
-    gains = {k: _gain(F.col("tail_count").cast(_EXACT), k) for k in ORDERS}
-    everything = Window.partitionBy()
-    mean = {k: F.sum(gain).over(everything).cast("double") / F.count("*").over(everything) for k, gain in gains.items()}
-    return draws.withColumns({f"moment{k}": F.col(length) * mean[k] for k in ORDERS})
+    estimates = {f"moment{k}": (length * _mean_gain(k)).alias(f"moment{k}") for k in ORDERS}
+    summary = draws.agg(F.collect_list(F.struct(*draws.columns)).alias("draws"), *estimates.values())
+    return summary.select(F.inline("draws"), *estimates)
 
 
 def moment_errors(rows: DataFrame, n_stages: int, n_draws: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -105,14 +103,18 @@ def moment_errors(rows: DataFrame, n_stages: int, n_draws: int, seed: int = DEFA
     draws = materialize(first_draws(onwards(first_draws(rows))).withColumnRenamed("seq", "start"))
     starts = broadcast_if_small(draws.select("start", "key").distinct(), n_stages * n_draws)
     arrivals = rows.join(starts, "key").where(F.col("seq") >= F.col("start")).groupBy("start", "stage").count()
-    tails = onwards(arrivals).groupBy("start", "stage").agg(F.sum("count").cast(_EXACT).alias("tail"))
-    gains = [F.sum(_gain(F.col("tail"), k)).cast("double") / F.count("*") for k in ORDERS]
-    mean_gains = by_order(tails.join(draws, ["start", "stage"]), "mean_gain", gains)
+    tails = onwards(arrivals).groupBy("start", "stage").agg(F.sum("count").alias("tail_count"))
+    mean_gains = by_order(tails.join(draws, ["start", "stage"]), "mean_gain", [_mean_gain(k) for k in ORDERS])
 
-    length = F.min("exact").over(Window.partitionBy("stage"))
+    length = F.max(F.when(F.col("k") == 1, F.col("exact"))).over(Window.partitionBy("stage"))
     return exact.join(mean_gains, ["stage", "k"]).withColumn("estimate", length * F.col("mean_gain")).drop("mean_gain")
 
 
+def _mean_gain(k: int) -> Column:
+    """Aggregate draws into their estimate of moment k per row of the stream."""
+    return F.sum(_gain(F.col("tail_count").cast(_EXACT), k)).cast("double") / F.count("*")
+
+
 def _power(count: Column, k: int) -> Column:
     return count if k == 1 else count * _power(count, k - 1)
 

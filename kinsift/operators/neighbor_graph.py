@@ -20,6 +20,7 @@ from kinsift.functions.vectors import lengths, roughly_nearest_rows
 from kinsift.operators.exact_search import nearest_vectors
 from kinsift.operators.joins import broadcast_if_small, bucket_join
 from kinsift.operators.ranking import top_rows_per_group
+from kinsift.operators.sampling import sample_rows
 from kinsift.session import task_count
 from kinsift.storage import materialize, materialize_measured
 
@@ -27,6 +28,7 @@ from kinsift.storage import materialize, materialize_measured
 MAX_CELL_POINTS = 4_096
 TARGET_CELL_POINTS = 400
 MAX_LEADERS = 2_048
+SPARE_CELL_POINTS = 4_096
 # How many cells a point joins at each depth. Cells that are still crowded after that are split at random.
 OVERLAP = (3, 2, 1, 1, 1, 1)
 
@@ -48,7 +50,7 @@ def neighbor_graph(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Data
     """
     is_last = F.col("copy_no") == k + 1
     points, totals = materialize_measured(first_copies(vectors, k + 1), n_last=F.count_if(is_last))
-    links = _complete(near_links(points.select(F.lit(0).alias("layer"), "id", "vec"), k, seed), points, k)
+    links = _fill_up(near_links(points.select(F.lit(0).alias("layer"), "id", "vec"), k, seed), points, k, seed)
     if totals["n_last"]:
         shared = links.join(points.where(is_last), "id").select("vec_key", F.col("id").alias("last_id"), "links")
         keyed = vectors.select("id", content_key("vec").alias("vec_key"))
@@ -78,13 +80,18 @@ def near_links(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame
         .groupBy("cell")
         .applyInArrow(link, "layer int, id bigint, distances array<double>, ids array<bigint>")
     )
-    found = F.flatten(F.collect_list(F.arrays_zip(F.col("distances").alias("distance"), F.col("ids").alias("id"))))
-    merged = linked.groupBy("layer", "id").agg(F.sort_array(found).alias("found"))
+    found = F.arrays_zip(F.col("distances").alias("distance"), F.col("ids").alias("id"))
+    return _best_links(linked.withColumn("links", found), ["layer", "id"], k)
+
+
+def _best_links(offers: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """Merge each point's rows of `links` into its `k` nearest, without repeats and without the point itself."""
 
     def is_new(link: Column, place: Column) -> Column:
-        return (link["id"] != F.col("id")) & ~link["id"].eqNullSafe(F.get("found", place - 1)["id"])
+        return (link["id"] != F.col("id")) & ~link["id"].eqNullSafe(F.get("offered", place - 1)["id"])
 
-    return merged.select("layer", "id", F.slice(F.filter("found", is_new), 1, k).alias("links"))
+    merged = offers.groupBy(*keys).agg(F.sort_array(F.flatten(F.collect_list("links"))).alias("offered"))
+    return merged.select(*keys, F.slice(F.filter("offered", is_new), 1, k).alias("links"))
 
 
 def _carve(points: DataFrame, seed: int) -> tuple[DataFrame, int]:
@@ -135,17 +142,14 @@ def _follow_leaders(crowded: DataFrame, overlap: int, seed: int, n_tasks: int) -
     return assigned.withColumn("leader", F.explode("leaders"))
 
 
-def _complete(links: DataFrame, points: DataFrame, k: int) -> DataFrame:
-    """Search exactly for the few points whose cells were too small to give them `k` links."""
+def _fill_up(links: DataFrame, points: DataFrame, k: int, seed: int) -> DataFrame:
+    """Offer the few points whose cells were too small for `k` links one more cell, drawn from all points."""
     links, totals = materialize_measured(links.drop("layer"), n_points=F.count("*"), fewest=F.min(F.size("links")))
     wanted = min(k, totals["n_points"] - 1)
     if totals["fewest"] >= wanted:
         return links
     is_short = F.size("links") < wanted
-    exact = nearest_vectors(points.join(links.where(is_short), "id", "left_semi"), points, k + 1)
-    relinked = (
-        exact.where(F.col("id") != F.col("query_id"))
-        .groupBy("query_id")
-        .agg(F.slice(F.sort_array(F.collect_list(F.struct("distance", "id"))), 1, k))
-    )
-    return links.where(~is_short).union(relinked)
+    spare_cell = sample_rows(points, "id", max(SPARE_CELL_POINTS, k + 1), seed)
+    found = nearest_vectors(points.join(links.where(is_short), "id", "left_semi"), spare_cell, k + 1)
+    offers = links.where(is_short).union(found.select("query_id", F.array(F.struct("distance", "id"))))
+    return links.where(~is_short).union(_best_links(offers, ["id"], k))

@@ -1,8 +1,9 @@
-"""Keeping all cores busy when costly rows come from a few modest files."""
+"""Cutting tables into parts: among the cores, or into ranges that are loaded one after another."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kinsift.session import core_count
 from kinsift.storage import stored_size
@@ -24,6 +25,17 @@ def spread_by(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(n_tasks, key) if n_tasks else rows.repartition(key)
 
 
+def consecutive_parts(rows: DataFrame, order: str, n_parts: int, after: int | None = None) -> list[DataFrame]:
+    """Cut rows, or those `after` some value, into equally wide, ascending ranges of an integer column."""
+    rows = rows if after is None else rows.where(F.col(order) > after)
+    low, high = rows.agg(F.min(order), F.max(order)).first()
+    if low is None:
+        return [rows]
+    step = (high - low) // n_parts + 1
+    firsts = range(low, high + 1, step)
+    return [rows.where(F.col(order).between(first, min(first + step - 1, high))) for first in firsts]
+
+
 def _deserved_tasks(rows: DataFrame) -> int | None:
     """How many tasks the rows deserve, if that is more than reading their files gives."""
     n_files, n_bytes = stored_size(rows)

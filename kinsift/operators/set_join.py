@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinsift.functions.bags import shared_elements
-from kinsift.functions.records import with_parsed
+from kinsift.functions.evaluation import with_column_once
 from kinsift.operators.joins import broadcast_if_small, bucket_join
 from kinsift.operators.ranking import top_rows
 from kinsift.session import in_parallel, task_count
@@ -115,7 +115,7 @@ def _join(left: _StoredSets, right: _StoredSets, ratio: Fraction) -> DataFrame:
     n_shared = F.col("n_shared")
     n_either = F.size("a.bag.elements") + F.size("b.bag.elements") - n_shared
     return (
-        with_parsed(fetched, "n_shared", shared_elements(F.col("a.bag"), F.col("b.bag")))
+        with_column_once(fetched, "n_shared", shared_elements(F.col("a.bag"), F.col("b.bag")))
         .where(n_shared.cast("bigint") * ratio.denominator >= n_either.cast("bigint") * ratio.numerator)
         .select("a", "b", n_shared, n_either.alias("n_either"), (n_shared / n_either).alias("jaccard"))
     )

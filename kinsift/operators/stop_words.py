@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinsift.functions.records import with_parsed
+from kinsift.functions.evaluation import with_column_once
 from kinsift.functions.text import split_at_spaces, strip_punctuation
 
 # A list of up to this many entries becomes a constant of the plan; a longer one is joined.
@@ -71,4 +71,4 @@ def tokenize_punctuation_first(texts: DataFrame, keys: Sequence[str], text: str,
 
 
 def _non_empty(pieces: DataFrame, cleaned: Column) -> DataFrame:
-    return with_parsed(pieces, "tokens", F.coalesce(F.array_remove(cleaned, ""), F.array())).drop("pieces")
+    return with_column_once(pieces, "tokens", F.coalesce(F.array_remove(cleaned, ""), F.array())).drop("pieces")

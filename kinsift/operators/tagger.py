@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinsift.functions.records import with_parsed
+from kinsift.functions.evaluation import with_column_once
 from kinsift.functions.text import clean_words, sentences
 from kinsift.operators.classifier import NaiveBayes, log_odds
 from kinsift.operators.joins import broadcast_if_small
@@ -25,7 +25,7 @@ def words_in_context(texts: DataFrame, key: str, lexicon: DataFrame) -> DataFram
     Known words also have their `lemmas`, their `usual_class` and all their possible `classes`.
     """
     split = texts.select(key, F.posexplode(sentences("text")).alias("sentence_no", "sentence"))
-    cleaned = with_parsed(split, "words", clean_words("sentence"))
+    cleaned = with_column_once(split, "words", clean_words("sentence"))
     placed = cleaned.select("*", F.posexplode("words").alias("position", "word"))
     words = placed.select(
         key,
@@ -59,7 +59,7 @@ def tag_words(words: DataFrame, model: NaiveBayes) -> DataFrame:
     scored = model.score_columns(words, [F.when(is_uncertain, feature) for feature in _features()])
     weighed = F.array(*(weigh(place, label) for place, label in enumerate(model.labels))).cast("array<bigint>")
     chosen = F.coalesce(model.best_label(F.col("weighed")), "usual_class", F.lit("noun"))
-    judged = with_parsed(scored, "weighed", F.when(is_uncertain, weighed))
+    judged = with_column_once(scored, "weighed", F.when(is_uncertain, weighed))
     tagged = judged.select(*words.columns, chosen.alias("word_class"))
     return tagged.withColumn("lemma", F.coalesce(lemma_for(F.col("lemmas"), F.col("word_class")), "word"))
 

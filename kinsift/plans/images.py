@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.functions.bags import minmax, set_of
+from kinsift.functions.evaluation import with_column_once
 from kinsift.functions.hashing import DEFAULT_SEED
-from kinsift.functions.records import with_parsed
 from kinsift.jobs import job
 from kinsift.operators.copies import Copies
 from kinsift.operators.counting import collect_bags, count_items
@@ -109,7 +109,7 @@ def _word_counts(images: DataFrame) -> DataFrame:
 
 
 def _word_sets(rows: DataFrame, key: str) -> DataFrame:
-    distinct = with_parsed(rows, "distinct_words", F.array_distinct("words"))
+    distinct = with_column_once(rows, "distinct_words", F.array_distinct("words"))
     return distinct.select(F.col(key).alias("id"), set_of(F.col("distinct_words")).alias("bag"))
 
 

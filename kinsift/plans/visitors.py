@@ -22,10 +22,10 @@ from kinsift.operators.buckets import Bucketing, bucket_loads, collision_report
 from kinsift.operators.distinct_sketch import DistinctSketch
 from kinsift.operators.moments import draw_positions, estimate_moments, exact_moments, moment_errors, running_moments
 from kinsift.operators.multiset import apply_requests
+from kinsift.operators.partitioning import consecutive_parts
 from kinsift.operators.sampling import sample_groups, sample_rows
 from kinsift.sources.catalog import read_table
-from kinsift.storage import output_folder, save_table
-from kinsift.streaming.inputs import consecutive_parts
+from kinsift.storage import output_folder, pin_params, save_table
 from kinsift.streaming.tables import UpsertTable
 
 # The UTC time that by default parts the earlier visits from the later ones.
@@ -41,7 +41,7 @@ def visitor_stream(visits: DataFrame) -> DataFrame:
 def describe_draws(draws: DataFrame, n_visits: int) -> DataFrame:
     """Drawn visits with the stream's length and the moments they estimate."""
     sized = draws.withColumnRenamed("key", "visitor_id").withColumn("n_visits", F.lit(n_visits).cast("bigint"))
-    return estimate_moments(sized, "n_visits")
+    return estimate_moments(sized, n_visits)
 
 
 @job
@@ -133,8 +133,10 @@ def visitor_daily_distinct(
     The job is incremental. It takes the visits that arrived since its last run into this `output`, in `n_loads`
     steps, and merges each into the stored sketch of its own date, however late it is.
     """
+    output = output_folder(spark, output)
+    pin_params(spark, sketch, f"{output}/sketch_params")
     schema = "visit_date date, n_visits bigint, last_seq bigint, bitmaps array<bigint>"
-    table = UpsertTable(spark, f"{output_folder(spark, output)}/daily_sketches", schema, ["visit_date"])
+    table = UpsertTable(spark, f"{output}/daily_sketches", schema, ["visit_date"])
     visits = read_table(spark, source, "visits").where("visitor_id IS NOT NULL AND visited_at IS NOT NULL")
     for load in consecutive_parts(visits, "seq", n_loads, after=table.read().agg(F.max("last_seq")).first()[0]):
         days = load.groupBy(utc_date("visited_at").alias("visit_date")).agg(

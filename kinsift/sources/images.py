@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinsift.functions.records import with_parsed
+from kinsift.functions.evaluation import with_column_once
+
 
 MAX_WORD_ID = 1_000_000
 HEADER_LINES = 2
@@ -38,7 +39,7 @@ def parse_features(files: DataFrame) -> DataFrame:
     word_id = rf"0*+([1-9][0-9]{{0,{len(str(MAX_WORD_ID)) - 2}}}|{MAX_WORD_ID})(?![^ \t\r\n])"
     words = F.regexp_extract_all("body", F.lit(rf"\n[ \t\r]*+{word_id}"), 1)
     bad_lines = F.regexp_extract_all("body", F.lit(rf"\n([ \t\r]*+(?!{word_id})[^\n]+)"), 1)
-    return with_parsed(feature_files(files), "body", body).select(
+    return with_column_once(feature_files(files), "body", body).select(
         "path", "image_id", F.sort_array(words.cast("array<int>")).alias("words"), bad_lines.alias("bad_lines")
     )
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinsift.functions.records import csv_fields, csv_is_complete, csv_value, with_parsed
+from kinsift.functions.evaluation import with_column_once
+from kinsift.functions.records import csv_fields, csv_is_complete, csv_value
 from kinsift.functions.text import whole_number
 
 # The fields of a record, in file order.
@@ -24,7 +25,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
     Empty fields and unreadable numbers are null. A broken record keeps its `line` and gets a `reason`.
     """
-    split = with_parsed(lines, "fields", csv_fields("line"))
+    split = with_column_once(lines, "fields", csv_fields("line"))
     values = {name: csv_value(F.get("fields", FIELDS.index(name))) for name in (FIELDS[0], *RECORD_COLUMNS)}
     reason = F.when(~csv_is_complete("line", "fields"), "unclosed quote").when(
         F.size("fields") != len(FIELDS), f"not {len(FIELDS)} fields"
@@ -46,7 +47,7 @@ def parse_plain_lines(lines: DataFrame) -> DataFrame:
     for name in PLAIN_COLUMNS:
         if name in NUMBER_TYPES:
             reason = reason.when(values[name].isNull(), f"{name} is not a whole number")
-    return _with_verdict(with_parsed(body, "fields", F.split("line", ",")), list(values.values()), reason)
+    return _with_verdict(with_column_once(body, "fields", F.split("line", ",")), list(values.values()), reason)
 
 
 def _typed(value: Column, name: str) -> Column:

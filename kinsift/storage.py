@@ -83,6 +83,14 @@ def load_params(spark: SparkSession, kind: type[Params], path: str) -> Params:
     return kind(**spark.read.schema(schema).parquet(path).first().asDict())
 
 
+def pin_params(spark: SparkSession, params: object, path: str) -> None:
+    """Save the settings that some lasting state depends on, and refuse to continue that state under others."""
+    if not is_complete(spark, path):
+        save_params(spark, params, path)
+    elif (saved := load_params(spark, type(params), path)) != params:
+        raise ValueError(f"the state beside {path} was begun with {saved}, not {params}")
+
+
 def _param_types(kind: type) -> dict[str, str]:
     hints = typing.get_type_hints(kind)
     return {field.name: _SQL_TYPES[hints[field.name]] for field in dataclasses.fields(kind)}

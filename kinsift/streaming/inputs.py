@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinsift.operators.partitioning import consecutive_parts
 from kinsift.session import task_count
 from kinsift.sources.catalog import SCHEMAS, raw_path, read_table, table_path
 from kinsift.storage import exists, is_complete, is_folder, stored_size
@@ -70,14 +71,3 @@ def replay_in_order(rows: DataFrame, order: str, inbox: str) -> Iterator[DataFra
     for part in consecutive_parts(rows, order, BACKLOG_BATCHES, after=table.read().agg(F.max(order)).first()[0]):
         table.write(part, table.next_batch_id())
         yield rows.sparkSession.readStream.schema(rows.schema).parquet(f"{inbox}/*")
-
-
-def consecutive_parts(rows: DataFrame, order: str, n_parts: int, after: int | None = None) -> list[DataFrame]:
-    """Cut rows, or those `after` some value, into equally wide, ascending ranges of an integer column."""
-    rows = rows if after is None else rows.where(F.col(order) > after)
-    low, high = rows.agg(F.min(order), F.max(order)).first()
-    if low is None:
-        return [rows]
-    step = (high - low) // n_parts + 1
-    firsts = range(low, high + 1, step)
-    return [rows.where(F.col(order).between(first, min(first + step - 1, high))) for first in firsts]

@@ -16,7 +16,7 @@ from kinsift.operators.sampling import sample_rows
 from kinsift.plans.urls import MIN_FILTER_BITS, build_popular_filter, distinct_urls
 from kinsift.plans.visitors import N_DRAWS, describe_draws, visitor_stream
 from kinsift.sources.catalog import SCHEMAS, read_table, table_path
-from kinsift.storage import exists, is_complete, load_params, output_folder, save_params
+from kinsift.storage import exists, is_complete, load_params, output_folder, pin_params, save_params
 from kinsift.streaming.inputs import open_stream, replay_in_order
 from kinsift.streaming.runner import Pace, append_files, checkpoint_of, finish, for_each_batch, keep_table
 from kinsift.streaming.tables import SnapshotTable, UpsertTable
@@ -134,6 +134,7 @@ def stream_distinct_visitors(
 ) -> DataFrame:
     """Keep a running estimate of the number of distinct visitors. The state is a few bitmaps and a count."""
     output = output_folder(spark, output)
+    pin_params(spark, sketch, f"{output}/sketch_params")
     table = distinct_visitors_table(spark, output)
     visits = open_stream(spark, source, "visits", f"{output}/inbox", pace)
     finish(keep_table(_estimate_visitors(visits, [], sketch), table, pace))
@@ -150,6 +151,7 @@ def stream_hourly_distinct_visitors(
 ) -> DataFrame:
     """Estimate the distinct visitors of every UTC hour with one small sketch per hour. Late visits count."""
     output = output_folder(spark, output)
+    pin_params(spark, sketch, f"{output}/sketch_params")
     table = hourly_visitors_table(spark, output)
     visits = open_stream(spark, source, "visits", f"{output}/inbox", pace).where(F.col("visited_at").isNotNull())
     hourly = _estimate_visitors(visits.withColumn("window_start", utc_hour("visited_at")), ["window_start"], sketch)

@@ -8,7 +8,6 @@ from statistics import fmean, median, pstdev
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kinsift.functions.hashing import LARGE_PRIME, UniversalHash, polynomial_hash
 from kinsift.operators.bloom import BloomFilter, BloomParams
@@ -226,13 +225,13 @@ def test_name_collisions_equal_brute_force(result, source):
 
 def test_drawing_every_position_gives_the_exact_moments(spark):
     stream = spark.range(100).selectExpr("id AS seq", "id * id % 10 AS key")
-    estimates = estimate_moments(draw_positions(stream, 100).withColumn("n", F.lit(100)), "n")
+    estimates = estimate_moments(draw_positions(stream, 100), 100)
     assert estimates.first()[-3:] == pytest.approx(tuple(map(float, exact_moments(stream).first()[1:])))
 
 
 def test_estimates_do_not_overflow_on_very_long_streams(spark):
-    draws = spark.createDataFrame([(10**12, 3 * 10**12)], "tail_count bigint, n bigint")
-    assert estimate_moments(draws, "n").first().moment3 == pytest.approx(9e36)
+    draws = spark.createDataFrame([(10**12,)], "tail_count bigint")
+    assert estimate_moments(draws, 3 * 10**12).first().moment3 == pytest.approx(9e36)
 
 
 def test_every_row_is_sampled_equally_often_over_seeds(spark):
@@ -251,7 +250,7 @@ def test_holdout_sizes_are_exact(spark, any_size, n_rows, percent):
 
 def test_universal_hash_is_exact_for_any_key(spark):
     function, keys = UniversalHash(LARGE_PRIME - 1, LARGE_PRIME - 1), [SMALLEST, -1, 0, LARGE_PRIME - 1, LARGEST]
-    hashed = spark.createDataFrame([(key,) for key in keys], "key bigint").withColumn("hash", function(F.col("key")))
+    hashed = spark.createDataFrame([(key,) for key in keys], "key bigint").withColumn("hash", function("key"))
     assert dict(rows(hashed)) == {key: (function.a * key + function.b) % LARGE_PRIME for key in keys}
 
 

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from kinsift.jobs import table_jobs
+from kinsift.operators.distinct_sketch import DistinctSketch
 from kinsift.plans.visitors import visitor_daily_distinct
 from kinsift.streaming import actions, feed, feed_sql, visits
 from kinsift.streaming.runner import Pace
@@ -76,6 +77,12 @@ def test_jobs_continue_with_the_files_that_arrived_since_their_last_run(run_all,
         assert_same_rows(outcomes[continued[job]].result().rows, at_once.result().rows)
 
 
+def test_stored_sketches_are_not_continued_under_other_hashes(spark, odd_source, tmp_path):
+    visitor_daily_distinct(spark, odd_source, str(tmp_path), n_loads=1)
+    with pytest.raises(ValueError, match="seed=2021"):
+        visitor_daily_distinct(spark, odd_source, str(tmp_path), DistinctSketch(seed=1))
+
+
 def test_moment_estimates_refuse_visits_out_of_order(spark, tmp_path):
     run = partial(visits.stream_moment_estimates, spark, str(tmp_path), str(tmp_path / "out"))
     deliver(tmp_path / "visits", "a.json", {"seq": 5, "visitor_id": 1})

@@ -1,11 +1,18 @@
 """The results of the action jobs in DuckDB's SQL. Times are UTC."""
 
-LOADED_EVENTS = """
+
+def instant(text: str) -> str:
+    """SQL for a text like 2024-03-25T10:00:00Z, with all its digits, as a time; null for anything else."""
+    shape = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ"
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_strptime({text}, '%Y-%m-%dT%H:%M:%SZ') END"
+
+
+LOADED_EVENTS = f"""
 WITH objects AS (SELECT file_name, CASE WHEN json_valid(line) THEN line::JSON END AS record FROM action_lines)
 SELECT file_name,
        CASE WHEN json_type(record, '$.time') IN ('BIGINT', 'UBIGINT')
             THEN TRY(make_timestamp((record ->> '$.time')::BIGINT * 1000000))
-            ELSE try_strptime(record ->> '$.time', '%Y-%m-%dT%H:%M:%SZ') END AS event_time,
+            ELSE {instant("record ->> '$.time'")} END AS event_time,
        CASE WHEN json_type(record, '$.action') = 'VARCHAR' THEN record ->> '$.action' END AS action
 FROM objects WHERE json_type(record) = 'OBJECT'
 """

@@ -7,7 +7,7 @@ WITH lines AS (
 ),
 fields AS (SELECT image_id, regexp_extract(line, '[^ \t\r]+') AS field FROM lines)
 SELECT image_id, TRY_CAST(field AS INT) AS word_id, count(*)::INT AS n_features, image_id[6:] || '.jpg' AS photo_name
-FROM fields WHERE field ~ '[0-9]+' AND TRY_CAST(field AS INT) BETWEEN 1 AND 1000000 GROUP BY ALL
+FROM fields WHERE regexp_full_match(field, '[0-9]+') AND TRY_CAST(field AS INT) BETWEEN 1 AND 1000000 GROUP BY ALL
 """
 
 QUERY_FILES = rf"""

@@ -45,13 +45,13 @@ FROM (SELECT unnest(string_split(text, ' ')) AS word FROM posts) GROUP BY word
 """
 
 PARAGRAPH_COUNTS = r"""
-WITH lines AS (
-    SELECT post_id,
-           list_transform(string_split(coalesce(text, ''), chr(10)), lambda line: line ~ '.*[^ \t\r].*') AS filled
+WITH split AS (
+    SELECT post_id, string_split(coalesce(text, ''), chr(10)) AS lines,
+           list_transform(lines, lambda line: regexp_matches(line, '[^ \t\r]')) AS filled
     FROM posts
 )
 SELECT post_id, len(list_filter(filled, lambda own, i: own AND (i = 1 OR NOT filled[i - 1])))::INT AS n_paragraphs
-FROM lines
+FROM split
 """
 
 SUBSTRING_COUNTS = r"""

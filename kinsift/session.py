@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_MOST_TASKS = 1_000_000
+
 
 def get_session(
     name: str = "kinsift", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -46,7 +48,7 @@ def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
     Such steps get one task per `work_per_task`, and smaller tasks while there are idle cores.
     """
     full_tasks = work / work_per_task
-    return int(max(1, full_tasks, min(core_count(spark), full_tasks * 100)))
+    return int(max(1, min(full_tasks, _MOST_TASKS), min(core_count(spark), full_tasks * 100)))
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from kinsift.storage import replace_table
+
 log = logging.getLogger(__name__)
 
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this makes the reader swallow NUL characters inside quotes.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -24,7 +28,7 @@ _UNNAMED = "_c0"
 def write_indexed_csv(rows: DataFrame, folder: str) -> None:
     """Export rows as CSV files whose unnamed first column holds a row number."""
     indexed = rows.select(F.monotonically_increasing_id().alias(""), "*")
-    indexed.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(folder)
+    replace_table(indexed.write.format("csv").options(**_DIALECT, emptyValue=""), rows.sparkSession, folder)
 
 
 def read_csv_files(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ import uuid
 from urllib.parse import unquote
 
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.session import is_local
@@ -18,6 +18,7 @@ Params = typing.TypeVar("Params")
 
 _SQL_TYPES = {int: "bigint", float: "double", str: "string", bool: "boolean"}
 _SIZED_FILES = 16
+_TABLE_FILES = "{part-,.part-,_,._,.spark-staging-}*"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,9 +64,19 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, totals["n_rows"]
 
 
+def replace_table(writer: DataFrameWriter, spark: SparkSession, path: str) -> None:
+    """Write a table in place of its earlier version. A path that holds anything but a table's files is refused."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        own_files = file_system.globStatus(_locate(spark, f"{path}/{_TABLE_FILES}")[1]) or []
+        if len(own_files) < len(file_system.listStatus(location)):
+            raise FileExistsError(f"{path} holds files that are not part of a table, so it is not replaced")
+    writer.mode("overwrite").save(path)
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as the Parquet table at `path`, replacing an earlier version, and return the saved table."""
-    rows.write.mode("overwrite").parquet(path)
+    replace_table(rows.write.format("parquet"), rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -74,7 +85,7 @@ def save_params(spark: SparkSession, params: object, path: str) -> None:
     columns = [
         F.lit(getattr(params, name)).cast(kind).alias(name) for name, kind in _param_types(type(params)).items()
     ]
-    spark.range(1, numPartitions=1).select(*columns).write.mode("overwrite").parquet(path)
+    save_table(spark.range(1, numPartitions=1).select(*columns), path)
 
 
 def load_params(spark: SparkSession, kind: type[Params], path: str) -> Params:

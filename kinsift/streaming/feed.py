@@ -96,18 +96,27 @@ def stream_hashtag_counts(
 
 @job
 def stream_hourly_hashtags(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace(), k: int = 10
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    pace: Pace = Pace(),
+    k: int = 10,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Keep the `k` leading hashtags of every hour, counting each message once however late or often it arrives.
 
-    A redelivery may come at any time, so the query remembers the id of every message it has counted.
+    A redelivery may come at any time, so the query remembers the id of every message it has counted. A `max_delay`
+    such as '3 days' lets it forget older hours and their messages, and ignore what still arrives for them.
     """
     output = output_folder(spark, output)
     messages = parse_messages(open_stream(spark, source, "feed_messages", f"{output}/inbox", pace))
     tagged = messages.where(F.col("created_at").isNotNull() & F.col("text").contains("#")).select(
         "message_id", utc_hour("created_at").alias("window_start"), hashtags("text").alias("hashtags")
     )
-    tags = tagged.dropDuplicates(["message_id"]).select("window_start", F.explode("hashtags").alias("hashtag"))
+    if max_delay:
+        tagged = tagged.withWatermark("window_start", max_delay)
+    first_deliveries = tagged.dropDuplicates(["message_id", "window_start"])
+    tags = first_deliveries.select("window_start", F.explode("hashtags").alias("hashtag"))
     table = hourly_hashtags_table(spark, output)
     finish(keep_table(tags.groupBy(*table.keys).agg(F.count("*").alias("occurrences")), table, pace))
     return top_rows_per_group(table.read(), ["window_start"], [F.desc("occurrences"), "hashtag"], k)

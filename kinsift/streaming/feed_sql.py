@@ -1,8 +1,9 @@
 """The final results of the feed jobs in DuckDB's SQL. Times are UTC."""
 
-_MESSAGES = """
-SELECT message_id, record ->> '$.text' AS text,
-       try_strptime(record ->> '$.created_at', '%Y-%m-%dT%H:%M:%SZ') AS created_at
+from kinsift.plans.actions_sql import instant
+
+_MESSAGES = f"""
+SELECT message_id, record ->> '$.text' AS text, {instant("record ->> '$.created_at'")} AS created_at
 FROM (SELECT message_id, CASE WHEN json_valid(payload) THEN payload::JSON END AS record FROM feed_messages)
 WHERE json_type(record, '$.text') = 'VARCHAR'
 """

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kinsift.operators.partitioning import consecutive_parts
 from kinsift.session import task_count
 from kinsift.sources.catalog import SCHEMAS, raw_path, read_table, table_path
-from kinsift.storage import exists, is_complete, is_folder, stored_size
+from kinsift.storage import exists, is_complete, is_folder, replace_table, stored_size
 from kinsift.streaming.runner import Pace
 from kinsift.streaming.tables import AppendTable
 
@@ -57,7 +57,7 @@ def replay(rows: DataFrame, inbox: str, pace: Pace, as_text: bool = False) -> Da
         n_files = BACKLOG_BATCHES * task_count(spark, n_bytes / BACKLOG_BATCHES, _FILE_BYTES)
         # JSON treats both line-break characters alike, but only a line feed would end the line.
         content = rows.select(F.replace("line", F.lit("\n"), F.lit("\r"))) if as_text else rows
-        content.repartition(n_files).write.mode("overwrite").format(file_format).save(inbox)
+        replace_table(content.repartition(n_files).write.format(file_format), spark, inbox)
     return watch_folder(spark, inbox, file_format, rows.schema.toDDL(), pace)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinsift.storage import find_paths, touch
+from kinsift.storage import find_paths, replace_table, touch
 
 _MARKER = "_BATCH_"
 
@@ -29,7 +29,7 @@ class AppendTable:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch."""
         folder = self._folder(batch_id)
-        rows.write.mode("overwrite").parquet(folder)
+        replace_table(rows.write.format("parquet"), self.spark, folder)
         touch(self.spark, f"{folder}/{_MARKER}{batch_id}")
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from kinsift.operators import exact_search, inverted_index, joins, neighbor_graph, sampling, stop_words, vocabulary
 from kinsift.session import get_session
-from tests import odd_rows
+from tests import odd_rows, random_rows
 from tests.support import Outcome, write_source
 
 
@@ -39,6 +39,11 @@ def odd_source(spark, tmp_path_factory):
     return write_source(tmp_path_factory.mktemp("odd"), **odd_rows.TABLES)
 
 
+@pytest.fixture(scope="session")
+def random_source(spark, tmp_path_factory):
+    return write_source(tmp_path_factory.mktemp("random"), **random_rows.TABLES)
+
+
 @pytest.fixture(scope="module", params=["sample", "odd"])
 def source(request):
     """The sample tables, and then the odd rows."""

@@ -56,14 +56,14 @@ def rows(table):
 def assert_same_rows(actual, expected):
     """Equal as multisets, floating-point values up to their last digits."""
 
-    def order(row):
+    def exact_part(row):
         return repr([value for value in row if not isinstance(value, float)])
 
-    actual, expected = sorted(map(tuple, actual), key=order), sorted(map(tuple, expected), key=order)
-    assert len(actual) == len(expected)
-    for got, wanted in zip(actual, expected):
-        if got != wanted:
-            assert list(got) == [pytest.approx(x, rel=1e-7, abs=1e-6) if isinstance(x, float) else x for x in wanted]
+    actual, expected = Counter(map(tuple, actual)), Counter(map(tuple, expected))
+    extra, missing = (sorted(rest.elements(), key=exact_part) for rest in (actual - expected, expected - actual))
+    assert len(extra) == len(missing), f"extra: {extra[:3]}, missing: {missing[:3]}"
+    for got, wanted in zip(extra, missing):
+        assert list(got) == [pytest.approx(x, rel=1e-9, abs=1e-9) if isinstance(x, float) else x for x in wanted]
 
 
 @dataclass

@@ -7,7 +7,7 @@ import pytest
 
 from kinsift.__main__ import build_parser, main
 from kinsift.jobs import all_jobs, table_jobs
-from kinsift.storage import output_folder, shared_folder
+from kinsift.storage import output_folder, save_table, shared_folder
 from tests.support import rows
 
 
@@ -40,3 +40,13 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)) == "/shared"
     context.setCheckpointDir.assert_called_once_with("/shared")
+
+
+def test_only_a_table_is_ever_replaced(spark, tmp_path):
+    save_table(spark.range(3), str(tmp_path))
+    assert save_table(spark.range(2), str(tmp_path)).count() == 2
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            save_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"

@@ -178,3 +178,13 @@ def test_cluster_settings_give_the_same_rows_and_leave_the_session_alone(spark,
     assert_same_rows(rows(result), sql(odd_source, feed_sql.HOURLY_HASHTAGS))
     assert "RocksDB" in (tmp_path / "hourly_hashtags.checkpoint/offsets/0").read_text()
     assert spark.conf.getAll == settings
+
+
+def test_hourly_hashtags_can_forget_old_hours(spark, tmp_path):
+    def post(name, *days):
+        payloads = {day: json.dumps({"created_at": f"2024-04-0{day}T10:00:00Z", "text": f"#day{day}"}) for day in days}
+        deliver(tmp_path / "feed_messages", name, *({"message_id": day, "payload": payloads[day]} for day in days))
+        return feed.stream_hourly_hashtags(spark, str(tmp_path), str(tmp_path / "out"), max_delay="2 days")
+
+    post("first.json", 5)
+    assert dict(rows(post("second.json", 1, 4, 5).select("hashtag", "occurrences"))) == {"#day4": 1, "#day5": 1}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinsift.functions.evaluation import with_column_once
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _CSV_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 
 
@@ -15,13 +15,14 @@ def with_json_object(rows: DataFrame, text: str, schema: str, name: str) -> Data
     """Add the declared top-level fields of a JSON text as a struct; null unless it is exactly one whole object.
 
     `from_json` alone ignores whatever follows an object. The text is therefore read as the first item of an array,
-    and counts only if the parser goes on to find the closing item right behind it.
+    and counts only if the parser meets no error and goes on to find the closing item right behind it.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_closing":true}]'))
-    items = F.from_json(wrapped, f"array<struct<{schema}, _closing: boolean>>", _STRICT_JSON)
-    whole = (F.size("_items") == 2) & F.get("_items", 1)["_closing"]
-    record = F.when(whole, F.get("_items", 0).dropFields("_closing"))
-    return with_column_once(rows, "_items", items).withColumn(name, record).drop("_items")
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_closing":true}]}'))
+    parsed = F.from_json(wrapped, f"items array<struct<{schema}, _closing: boolean>>, corrupt string", _STRICT_JSON)
+    items = F.col("_parsed.items")
+    is_whole = F.col("_parsed.corrupt").isNull() & (F.size(items) == 2) & F.get(items, 1)["_closing"]
+    record = F.when(is_whole, F.get(items, 0).dropFields("_closing"))
+    return with_column_once(rows, "_parsed", parsed).withColumn(name, record).drop("_parsed")
 
 
 def json_text(value: Column) -> Column:

@@ -87,7 +87,7 @@ def stream_inverted_index(
     ]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        postings.write(analyzer.term_counts(batch, "post_id").sortWithinPartitions("term", "post_id"), batch_id)
+        postings.write(analyzer.term_counts(batch, "post_id").sortWithinPartitions("term"), batch_id)
         added = postings.read_batch(batch_id).selectExpr(
             "term", "tf AS occurrences", "1 AS n_posts", "post_id AS first_post_id", "post_id AS last_post_id"
         )

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinsift.storage import find_paths, replace_table, touch
+from kinsift.operators.joins import broadcast_if_small
+from kinsift.storage import find_paths, materialize_counted, replace_table, touch
 
 _MARKER = "_BATCH_"
 
@@ -91,9 +92,13 @@ class UpsertTable(AppendTable):
 
     def merge(self, additions: DataFrame, batch_id: int, totals: Sequence[Column]) -> None:
         """Combine a batch's rows with the stored rows of their keys by the aggregates `totals`, and store that."""
-        both = additions.withColumn("_new", F.lit(True)).unionByName(self.read(batch_id), allowMissingColumns=True)
-        combined = both.groupBy(*self.keys).agg(*totals, F.max("_new").alias("_new"))
-        self.write(combined.where("_new").drop("_new"), batch_id)
+        changes = additions.groupBy(*self.keys).agg(*totals)
+        if self._committed(batch_id):
+            changes, n_changes = materialize_counted(changes)
+            changed_keys = broadcast_if_small(changes.select(F.struct(*self.keys).alias("_changed")), n_changes)
+            history = self._history(batch_id).join(changed_keys, F.struct(*self.keys) == F.col("_changed"), "left_semi")
+            changes = changes.unionByName(self._latest(history).drop("_batch")).groupBy(*self.keys).agg(*totals)
+        self.write(changes, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current row of every key, now or before a batch."""

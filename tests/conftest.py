@@ -5,7 +5,16 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from kinsift.operators import exact_search, inverted_index, joins, neighbor_graph, sampling, stop_words, vocabulary
+from kinsift.operators import (
+    exact_search,
+    inverted_index,
+    joins,
+    minhash_index,
+    neighbor_graph,
+    sampling,
+    stop_words,
+    vocabulary,
+)
 from kinsift.session import get_session
 from tests import odd_rows, random_rows
 from tests.support import Outcome, write_source
@@ -17,13 +26,14 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.local.dir": str(tmp_path_factory.mktemp("executors")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, by a fraction of an hour, and with a clock change in the data's weeks.
         "spark.sql.session.timeZone": "Australia/Adelaide",
         # Keeps even a few rows in several partitions.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    session = get_session("kinsift tests", "local[*]", settings)
+    session = get_session("kinsift tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -75,6 +85,7 @@ def lower_limits(patch):
     patch.setattr(inverted_index, "PUSHED_TERMS", 0)
     patch.setattr(exact_search, "BROADCAST_VALUES", 0)
     patch.setattr(exact_search, "SHARD_VALUES", 400)
+    patch.setattr(minhash_index, "HARMLESS_PAIRS", 0)
     patch.setattr(sampling, "CUT_RANGE_ROWS", 1)
     patch.setattr(neighbor_graph, "MAX_CELL_POINTS", 200)
     patch.setattr(neighbor_graph, "TARGET_CELL_POINTS", 80)
@@ -85,3 +96,4 @@ def any_size(request, monkeypatch):
     """Run a test twice: as it is, and as if its tables were huge."""
     if request.param == "large":
         lower_limits(monkeypatch)
+    return request.param

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import tempfile
+import threading
 import typing
 import uuid
 from urllib.parse import unquote
@@ -18,6 +19,7 @@ Params = typing.TypeVar("Params")
 
 _SQL_TYPES = {int: "bigint", float: "double", str: "string", bool: "boolean"}
 _SIZED_FILES = 16
+_OBSERVATION_SECONDS = 30
 _TABLE_FILES = "{part-,.part-,_,._,.spark-staging-}*"
 
 
@@ -53,9 +55,19 @@ def materialize_columns(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
     """Materialize rows and take totals over them in the same pass. A total over no rows is 0."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(total.alias(name) for name, total in measures.items())))
-    return stored, {name: observation.get.get(name) or 0 for name in measures}
+    observation, named = Observation(), [total.alias(name) for name, total in measures.items()]
+    stored = materialize(rows.observe(observation, *named))
+    totals = _await_totals(observation) or stored.agg(*named).first().asDict()
+    return stored, {name: totals[name] or 0 for name in measures}
+
+
+def _await_totals(observation: Observation) -> dict[str, int]:
+    """The totals, or nothing if they do not come: they travel by Spark's event queue, which drops events when full."""
+    totals = {}
+    reader = threading.Thread(target=lambda: totals.update(observation.get), daemon=True)
+    reader.start()
+    reader.join(_OBSERVATION_SECONDS)
+    return totals
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -72,6 +84,9 @@ def replace_table(writer: DataFrameWriter, spark: SparkSession, path: str) -> No
         if len(own_files) < len(file_system.listStatus(location)):
             raise FileExistsError(f"{path} holds files that are not part of a table, so it is not replaced")
     writer.mode("overwrite").save(path)
+    if not is_complete(spark, path):
+        # Some clusters turn Spark's own marker off.
+        touch(spark, f"{path}/_SUCCESS")
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

@@ -24,6 +24,8 @@ from tests.support import Outcome, write_source
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn2g -XX:MetaspaceSize=512m",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.local.dir": str(tmp_path_factory.mktemp("executors")),

@@ -3,6 +3,7 @@
 import datetime
 from collections import Counter
 from dataclasses import dataclass
+from itertools import starmap
 from pathlib import Path
 
 import duckdb
@@ -42,15 +43,16 @@ def sql(source, query):
     return rows(sql_table(source, query))
 
 
+def tuples(table):
+    """The values of an Arrow table row by row, with times as plain UTC."""
+    columns = (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table)
+    return zip(*(column.to_pylist() for column in columns))
+
+
 def rows(table):
-    """The rows of a DataFrame or Arrow table, with times as plain UTC."""
+    """The rows of a DataFrame or Arrow table."""
     table = table if isinstance(table, pa.Table) else table.toArrow()
-    columns = [
-        (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column).to_pylist()
-        for column in table.columns
-    ]
-    make = Row(*table.column_names)
-    return [make(*values) for values in zip(*columns)]
+    return list(starmap(Row(*table.column_names), tuples(table)))
 
 
 def assert_same_rows(actual, expected):

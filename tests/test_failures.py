@@ -1,9 +1,11 @@
 """Results stay whole when tasks fail half way and when the executors' local files are lost."""
 
 import struct
+import threading
 from pathlib import Path
 
 from pyspark import TaskContext
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from kinsift.operators.ranking import number_rows
@@ -71,3 +73,9 @@ def test_ranks_do_not_depend_on_files_that_executors_hold(spark):
     ranked = number_rows(spark.range(1000).selectExpr("id", "id % 2 AS key"), [F.desc("id")], ["key"])
     lose_shuffle_files(spark)
     assert sorted(rows(ranked.select("id", "rank"))) == [(number, 500 - number // 2) for number in range(1000)]
+
+
+def test_totals_are_recounted_if_their_event_is_lost(spark, monkeypatch):
+    monkeypatch.setattr("kinsift.storage._OBSERVATION_SECONDS", 0.1)
+    monkeypatch.setattr(Observation, "get", property(lambda observation: threading.Event().wait()))
+    assert materialize_counted(spark.range(7))[1] == 7

@@ -31,10 +31,9 @@ def sample_rows(rows: DataFrame, unique_id: str, size: int, seed: int = DEFAULT_
 
 def sample_groups(rows: DataFrame, by: Sequence[str], unique_id: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """A uniform sample of up to `size` rows from every group, with the group's size as `n_seen`."""
-    keyed = rows.withColumn("_group", F.struct(*by))
-    drawn = top_rows_per_group(keyed, by, draw_order(unique_id, seed), size, rank="_draw")
     sizes = rows.groupBy(*by).agg(F.count("*").alias("n_seen")).select(F.struct(*by).alias("_group"), "n_seen")
-    return drawn.join(sizes, "_group").select(*rows.columns, "n_seen")
+    drawn = top_rows_per_group(rows, by, draw_order(unique_id, seed), size, rank="_draw")
+    return drawn.join(sizes, F.struct(*by) == F.col("_group")).select(*rows.columns, "n_seen")
 
 
 @dataclass(frozen=True)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from kinsift.functions.bags import comparable
 from kinsift.functions.hashing import DEFAULT_SEED
-from kinsift.functions.text import letters_and_numbers, paragraph_count, sliding_windows, split_at_spaces
+from kinsift.functions.text import letters_and_numbers, paragraph_count, split_at_spaces
 from kinsift.jobs import job
 from kinsift.operators.inverted_index import InvertedIndex
 from kinsift.operators.lexicon import lemmatize
 from kinsift.operators.ranking import number_rows, top_rows_per_group
 from kinsift.operators.sampling import split_holdout
+from kinsift.operators.substrings import count_substrings
 from kinsift.operators.tagger import tag_words, train_tagger, words_in_context
 from kinsift.operators.vocabulary import Encoder, expand_counts, from_sparse_vectors, to_sparse_vectors
 from kinsift.plans.corpus import CorpusParams, read_corpus, read_holdout
@@ -37,11 +38,7 @@ def post_paragraph_counts(spark: SparkSession, source: str) -> DataFrame:
 @job
 def post_substring_counts(spark: SparkSession, source: str, shortest: int = 5, longest: int = 10) -> DataFrame:
     """Count all substrings of `shortest` to `longest` characters, ignoring everything but letters and numbers."""
-    windows = sliding_windows(letters_and_numbers("text"), shortest, longest)
-    starts = read_spread(spark, source, "posts").select(F.explode(windows).alias("window"))
-    sized = starts.withColumn("n_chars", F.explode(F.sequence(F.lit(shortest), F.length("window"))))
-    fragments = sized.groupBy(F.left("window", "n_chars").alias("fragment")).agg(F.count("*").alias("occurrences"))
-    return fragments.select("fragment", F.length("fragment").alias("n_chars"), "occurrences")
+    return count_substrings(read_table(spark, source, "posts"), letters_and_numbers("text"), shortest, longest)
 
 
 @job

@@ -54,20 +54,19 @@ def read_line_tokens(spark: SparkSession, source: str, speakers: Sequence[str])
     return tokens.where(F.size("tokens") > 0)
 
 
-def read_line_terms(
+def fit_lines(
     spark: SparkSession, source: str, output: str | None, params: TranscriptParams
 ) -> tuple[DataFrame, Vocabulary]:
-    """Rows of `line_id`, `speaker`, `term` and `tf`, and the vocabulary fitted on them, saved as `vocabulary`."""
+    """The lines of `read_line_tokens`, and the vocabulary fitted on them, saved as `vocabulary`."""
     lines, n_lines = materialize_counted(read_line_tokens(spark, source, params.speakers))
-    counts = count_items(lines, "tokens", "term", "tf")
     path = f"{output_folder(spark, output)}/vocabulary"
-    return counts, Vocabulary.fit(counts, n_lines, path, params.vocabulary_size, params.min_lines)
+    return lines, Vocabulary.fit(_counted_terms(lines), n_lines, path, params.vocabulary_size, params.min_lines)
 
 
 def read_line_sets(spark: SparkSession, source: str, output: str | None, params: TranscriptParams) -> DataFrame:
     """`id`, `speaker` and, as `bag`, the set of vocabulary terms of every line that has any."""
-    counts, vocabulary = read_line_terms(spark, source, output, params)
-    return to_bags(vocabulary.encode(counts), ["line_id", "speaker"], binary=True)
+    lines, vocabulary = fit_lines(spark, source, output, params)
+    return to_bags(vocabulary.encode(_distinct_terms(lines)), ["line_id", "speaker"], binary=True)
 
 
 @job
@@ -94,8 +93,9 @@ def dialogue_term_vectors(
 ) -> DataFrame:
     """Fit a `vocabulary`, save every line as a sparse vector of ones or counts in `vectors`, and list their terms."""
     output = output_folder(spark, output)
-    counts, vocabulary = read_line_terms(spark, source, output, transcript)
-    vectors = to_sparse_vectors(vocabulary.encode(counts), ["line_id", "speaker"], vocabulary.terms.count(), binary)
+    lines, vocabulary = fit_lines(spark, source, output, transcript)
+    encoded = vocabulary.encode(_distinct_terms(lines) if binary else _counted_terms(lines))
+    vectors = to_sparse_vectors(encoded, ["line_id", "speaker"], vocabulary.terms.count(), binary)
     terms = vocabulary.describe(from_sparse_vectors(save_table(vectors, f"{output}/vectors")), "term")
     return terms.select("line_id", "term_id", "term", "speaker")
 
@@ -110,9 +110,9 @@ def dialogue_signatures(
 ) -> DataFrame:
     """Save a reusable min-hash model in `output`, and give every line its signature under the reloaded model."""
     output = output_folder(spark, output)
-    counts, vocabulary = read_line_terms(spark, source, output, transcript)
+    lines, vocabulary = fit_lines(spark, source, output, transcript)
     SignatureModel(vocabulary, hashes).save(output)
-    signed = SignatureModel.open(spark, output).sign(counts, ["line_id", "speaker"])
+    signed = SignatureModel.open(spark, output).sign(_distinct_terms(lines), ["line_id", "speaker"])
     return signed.withColumn("signature", F.array_join(F.col("signature").cast("array<string>"), " "))
 
 
@@ -248,6 +248,14 @@ def dialogue_speaker_prediction(
     return predicted
 
 
+def _counted_terms(lines: DataFrame) -> DataFrame:
+    return count_items(lines, "tokens", "term", "tf")
+
+
+def _distinct_terms(lines: DataFrame) -> DataFrame:
+    return lines.select("line_id", "speaker", F.explode(F.array_distinct("tokens")).alias("term"))
+
+
 def _close_pairs(sets: DataFrame, max_distance: float) -> DataFrame:
     """Unordered pairs `a` and `b` of distinct sets, with their `distance`, which is below `max_distance`."""
     pairs = similar_pairs(sets, 1 - max_distance)

@@ -72,7 +72,8 @@ def _read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
         case "image_files":
             return text_files.read_whole_files(spark, folder)
         case "base_vectors" | "query_vectors":
-            vectors = read_vector_files(spark, folder).where("reason IS NULL").select("record_no", "values")
+            # Broken records have no values, so jobs list them among the unusable vectors.
+            vectors = read_vector_files(spark, folder).select("record_no", "values")
             return vectors.toDF("vec_id" if name == "base_vectors" else "query_id", "vec")
         case "dialogue":
             return read_csv_files(spark, folder, SCHEMAS[name])

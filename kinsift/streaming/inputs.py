@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.operators.partitioning import consecutive_parts
-from kinsift.session import task_count
+from kinsift.session import core_count, task_count
 from kinsift.sources.catalog import SCHEMAS, raw_path, read_table, table_path
 from kinsift.storage import exists, is_complete, is_folder, replace_table, stored_size
 from kinsift.streaming.runner import Pace
 from kinsift.streaming.tables import AppendTable
 
-# A backlog of files is taken in this many batches unless the pace says otherwise.
+# Unless the pace says otherwise, a backlog is taken in this many batches, or in more if it has very many files.
 BACKLOG_BATCHES = 3
+_MOST_FILES_PER_CORE = 16
 # Replayed rows are written in files of up to about this size, and in smaller ones if that leaves cores idle.
 _FILE_BYTES = 32 * 1024 * 1024
 _TEXT_TABLES = ("action_lines",)
@@ -42,7 +43,7 @@ def watch_folder(spark: SparkSession, folder: str, file_format: str, schema: str
     files_per_batch = pace.files_per_batch
     if files_per_batch is None and not pace.follow:
         n_waiting, _ = stored_size(spark.read.format(file_format).schema(schema).load(folder))
-        files_per_batch = math.ceil(n_waiting / BACKLOG_BATCHES)
+        files_per_batch = min(math.ceil(n_waiting / BACKLOG_BATCHES), _MOST_FILES_PER_CORE * core_count(spark))
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).load(folder)
 
 

@@ -175,3 +175,12 @@ def test_neighbor_lists_are_written_in_order_and_read_back(spark, tmp_path):
     assert sorted(rows(files.load_neighbor_files(spark, str(tmp_path)))) == expected
     with pytest.raises(FileExistsError):
         vector_files.write_vector_files(lists, "key", "xs", str(tmp_path), "ivecs")
+
+
+def test_raw_vector_files_are_searched_and_their_broken_records_set_aside(spark, tmp_path):
+    # The damaged record is made up for the test.
+    base = record(0, 0) + record(5, 5, width=3) + record(3, 5)
+    source = write_files(tmp_path, {"base_vectors/base.fvecs": base, "query_vectors/query.fvecs": record(3, 4)})
+    nearest = vector_exact_neighbors(spark, source, str(tmp_path / "out"), width=2)
+    assert sorted(rows(nearest)) == [(0, 0, 5.0, 2), (0, 2, 1.0, 1)]
+    assert saved(spark, tmp_path / "out/unusable") == [(1, "not 2 values", "base_vectors")]

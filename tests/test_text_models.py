@@ -116,3 +116,10 @@ def test_mllib_model_can_be_reloaded_and_signs_equal_sets_alike(spark, odd_sourc
     model = MinHashLSHModel.load(str(tmp_path / "mllib_model"))
     again = model.transform(read_ml_vectors(spark, str(tmp_path / "vectors")))
     assert {row.line_id: " ".join(str(int(value[0])) for value in row.hashes) for row in again.collect()} == signed
+
+
+def test_lines_without_terms_are_set_aside(spark, tmp_path):
+    source, output = transcript(tmp_path, "a b c", None, "a b", "...", "rare"), tmp_path / "out"
+    three_terms = dialogue.TranscriptParams(vocabulary_size=3)
+    assert rows(dialogue.dialogue_speaker_agreement(spark, source, str(output), three_terms)) == [(True, 2)]
+    assert sorted(row.line_id for row in rows(spark.read.parquet(str(output / "lines_without_terms")))) == [1, 3, 4]

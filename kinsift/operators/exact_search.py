@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,16 @@ from pyspark.sql import functions as F
 from kinsift.functions.arrays import smallest, to_matrix
 from kinsift.functions.bags import MEASURES, TIE_DECIMALS, BagBatch
 from kinsift.functions.vectors import METRICS, nearest_rows
+from kinsift.operators.copies import Copies, with_bag_key
+from kinsift.operators.joins import bucket_join
 from kinsift.operators.ranking import top_rows_per_group
-from kinsift.storage import materialize_measured
+from kinsift.storage import materialize_counted, materialize_measured
 
 # Limits in array values, such as the terms of all bags or the entries of all vectors.
 BROADCAST_VALUES = 4_000_000
 SHARD_VALUES = 4_000_000
+# Every query pays a fixed price per shard, so several Arrow batches make one.
+_BATCHES_PER_SHARD = 4
 
 # For each query in turn, its best rows of a shard and their costs. The lowest cost is the best.
 Finds = Iterator[tuple[np.ndarray, np.ndarray]]
@@ -35,13 +40,18 @@ def most_similar(queries: DataFrame, base: DataFrame, measure: str, k: int) -> D
     """Each query's `k` most similar base rows with a score above 0. Both tables have `id` and `bag`.
 
     Returns `query_id`, `id`, `score` and `rank`; ties go to the smaller id. Each shard is turned into an inverted
-    index, so a query touches only the rows it shares an element with.
+    index, so a query touches only the rows it shares an element with. Equal queries are asked once, and of equal base
+    rows only the first `k` take part.
     """
     if measure not in MEASURES:
         raise ValueError(f"unknown measure {measure!r}")
     search = _ShardedSearch("bag", partial(_search_bags, measure, k), k, TIE_DECIMALS.get(measure))
-    found = search.run(queries, base, F.size("bag.elements"))
-    return found.select("query_id", "id", (-F.col("cost")).alias("score"), "rank")
+    asked = Copies.collapse(queries.select("id", "bag"))
+    first_copies = top_rows_per_group(with_bag_key(base.select("id", "bag")), ["bag_key"], ["id"], k)
+    found = search.run(asked.distinct.selectExpr("bag_key AS id", "bag"), first_copies, F.size("bag.elements"))
+    found, n_found = materialize_counted(found.selectExpr("query_id AS bag_key", "id", "-cost AS score", "rank"))
+    answered = bucket_join(asked.members.withColumnRenamed("id", "query_id"), found, "bag_key", n_found)
+    return answered.select("query_id", "id", "score", "rank")
 
 
 def nearest_vectors(
@@ -78,7 +88,7 @@ class _ShardedSearch:
         base = base.select("id", self.column)
         if asked["n_values"] <= BROADCAST_VALUES:
             shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
-            found = base.mapInArrow(lambda shards: self._answer_from_all(shared.value, shards), schema)
+            found = base.mapInArrow(lambda batches: self._answer_from_all(shared.value, batches), schema)
         else:
             base, stored = materialize_measured(base, n_values=F.sum(size + 1))
             n_blocks, n_shards = (max(1, math.ceil(side["n_values"] / SHARD_VALUES)) for side in (asked, stored))
@@ -102,10 +112,10 @@ class _ShardedSearch:
             }
         )
 
-    def _answer_from_all(self, queries: pa.Table, shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _answer_from_all(self, queries: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = []
-        for shard in shards:
-            found = pa.concat_tables([*best, self._answer(queries, pa.Table.from_batches([shard]))])
+        for shard in batched(batches, _BATCHES_PER_SHARD):
+            found = pa.concat_tables([*best, self._answer(queries, pa.Table.from_batches(shard))])
             found = found.sort_by([("query_id", "ascending"), ("ranked_by", "ascending"), ("id", "ascending")])
             owners = found["query_id"].to_numpy()
             place_in_query = np.arange(len(owners)) - np.searchsorted(owners, owners)

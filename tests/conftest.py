@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, by a fraction of an hour, and with a clock change in the data's weeks.
         "spark.sql.session.timeZone": "Australia/Adelaide",
+        # Gives a task several Arrow batches.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "200",
         # Keeps even a few rows in several partitions.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

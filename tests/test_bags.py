@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations, product
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -14,7 +15,7 @@ from kinsift.operators.exact_search import most_similar
 from kinsift.operators.minhash_index import MinHashIndex, MinHashParams
 from kinsift.operators.minhash_tuning import Sweep, shape_for
 from kinsift.operators.set_join import similar_between, similar_pairs
-from tests.support import assert_same_rows, bag_rows, plan_of, rows, similarity
+from tests.support import assert_same_rows, bag_rows, rows, similarity
 
 BAGS = {0: [0, 1, 1, 4, 6, 8], 1: [2, 3, 4, 4, 4, 7, 8], 2: [1, 4, 6, 6, 7], 3: [0, 5, 6, 8], 4: [5, 5], 5: []}
 WEIGHTS = [0.5, 2, 6, 1, 3, 0, 1.5, 4, 0.1]
@@ -115,7 +116,8 @@ def test_index_retrieves_exactly_the_bucket_mates(spark, any_size, tmp_path):
     assert {row.id for row in rows(index.lookup(1, key))} == {number for number in base if stored[number][2:4] == key}
 
 
-def test_queries_in_a_crowd_of_near_copies_get_their_true_best_matches(spark, any_size, tmp_path):
+def test_queries_in_a_crowd_of_near_copies_get_their_true_best_matches(spark, any_size, tmp_path, monkeypatch):
+    monkeypatch.setattr("kinsift.operators.minhash_index.most_similar", exact := Mock(wraps=most_similar))
     crowd = {number: [*range(20), 100 + number % 45, 200 + number % 2] for number in range(120)}
     base = crowd | {500: range(300, 320), 501: range(301, 321)}
     queries = {0: [*range(20), 100, 200], 1: [*range(19), 107], 2: range(300, 320)}
@@ -124,7 +126,8 @@ def test_queries_in_a_crowd_of_near_copies_get_their_true_best_matches(spark, an
     del base[0]
     found = index.nearest(bag_rows(spark, queries), 3, 0.4).select("query_id", "id", "score", "rank")
     assert_same_rows(rows(found), rows(most_similar(bag_rows(spark, queries), bag_rows(spark, base), "jaccard", 3)))
-    assert ("CoGroups" in plan_of(found)) == (any_size == "large")
+    answered_exactly = [row.id for call in exact.call_args_list for row in rows(call.args[0])]
+    assert sorted(answered_exactly) == ([0, 1] if any_size == "large" else [])
 
 
 def test_wanted_similarity_spares_weak_mates_and_keeps_strong_ones(spark, tmp_path):

@@ -72,16 +72,26 @@ def number_rows(rows: DataFrame, order: Order, by: Sequence[str] = (), rank: str
     sliced = sorted_slices(rows, [*by, *order])
     if by:
         runs = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("_length"), F.min("_place").alias("_first"))
-        shifts = runs.select(*by, "_slice", (total_in_earlier_slices("_length", by) - F.col("_first")).alias("_shift"))
-        sliced, shift = sliced.join(broadcast_if_small(*materialize_counted(shifts)), [*by, "_slice"]), F.col("_shift")
+        sliced = _join_shifts(sliced, runs, total_in_earlier_slices("_length", by) - F.col("_first"), by)
+        shift = F.col("_shift")
     else:
         _, (shift,) = carried_totals(sliced, F.lit(1))
     return sliced.select(*rows.columns, (F.col("_place") + shift + start).alias(rank))
 
 
-def running_total(rows: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
-    """Add the sum of the integer `amount` over every row up to and including the current one."""
-    sliced = sorted_slices(rows, order)
-    _, (carried,) = carried_totals(sliced, F.col(amount))
-    so_far = Window.partitionBy("_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+def running_total(rows: DataFrame, order: Order, amount: str, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add the sum of the integer `amount` up to and including each row, within its group of the non-null `by`."""
+    sliced = sorted_slices(rows, [*by, *order])
+    if by:
+        runs = sliced.groupBy(*by, "_slice").agg(F.sum(amount).alias("_sum"))
+        sliced, carried = _join_shifts(sliced, runs, total_in_earlier_slices("_sum", by), by), F.col("_shift")
+    else:
+        _, (carried,) = carried_totals(sliced, F.col(amount))
+    so_far = Window.partitionBy("_slice", *by).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     return sliced.select(*rows.columns, (carried + F.sum(amount).over(so_far)).alias(name))
+
+
+def _join_shifts(sliced: DataFrame, runs: DataFrame, shift: Column, by: Sequence[str]) -> DataFrame:
+    """Give every row the `_shift` of its run, the rows of one group in one slice."""
+    shifts = runs.select(*by, "_slice", shift.alias("_shift"))
+    return sliced.join(broadcast_if_small(*materialize_counted(shifts)), [*by, "_slice"])

@@ -41,6 +41,11 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
     """How many tasks to split compute-heavy work into.
 

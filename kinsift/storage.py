@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
 import dataclasses
 import tempfile
 import threading
 import typing
 import uuid
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyarrow import fs
@@ -20,6 +22,7 @@ Params = typing.TypeVar("Params")
 _SQL_TYPES = {int: "bigint", float: "double", str: "string", bool: "boolean"}
 _SIZED_FILES = 16
 _OBSERVATION_SECONDS = 30
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TABLE_FILES = "{part-,.part-,_,._,.spark-staging-}*"
 
 
@@ -76,6 +79,18 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, totals["n_rows"]
 
 
+@contextlib.contextmanager
+def shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of what is materialized in this block at once, not at a later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def replace_table(writer: DataFrameWriter, spark: SparkSession, path: str) -> None:
     """Write a table in place of its earlier version. A path that holds anything but a table's files is refused."""
     file_system, location = _locate(spark, path)

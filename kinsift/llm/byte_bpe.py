@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -53,6 +53,10 @@ class ByteBpe:
         """The text of ids in either form. Null has the empty text; unknown ids and broken characters become U+FFFD."""
         return map_chunks(ids, partial(_decode, self._decoder), "string")
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's packed `ids` and the text `decoded` from them, from one Python worker instead of two."""
+        return map_chunks(text, partial(_round_trip, self._encoder, self._decoder), "ids binary, decoded string")
+
 
 class Encoder:
     """Splits texts into pieces and runs those it has not met lately through the transducer."""
@@ -104,12 +108,12 @@ class Decoder:
         return "".join(self.stream(ids[first : first + _IDS_PER_FEED] for first in range(0, len(ids), _IDS_PER_FEED)))
 
 
-def _encode(encoder, packed: bool, texts: pa.Array) -> pa.Array:
+def _encode(encoder: Callable[[], Encoder], packed: bool, texts: pa.Array) -> pa.Array:
     ids, bounds = encoder().encode(texts)
     return as_binary(ids.astype("<u4", copy=False), bounds) if packed else as_lists(ids.view(np.int32), bounds)
 
 
-def _decode(decoder, encoded: pa.Array) -> pa.Array:
+def _decode(decoder: Callable[[], Decoder], encoded: pa.Array) -> pa.Array:
     if pa.types.is_list(encoded.type):
         ids = encoded.flatten().fill_null(-1).to_numpy()
         bounds = bounds_of(pc.list_value_length(encoded).fill_null(0).to_numpy())
@@ -119,3 +123,8 @@ def _decode(decoder, encoded: pa.Array) -> pa.Array:
             raise ValueError("packed ids take four bytes each")
         ids, bounds = data.view("<u4"), byte_bounds // 4
     return pa.array([decoder().decode(ids[start:end]) for start, end in zip(bounds, bounds[1:])], pa.string())
+
+
+def _round_trip(encoder: Callable[[], Encoder], decoder: Callable[[], Decoder], texts: pa.Array) -> pa.Array:
+    ids = _encode(encoder, True, texts)
+    return pa.StructArray.from_arrays([ids, _decode(decoder, ids)], ["ids", "decoded"])

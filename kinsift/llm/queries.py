@@ -58,12 +58,12 @@ def document_copy_groups(spark: SparkSession, source: str, join: JoinParams = Jo
 def with_round_trip(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Add each text's packed `token_ids`, `n_tokens`, and the SHA-256 of the ids and of the text decoded from them."""
     tokenizer = ByteBpe(docs.sparkSession, read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_folder)))
-    encoded = docs.withColumn("token_ids", tokenizer.encode("text", packed=True))
-    return encoded.withColumns(
+    return docs.withColumn("token_ids", tokenizer.round_trip("text")).withColumns(
         {
-            "n_tokens": F.expr("octet_length(token_ids) div 4"),
-            "ids_sha256": F.sha2("token_ids", 256),
-            "decoded_sha256": F.sha2(tokenizer.decode("token_ids"), 256),
+            "token_ids": F.col("token_ids.ids"),
+            "n_tokens": F.expr("octet_length(token_ids.ids) div 4"),
+            "ids_sha256": F.sha2("token_ids.ids", 256),
+            "decoded_sha256": F.sha2("token_ids.decoded", 256),
         }
     )
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinsift.storage import materialize, materialize_counted, materialize_measured
+from kinsift.storage import materialize, materialize_columns, materialize_counted, materialize_measured
 
 # The most edges that a task joins up in memory at a time, before the contractions between tasks begin.
 LOCAL_EDGES = 1_000_000
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             moved = ends.where(other > node).join(lows, "node").select(other, F.least(node, low))
         else:
             moved = ends.where(other < node).join(lows, "node").select(F.when(other == low, node).otherwise(other), low)
-        edges = materialize(moved.toDF("node", "other").distinct())
+        edges = materialize_columns(moved.toDF("node", "other").distinct())
 
 
 def _contract_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -176,6 +176,8 @@ def _pairwise(function, left: np.ndarray, right: np.ndarray, rows: np.ndarray, c
 
 def _exact_gains(metric: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     largest = max(np.abs(side, dtype=float).max(initial=0) for side in (left, right))
-    if left.dtype == np.int64 and 4 * largest**2 * left.shape[1] >= _LARGEST:
-        return _exact_gains(metric, left.astype(object), right.astype(object)).clip(-_LARGEST, _LARGEST).astype(np.int64)
-    return (left * right).sum(axis=1) if metric == "inner_product" else -np.square(left - right).sum(axis=1)
+    may_overflow = left.dtype == np.int64 and 4 * largest**2 * left.shape[1] >= _LARGEST
+    if may_overflow:
+        left, right = left.astype(object), right.astype(object)
+    gains = (left * right).sum(axis=1) if metric == "inner_product" else -((left - right) ** 2).sum(axis=1)
+    return gains.clip(-_LARGEST, _LARGEST).astype(np.int64) if may_overflow else gains

@@ -162,9 +162,11 @@ class _Features:
         words = Words.of(texts, lower=False).with_ends()
         hashes = words.hashes()
         numbers, firsts = distinct(hashes)
-        # A pair is known by the difference of its hashes, so all stutters share a vector, even of words never seen.
+        # A pair is known by the difference of its hashes, and a word that repeats the last has only that feature. So
+        # all stutters share one vector, even those of words never seen.
         differences = np.diff(hashes, prepend=GOLDEN)
         differences[words.bounds[:-1]] = hashes[words.bounds[:-1]] - GOLDEN
+        numbers[differences == 0] = len(firsts)
 
         # Each distinct word between two spaces, and where its characters begin.
         spelt_bounds = bounds_of(words.lengths[firsts] + 2)
@@ -181,7 +183,7 @@ class _Features:
         gram_bounds = bounds_of(n_grams.sum(axis=1))
         own = np.insert(grams, gram_bounds[1:], mix(hashes[firsts] + GOLDEN))
         buckets, pairs = ((hashed % np.uint64(params.n_buckets)).view(np.int64) for hashed in (own, differences))
-        return cls(buckets, gram_bounds + np.arange(len(gram_bounds)), numbers, pairs, words.bounds)
+        return cls(buckets, np.append(gram_bounds + np.arange(len(gram_bounds)), len(own)), numbers, pairs, words.bounds)
 
     def averages(self, vectors: np.ndarray) -> np.ndarray:
         """For each text, the mean of its features' rows of `vectors`."""

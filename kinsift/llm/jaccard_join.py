@@ -24,7 +24,7 @@ from kinsift.llm.batches import bounds_of, mix, ranges, run_starts, run_sums
 from kinsift.llm.components import connected_components
 from kinsift.llm.expressions import WORD, or_empty
 from kinsift.llm.prefixes import JoinParams, prefix_keys
-from kinsift.llm.records import as_records, restore
+from kinsift.llm.records import as_records, fields_of, restore
 from kinsift.operators.joins import bucket_join
 from kinsift.session import task_count
 from kinsift.storage import materialize, materialize_columns, materialize_counted, materialize_measured
@@ -60,8 +60,9 @@ def drop_near_copies(docs: DataFrame, params: JoinParams = JoinParams()) -> Data
     kept = texts.groupBy("component").agg(F.min(F.struct(F.isnull("first_id"), "first_id", "key"))["key"].alias("kept"))
     has_words = or_empty("text").rlike(WORD)
     rows = as_records(docs.where(has_words), kept=content_key("text"), doc_id=F.col("doc_id"))
-    firsts = rows.groupBy("kept").agg(F.min_by("record", F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("record"))
-    return restore(firsts.join(kept, "kept", "left_semi"), docs.columns).union(docs.where(~has_words))
+    first = F.min_by(F.struct(*fields_of(docs)), F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("record")
+    firsts = rows.groupBy("kept").agg(first).select("kept", "record.*")
+    return restore(firsts.join(kept, "kept", "left_semi"), docs).union(docs.where(~has_words))
 
 
 def _group_texts(docs: DataFrame, params: JoinParams) -> tuple[DataFrame, DataFrame]:

@@ -100,14 +100,14 @@ def mix_sources(
     separate documents. The added columns replace any of their name, and an empty table stays empty. The result
     depends on the rows' values and the arguments only.
     """
-    return restore(_mixed_records(docs, params, source, n_tokens), docs.columns, *_ADDED, "slot")
+    return restore(_mixed_records(docs, params, source, n_tokens), docs, *_ADDED, "slot")
 
 
 def resample_sources(
     docs: DataFrame, params: MixParams = MixParams(), source: str = "source", n_tokens: Column | None = None
 ) -> DataFrame:
     """The rows of `mix_sources` with just the documents' own columns, whatever their names."""
-    return restore(_mixed_records(docs, params, source, n_tokens), docs.columns)
+    return restore(_mixed_records(docs, params, source, n_tokens), docs)
 
 
 def _mixed_records(docs: DataFrame, params: MixParams, source: str, n_tokens: Column | None) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField, VariantType
@@ -20,20 +18,21 @@ COPIES_PER_RUN = 4_096
 
 
 def as_records(table: DataFrame, **facts: Column) -> DataFrame:
-    """Each row as the struct `record`, with `key`, a hash of all its values, and some facts about it.
+    """Each row's values in numbered columns, whose names cannot clash, with `key`, a hash of them, and some facts."""
+    renamed = table.select("*", *facts.values()).toDF(*fields_of(table), *facts)
+    parts = (part for name in fields_of(table) for part in _hashable(renamed.schema[name]))
+    return renamed.withColumn("key", content_key(*parts))
 
-    The struct's fields are numbered, so the table's column names cannot clash with any others.
-    """
-    fields = [f"value{place}" for place in range(len(table.columns))]
-    renamed = table.select("*", *facts.values()).toDF(*fields, *facts)
-    key = content_key(*(part for name in fields for part in _hashable(renamed.schema[name])))
-    return renamed.select(key.alias("key"), F.struct(*fields).alias("record"), *facts)
+
+def fields_of(table: DataFrame) -> list[str]:
+    """The names that a table's columns have in its records."""
+    return [f"value{place}" for place in range(len(table.columns))]
 
 
-def restore(records: DataFrame, names: Sequence[str], *added: str) -> DataFrame:
-    """The columns of `record` under their `names`, followed by the `added` ones, which replace any of their name."""
-    kept = {place: name for place, name in enumerate(names) if name.lower() not in added}
-    return records.select(*(F.col(f"record.value{place}").alias(name) for place, name in kept.items()), *added)
+def restore(records: DataFrame, table: DataFrame, *added: str) -> DataFrame:
+    """Records under their table's column names, followed by the `added` columns, which replace any of their name."""
+    names = {field: name for field, name in zip(fields_of(table), table.columns) if name.lower() not in added}
+    return records.select(*names, *added).toDF(*names.values(), *added)
 
 
 def identify(table: DataFrame, **facts: Column) -> tuple[DataFrame, DataFrame]:
@@ -46,13 +45,13 @@ def identify(table: DataFrame, **facts: Column) -> tuple[DataFrame, DataFrame]:
     counted, totals = materialize_measured(
         keyed.groupBy("key", *facts).agg(F.count("*").alias("n_copies")), n_repeated=F.count_if(F.col("n_copies") > 1)
     )
-    records = keyed.select("key", "record")
+    records = keyed.drop(*facts)
     if not totals["n_repeated"]:
         return _only_copy(records), _only_copy(counted)
 
     repeated = counted.where("n_copies > 1")
     keys = broadcast_if_small(repeated.select("key", "n_copies"), totals["n_repeated"])
-    originals = records.join(keys, "key").groupBy("key", "n_copies").agg(F.first("record").alias("record"))
+    originals = records.join(keys, "key").dropDuplicates(["key"])
     return (
         _only_copy(records.join(keys, "key", "left_anti")).unionByName(_each_copy(originals)),
         _only_copy(counted.where("n_copies = 1")).unionByName(_each_copy(repeated)),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinsift.functions.hashing import DEFAULT_SEED, seeded_bucket
-from kinsift.llm.records import IDENTITY, identify, restore
+from kinsift.llm.records import IDENTITY, fields_of, identify, restore
 from kinsift.operators.ranking import running_total
 from kinsift.storage import replace_table
 
@@ -40,9 +40,10 @@ def shuffle_into_shards(
     bucket = seeded_bucket(seed, n_buckets, *IDENTITY).cast("int").alias("bucket")
 
     ends = running_total(ledger.groupBy(bucket).count(), ["bucket"], "count", "end")
+    entry = F.struct(F.struct(*IDENTITY).alias("identity"), F.struct(*fields_of(table)).alias("record")).alias("entry")
     # Each bucket's start travels with its rows as one more row, which saves a join.
-    scattered = records.select(bucket, F.struct(F.struct(*IDENTITY).alias("identity"), "record").alias("entry"))
-    scattered = scattered.unionByName(ends.selectExpr("bucket", "end - count AS start"), allowMissingColumns=True)
+    starts = ends.selectExpr("bucket", "end - count AS start")
+    scattered = records.select(bucket, entry).unionByName(starts, allowMissingColumns=True)
 
     # Spark seeds `shuffle` per partition, so a bucket must be a partition, and must not depend on the arrival order.
     in_fixed_order = F.array_sort(F.collect_list("entry"), _by_identity)
@@ -51,7 +52,7 @@ def shuffle_into_shards(
     permuted = loaded.select("start", F.shuffle("records", seed).alias("records"))
     placed = permuted.select("start", F.posexplode("records").alias("place", "record"))
     sharded = placed.withColumns(_cut(F.col("start") + F.col("place"), n_rows, n_shards))
-    return restore(sharded, table.columns, "shard", "slot")
+    return restore(sharded.select("record.*", "shard", "slot"), table, "shard", "slot")
 
 
 def write_shards(

@@ -15,14 +15,17 @@ def with_json_object(rows: DataFrame, text: str, schema: str, name: str) -> Data
     """Add the declared top-level fields of a JSON text as a struct; null unless it is exactly one whole object.
 
     `from_json` alone ignores whatever follows an object. The text is therefore read as the first item of an array,
-    and counts only if the parser meets no error and goes on to find the closing item right behind it.
+    and counts only if the parser meets no error and goes on to find the closing item right behind it. That item holds
+    the text's own SHA-256, so no text can bring one along.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_closing":true}]}'))
-    parsed = F.from_json(wrapped, f"items array<struct<{schema}, _closing: boolean>>, corrupt string", _STRICT_JSON)
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_closing":"'), F.col("_seal"), F.lit('"}]}'))
+    parsed = F.from_json(wrapped, f"items array<struct<{schema}, _closing: string>>, corrupt string", _STRICT_JSON)
     items = F.col("_parsed.items")
-    is_whole = F.col("_parsed.corrupt").isNull() & (F.size(items) == 2) & F.get(items, 1)["_closing"]
+    is_sealed = F.get(items, 1)["_closing"] == F.col("_seal")
+    is_whole = F.col("_parsed.corrupt").isNull() & (F.size(items) == 2) & is_sealed
     record = F.when(is_whole, F.get(items, 0).dropFields("_closing"))
-    return with_column_once(rows, "_parsed", parsed).withColumn(name, record).drop("_parsed")
+    opened = with_column_once(with_column_once(rows, "_seal", F.sha2(text, 256)), "_parsed", parsed)
+    return opened.withColumn(name, record).drop("_seal", "_parsed")
 
 
 def json_text(value: Column) -> Column:

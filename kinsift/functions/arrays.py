@@ -18,6 +18,17 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def runs_of(ordered: np.ndarray) -> list[slice]:
+    """The runs of equal values."""
+    edges = [0, *(np.flatnonzero(ordered[1:] != ordered[:-1]) + 1).tolist(), len(ordered)]
+    return list(map(slice, edges, edges[1:])) if len(ordered) else []
+
+
+def ranges_of(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each start, so many consecutive numbers from there on, all end to end."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more equally long lists as the rows of a 64-bit matrix."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1).astype(np.float64)

@@ -15,11 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kinsift.functions.arrays import flatten, owners_of
+from kinsift.functions.arrays import flatten, owners_of, ranges_of, runs_of
 from kinsift.functions.hashing import content_key
 
-# Scores that are sums of real numbers tie when they agree to this many decimals; ratios of integers are exact.
-TIE_DECIMALS = {"cosine": 9, "weighted_minmax": 9}
+BAG_TYPE = "struct<elements: array<int>, counts: array<int>, weights: array<double>>"
+
+Bags = pa.Array | pa.ChunkedArray
 
 
 def set_of(elements: Column) -> Column:
@@ -44,80 +45,114 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.try_divide(shared, F.size(a["elements"]) + F.size(b["elements"]) - shared)
 
 
-def minmax(a: Column, b: Column) -> Column:
-    """The sum of the smaller counts divided by the sum of the larger ones."""
-    return _paired_score(a, b, "minmax")
-
-
-def weighted_minmax(a: Column, b: Column) -> Column:
-    """MinMax with every count multiplied by its element's weight."""
-    return _paired_score(a, b, "weighted_minmax")
-
+def union_size(shared: np.ndarray, own_size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+    """What two bags amount to together."""
+    return own_size + other_size - shared
 
-def cosine(a: Column, b: Column) -> Column:
-    """The cosine of the two vectors of count times weight."""
-    return _paired_score(a, b, "cosine")
 
-
-MEASURES: dict[str, Callable[[Column, Column], Column]] = {
-    "cosine": cosine,
-    "jaccard": jaccard,
-    "minmax": minmax,
-    "weighted_minmax": weighted_minmax,
-}
-
-
-def comparable(score: Column | str, measure: str) -> Column:
-    """A score in the form it is ranked by, so that the order of summation cannot break a tie."""
-    score = F.col(score) if isinstance(score, str) else score
-    return F.round(score, TIE_DECIMALS[measure]) if measure in TIE_DECIMALS else score
+@dataclass(frozen=True)
+class Measure:
+    """A similarity of two bags: their overlap divided by something. Calling it scores two bag columns.
+
+    An element's value is 1, times its count and its weight if the measure uses them. `overlap` gives what an element
+    with these two values adds, which must be 0 if either is. A bag's size is its overlap with itself, and `divisor`
+    takes the overlap of two bags and their sizes. A measure that `is_distance` is reported as 1 less the similarity, so
+    lower is better. Similarities tie if they agree to `tie_decimals`, which sums of real numbers need.
+
+    Dice's coefficient, for instance, is `Measure("dice", divisor=lambda shared, a, b: (a + b) / 2)`.
+    """
+
+    name: str
+    overlap: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.minimum
+    divisor: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray] = union_size
+    uses_counts: bool = False
+    uses_weights: bool = False
+    is_distance: bool = False
+    tie_decimals: int | None = None
+
+    def __call__(self, a: Column, b: Column) -> Column:
+        """Score pairs in NumPy, which is about ten times faster than zipping two maps with Spark's lambdas."""
+
+        @F.arrow_udf("double")
+        def score(left_bags: pa.Array, right_bags: pa.Array) -> pa.Array:
+            left, right = BagBatch.of(left_bags, self), BagBatch.of(right_bags, self)
+            entries = [(side.owners << 32) + side.elements for side in (left, right)]
+            _, in_left, in_right = np.intersect1d(*entries, assume_unique=True, return_indices=True)
+            overlaps = self.overlap(left.values[in_left], right.values[in_right])
+            shared = np.bincount(left.owners[in_left], overlaps, len(left_bags))
+            divisor = self.divisor(shared, left.sizes, right.sizes)
+            return pa.array(shared / np.where(divisor > 0, divisor, 1.0), mask=divisor <= 0)
+
+        return self.reported(score(a, b))
+
+    def of_pairs(self, left_bags: Bags, right_bags: Bags, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The similarities of the left bags numbered `rows`, which ascend, and the right ones numbered `columns`."""
+        left, right = BagBatch.of(left_bags, self), BagBatch.of(right_bags, self)
+        distinct, slots = np.unique(np.concatenate((left.elements, right.elements)), return_inverse=True)
+        left_slots, right_slots = np.split(slots, [len(left.elements)])
+        spread_out, shared, lengths = np.zeros(len(distinct)), np.zeros(len(rows)), np.diff(right.bounds)[columns]
+        for pairs in runs_of(rows):
+            own = slice(*left.bounds[rows[pairs.start] :][:2])
+            others = ranges_of(right.bounds[columns[pairs]], lengths[pairs])
+            spread_out[left_slots[own]] = left.values[own]
+            overlaps = self.overlap(spread_out[right_slots[others]], right.values[others])
+            n_pairs = pairs.stop - pairs.start
+            shared[pairs] = np.bincount(np.repeat(np.arange(n_pairs), lengths[pairs]), overlaps, n_pairs)
+            spread_out[left_slots[own]] = 0
+        divisor = self.divisor(shared, left.sizes[rows], right.sizes[columns])
+        return np.divide(shared, divisor, out=np.zeros(len(rows)), where=divisor > 0)
+
+    def rounded(self, similarities: np.ndarray) -> np.ndarray:
+        """Similarities in the form they are ranked by."""
+        return similarities if self.tie_decimals is None else similarities.round(self.tie_decimals)
+
+    def reported(self, similarity: Column) -> Column:
+        """A similarity in the measure's own direction."""
+        return 1 - similarity if self.is_distance else similarity
+
+
+# The sum of the smaller counts divided by the sum of the larger ones.
+minmax = Measure("minmax", uses_counts=True)
+weighted_minmax = Measure("weighted_minmax", uses_counts=True, uses_weights=True, tie_decimals=9)
+cosine = Measure(
+    "cosine", np.multiply, lambda shared, a, b: np.sqrt(a * b), uses_counts=True, uses_weights=True, tie_decimals=9
+)
+
+MEASURES = {measure.name: measure for measure in (cosine, Measure("jaccard"), minmax, weighted_minmax)}
+
+
+def as_measure(measure: Measure | str) -> Measure:
+    """A measure itself, or the one of `MEASURES` with this name."""
+    found = MEASURES.get(measure) if isinstance(measure, str) else measure
+    if not isinstance(found, Measure):
+        raise ValueError(f"unknown measure {measure!r}")
+    return found
+
+
+def comparable(similarity: Column | str, measure: Measure | str) -> Column:
+    """A similarity in the form it is ranked by, so that the order of summation cannot break a tie."""
+    similarity = F.col(similarity) if isinstance(similarity, str) else similarity
+    decimals = as_measure(measure).tie_decimals
+    return similarity if decimals is None else F.round(similarity, decimals)
 
 
 @dataclass(frozen=True)
 class BagBatch:
-    """An Arrow batch of bags laid end to end, with what each entry is worth under one measure."""
+    """An Arrow batch of bags laid end to end, with each entry's value and each bag's size under one measure."""
 
-    measure: str
     elements: np.ndarray
     values: np.ndarray
     bounds: np.ndarray
     owners: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
-    def of(cls, bags: pa.Array | pa.ChunkedArray, measure: str) -> BagBatch:
+    def of(cls, bags: Bags, measure: Measure) -> BagBatch:
         """Unpack a column of bags."""
         elements, bounds = flatten(pc.struct_field(bags, "elements"))
-        values = np.ones(len(elements))
-        if measure != "jaccard":
+        values, owners = np.ones(len(elements)), owners_of(bounds)
+        if measure.uses_counts:
             values *= flatten(pc.struct_field(bags, "counts"))[0]
-        if measure in ("cosine", "weighted_minmax"):
+        if measure.uses_weights:
             values *= flatten(pc.struct_field(bags, "weights"))[0]
-        return cls(measure, elements, values, bounds, owners_of(bounds))
-
-    def overlap(self, own: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """What two values of one element contribute to the overlap of their bags."""
-        return own * other if self.measure == "cosine" else np.minimum(own, other)
-
-    def sizes(self) -> np.ndarray:
-        """Each bag's overlap with itself."""
-        return np.bincount(self.owners, self.overlap(self.values, self.values), len(self.bounds) - 1)
-
-    def divisor(self, shared: np.ndarray, own_size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
-        """What the overlap of two bags is divided by to give their score."""
-        return np.sqrt(own_size * other_size) if self.measure == "cosine" else own_size + other_size - shared
-
-
-def _paired_score(a: Column, b: Column, measure: str) -> Column:
-    """Score pairs in NumPy, which is about ten times faster than zipping two maps with Spark's lambdas."""
-
-    @F.arrow_udf("double")
-    def score(left_bags: pa.Array, right_bags: pa.Array) -> pa.Array:
-        left, right = BagBatch.of(left_bags, measure), BagBatch.of(right_bags, measure)
-        entries = [(side.owners << 32) + side.elements for side in (left, right)]
-        _, in_left, in_right = np.intersect1d(*entries, assume_unique=True, return_indices=True)
-        overlaps = left.overlap(left.values[in_left], right.values[in_right])
-        shared = np.bincount(left.owners[in_left], overlaps, len(left_bags))
-        divisor = left.divisor(shared, left.sizes(), right.sizes())
-        return pa.array(shared / np.where(divisor > 0, divisor, 1.0), mask=divisor <= 0)
-
-    return score(a, b)
+        return cls(elements, values, bounds, owners, np.bincount(owners, measure.overlap(values, values), len(bags)))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kinsift.functions.arrays import smallest, to_matrix
-from kinsift.functions.bags import MEASURES, TIE_DECIMALS, BagBatch
+from kinsift.functions.bags import BagBatch, Measure, as_measure
 from kinsift.functions.vectors import METRICS, nearest_rows
 from kinsift.operators.copies import Copies, with_bag_key
 from kinsift.operators.joins import bucket_join
@@ -36,22 +36,21 @@ _BATCHES_PER_SHARD = 4
 Finds = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
-def most_similar(queries: DataFrame, base: DataFrame, measure: str, k: int) -> DataFrame:
-    """Each query's `k` most similar base rows with a score above 0. Both tables have `id` and `bag`.
+def most_similar(queries: DataFrame, base: DataFrame, measure: Measure | str, k: int) -> DataFrame:
+    """Each query's `k` most similar base rows with a similarity above 0. Both tables have `id` and `bag`.
 
     Returns `query_id`, `id`, `score` and `rank`; ties go to the smaller id. Each shard is turned into an inverted
     index, so a query touches only the rows it shares an element with. Equal queries are asked once, and of equal base
     rows only the first `k` take part.
     """
-    if measure not in MEASURES:
-        raise ValueError(f"unknown measure {measure!r}")
-    search = _ShardedSearch("bag", partial(_search_bags, measure, k), k, TIE_DECIMALS.get(measure))
+    measure = as_measure(measure)
+    search = _ShardedSearch("bag", partial(_search_bags, measure, k), k, measure.tie_decimals)
     asked = Copies.collapse(queries.select("id", "bag"))
     first_copies = top_rows_per_group(with_bag_key(base.select("id", "bag")), ["bag_key"], ["id"], k)
     found = search.run(asked.distinct.selectExpr("bag_key AS id", "bag"), first_copies, F.size("bag.elements"))
     found, n_found = materialize_counted(found.selectExpr("query_id AS bag_key", "id", "-cost AS score", "rank"))
     answered = bucket_join(asked.members.withColumnRenamed("id", "query_id"), found, "bag_key", n_found)
-    return answered.select("query_id", "id", "score", "rank")
+    return answered.select("query_id", "id", measure.reported(F.col("score")).alias("score"), "rank")
 
 
 def nearest_vectors(
@@ -130,20 +129,20 @@ def _deal(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> Gr
     return dealt.groupBy("block", "shard")
 
 
-def _search_bags(measure: str, k: int, query_bags: pa.ChunkedArray, shard_bags: pa.ChunkedArray) -> Finds:
+def _search_bags(measure: Measure, k: int, query_bags: pa.ChunkedArray, shard_bags: pa.ChunkedArray) -> Finds:
     """Sort the shard's entries into one list per element, and add up the lists of each query's elements."""
     asked, stored = BagBatch.of(query_bags, measure), BagBatch.of(shard_bags, measure)
     by_element = np.argsort(stored.elements, kind="stable")
-    posted_rows, posted_values, sizes = stored.owners[by_element], stored.values[by_element], stored.sizes()
+    posted_rows, posted_values, sizes = stored.owners[by_element], stored.values[by_element], stored.sizes
     starts, ends = (np.searchsorted(stored.elements[by_element], asked.elements, side) for side in ("left", "right"))
 
-    for own, own_size in zip(map(slice, asked.bounds, asked.bounds[1:]), asked.sizes()):
+    for own, own_size in zip(map(slice, asked.bounds, asked.bounds[1:]), asked.sizes):
         lists = [slice(0, 0), *map(slice, starts[own].tolist(), ends[own].tolist())]
         own_values = np.repeat(asked.values[own], ends[own] - starts[own])
-        overlaps = asked.overlap(own_values, np.concatenate([posted_values[part] for part in lists]))
+        overlaps = measure.overlap(own_values, np.concatenate([posted_values[part] for part in lists]))
         shared = np.bincount(np.concatenate([posted_rows[part] for part in lists]), overlaps)
         rows = np.flatnonzero(shared > 0)
         shared = shared[rows]
-        cost = -shared / asked.divisor(shared, own_size, sizes[rows])
-        best = smallest(cost.round(TIE_DECIMALS[measure]) if measure in TIE_DECIMALS else cost, k)
+        cost = -shared / measure.divisor(shared, own_size, sizes[rows])
+        best = smallest(measure.rounded(cost), k)
         yield rows[best], cost[best]

@@ -1,8 +1,7 @@
-"""Choosing the shape of a min-hash index: by the size of a corpus, or by trying settings on it."""
+"""Choosing the shape of a min-hash index by trying settings on a corpus."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,27 +16,9 @@ from kinsift.operators.settings import each_setting
 from kinsift.session import in_parallel, task_count
 from kinsift.storage import materialize_counted
 
-# Up to so many records, the weak pairs that share short keys cost less than longer keys would.
-SHORT_KEY_RECORDS = 500_000
-# Each further value in a key is taken to part this many times more unrelated texts.
-_GROWTH_PER_VALUE = 15
-_MISSED_SHARE = 0.01
 _KEYS_PER_TASK = 5_000_000
 
 
-def shape_for(n_records: int, wanted_similarity: float, n_tables: int, key_length: int) -> tuple[int, int]:
-    """The number of tables and the key length for a corpus, given those that suit a small one.
-
-    With a fixed shape, the unrelated bucket mates of each query grow in step with the corpus. Lengthening the keys
-    holds their number steady, and further tables keep finding 99% of the pairs at the wanted similarity.
-    """
-    if n_records <= SHORT_KEY_RECORDS or not 0 < wanted_similarity < 1:
-        return n_tables, key_length
-    key_length += math.ceil(math.log(n_records / SHORT_KEY_RECORDS, _GROWTH_PER_VALUE))
-    needed = math.log(_MISSED_SHARE) / math.log1p(-(wanted_similarity**key_length))
-    return max(n_tables, math.ceil(needed)), key_length
-
-
 @dataclass(frozen=True)
 class Sweep:
     """Settings of Jaccard search to compare. All cut their keys from one signature, so luck does not part them."""
@@ -72,7 +53,7 @@ class Sweep:
 
     def _true_pairs(self, queries: DataFrame, base: DataFrame, threshold: float) -> DataFrame:
         """Per setting and similar pair of distinct bags, how many record pairs it stands for, finds and should find."""
-        signed = similar_between(base, queries, threshold).select(
+        signed = similar_between(base, queries, threshold, pair_keys=True).select(
             "jaccard",
             (F.col("a.n_copies") * F.col("b.n_copies")).alias("n_true"),
             self._values("a.bag").alias("values_a"),
@@ -111,7 +92,7 @@ class Sweep:
 
     def _values(self, bag: str) -> Column:
         n_values = max(self.table_counts) * max(self.key_lengths)
-        return minhash.signature(F.col(bag), "jaccard", n_values, self.seed)["values"]
+        return minhash.signature(F.col(bag), "jaccard", n_values, self.seed)
 
     def _key(self, values: str, band: Column) -> Column:
         return F.slice(values, band * max(self.key_lengths) + 1, F.col("key_length"))

@@ -74,10 +74,9 @@ def image_search(
     output: str | None = None,
     n_tables: int = 100,
     key_length: int = 2,
-    wanted_similarity: float = 0.25,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Save a min-hash `index` of all images and rank the images it retrieves for every query file.
+    """Save a min-hash `index` of all images and rank all the images it retrieves for every query file.
 
     Query files that name no image of the collection are reported in `missing_queries`.
     """
@@ -86,7 +85,7 @@ def image_search(
     index = MinHashIndex.build(images, f"{output}/index", MinHashParams("jaccard", n_tables, key_length, seed))
     queries = materialize(read_queries(spark, source))
     save_table(queries.where(F.col("words").isNull()).drop("words"), f"{output}/missing_queries")
-    found = index.matches(_word_sets(queries.dropna(), "query_path"), wanted_similarity)
+    found = index.matches(_word_sets(queries.dropna(), "query_path"))
     return _ranked_photos(found.toDF("query_path", "image_id", "jaccard"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from kinsift.sources.catalog import read_spread, read_table
 from kinsift.sources.lists import read_searches
 from kinsift.storage import output_folder, save_table
 
+EXAMPLE_SEARCHES = ("mevrin moglai tozaister sabrisem", "Plaidizoven, thithaplul ledrin qqzyx")
+
 
 @job
 def post_word_count(spark: SparkSession, source: str) -> DataFrame:
@@ -120,8 +124,22 @@ def post_keyword_search(
     spark: SparkSession, source: str, output: str | None = None, corpus: CorpusParams = CorpusParams()
 ) -> DataFrame:
     """Index the posts and list, for each keyword search, all matching posts by the number of terms they match."""
-    matches = _index_and_match(spark, source, output, corpus).drop("cosine")
-    return number_rows(matches, [F.desc("matched_terms"), "post_id"], ["search_id"])
+    return _by_matched_terms(match_searches(read_searches(spark, source), *_index_posts(spark, source, output, corpus)))
+
+
+@job
+def post_text_search(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    corpus: CorpusParams = CorpusParams(),
+    searches: Sequence[str] = EXAMPLE_SEARCHES,
+) -> DataFrame:
+    """Index the posts and list, for each of the given texts, all matching posts with their own text.
+
+    `search_saved_texts` answers further texts from the `vocabulary` and `postings` that this leaves in `output`.
+    """
+    return answer_texts(spark, source, *_index_posts(spark, source, output, corpus), searches)
 
 
 @job
@@ -129,13 +147,23 @@ def keyword_cosine_ranking(
     spark: SparkSession, source: str, output: str | None = None, corpus: CorpusParams = CorpusParams(), k: int = 10
 ) -> DataFrame:
     """Index the posts and list, for each keyword search, the `k` best matching posts by TF-IDF cosine."""
-    return best_by_cosine(_index_and_match(spark, source, output, corpus), k)
+    return best_by_cosine(match_searches(read_searches(spark, source), *_index_posts(spark, source, output, corpus)), k)
+
+
+def match_searches(searches: DataFrame, index: InvertedIndex, encoder: Encoder) -> DataFrame:
+    """For rows of `search_id` and `text`, each matching post's `post_id`, `matched_terms` and `cosine`."""
+    terms = encoder.terms(searches.withColumnRenamed("search_id", "query_id"), "query_id")
+    return index.search(terms).withColumnsRenamed({"query_id": "search_id", "id": "post_id"})
 
 
-def match_searches(spark: SparkSession, source: str, index: InvertedIndex, encoder: Encoder) -> DataFrame:
-    """`search_id`, `post_id`, `matched_terms` and `cosine` for the source's searches and the posts they match."""
-    searches = encoder.terms(read_searches(spark, source).withColumnRenamed("search_id", "query_id"), "query_id")
-    return index.search(searches).withColumnsRenamed({"query_id": "search_id", "id": "post_id"})
+def answer_texts(
+    spark: SparkSession, source: str, index: InvertedIndex, encoder: Encoder, searches: Sequence[str]
+) -> DataFrame:
+    """The ranked hits of each text under its `search_no`, from 1, with the `text` of the source's post."""
+    listed = spark.range(1, numPartitions=1).select(F.posexplode(F.lit(list(searches)).cast("array<string>")))
+    hits = _by_matched_terms(match_searches(listed.selectExpr("pos + 1 AS search_id", "col AS text"), index, encoder))
+    fetched = hits.join(read_table(spark, source, "posts"), "post_id")
+    return fetched.select(F.col("search_id").alias("search_no"), "post_id", "matched_terms", "rank", "text")
 
 
 def best_by_cosine(matches: DataFrame, k: int) -> DataFrame:
@@ -144,8 +172,13 @@ def best_by_cosine(matches: DataFrame, k: int) -> DataFrame:
     return top_rows_per_group(matches.where(F.col("cosine") > 0), ["search_id"], order, k)
 
 
-def _index_and_match(spark: SparkSession, source: str, output: str | None, corpus: CorpusParams) -> DataFrame:
+def _by_matched_terms(matches: DataFrame) -> DataFrame:
+    return number_rows(matches.drop("cosine"), [F.desc("matched_terms"), "post_id"], ["search_id"])
+
+
+def _index_posts(
+    spark: SparkSession, source: str, output: str | None, corpus: CorpusParams
+) -> tuple[InvertedIndex, Encoder]:
     output = output_folder(spark, output)
     posts = read_corpus(spark, source, output, corpus)
-    index = InvertedIndex.build(posts.terms.withColumnRenamed("post_id", "id"), f"{output}/postings")
-    return match_searches(spark, source, index, posts.encoder)
+    return InvertedIndex.build(posts.terms.withColumnRenamed("post_id", "id"), f"{output}/postings"), posts.encoder

@@ -121,6 +121,20 @@ SELECT search_id, post_id, matched_terms,
 FROM ({_KEYWORD_MATCHES})
 """
 
+_EXAMPLE_TEXTS = """(
+SELECT 1 AS post_id, 'mevrin moglai tozaister sabrisem' AS text
+UNION ALL SELECT 2, 'Plaidizoven, thithaplul ledrin qqzyx'
+)"""
+
+TEXT_SEARCH = f"""
+WITH hits AS (
+    SELECT searches.post_id AS search_no, bags.post_id, count(*)::INT AS matched_terms
+    FROM ({_term_counts(_EXAMPLE_TEXTS)}) searches JOIN ({BAGS}) bags USING (term) GROUP BY ALL
+)
+SELECT hits.*, row_number() OVER (PARTITION BY search_no ORDER BY matched_terms DESC, post_id) AS rank, text
+FROM hits JOIN posts USING (post_id)
+"""
+
 KEYWORD_COSINE_RANKING = f"""
 SELECT *, (row_number() OVER (PARTITION BY search_id ORDER BY round(cosine, 9) DESC, post_id))::INT AS rank
 FROM ({_KEYWORD_MATCHES}) WHERE cosine > 0 QUALIFY rank <= 10

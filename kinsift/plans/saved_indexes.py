@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,34 +13,45 @@ from kinsift.operators.inverted_index import InvertedIndex
 from kinsift.operators.vector_index import VectorIndex
 from kinsift.plans.corpus import open_encoder
 from kinsift.plans.post_minhash import PostIndex
-from kinsift.plans.post_text import best_by_cosine, match_searches
+from kinsift.plans.post_text import EXAMPLE_SEARCHES, answer_texts, best_by_cosine, match_searches
 from kinsift.plans.vectors import WIDTH, read_vectors
 from kinsift.sources.catalog import read_spread
+from kinsift.sources.lists import read_searches
 from kinsift.storage import exists, output_folder
 
 
 @job
-def search_saved_posts(
-    spark: SparkSession, source: str, saved: str, k: int = 3, wanted_similarity: float = 0.4
-) -> DataFrame:
+def search_saved_posts(spark: SparkSession, source: str, saved: str, k: int = 3) -> DataFrame:
     """Find the `k` posts of a saved min-hash index that are most like each post of the source."""
-    found = PostIndex.open(spark, source, saved).nearest(read_spread(spark, source, "posts"), k, wanted_similarity)
+    found = PostIndex.open(spark, source, saved).nearest(read_spread(spark, source, "posts"), k)
     return found.select("query_id", F.col("id").alias("post_id"), "score", "rank")
 
 
 @job
-def update_saved_posts(spark: SparkSession, source: str, saved: str) -> DataFrame:
-    """Add the source's posts to a saved min-hash index, remove the withdrawn ones, and list the posts it now holds."""
+def update_saved_posts(spark: SparkSession, source: str, saved: str, compact: bool = False) -> DataFrame:
+    """Add or replace the source's posts in a saved min-hash index, delete the withdrawn, and list what it now holds.
+
+    With `compact`, deleted posts and earlier versions are then purged from the index.
+    """
     posts, stored = read_spread(spark, source, "posts"), PostIndex.open(spark, source, saved)
-    stored.update(added=posts, removed=posts.where("withdrawn"))
-    return stored.index.members().select(F.col("id").alias("post_id"))
+    stored.update(posts.where("withdrawn"), posts.where("withdrawn IS NOT TRUE"))
+    return (stored.compact() if compact else stored).index.members().select(F.col("id").alias("post_id"))
+
+
+@job
+def search_saved_texts(
+    spark: SparkSession, source: str, saved: str, searches: Sequence[str] = EXAMPLE_SEARCHES
+) -> DataFrame:
+    """Answer search texts from a saved inverted index, and fetch the text of every hit from the source's posts."""
+    index = InvertedIndex.open(spark, f"{saved}/postings")
+    return answer_texts(spark, source, index, open_encoder(spark, source, saved), searches)
 
 
 @job
 def search_saved_keywords(spark: SparkSession, source: str, saved: str, k: int = 10) -> DataFrame:
     """Answer the source's keyword searches from a saved inverted index, with the `k` best posts by TF-IDF cosine."""
     index = InvertedIndex.open(spark, f"{saved}/postings")
-    return best_by_cosine(match_searches(spark, source, index, open_encoder(spark, source, saved)), k)
+    return best_by_cosine(match_searches(read_searches(spark, source), index, open_encoder(spark, source, saved)), k)
 
 
 @job

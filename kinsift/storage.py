@@ -25,6 +25,8 @@ _OBSERVATION_SECONDS = 30
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TABLE_FILES = "{part-,.part-,_,._,.spark-staging-}*"
 
+_own_folders: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors can reach, named by `spark.checkpoint.dir`.
@@ -52,7 +54,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_columns(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, as a Parquet table: slower to set up, but much quicker to read for many narrow rows."""
+    """Like `materialize`, as a Parquet table: slower to set up, but much quicker to read for many narrow rows.
+
+    Loops that join need this form. A checkpoint keeps its plan's size estimate, which every join multiplies, so after
+    some dozens of steps the planner would be reckoning with numbers of millions of digits.
+    """
     return save_table(rows, output_folder(rows.sparkSession, None))
 
 
@@ -180,6 +186,25 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def make_own_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder that is not there yet, and return its `full_path`. This run may remove it again."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} is already there")
+    file_system.mkdirs(location)
+    _own_folders.add(folder := full_path(spark, path))
+    return folder
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if `make_own_folder` made it in this run, and say whether it did."""
+    if folder not in _own_folders:
+        return False
+    _own_folders.remove(folder)
+    file_system, location = _locate(spark, folder)
+    return file_system.delete(location, True)
+
+
 def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and the path within it, through which a task can reach a `full_path`."""
     if path.startswith("file:"):

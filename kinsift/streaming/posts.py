@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,17 +11,17 @@ from kinsift.plans.post_minhash import PostIndex, SearchParams, index_base_posts
 from kinsift.storage import output_folder
 from kinsift.streaming.inputs import open_stream, replay
 from kinsift.streaming.runner import Pace, checkpoint_of, finish, for_each_batch
-from kinsift.streaming.tables import AppendTable, SnapshotTable, UpsertTable
+from kinsift.streaming.tables import CompactingTable, SnapshotTable, UpsertTable
 
 
-def matches_table(spark: SparkSession, output: str) -> AppendTable:
+def matches_table(spark: SparkSession, output: str) -> CompactingTable:
     """The matches found so far."""
-    return AppendTable(spark, f"{output}/matches", "query_id bigint, post_id bigint, score double")
+    return CompactingTable(spark, f"{output}/matches", "query_id bigint, post_id bigint, score double")
 
 
-def postings_table(spark: SparkSession, output: str) -> AppendTable:
+def postings_table(spark: SparkSession, output: str) -> CompactingTable:
     """The inverted index of the posts that have arrived."""
-    return AppendTable(spark, f"{output}/postings", "term string, post_id bigint, tf int")
+    return CompactingTable(spark, f"{output}/postings", "term string, post_id bigint, tf int")
 
 
 def term_statistics_table(spark: SparkSession, output: str) -> UpsertTable:
@@ -50,14 +48,15 @@ def stream_post_matching(
     output: str | None = None,
     pace: Pace = Pace(),
     corpus: CorpusParams = CorpusParams(),
-    search: SearchParams = SearchParams(wanted_similarity=0.5, key_length=3),
+    search: SearchParams = SearchParams(key_length=3),
+    threshold: float = 0.5,
 ) -> DataFrame:
-    """Index the base posts, stream the held-out ones past them, and record the matches as similar as wanted."""
+    """Index the base posts, stream the held-out ones past them, and record the matches that reach `threshold`."""
     output = output_folder(spark, output)
-    hashing = partial(search.hashing, "jaccard", corpus.seed)
+    hashing = search.hashing("jaccard", corpus.seed)
     index, held_out = index_base_posts(spark, source, output, corpus, hashing, reuse=True)
     arrivals = replay(held_out.select("post_id", "text"), f"{output}/inbox", pace)
-    return record_matches(arrivals, index, search.wanted_similarity, output, pace).withColumnRenamed("score", "jaccard")
+    return record_matches(arrivals, index, threshold, output, pace).withColumnRenamed("score", "jaccard")
 
 
 @job

@@ -7,7 +7,7 @@ batch rewrites its folder, so it changes nothing, and a batch that was cut short
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +59,40 @@ class AppendTable:
         return self.spark.range(1).select(*nulls).limit(0)
 
 
+@dataclass(frozen=True)
+class CompactingTable(AppendTable):
+    """A table made of the rows of all batches, in a number of folders that grows with the logarithm of theirs.
+
+    Batches must be numbered without gaps. Every `fan_in` of them are merged into one batch of a table of the same kind
+    in the folder `merged`, and their own folders are reused one such cycle later.
+    """
+
+    fan_in: int = 16
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch, after merging the cycle that it follows."""
+        cycle, place = divmod(batch_id, self.fan_in)
+        if cycle and not place and self._merged().next_batch_id() < cycle:
+            self._merged().write(self._between(batch_id - self.fan_in, batch_id).hint("rebalance"), cycle - 1)
+        super().write(rows, batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a batch of the last cycle."""
+        end = max(self._committed(before), default=-1) + 1
+        cycle = max(end - 1, 0) // self.fan_in
+        recent = self._between(cycle * self.fan_in, end)
+        return recent.union(self._merged().read(before=cycle)) if cycle else recent
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/slot-{batch_id % (2 * self.fan_in)}"
+
+    def _between(self, first: int, end: int) -> DataFrame:
+        return self._read([self._folder(batch_id) for batch_id in range(first, end)], self.schema)
+
+    def _merged(self) -> CompactingTable:
+        return replace(self, path=f"{self.path}/merged")
+
+
 @dataclass(frozen=True)
 class SnapshotTable(AppendTable):
     """A small table that every batch replaces. Three folders are used in turn, so it does not grow."""

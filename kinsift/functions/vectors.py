@@ -6,8 +6,9 @@ Arithmetic is 64-bit and runs in NumPy on Arrow batches, which is many times fas
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ from kinsift.functions.hashing import DEFAULT_SEED
 METRICS = ("euclidean", "manhattan")
 FAMILIES = (*METRICS, "angular")
 
+# One of `METRICS`, or a function that gives the distances between the corresponding rows of two matrices.
+Metric = str | Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 # The most distances that are held in memory at once.
 _MATRIX_CELLS = 1_000_000
 # Far more than the relative error of a matrix product.
@@ -40,18 +44,27 @@ def unusable_reason(vec: Column, width: int) -> Column:
     )
 
 
-def distance(a: Column | str, b: Column | str, metric: str = "euclidean") -> Column:
-    """The Euclidean or Manhattan distance of two vector columns."""
-    if metric not in METRICS:
+def distance(a: Column | str, b: Column | str, metric: Metric = "euclidean") -> Column:
+    """The distance of two vector columns."""
+    if not callable(metric) and metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}")
 
     @F.arrow_udf("double")
     def measure(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array(lengths(to_matrix(left) - to_matrix(right), metric))
+        return pa.array(distances_of(to_matrix(left), to_matrix(right), metric))
 
     return measure(a, b)
 
 
+def distances_of(a: np.ndarray, b: np.ndarray, metric: Metric) -> np.ndarray:
+    """The distances between the corresponding rows of two matrices."""
+    if callable(metric):
+        return np.asarray(metric(a, b), np.float64)
+    if metric not in METRICS:
+        raise ValueError(f"unknown metric {metric!r}")
+    return lengths(a - b, metric)
+
+
 def checksums(vec: Column | str) -> Column:
     """A struct of a vector's `value_sum`, its `weighted_sum` of each value times its place from 1, and its `norm`."""
 
@@ -138,6 +151,23 @@ def _distance_floors(points: np.ndarray, others: np.ndarray, metric: str) -> np.
     return own[:, None] - signs @ others.T - _ROUNDING_MARGIN * np.abs(others).sum(axis=1)
 
 
+class HashFamily(Protocol):
+    """Anything that gives vectors keys under which near ones tend to meet."""
+
+    def keys_of(self, vectors: np.ndarray) -> np.ndarray:
+        """For each row of a matrix, a row of 64-bit integer keys, one per table."""
+
+
+def hash_keys(family: HashFamily, vec: Column | str) -> Column:
+    """The array of a vector's keys."""
+
+    @F.arrow_udf("array<bigint>")
+    def keys(vectors: pa.Array) -> pa.Array:
+        return to_lists(np.asarray(family.keys_of(to_matrix(vectors)), np.int64))
+
+    return keys(vec)
+
+
 @dataclass(frozen=True)
 class VectorHash:
     """`n_tables` keys per vector, each made of `key_length` random projections.
@@ -162,15 +192,6 @@ class VectorHash:
         if self.family == "angular" and self.key_length > 63:
             raise ValueError("an angular key holds at most 63 bits")
 
-    def __call__(self, vec: Column | str) -> Column:
-        """The array of a vector's keys, one per table."""
-
-        @F.arrow_udf("array<bigint>")
-        def keys(vectors: pa.Array) -> pa.Array:
-            return to_lists(self.keys_of(to_matrix(vectors)))
-
-        return keys(vec)
-
     def keys_of(self, vectors: np.ndarray) -> np.ndarray:
         """The keys of each row of a matrix."""
         return np.column_stack([self._table_keys(vectors, band) for band in range(self.n_tables)])

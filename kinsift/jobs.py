@@ -15,6 +15,7 @@ Job = Callable[..., DataFrame]
 
 _JOB_PACKAGES = ("kinsift.plans", "kinsift.streaming")
 _jobs: dict[str, Job] = {}
+_file_jobs: set[Job] = set()
 
 
 def job(function: Job) -> Job:
@@ -23,6 +24,12 @@ def job(function: Job) -> Job:
     return function
 
 
+def file_job(function: Job) -> Job:
+    """Like `job`, for one whose source is a folder of files in a general format instead of the input tables."""
+    _file_jobs.add(function)
+    return job(function)
+
+
 def all_jobs() -> dict[str, Job]:
     """Every job by name."""
     for package in map(importlib.import_module, _JOB_PACKAGES):
@@ -36,7 +43,7 @@ def table_jobs() -> dict[str, Job]:
     return {
         name: function
         for name, function in all_jobs().items()
-        if "saved" not in inspect.signature(function).parameters and not name.startswith("load_")
+        if "saved" not in inspect.signature(function).parameters and function not in _file_jobs
     }
 
 

@@ -1,95 +1,112 @@
 """A saved navigable graph over vectors, walked by all queries at once.
 
 As in Malkov and Yashunin's hierarchical small worlds (2018), every distinct vector is linked to its nearest ones, and
-ever thinner random layers of the vectors add ever longer links. The index is a folder of tables:
+ever thinner random layers of the vectors add ever longer links. Every node is at home in a small cell of near nodes of
+its highest layer. A version of the index is a folder of tables:
 
-* `params`: the number of links chosen per vector and layer.
-* `nodes`: `id`, `vec`, `is_entry` and `links`, an array of (`id`, `rank`). The links up to a rank form the graph that
-  fewer links per vector would have given.
-* `entries`: `id` and `vec` of the topmost nodes, where every walk starts.
+* `params`: the settings that the graph was built with.
+* `nodes`: `cell`, `id`, `vec` and `links`, an array of (`id`, `cell`, `rank`), clustered by cell. The links up to a
+  rank form the graph that fewer links per vector would have given.
+* `entries`: `id` and `cell` of the topmost nodes, where every walk starts.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift import storage
-from kinsift.functions.hashing import DEFAULT_SEED, seeded_uniform
-from kinsift.functions.vectors import distance
-from kinsift.operators.exact_search import nearest_vectors
-from kinsift.operators.joins import broadcast_if_small, is_small
+from kinsift.functions.arrays import ranges_of, to_matrix
+from kinsift.functions.hashing import DEFAULT_SEED, seeded_bucket, seeded_uniform
+from kinsift.functions.vectors import lengths
+from kinsift.operators.clustered_table import ClusteredTable, part_count
+from kinsift.operators.joins import broadcast_if_small
 from kinsift.operators.neighbor_graph import first_copies, near_links
 from kinsift.operators.ranking import top_rows_per_group
 from kinsift.operators.settings import each_setting
-from kinsift.session import in_parallel
+from kinsift.session import in_parallel, task_count
+from kinsift.versions import Versions
 
 # Each layer holds one in so many vectors of the layer below.
 LAYER_RATIO = 12
-# About so many nodes are entry points, which every query is measured against.
-ENTRY_POINTS = 512
+# A cell that more walks than this visit in one hop is copied to several tasks.
+VISITS_PER_COPY = 128
 
-_ENTRIES = "id bigint, vec array<float>"
-_NODES = f"{_ENTRIES}, is_entry boolean, links array<struct<id: bigint, rank: int>>"
+_VISITS_PER_TASK = 10_000
+# A node with its vector and links takes about the room of so many narrow rows.
+_NODE_ROWS = 32
+_STEP = "struct<id: bigint, cell: bigint>"
+_NODES = "cell bigint, id bigint, vec array<float>, links array<struct<id: bigint, cell: bigint, rank: int>>"
 
-# A walk is one row: these keys, its nearest `finds` so far, the ids it has `measured`, how many of them are
-# `n_beyond_entries`, and the `frontier` of ids that it measures next.
+# A walk is one row: these keys, its `query_vec`, its nearest `finds` so far, the ids it has `measured`, and the
+# `frontier` of nodes that it measures next.
 _WALK = ["n_links", "beam", "query_id"]
-_FINDS = "array<struct<distance: double, id: bigint, links: array<bigint>>>"
+_FINDS = f"array<struct<distance: double, id: bigint, links: array<{_STEP}>>>"
+_VISITED = f"n_links int, beam int, query_id bigint, finds {_FINDS}, measured array<bigint>"
 
 
 @dataclass(frozen=True)
 class GraphParams:
-    """How a graph is built."""
+    """The links that a vector chooses in each of its layers, and the topmost nodes that every query starts from."""
 
     n_links: int = 16
     seed: int = DEFAULT_SEED
+    n_entries: int = 16
+
+
+@dataclass(frozen=True)
+class _Layout(GraphParams):
+    n_parts: int = 1
 
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """A graph at `path`. Base rows and queries have a unique bigint `id` and a usable `vec`."""
+    """The version of a graph in `folder`. Base rows and queries have a unique bigint `id` and a usable `vec`."""
 
     spark: SparkSession
-    path: str
-    params: GraphParams
+    folder: str
+    params: _Layout
 
     @classmethod
     def build(cls, base: DataFrame, path: str, params: GraphParams = GraphParams()) -> GraphIndex:
-        """Link vectors, replacing what is at `path`. Of equal vectors, the one with the smallest id is the node."""
-        spark = base.sparkSession
+        """Link vectors, in place of what is at `path`. Of equal vectors, the one with the smallest id is the node."""
+        spark, versions = base.sparkSession, Versions(base.sparkSession, path)
         points, n_points = storage.materialize_counted(first_copies(base, 1).select("id", "vec"))
         luck = seeded_uniform(params.seed, "id")
-        is_entry = luck < ENTRY_POINTS / max(n_points, 1)
-        n_layers = 1 + math.ceil(math.log(max(n_points / ENTRY_POINTS, 1), LAYER_RATIO))
-
-        def save_nodes() -> None:
-            layered = each_setting(points, layer=range(n_layers)).where(luck < F.pow(1.0 / LAYER_RATIO, "layer"))
-            links = _both_ways(near_links(layered, params.n_links, params.seed), params.n_links)
-            columns = {"is_entry": is_entry, "links": F.coalesce("links", F.array())}
-            storage.save_table(points.join(links, "id", "left").withColumns(columns), f"{path}/nodes")
-
-        def save_entries() -> None:
-            storage.save_table(points.where(is_entry).hint("rebalance"), f"{path}/entries")
-
-        in_parallel(spark, save_nodes, save_entries)
-        storage.save_params(spark, params, f"{path}/params")
-        return cls(spark, path, params)
+        n_layers = 1 + math.floor(math.log(max(n_points / params.n_entries, 1), LAYER_RATIO))
+        layered = each_setting(points, layer=range(n_layers)).where(luck < F.pow(1.0 / LAYER_RATIO, "layer"))
+        chosen = near_links(layered, params.n_links, params.seed).withColumn("links", F.col("links.id"))
+        chosen = storage.materialize(chosen)
+        is_highest = (F.col("layer") == n_layers - 1) | (luck >= F.pow(1.0 / LAYER_RATIO, F.col("layer") + 1))
+        homes = chosen.where(is_highest).select("id", "cell")
+        placed = broadcast_if_small(homes, n_points)
+        nodes = points.join(placed, "id").join(_both_ways(chosen, placed, params.n_links), "id", "left")
+
+        layout = _Layout(**asdict(params), n_parts=part_count(spark, n_points * _NODE_ROWS))
+        index = cls(spark, versions.begin(), layout)
+        in_parallel(
+            spark,
+            lambda: index._nodes().append(nodes.withColumn("links", F.coalesce("links", F.array()))),
+            lambda: storage.save_table(homes.orderBy(luck, "id").limit(params.n_entries), f"{index.folder}/entries"),
+        )
+        versions.publish(index.folder, index.params)
+        return index
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> GraphIndex:
         """Reopen a saved graph."""
-        return cls(spark, path, storage.load_params(spark, GraphParams, f"{path}/params"))
+        return cls(spark, *Versions(spark, path).open(_Layout))
 
     def nodes(self) -> DataFrame:
-        """The vectors with their links."""
-        return self.spark.read.schema(_NODES).parquet(f"{self.path}/nodes")
+        """The vectors with their cells and links."""
+        return self._nodes().read()
 
     def nearest(self, queries: DataFrame, beam: int = 10) -> DataFrame:
         """The nearest find of each query: `query_id`, `id`, `distance` and `n_candidates`."""
@@ -104,82 +121,128 @@ class GraphIndex:
     def walk(self, queries: DataFrame, link_counts: Sequence[int], beams: Sequence[int]) -> DataFrame:
         """Walk the graph for every query, `n_links` and `beam`, and return each walk's `beam` nearest finds.
 
-        A walk keeps its nearest finds and measures everything they link to, until that brings nothing nearer. One hop
-        of all walks is one join with the nodes. Finds have `id`, `distance`, `rank` and their walk's `n_candidates`.
+        A walk keeps its nearest finds and measures everything they link to, until that brings nothing nearer. In one
+        hop it visits the cells of its frontier and goes on within each as far as it can. Only those cells are read.
+        Finds have `id`, `distance`, `rank` and their walk's `n_candidates`.
         """
         if max(link_counts) > self.params.n_links:
             raise ValueError(f"the graph was built with {self.params.n_links} links per vector")
-        entries = self.spark.read.schema(_ENTRIES).parquet(f"{self.path}/entries")
-        queries, totals = storage.materialize_measured(queries.select("id", "vec"), n_values=F.sum(F.size("vec")))
-        query_vectors = broadcast_if_small(queries.toDF("query_id", "query_vec"), totals["n_values"])
-        ended = _walk_to_the_end(_start_walks(queries, entries, link_counts, beams), self.nodes(), query_vectors)
-        n_candidates = (F.col("n_beyond_entries") + entries.count()).alias("n_candidates")
-        finds = ended.select(*_WALK, F.posexplode("finds").alias("place", "find"), n_candidates)
+        entries = self.spark.read.schema("id bigint, cell bigint").parquet(f"{self.folder}/entries").collect()
+        starts = ", ".join(f"struct({entry.id}L, {entry.cell}L)" for entry in entries)
+        walks = each_setting(queries.selectExpr("id AS query_id", "vec"), n_links=link_counts, beam=beams).selectExpr(
+            *_WALK,
+            "vec AS query_vec",
+            f"CAST(array() AS {_FINDS}) AS finds",
+            "CAST(array() AS array<bigint>) AS measured",
+            f"CAST(array({starts}) AS array<{_STEP}>) AS frontier",
+        )
+        ended = _walk_to_the_end(walks, self._nodes())
+        finds = ended.selectExpr(*_WALK, "posexplode(finds) AS (place, find)", "bigint(size(measured)) AS n_candidates")
         return finds.selectExpr(*_WALK, "find.id", "find.distance", "place + 1 AS rank", "n_candidates")
 
+    def _nodes(self) -> ClusteredTable:
+        return ClusteredTable(self.spark, f"{self.folder}/nodes", _NODES, ["cell"], self.params.n_parts)
+
 
-def _both_ways(chosen: DataFrame, n_links: int) -> DataFrame:
+def _both_ways(chosen: DataFrame, homes: DataFrame, n_links: int) -> DataFrame:
     """Each node's `links` over all layers: those it chose, and links back to the nodes that rank it highest."""
-    targets = storage.materialize(chosen.selectExpr("layer", "id AS source", "links.id AS targets"))
-    placed = targets.select("layer", "source", F.posexplode("targets").alias("place", "target"))
+    placed = chosen.selectExpr("layer", "id AS source", "posexplode(links) AS (place, target)")
     forward = placed.selectExpr("layer", "source", "target", "place + 1 AS rank")
     back = top_rows_per_group(forward, ["layer", "target"], ["rank", "source"], n_links, "back_rank")
     links = forward.drop("layer").union(back.select("target", "source", F.greatest("rank", "back_rank")))
-    ranked = links.repartition("source").groupBy("source", "target").agg(F.min("rank").alias("rank"))
-    link = F.struct(F.col("target").alias("id"), "rank")
-    return ranked.groupBy(F.col("source").alias("id")).agg(F.sort_array(F.collect_list(link)).alias("links"))
-
-
-def _start_walks(queries: DataFrame, entries: DataFrame, link_counts: Sequence[int], beams: Sequence[int]) -> DataFrame:
-    """Walks that are about to visit their query's nearest entry points."""
-    nearest = nearest_vectors(queries, entries, max(beams)).groupBy("query_id")
-    starts = nearest.agg(F.sort_array(F.collect_list(F.struct("rank", "id")))["id"].alias("starts"))
-    return each_setting(starts, n_links=link_counts, beam=beams).selectExpr(
-        *_WALK,
-        f"CAST(array() AS {_FINDS}) AS finds",
-        "CAST(array() AS array<bigint>) AS measured",
-        "0L AS n_beyond_entries",
-        "slice(starts, 1, beam) AS frontier",
-    )
+    located = links.withColumnRenamed("target", "id").join(homes, "id")
+    ranked = located.repartition("source").groupBy("source", "id", "cell").agg(F.min("rank").alias("rank"))
+    gathered = ranked.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("id", "cell", "rank"))))
+    return gathered.toDF("id", "links")
 
 
-def _walk_to_the_end(walks: DataFrame, nodes: DataFrame, query_vectors: DataFrame) -> DataFrame:
+def _walk_to_the_end(walks: DataFrame, nodes: ClusteredTable) -> DataFrame:
     """Hop until no walk has a frontier. Every hop is stored, so the plan stays short and lost work is one hop's."""
-    # A frontier too large to broadcast is shuffled to the nodes, which are then partitioned for it only once.
-    partitioned = nodes.repartition("id").sortWithinPartitions("id").persist(StorageLevel.DISK_ONLY)
     ended = []
-    try:
-        while True:
-            walks, totals = storage.materialize_measured(walks, n_steps=F.sum(F.size("frontier")))
-            ended.append(walks.where("size(frontier) = 0"))
-            n_steps = totals["n_steps"]
-            if not n_steps:
-                return reduce(DataFrame.unionByName, ended)
-            walking = walks.where("size(frontier) > 0")
-            walks = _hop(walking, n_steps, nodes if is_small(n_steps) else partitioned, query_vectors)
-    finally:
-        partitioned.unpersist()
-
-
-def _hop(walks: DataFrame, n_steps: int, nodes: DataFrame, query_vectors: DataFrame) -> DataFrame:
-    """Measure every walk's frontier, keep its nearest finds, and make their unmeasured links the new frontier."""
-    steps = walks.selectExpr(*_WALK, "get(finds, beam - 1).distance AS to_beat", "explode(frontier) AS id")
-    reached = nodes.join(broadcast_if_small(steps, n_steps), "id").join(query_vectors, "query_id")
-    find = "named_struct('distance', distance, 'id', id, 'links', filter(links, link -> link.rank <= n_links).id)"
-    fresh = reached.withColumn("distance", distance("query_vec", "vec")).selectExpr(
+    while True:
+        walks = storage.materialize_columns(walks)
+        ended.append(walks.where("size(frontier) = 0"))
+        visits = walks.selectExpr("*", "explode(array_distinct(frontier.cell)) AS cell")
+        if not (parts := nodes.parts_of(visits)):
+            return reduce(DataFrame.unionByName, ended)
+        walks = _hop(walks.where("size(frontier) > 0"), visits, sum(parts.values()), nodes.read(parts))
+
+
+def _hop(walks: DataFrame, visits: DataFrame, n_visits: int, nodes: DataFrame) -> DataFrame:
+    """Send every walk to its frontier's cells, keep its nearest finds, and make their unmeasured links the frontier."""
+    n_copies = F.ceil(F.count("*") / VISITS_PER_COPY).alias("n_copies")
+    loads = broadcast_if_small(visits.groupBy("cell").agg(n_copies), n_visits)
+    cells = nodes.join(loads, "cell")
+    cells = cells.selectExpr("cell", "explode(sequence(0, n_copies - 1)) AS copy", "id", "vec", "links")
+    guests = visits.join(loads, "cell").select(
+        F.col("cell").alias("visited_cell"),
+        seeded_bucket(0, F.col("n_copies"), *_WALK).alias("visited_copy"),
         *_WALK,
-        f"if(distance > to_beat, NULL, array({find})) AS finds",
-        "NULL AS measured",
-        "if(is_entry, 0, 1) AS n_beyond_entries",
+        "query_vec",
+        "measured",
+        F.col("finds.distance").alias("to_beat"),
+        F.col("frontier.id").alias("starts"),
     )
-    earlier = walks.selectExpr(*_WALK, "finds", "concat(measured, frontier) AS measured", "n_beyond_entries")
+    n_tasks = task_count(walks.sparkSession, n_visits, _VISITS_PER_TASK)
+    guests = guests.repartition(n_tasks, "visited_cell", "visited_copy").groupBy("visited_cell", "visited_copy")
+    cells = cells.repartition(n_tasks, "cell", "copy").groupBy("cell", "copy")
+    visited = guests.cogroup(cells).applyInArrow(_walk_within_cell, _VISITED)
     merged = (
-        earlier.union(fresh)
+        walks.drop("frontier")
+        .unionByName(visited, allowMissingColumns=True)
         .groupBy(*_WALK)
         .agg(
+            F.any_value("query_vec", True).alias("query_vec"),
             F.expr("slice(sort_array(flatten(collect_list(finds))), 1, beam) AS finds"),
             F.expr("flatten(collect_list(measured)) AS measured"),
-            F.expr("sum(n_beyond_entries) AS n_beyond_entries"),
         )
     )
-    return merged.selectExpr("*", "array_except(flatten(finds.links), measured) AS frontier")
+    frontier = "filter(flatten(finds.links), link -> NOT array_contains(measured, link.id)) AS frontier"
+    return merged.selectExpr("*", frontier)
+
+
+def _walk_within_cell(guests: pa.Table, nodes: pa.Table) -> pa.Table:
+    """Let each visiting walk follow the links inside a cell while its finds improve, and list what it measured."""
+    nodes = nodes.sort_by("id")
+    ids, vectors, all_links = nodes["id"].to_numpy(), to_matrix(nodes["vec"]), nodes["links"].combine_chunks()
+    links, bounds = all_links.flatten(), all_links.offsets.to_numpy()
+
+    def rows_of(wanted: np.ndarray) -> np.ndarray:
+        """The rows of some ids. Those of other cells all get the row after the last."""
+        rows = np.searchsorted(ids, wanted)
+        return np.where(ids.take(rows, mode="clip") == wanted, rows, len(ids))
+
+    def links_of(rows: np.ndarray, n_links: int) -> np.ndarray:
+        places = ranges_of(bounds[rows], bounds[rows + 1] - bounds[rows])
+        return places[ranks[places] <= n_links]
+
+    targets, ranks = rows_of(links.field("id").to_numpy()), links.field("rank").to_numpy()
+    found, found_distances, followed, measured = [], [], [], []
+    columns = ("n_links", "beam", "query_vec", "measured", "to_beat", "starts")
+    for n_links, beam, query, earlier, distances, starts in zip(*(guests[name].to_numpy() for name in columns)):
+        is_open = np.ones(len(ids) + 1, bool)
+        is_open[rows_of(earlier)] = is_open[-1] = False
+        was_open, best, ahead = is_open.copy(), np.full(len(distances), -1), rows_of(starts)
+        while len(ahead := np.unique(ahead[is_open[ahead]])):
+            is_open[ahead] = False
+            distances, n_earlier = np.append(distances, lengths(vectors[ahead] - query)), len(best)
+            kept = np.argsort(distances, kind="stable")[:beam]
+            best, distances = np.append(best, ahead)[kept], distances[kept]
+            ahead = targets[links_of(best[kept >= n_earlier], n_links)]
+        found.append(ids[best[best >= 0]])
+        found_distances.append(distances[best >= 0])
+        for row in best[best >= 0]:
+            followed.append(bounds[row] + np.flatnonzero(ranks[bounds[row] : bounds[row + 1]] <= n_links))
+        measured.append(ids[np.flatnonzero(was_open != is_open)])
+
+    steps = links.take(np.concatenate([np.zeros(0, int), *followed]))
+    steps = _nested(pa.StructArray.from_arrays([steps.field("id"), steps.field("cell")], ["id", "cell"]), followed)
+    fields = {"distance": np.concatenate(found_distances), "id": np.concatenate(found), "links": steps}
+    finds = pa.record_batch(fields).to_struct_array()
+    lists = {"finds": _nested(finds, found), "measured": _nested(np.concatenate(measured), measured)}
+    return pa.table({**{name: guests[name] for name in _WALK}, **lists})
+
+
+def _nested(values: pa.Array | np.ndarray, parts: Sequence[np.ndarray]) -> pa.ListArray:
+    """Values cut into lists as long as the parts."""
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)]), values)

@@ -1,8 +1,9 @@
 """Linking every vector of a large collection to its approximate nearest neighbours.
 
 Space is carved into small overlapping cells: a crowded cell draws random leaders among its points and sends each
-point to its nearest few, until all cells are small. Each cell then links its own points, and a point keeps the best
-links from all its cells. The work grows with n log n, and no task sees more than one bounded piece of a cell.
+point to its nearest few, until all cells are small. A leader with too few followers also takes in the points nearest
+to it, from the adjacent cells. Each cell then links its own points, and a point keeps the best links from all its
+cells. The work grows with n log n, and no task sees more than one bounded piece of a cell.
 """
 
 from __future__ import annotations
@@ -17,21 +18,21 @@ from pyspark.sql import functions as F
 from kinsift.functions.arrays import to_lists, to_matrix
 from kinsift.functions.hashing import DEFAULT_SEED, content_key, seeded_bucket, seeded_uniform
 from kinsift.functions.vectors import lengths, roughly_nearest_rows
-from kinsift.operators.exact_search import nearest_vectors
 from kinsift.operators.joins import broadcast_if_small, bucket_join
 from kinsift.operators.ranking import top_rows_per_group
-from kinsift.operators.sampling import sample_rows
 from kinsift.session import task_count
 from kinsift.storage import materialize, materialize_measured
 
 # A cell is split while it has more than the first number of points, into cells of about the second.
 MAX_CELL_POINTS = 4_096
 TARGET_CELL_POINTS = 400
-MAX_LEADERS = 2_048
-SPARE_CELL_POINTS = 4_096
-# How many cells a point joins at each depth. Cells that are still crowded after that are split at random.
-OVERLAP = (3, 2, 1, 1, 1, 1)
+# One split makes at most about so many cells. Larger cells take more splits.
+FAN_OUT = 2_048
+# How many cells a point joins at the first depths. Deeper down it joins the nearest only.
+OVERLAP = (3, 2)
 
+_LINKED = "layer int, id bigint, cell bigint, off_centre double, distances array<double>, ids array<bigint>"
+_LEAST_CELL_POINTS = 32
 _POINTS_PER_PIECE = 10_000
 _POINTS_PER_TASK = 100_000
 
@@ -50,8 +51,9 @@ def neighbor_graph(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Data
     """
     is_last = F.col("copy_no") == k + 1
     points, totals = materialize_measured(first_copies(vectors, k + 1), n_last=F.count_if(is_last))
-    links = _fill_up(near_links(points.select(F.lit(0).alias("layer"), "id", "vec"), k, seed), points, k, seed)
+    links = near_links(points.select(F.lit(0).alias("layer"), "id", "vec"), k, seed).select("id", "links")
     if totals["n_last"]:
+        links = materialize(links)
         shared = links.join(points.where(is_last), "id").select("vec_key", F.col("id").alias("last_id"), "links")
         keyed = vectors.select("id", content_key("vec").alias("vec_key"))
         copies = bucket_join(keyed, shared, "vec_key", k * totals["n_last"])
@@ -61,72 +63,73 @@ def neighbor_graph(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Data
 
 
 def near_links(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """For stored rows of `layer`, `id` and `vec`, up to `k` near points of the same layer.
+    """For stored rows of `layer`, `id` and `vec`, `k` near points of the same layer, or all if there are fewer.
 
-    Returns `layer`, `id` and `links`, an ascending array of (`distance`, `id`).
+    No vector may occur more than k + 1 times in a layer. Returns `layer`, `id`, `links`, an ascending array of
+    (`distance`, `id`), and `cell`: of the point's cells, the one whose centre is nearest.
     """
 
     def link(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("id")
         vectors = to_matrix(cell["vec"])
         rows = roughly_nearest_rows(vectors, vectors, k + 1)
-        distances = np.column_stack([lengths(vectors[column] - vectors) for column in rows.T])
-        near = {"distances": to_lists(distances), "ids": to_lists(cell["id"].to_numpy()[rows])}
-        return pa.table({"layer": cell["layer"], "id": cell["id"], **near})
+        near = {
+            "off_centre": lengths(vectors - vectors.mean(axis=0)),
+            "distances": to_lists(np.column_stack([lengths(vectors[column] - vectors) for column in rows.T])),
+            "ids": to_lists(cell["id"].to_numpy()[rows]),
+        }
+        return pa.table({name: cell[name] for name in ("layer", "id", "cell")} | near)
 
-    cells, n_points = _carve(points, seed)
+    def is_new(link: Column, place: Column) -> Column:
+        return (link["id"] != F.col("id")) & ~link["id"].eqNullSafe(F.get("offered", place - 1)["id"])
+
+    cells, n_points = _carve(points, max(k + 1, _LEAST_CELL_POINTS), seed)
     linked = (
         cells.repartition(task_count(points.sparkSession, n_points, _POINTS_PER_TASK), "cell")
         .groupBy("cell")
-        .applyInArrow(link, "layer int, id bigint, distances array<double>, ids array<bigint>")
+        .applyInArrow(link, _LINKED)
     )
     found = F.arrays_zip(F.col("distances").alias("distance"), F.col("ids").alias("id"))
-    return _best_links(linked.withColumn("links", found), ["layer", "id"], k)
-
-
-def _best_links(offers: DataFrame, keys: list[str], k: int) -> DataFrame:
-    """Merge each point's rows of `links` into its `k` nearest, without repeats and without the point itself."""
-
-    def is_new(link: Column, place: Column) -> Column:
-        return (link["id"] != F.col("id")) & ~link["id"].eqNullSafe(F.get("offered", place - 1)["id"])
-
-    merged = offers.groupBy(*keys).agg(F.sort_array(F.flatten(F.collect_list("links"))).alias("offered"))
-    return merged.select(*keys, F.slice(F.filter("offered", is_new), 1, k).alias("links"))
+    merged = linked.groupBy("layer", "id").agg(
+        F.min(F.struct("off_centre", "cell"))["cell"].alias("cell"),
+        F.sort_array(F.flatten(F.collect_list(found))).alias("offered"),
+    )
+    return merged.select("layer", "id", "cell", F.slice(F.filter("offered", is_new), 1, k).alias("links"))
 
 
-def _carve(points: DataFrame, seed: int) -> tuple[DataFrame, int]:
-    """Give every point one row per small `cell` it belongs to, and count those rows."""
+def _carve(points: DataFrame, least_points: int, seed: int) -> tuple[DataFrame, int]:
+    """Give every point one row per `cell` it belongs to, and count those rows. A split leaves each `least_points`."""
     points = points.withColumn("cell", F.col("layer").cast("bigint"))
-    for depth in itertools.count():
-        is_crowded = F.col("size") > MAX_CELL_POINTS
+    for overlap in itertools.chain(OVERLAP, itertools.repeat(1)):
+        is_crowded = F.col("size") > max(MAX_CELL_POINTS, 2 * least_points)
         sizes = points.groupBy("cell").agg(F.count("*").alias("size"))
         sizes, totals = materialize_measured(sizes, n_points=F.sum("size"), n_crowded=F.count_if(is_crowded))
         if not totals["n_crowded"]:
             return points, totals["n_points"]
         sized = points.join(broadcast_if_small(sizes.where(is_crowded), totals["n_crowded"]), "cell", "left")
-        crowded = sized.where(F.col("size").isNotNull())
-        if depth < len(OVERLAP):
-            n_tasks = task_count(points.sparkSession, totals["n_points"], _POINTS_PER_TASK)
-            split = _follow_leaders(crowded, OVERLAP[depth], seed, n_tasks)
-        else:
-            n_parts = F.ceil(F.col("size") / TARGET_CELL_POINTS)
-            split = crowded.withColumn("leader", seeded_bucket(seed, n_parts, "cell", "id"))
+        n_tasks = task_count(points.sparkSession, totals["n_points"], _POINTS_PER_TASK)
+        split = _follow_leaders(sized.where(F.col("size").isNotNull()), overlap, least_points, seed, n_tasks)
         moved = split.withColumn("cell", F.xxhash64("cell", "leader")).select(*points.columns)
         points = materialize(sized.where(F.col("size").isNull()).select(*points.columns).union(moved))
 
 
-def _follow_leaders(crowded: DataFrame, overlap: int, seed: int, n_tasks: int) -> DataFrame:
-    """One row per point and each of its `overlap` nearest among random leaders of its cell."""
+def _follow_leaders(crowded: DataFrame, overlap: int, least_points: int, seed: int, n_tasks: int) -> DataFrame:
+    """One row per point and each `leader` it follows: its `overlap` nearest in its cell, and those that recruit it."""
 
     def assign(points: pa.Table, leaders: pa.Table) -> pa.Table:
-        chosen = np.zeros((len(points), 1), np.int64)
+        points, pairs = points.sort_by("id"), np.column_stack((np.arange(len(points)), np.zeros(len(points), int)))
         if len(points) and len(leaders):
-            distinct_leaders = np.unique(to_matrix(leaders["leader_vec"]), axis=0)
-            chosen = roughly_nearest_rows(to_matrix(points["vec"]), distinct_leaders, overlap)
-        return points.select(["layer", "id", "vec", "cell"]).append_column("leaders", to_lists(chosen))
-
-    n_pieces = F.ceil(F.col("size") / _POINTS_PER_PIECE)
-    share = F.least(F.lit(overlap / TARGET_CELL_POINTS), MAX_LEADERS / F.col("size"))
+            heads = np.unique(to_matrix(leaders["leader_vec"]), axis=0)
+            # Measured from their middle, points stay apart however close they lie compared with their lengths.
+            middle = np.median(heads, axis=0)
+            wanted = least_points if points["piece"][0].as_py() == 0 else 0
+            pairs = _followers(to_matrix(points["vec"]) - middle, heads - middle, overlap, wanted)
+        bounds = np.searchsorted(pairs[:, 0], np.arange(len(points) + 1))
+        chosen = pa.ListArray.from_arrays(bounds, np.ascontiguousarray(pairs[:, 1]))
+        return points.select(["layer", "id", "vec", "cell"]).append_column("leaders", chosen)
+
+    n_pieces = F.ceil(F.col("size") / max(_POINTS_PER_PIECE, 4 * least_points))
+    share = F.least(F.lit(overlap / TARGET_CELL_POINTS), FAN_OUT / F.col("size"))
     leaders = (
         crowded.where(seeded_uniform(seed, "cell", "id") < share)
         .select("cell", F.explode(F.sequence(F.lit(0), n_pieces - 1)), "vec")
@@ -142,14 +145,15 @@ def _follow_leaders(crowded: DataFrame, overlap: int, seed: int, n_tasks: int) -
     return assigned.withColumn("leader", F.explode("leaders"))
 
 
-def _fill_up(links: DataFrame, points: DataFrame, k: int, seed: int) -> DataFrame:
-    """Offer the few points whose cells were too small for `k` links one more cell, drawn from all points."""
-    links, totals = materialize_measured(links.drop("layer"), n_points=F.count("*"), fewest=F.min(F.size("links")))
-    wanted = min(k, totals["n_points"] - 1)
-    if totals["fewest"] >= wanted:
-        return links
-    is_short = F.size("links") < wanted
-    spare_cell = sample_rows(points, "id", max(SPARE_CELL_POINTS, k + 1), seed)
-    found = nearest_vectors(points.join(links.where(is_short), "id", "left_semi"), spare_cell, k + 1)
-    offers = links.where(is_short).union(found.select("query_id", F.array(F.struct("distance", "id"))))
-    return links.where(~is_short).union(_best_links(offers, ["id"], k))
+def _followers(points: np.ndarray, leaders: np.ndarray, overlap: int, wanted: int) -> np.ndarray:
+    """Sorted pairs of a point and a leader. A leader chosen by fewer than `wanted` points gets its so many nearest."""
+
+    def pairs_of(owners: np.ndarray, nearest: np.ndarray) -> np.ndarray:
+        return np.column_stack((np.repeat(owners, nearest.shape[1]), nearest.ravel()))
+
+    pairs = pairs_of(np.arange(len(points)), roughly_nearest_rows(points, leaders, overlap))
+    lonely = np.flatnonzero(np.bincount(pairs[:, 1], minlength=len(leaders)) < wanted)
+    if not len(lonely):
+        return pairs
+    recruits = pairs_of(lonely, roughly_nearest_rows(leaders[lonely], points, wanted))[:, ::-1]
+    return np.unique(np.vstack((pairs, recruits)), axis=0)

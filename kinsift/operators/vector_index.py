@@ -2,8 +2,9 @@
 
 The index is a folder of tables:
 
-* `params`: the hash family and its settings, which later inserts and searches must share.
-* `vectors`: `id`, `vec` and its `keys`, one per table. A batch of queries unfolds the keys as it scans them.
+* `params`: the settings of a built-in hash family, which later inserts and searches must share.
+* `vectors`: `id`, `vec` and its `keys`, one per table. Queries few enough to broadcast are matched and measured
+  as this table is scanned, so no vector is shuffled. More queries meet the keys in a join.
 * `buckets`, if asked for: `band`, `bucket` and `id`, sorted for looking up single buckets.
 """
 
@@ -11,74 +12,115 @@ from __future__ import annotations
 
 import math
 import statistics
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinsift.functions.arrays import flatten, ranges_of, to_lists, to_matrix
 from kinsift.functions.hashing import seeded_uniform
-from kinsift.functions.vectors import VectorHash, distance, same_cell_chance
-from kinsift.operators.exact_search import nearest_vectors
+from kinsift.functions.vectors import (
+    HashFamily,
+    Metric,
+    VectorHash,
+    distance,
+    distances_of,
+    hash_keys,
+    same_cell_chance,
+)
+from kinsift.operators import exact_search
 from kinsift.operators.joins import broadcast_if_small, bucket_join
 from kinsift.operators.ranking import top_rows_per_group
 from kinsift.operators.sampling import sample_rows
 from kinsift.operators.settings import each_setting
-from kinsift.storage import exists, load_params, materialize_counted, materialize_measured, save_params, save_table
+from kinsift.storage import (
+    exists,
+    load_params,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    save_params,
+    save_table,
+)
+
+_DISTINCT = "ids array<bigint>, vec array<float>, keys array<bigint>"
+_MATES = "query_id bigint, ids array<bigint>, distance double"
+# A scan looks for mates among so many pairs at a time, and measures so many at a time.
+_MATCHED_PAIRS = 2**23
+_MEASURED_PAIRS = 2**12
 
-# Fitting a cell width asks so many probes for their nearest neighbour in a sample of at least so many vectors.
-PROBE_VECTORS = 128
-SAMPLE_VECTORS = 2_000
-SAMPLE_GROWTH = 10
 
+@dataclass(frozen=True)
+class WidthFit:
+    """How a cell width is fitted: `n_probes` vectors should meet their nearest neighbour with chance `recall`.
 
-def fit_cell_width(base: DataFrame, params: VectorHash, recall: float = 0.95) -> float:
-    """The narrowest cells with which a vector is expected to meet its nearest neighbour with chance `recall`.
-
-    Neighbours are measured within a sample that grows with the square root of the base. They draw closer as it
-    grows, so a query measures an ever smaller share of the base. Yet the sample is too thin for the base's own near
-    copies, which a fresh query does not have, to make neighbours look closer than they are. Exact copies are ignored.
+    Neighbours are sought in a sample of `sample_growth` times the square root of the base, or of `least_sample`
+    vectors if that is more. They draw closer as it grows, so a query measures an ever smaller share of the base. Yet
+    it is too thin for the base's own near copies, which a fresh query does not have, to make them look too close.
     """
+
+    recall: float = 0.95
+    n_probes: int = 128
+    least_sample: int = 2_000
+    sample_growth: float = 10.0
+
+
+def fit_cell_width(base: DataFrame, params: VectorHash, fit: WidthFit = WidthFit()) -> float:
+    """The narrowest cells that are expected to give the wanted recall. Exact copies are ignored."""
     n_base = max(base.count(), 1)
-    share = max(SAMPLE_VECTORS, SAMPLE_GROWTH * math.sqrt(n_base)) / n_base
+    share = max(fit.least_sample, fit.sample_growth * math.sqrt(n_base)) / n_base
     sample = base.where(seeded_uniform(params.seed, "id") < share)
-    probes = sample_rows(sample, "id", PROBE_VECTORS, params.seed).dropDuplicates(["vec"])
-    gaps = sorted(row.distance for row in nearest_vectors(probes, sample, 1, params.family, skip_equal=True).collect())
+    probes = sample_rows(sample, "id", fit.n_probes, params.seed).dropDuplicates(["vec"])
+    nearest = exact_search.nearest_vectors(probes, sample, 1, params.family, skip_equal=True)
+    gaps = sorted(row.distance for row in nearest.collect())
 
     def expected_recall(width: float) -> float:
         chances = (same_cell_chance(params.family, width / gap) for gap in gaps)
         return statistics.fmean(1 - (1 - chance**params.key_length) ** params.n_tables for chance in chances)
 
     width = gaps[0] if gaps else 1.0
-    while gaps and expected_recall(width) < recall:
+    while gaps and expected_recall(width) < fit.recall:
         width *= 1.02
     return width
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """An index at `path`. Base rows and queries have a unique bigint `id` and a usable `vec`."""
+    """An index at `path` under the hash family `params`. Base rows and queries have a unique bigint `id` and a `vec`.
+
+    A search measures by the `metric` it is given, and otherwise by Manhattan distance for that family and by Euclidean
+    distance for any other.
+    """
 
     spark: SparkSession
     path: str
-    params: VectorHash
+    params: HashFamily
 
     @classmethod
-    def build(cls, base: DataFrame, path: str, params: VectorHash, with_lookup: bool = False) -> VectorIndex:
+    def build(
+        cls, base: DataFrame, path: str, params: HashFamily, with_lookup: bool = False, fit: WidthFit = WidthFit()
+    ) -> VectorIndex:
         """Index vectors, replacing what is at `path`. An index that once had a lookup table keeps having one."""
-        if params.family != "angular" and not params.cell_width:
-            params = replace(params, cell_width=fit_cell_width(base, params))
+        if isinstance(params, VectorHash):
+            if params.family != "angular" and not params.cell_width:
+                params = replace(params, cell_width=fit_cell_width(base, params, fit))
+        elif exists(base.sparkSession, f"{path}/params"):
+            raise FileExistsError(f"{path} holds the settings of a built-in hash family")
         index = cls(base.sparkSession, path, params)
         vectors = save_table(index._keyed(base), f"{path}/vectors")
         if with_lookup or index._has_lookup():
             save_table(_unfold(vectors).sortWithinPartitions("bucket"), f"{path}/buckets")
-        save_params(index.spark, params, f"{path}/params")
+        if isinstance(params, VectorHash):
+            save_params(index.spark, params, f"{path}/params")
         return index
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> VectorIndex:
-        """Reopen a saved index."""
-        return cls(spark, path, load_params(spark, VectorHash, f"{path}/params"))
+    def open(cls, spark: SparkSession, path: str, family: HashFamily | None = None) -> VectorIndex:
+        """Reopen a saved index. A hash family of the caller's own is code, so it has to be given again."""
+        return cls(spark, path, family or load_params(spark, VectorHash, f"{path}/params"))
 
     def insert(self, base: DataFrame) -> None:
         """Add the vectors whose id is new. Repeating an insert changes nothing and completes an interrupted one."""
@@ -101,18 +143,22 @@ class VectorIndex:
             return _unfold(self._stored())
         return self.spark.read.schema("band int, bucket bigint, id bigint").parquet(f"{self.path}/buckets")
 
-    def nearest(self, queries: DataFrame, metric: str | None = None) -> DataFrame:
-        """Each query's nearest bucket mate, if it has any: `query_id`, `id`, `distance` and `n_candidates`.
+    def matches(self, queries: DataFrame, metric: Metric | None = None) -> DataFrame:
+        """`query_id`, `id` and `distance` of all bucket mates."""
+        return self._candidates(queries, metric).select("query_id", F.explode("ids").alias("id"), "distance")
 
-        The distance is that of the hash family, Euclidean for an angular index, unless `metric` says otherwise.
-        """
-        best = F.min(F.struct("distance", "id")).alias("best")
-        found = self._candidates(queries, metric).groupBy("query_id").agg(best, F.count("*").alias("n_candidates"))
+    def nearest(self, queries: DataFrame, metric: Metric | None = None) -> DataFrame:
+        """Each query's nearest bucket mate, if it has any: `query_id`, `id`, `distance` and `n_candidates`."""
+        best = F.min(F.struct("distance", F.col("ids")[0].alias("id"))).alias("best")
+        n_candidates = F.sum(F.size("ids")).alias("n_candidates")
+        found = self._candidates(queries, metric).groupBy("query_id").agg(best, n_candidates)
         return found.select("query_id", "best.id", "best.distance", "n_candidates")
 
-    def top(self, queries: DataFrame, k: int, metric: str | None = None) -> DataFrame:
+    def top(self, queries: DataFrame, k: int, metric: Metric | None = None) -> DataFrame:
         """Each query's `k` nearest bucket mates: `query_id`, `id`, `distance` and `rank`."""
-        return top_rows_per_group(self._candidates(queries, metric), ["query_id"], ["distance", "id"], k)
+        first_copies = F.explode(F.slice("ids", 1, k)).alias("id")
+        found = self._candidates(queries, metric).select("query_id", first_copies, "distance")
+        return top_rows_per_group(found, ["query_id"], ["distance", "id"], k)
 
     def reach_by_setting(
         self, queries: DataFrame, table_counts: Sequence[int], key_lengths: Sequence[int]
@@ -121,47 +167,51 @@ class VectorIndex:
 
         Gives each `query_id` that has candidates their number, `n_candidates`, and the `distance` of the nearest.
         """
-        if self.params.family != "angular":
+        if self._family_name() != "angular":
             raise ValueError("only angular keys can be shortened")
-        found = self._candidates(queries, None, sorted(set(key_lengths)))
+        found = self._candidates(queries, None, mask=2 ** min(key_lengths) - 1)
+        agreeing = "transform(differences, bits -> (bits & (shiftleft(1L, key_length) - 1)) = 0)"
         by_band = (
-            found.select("query_id", "distance", F.explode("first_bands").alias("key_length", "first_band"))
-            .where(F.col("first_band").isNotNull())
-            .groupBy("query_id", "key_length", "first_band")
-            .agg(F.min("distance").alias("distance"), F.count("*").alias("n_candidates"))
+            each_setting(found, key_length=key_lengths)
+            .groupBy("query_id", "key_length", F.expr(f"array_position({agreeing}, true) AS tables_needed"))
+            .agg(F.min("distance").alias("distance"), F.sum(F.size("ids")).alias("n_candidates"))
         )
         return (
             each_setting(by_band, n_tables=table_counts)
-            .where(F.col("first_band") < F.col("n_tables"))
+            .where("tables_needed BETWEEN 1 AND n_tables")
             .groupBy("n_tables", "key_length", "query_id")
             .agg(F.min("distance").alias("distance"), F.sum("n_candidates").alias("n_candidates"))
         )
 
-    def _candidates(self, queries: DataFrame, metric: str | None, short_keys: Sequence[int] = ()) -> DataFrame:
-        """Measure every distinct pair of bucket mates once. Only ids are shuffled to find them.
+    def _candidates(self, queries: DataFrame, metric: Metric | None, mask: int = -1) -> DataFrame:
+        """`query_id`, `distance` and ascending `ids`: all bucket mates, with the copies in a batch measured once.
 
-        With `short_keys`, mates need to share only that many first bits, and `first_bands` maps each such length to
-        the first table in which they do.
+        With a `mask`, keys need to agree in those bits only, and `differences` has the bits in which they differ.
         """
-        queries, totals = materialize_measured(self._keyed(queries), n_rows=F.count("*"), n_values=F.sum(F.size("vec")))
-        mask = 2 ** min(short_keys) - 1 if short_keys else -1
+        metric = metric or ("manhattan" if self._family_name() == "manhattan" else "euclidean")
+        queries, totals = materialize_measured(
+            self._keyed(queries).toDF("query_id", "query_vec", "query_keys"),
+            n_keys=F.sum(F.size("query_keys")),
+            n_values=F.sum(F.size("query_vec")),
+        )
+        if totals["n_keys"] + totals["n_values"] <= exact_search.BROADCAST_VALUES:
+            shared = self.spark.sparkContext.broadcast(queries.toArrow())
+            schema = _MATES if mask == -1 else f"{_MATES}, differences array<bigint>"
+            return self._stored().mapInArrow(lambda batches: _scan(shared.value, metric, mask, batches), schema)
+
+        distinct = materialize(self._stored().mapInArrow(_collapse_copies, _DISTINCT).withColumn("id", F.col("ids")[0]))
         key = F.xxhash64("band", F.col("bucket").bitwiseAND(mask)).alias("key")
-        probes = _unfold(queries).select(key, F.col("id").alias("query_id"), F.col("bucket").alias("query_bucket"))
-        filed = _unfold(self._stored()).select(key, "*")
-        mates = bucket_join(filed, probes, "key", totals["n_rows"] * self.params.n_tables)
-        if short_keys:
-            firsts = (f"{n}, min(if((bucket ^ query_bucket) & {2**n - 1} = 0, band, NULL))" for n in short_keys)
-            pairs = mates.groupBy("query_id", "id").agg(F.expr(f"map({', '.join(firsts)})").alias("first_bands"))
-        else:
-            pairs = mates.select("query_id", "id").distinct()
-        query_vectors = queries.select("id", "vec").toDF("query_id", "query_vec")
-        fetched = pairs.join(self.vectors().hint("merge"), "id")
-        fetched = fetched.join(broadcast_if_small(query_vectors, totals["n_values"]), "query_id")
-        metric = metric or ("manhattan" if self.params.family == "manhattan" else "euclidean")
-        return fetched.select(*pairs.columns, distance("query_vec", "vec", metric).alias("distance"))
+        probes = _unfold(queries.toDF("id", "vec", "keys")).select(key, F.col("id").alias("query_id"))
+        mates = bucket_join(_unfold(distinct).select(key, "id"), probes, "key", totals["n_keys"])
+        fetched = mates.select("query_id", "id").distinct().join(distinct, "id").join(queries, "query_id")
+        differences = F.zip_with("keys", "query_keys", lambda a, b: a.bitwiseXOR(b)).alias("differences")
+        return fetched.select("query_id", "ids", distance("query_vec", "vec", metric).alias("distance"), differences)
+
+    def _family_name(self) -> str | None:
+        return self.params.family if isinstance(self.params, VectorHash) else None
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
-        return rows.select("id", F.col("vec").cast("array<float>")).withColumn("keys", self.params("vec"))
+        return rows.select("id", F.col("vec").cast("array<float>")).withColumn("keys", hash_keys(self.params, "vec"))
 
     def _stored(self) -> DataFrame:
         return self.spark.read.schema("id bigint, vec array<float>, keys array<bigint>").parquet(f"{self.path}/vectors")
@@ -172,3 +222,40 @@ class VectorIndex:
 
 def _unfold(keyed: DataFrame) -> DataFrame:
     return keyed.select(F.posexplode("keys").alias("band", "bucket"), "id")
+
+
+def _collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each distinct vector of a batch one row, with the ascending `ids` of its copies."""
+    for batch in batches:
+        ids, values = batch["id"].to_numpy(), flatten(batch["vec"])[0]
+        whole = values.view(f"V{values.nbytes // len(batch)}")
+        _, firsts, numbers, counts = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+        copies = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), ids[np.lexsort((ids, numbers))])
+        yield batch.select(["vec", "keys"]).take(firsts).add_column(0, "ids", copies)
+
+
+def _scan(queries: pa.Table, metric: Metric, mask: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Look each stored vector's keys up among those of the queries, and measure it against every query it meets."""
+    if not len(queries):
+        return
+    query_ids, query_vectors = queries["query_id"].to_numpy(), to_matrix(queries["query_vec"])
+    query_keys = flatten(queries["query_keys"])[0].reshape(len(queries), -1)
+    orders, probes = np.argsort(query_keys.T & mask), np.sort(query_keys.T & mask)
+    step = max(1, _MATCHED_PAIRS // len(queries))
+    for stored in (piece for batch in _collapse_copies(batches) for piece in _pieces(batch, step)):
+        vectors, keys = to_matrix(stored["vec"]), flatten(stored["keys"])[0].reshape(len(stored), -1)
+        are_mates = np.zeros((len(stored), len(queries)), bool)
+        for order, probed, filed in zip(orders, probes, keys.T & mask):
+            starts, ends = probed.searchsorted(filed), probed.searchsorted(filed, "right")
+            are_mates[np.repeat(np.arange(len(stored)), ends - starts), order[ranges_of(starts, ends - starts)]] = True
+        pairs = np.argwhere(are_mates)
+        for rows, askers in map(np.transpose, _pieces(pairs, _MEASURED_PAIRS)):
+            columns = {"query_id": query_ids[askers], "ids": stored["ids"].take(rows)}
+            columns["distance"] = distances_of(query_vectors[askers], vectors[rows], metric)
+            if mask != -1:
+                columns["differences"] = to_lists(keys[rows] ^ query_keys[askers])
+            yield pa.record_batch(columns)
+
+
+def _pieces(values: Sequence, size: int) -> Iterator[Sequence]:
+    return (values[first : first + size] for first in range(0, len(values), size))

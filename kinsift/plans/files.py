@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from kinsift.functions.vectors import checksums
-from kinsift.jobs import job
+from kinsift.jobs import file_job, job
 from kinsift.sources.catalog import read_table
 from kinsift.sources.csv_files import read_indexed_csv
 from kinsift.sources.lists import list_entries
@@ -23,7 +23,7 @@ def list_file_load(spark: SparkSession, source: str, output: str | None = None)
     return save_table(entries.agg(F.count("*").alias("n_lines")), f"{output_folder(spark, output)}/entries")
 
 
-@job
+@file_job
 def load_indexed_csv(spark: SparkSession, source: str, schema: str | None = None) -> DataFrame:
     """Load the exported CSV files in `source` with inferred types and without their unnamed index column.
 
@@ -37,7 +37,7 @@ def load_indexed_csv(spark: SparkSession, source: str, schema: str | None = None
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in declared))
 
 
-@job
+@file_job
 def load_vector_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load the `.fvecs` files in `source` into the table `vectors`, and return checksums of every record.
 
@@ -49,7 +49,7 @@ def load_vector_files(spark: SparkSession, source: str, output: str | None = Non
     return vectors.withColumn("sums", checksums("vec")).select("record_no", "width", "sums.*")
 
 
-@job
+@file_job
 def load_neighbor_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load the `.ivecs` lists of true neighbours in `source` into the table `ground_truth`, keeping their order."""
     output = output_folder(spark, output)

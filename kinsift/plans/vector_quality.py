@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import posixpath
 import time
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -11,14 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.functions.hashing import DEFAULT_SEED, candidate_chance
-from kinsift.functions.vectors import METRICS, VectorHash, angle
-from kinsift.jobs import job
+from kinsift.functions.vectors import METRICS, VectorHash, angle, unusable_reason
+from kinsift.jobs import file_job, job
 from kinsift.operators.exact_search import nearest_vectors
 from kinsift.operators.graph_index import GraphIndex, GraphParams
 from kinsift.operators.settings import each_setting
 from kinsift.operators.vector_index import VectorIndex
+from kinsift.plans.files import load_neighbor_files
 from kinsift.plans.vectors import ANGULAR, EUCLIDEAN, MANHATTAN, WIDTH, read_base_and_queries
 from kinsift.session import in_parallel
+from kinsift.sources.sinks import quarantine
+from kinsift.sources.vector_files import read_vector_files
 from kinsift.storage import materialize, materialize_counted, output_folder
 
 HASH_METHODS = {"euclidean": EUCLIDEAN, "angular": ANGULAR, "manhattan": MANHATTAN}
@@ -49,6 +53,51 @@ def vector_search_accuracy(
     return reduce(DataFrame.union, in_parallel(spark, *(partial(evaluate, method) for method in METHODS)))
 
 
+@file_job
+def benchmark_vector_files(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    base_files: str = "base",
+    query_files: str = "queries",
+    truth_files: str = "truth",
+    width: int = WIDTH,
+    n_top: int = 1,
+    methods: Sequence[str] = ("euclidean", "angular", "graph"),
+) -> DataFrame:
+    """Judge searches over `.fvecs` files, query by query, against the true neighbours in `.ivecs` files.
+
+    The three locations are files or folders, taken from `source` unless absolute. Record numbers serve as ids. A result
+    is a hit if it is among the first `n_top` of its query's loaded list; the truth is never recomputed.
+    """
+    output = output_folder(spark, output)
+
+    def load(files: str, name: str) -> DataFrame:
+        records = read_vector_files(spark, posixpath.join(source, files))
+        judged = records.withColumn("reason", F.coalesce("reason", unusable_reason(F.col("values"), width)))
+        usable = quarantine(judged, ["path", "byte_offset", "record_no"], f"{output}/unusable_{name}")
+        return usable.select("record_no", "values").toDF("id", "vec")
+
+    base, queries, truth = in_parallel(
+        spark,
+        partial(load, base_files, "base"),
+        partial(load, query_files, "queries"),
+        partial(load_neighbor_files, spark, posixpath.join(source, truth_files), output),
+    )
+
+    def search(method: str) -> DataFrame:
+        found = _build(method, base, output).nearest(queries).selectExpr("query_id", "id AS neighbor_no", "distance")
+        asked = queries.select(F.lit(method).alias("method"), F.col("id").alias("query_id"))
+        return asked.join(found, "query_id", "left").withColumnRenamed("query_id", "query_no")
+
+    found = reduce(DataFrame.union, in_parallel(spark, *(partial(search, method) for method in methods)))
+    placed = found.join(truth.withColumnRenamed("rank", "truth_rank"), ["query_no", "neighbor_no"], "left")
+    judged = materialize(placed.withColumn("hit", F.coalesce(F.col("truth_rank") <= n_top, F.lit(False))))
+    one_per_method = judged.groupBy("method").agg(F.avg(F.col("hit").cast("int")).alias("accuracy"))
+    columns = ("method", "query_no", "neighbor_no", "distance", "truth_rank", "hit", "accuracy")
+    return judged.join(F.broadcast(one_per_method), "method").select(*columns)
+
+
 @job
 def vector_search_throughput(
     spark: SparkSession, source: str, output: str | None = None, width: int = WIDTH

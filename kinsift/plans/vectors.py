@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.functions.hashing import DEFAULT_SEED
-from kinsift.functions.vectors import VectorHash, unusable_reason
+from kinsift.functions.vectors import HashFamily, Metric, VectorHash, unusable_reason
 from kinsift.jobs import job
 from kinsift.operators.exact_search import nearest_vectors
 from kinsift.operators.graph_index import GraphIndex, GraphParams
 from kinsift.operators.neighbor_graph import neighbor_graph
-from kinsift.operators.vector_index import VectorIndex
+from kinsift.operators.ranking import number_rows
+from kinsift.operators.vector_index import VectorIndex, WidthFit
 from kinsift.sources.catalog import read_spread
 from kinsift.sources.sinks import accepted, rejected
-from kinsift.storage import output_folder, save_table
+from kinsift.storage import materialize, output_folder, save_table
 
 # The number of values in a usable vector.
 WIDTH = 128
@@ -59,18 +62,28 @@ def vector_exact_neighbors(
 
 @job
 def vector_euclidean_search(
-    spark: SparkSession, source: str, output: str | None = None, width: int = WIDTH, keys: VectorHash = EUCLIDEAN
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    width: int = WIDTH,
+    keys: VectorHash = EUCLIDEAN,
+    fit: WidthFit = WidthFit(),
 ) -> DataFrame:
     """Save a hash `index` of the base and find each query's approximate nearest neighbour by Euclidean distance."""
-    return _hash_search(spark, source, output, width, keys)
+    return _hash_search(spark, source, output, width, keys, fit)
 
 
 @job
 def vector_manhattan_search(
-    spark: SparkSession, source: str, output: str | None = None, width: int = WIDTH, keys: VectorHash = MANHATTAN
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    width: int = WIDTH,
+    keys: VectorHash = MANHATTAN,
+    fit: WidthFit = WidthFit(),
 ) -> DataFrame:
     """Save a hash `index` of the base and find each query's approximate nearest neighbour by Manhattan distance."""
-    return _hash_search(spark, source, output, width, keys)
+    return _hash_search(spark, source, output, width, keys, fit)
 
 
 @job
@@ -89,12 +102,53 @@ def vector_ranked_search(
     width: int = WIDTH,
     keys: VectorHash = EUCLIDEAN,
     k: int = 10,
+    fit: WidthFit = WidthFit(),
 ) -> DataFrame:
     """Save a hash `index` of the base and list the `k` nearest vectors that it retrieves for each query."""
-    index, queries = _hash_index(spark, source, output, width, keys)
+    index, queries = _hash_index(spark, source, output, width, keys, fit)
     return _with_vec_id(index.top(queries, k))
 
 
+def search_with(
+    spark: SparkSession, source: str, output: str | None, width: int, family: HashFamily, metric: Metric
+) -> DataFrame:
+    """Save an `index` of the base under any hash family, and rank all bucket mates of each query by any distance."""
+    index, queries = _hash_index(spark, source, output, width, family)
+    return _with_vec_id(number_rows(materialize(index.matches(queries, metric)), ["distance", "id"], ["query_id"]))
+
+
+@dataclass(frozen=True)
+class PositiveBands:
+    """A hash family for `positive_hamming`: each table is keyed by which of `band_width` adjacent values are positive.
+
+    Vectors that differ in fewer places than there are tables agree in some table.
+    """
+
+    band_width: int = 16
+
+    def keys_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The keys of each row of a matrix."""
+        bits = np.pad(vectors > 0, ((0, 0), (0, -vectors.shape[1] % self.band_width)))
+        return bits.reshape(len(vectors), -1, self.band_width) @ (1 << np.arange(self.band_width))
+
+
+def positive_hamming(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each pair of rows, at how many places exactly one is positive."""
+    return np.count_nonzero((a > 0) != (b > 0), axis=1)
+
+
+@job
+def vector_custom_search(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    width: int = WIDTH,
+    keys: PositiveBands = PositiveBands(),
+) -> DataFrame:
+    """Rank the vectors whose positive values lie where each query's do, as an example of `search_with`."""
+    return search_with(spark, source, output, width, keys, positive_hamming)
+
+
 @job
 def vector_angular_index(
     spark: SparkSession, source: str, output: str | None = None, width: int = WIDTH, keys: VectorHash = ANGULAR
@@ -138,15 +192,17 @@ def vector_graph_search(
 
 
 def _hash_index(
-    spark: SparkSession, source: str, output: str | None, width: int, keys: VectorHash
+    spark: SparkSession, source: str, output: str | None, width: int, keys: HashFamily, fit: WidthFit = WidthFit()
 ) -> tuple[VectorIndex, DataFrame]:
     output = output_folder(spark, output)
     base, queries = read_base_and_queries(spark, source, output, width)
-    return VectorIndex.build(base, f"{output}/index", keys), queries
+    return VectorIndex.build(base, f"{output}/index", keys, fit=fit), queries
 
 
-def _hash_search(spark: SparkSession, source: str, output: str | None, width: int, keys: VectorHash) -> DataFrame:
-    index, queries = _hash_index(spark, source, output, width, keys)
+def _hash_search(
+    spark: SparkSession, source: str, output: str | None, width: int, keys: VectorHash, fit: WidthFit = WidthFit()
+) -> DataFrame:
+    index, queries = _hash_index(spark, source, output, width, keys, fit)
     return _with_vec_id(index.nearest(queries))
 
 

@@ -12,3 +12,14 @@ SELECT query_id, vec_id, list_distance(queries.vec, base.vec) AS distance,
        (row_number() OVER (PARTITION BY query_id ORDER BY distance, vec_id))::INT AS rank
 FROM queries, base QUALIFY rank <= 100
 """
+
+POSITIVE_BAND_MATES = f"""
+WITH pairs AS (
+    SELECT query_id, vec_id,
+           list_filter(range(128), lambda i: (queries.vec[i + 1] > 0) <> (base.vec[i + 1] > 0)) AS differing
+    FROM ({USABLE_QUERIES}) queries, ({USABLE_BASE}) base
+)
+SELECT query_id, vec_id, len(differing)::DOUBLE AS distance,
+       row_number() OVER (PARTITION BY query_id ORDER BY len(differing), vec_id) AS rank
+FROM pairs WHERE len(list_distinct(list_transform(differing, lambda i: i // 16))) < 8
+"""

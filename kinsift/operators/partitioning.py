@@ -25,9 +25,8 @@ def spread_by(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(n_tasks, key) if n_tasks else rows.repartition(key)
 
 
-def consecutive_parts(rows: DataFrame, order: str, n_parts: int, after: int | None = None) -> list[DataFrame]:
-    """Cut rows, or those `after` some value, into equally wide, ascending ranges of an integer column."""
-    rows = rows if after is None else rows.where(F.col(order) > after)
+def consecutive_parts(rows: DataFrame, order: str, n_parts: int) -> list[DataFrame]:
+    """Cut rows into equally wide, ascending ranges of an integer column."""
     low, high = rows.agg(F.min(order), F.max(order)).first()
     if low is None:
         return [rows]

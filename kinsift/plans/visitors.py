@@ -22,10 +22,11 @@ from kinsift.operators.buckets import Bucketing, bucket_loads, collision_report
 from kinsift.operators.distinct_sketch import DistinctSketch
 from kinsift.operators.moments import draw_positions, estimate_moments, exact_moments, moment_errors, running_moments
 from kinsift.operators.multiset import apply_requests
-from kinsift.operators.partitioning import consecutive_parts
 from kinsift.operators.sampling import sample_groups, sample_rows
 from kinsift.sources.catalog import read_table
 from kinsift.storage import output_folder, pin_params, save_table
+from kinsift.streaming.inputs import open_stream
+from kinsift.streaming.runner import Pace, checkpoint_of, finish, for_each_batch
 from kinsift.streaming.tables import UpsertTable
 
 # The UTC time that by default parts the earlier visits from the later ones.
@@ -126,24 +127,26 @@ def visitor_daily_distinct(
     source: str,
     output: str | None = None,
     sketch: DistinctSketch = DistinctSketch(),
-    n_loads: int = 2,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep one distinct-visitor sketch per UTC day in `daily_sketches`, and estimate each day and the total to date.
 
-    The job is incremental. It takes the visits that arrived since its last run into this `output`, in `n_loads`
-    steps, and merges each into the stored sketch of its own date, however late it is.
+    The job is incremental. It takes the files that it has not yet read into this `output`, and merges each visit into
+    the stored sketch of its own date, however late it is.
     """
     output = output_folder(spark, output)
     pin_params(spark, sketch, f"{output}/sketch_params")
-    schema = "visit_date date, n_visits bigint, last_seq bigint, bitmaps array<bigint>"
+    schema = "visit_date date, n_visits bigint, bitmaps array<bigint>"
     table = UpsertTable(spark, f"{output}/daily_sketches", schema, ["visit_date"])
-    visits = read_table(spark, source, "visits").where("visitor_id IS NOT NULL AND visited_at IS NOT NULL")
-    for load in consecutive_parts(visits, "seq", n_loads, after=table.read().agg(F.max("last_seq")).first()[0]):
-        days = load.groupBy(utc_date("visited_at").alias("visit_date")).agg(
-            F.count("*").alias("n_visits"), F.max("seq").alias("last_seq"), sketch.of("visitor_id").alias("bitmaps")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        days = batch.groupBy(utc_date("visited_at").alias("visit_date")).agg(
+            F.count("*").alias("n_visits"), sketch.of("visitor_id").alias("bitmaps")
         )
-        counts = F.sum("n_visits").alias("n_visits"), F.max("last_seq").alias("last_seq")
-        table.merge(days, table.next_batch_id(), [*counts, sketch.merge("bitmaps").alias("bitmaps")])
+        table.merge(days, batch_id, [F.sum("n_visits").alias("n_visits"), sketch.merge("bitmaps").alias("bitmaps")])
+
+    visits = open_stream(spark, source, "visits", f"{output}/inbox", pace).dropna(subset=["visitor_id", "visited_at"])
+    finish(for_each_batch(visits, handle, checkpoint_of(table.path), pace))
 
     # The window holds one row per calendar day.
     to_date = Window.orderBy("visit_date").rowsBetween(Window.unboundedPreceding, 0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.operators.partitioning import consecutive_parts
@@ -24,7 +24,7 @@ _TEXT_TABLES = ("action_lines",)
 
 
 def open_stream(spark: SparkSession, source: str, name: str, inbox: str, pace: Pace) -> DataFrame:
-    """An input table as a stream. A table that is a single file cannot grow, so it is replayed through `inbox`.
+    """An input table as a stream. A table that is a single file cannot be watched, so it is replayed through `inbox`.
 
     Of a table of text lines, only the `line` column is sure to be there.
     """
@@ -50,25 +50,48 @@ def watch_folder(spark: SparkSession, folder: str, file_format: str, schema: str
 def replay(rows: DataFrame, inbox: str, pace: Pace, as_text: bool = False) -> DataFrame:
     """Stream stored rows, unchanged and in no particular order, from files in `inbox`.
 
-    An inbox that is already filled is kept, so that a stopped query resumes on the same files.
+    An inbox that is already filled is kept, so that a stopped query resumes on the same files, and gets the rows that
+    it lacks. Rows that were streamed cannot be taken back, so a table that no longer has them all is refused.
     """
     spark, file_format = rows.sparkSession, "text" if as_text else "parquet"
+    # JSON treats both line-break characters alike, but only a line feed would end the line.
+    content = rows.select(F.replace("line", F.lit("\n"), F.lit("\r")).alias("line")) if as_text else rows
     if not is_complete(spark, inbox):
-        _, n_bytes = stored_size(rows)
-        n_files = BACKLOG_BATCHES * task_count(spark, n_bytes / BACKLOG_BATCHES, _FILE_BYTES)
-        # JSON treats both line-break characters alike, but only a line feed would end the line.
-        content = rows.select(F.replace("line", F.lit("\n"), F.lit("\r"))) if as_text else rows
-        replace_table(content.repartition(n_files).write.format(file_format), spark, inbox)
+        replace_table(content.repartition(_file_count(rows)).write.format(file_format), spark, inbox)
+    else:
+        held = spark.read.format(file_format).schema(content.schema).option("lineSep", "\n").load(inbox)
+        if _checksum(held) != _checksum(content):
+            if not held.exceptAll(content).isEmpty():
+                raise ValueError(f"rows that were streamed through {inbox} have since been changed or removed")
+            content.exceptAll(held).write.format(file_format).mode("append").save(inbox)
     return watch_folder(spark, inbox, file_format, rows.schema.toDDL(), pace)
 
 
-def replay_in_order(rows: DataFrame, order: str, inbox: str) -> Iterator[DataFrame]:
-    """Deliver the stored rows that are not yet in `inbox` in a few consecutive ranges of the integer column `order`.
+def replay_in_order(rows: DataFrame, order: str, inbox: str, pace: Pace) -> Iterator[DataFrame]:
+    """Deliver the stored rows that are not yet in `inbox` in consecutive ranges of the integer column `order`.
 
     The stream of the inbox is yielded after each delivery. A query that is run to its end each time gets the ranges as
-    batches in order, without relying on the files' times.
+    batches in order, without relying on the files' times. There are as many ranges as the pace makes batches of the
+    table's files. A table that has changed anywhere but after the last delivered row is refused.
     """
     table = AppendTable(rows.sparkSession, inbox, rows.schema.toDDL())
-    for part in consecutive_parts(rows, order, BACKLOG_BATCHES, after=table.read().agg(F.max(order)).first()[0]):
+    if (last := table.read().agg(F.max(order)).first()[0]) is not None:
+        if _checksum(rows.where(F.col(order) <= last)) != _checksum(table.read()):
+            raise ValueError(f"rows up to {order} {last} have arrived or changed since they were streamed")
+        rows = rows.where(F.col(order) > last)
+    n_files = max(stored_size(rows)[0], _file_count(rows))
+    n_ranges = math.ceil(n_files / pace.files_per_batch) if pace.files_per_batch else BACKLOG_BATCHES
+    for part in consecutive_parts(rows, order, n_ranges):
         table.write(part, table.next_batch_id())
         yield rows.sparkSession.readStream.schema(rows.schema).parquet(f"{inbox}/*")
+
+
+def _file_count(rows: DataFrame) -> int:
+    _, n_bytes = stored_size(rows)
+    return BACKLOG_BATCHES * task_count(rows.sparkSession, n_bytes / BACKLOG_BATCHES, _FILE_BYTES)
+
+
+def _checksum(rows: DataFrame) -> Row:
+    """The number of rows and the sum of their hashes."""
+    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return rows.agg(F.count("*"), F.sum(hashed.cast("decimal(38, 0)"))).first()

@@ -20,12 +20,14 @@ class Pace:
     """How a stream takes in its input.
 
     A query works off what has arrived and ends, unless it is to `follow` its input; then it looks for more every
-    `refresh_seconds` until it is stopped. Without `files_per_batch`, a backlog is taken in a few batches.
+    `refresh_seconds` until it is stopped. Without `files_per_batch`, a backlog is taken in a few batches. A batch
+    from Kafka has at most `messages_per_batch`.
     """
 
     files_per_batch: int | None = None
     follow: bool = False
     refresh_seconds: float = 2.0
+    messages_per_batch: int = 1_000_000
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQuery:

@@ -48,7 +48,7 @@ class KafkaTopic:
     def subscribe(self, spark: SparkSession, pace: Pace) -> DataFrame:
         """The stream of all messages, from the first."""
         reader = spark.readStream.format("kafka").options(**self._options("subscribe"), startingOffsets="earliest")
-        return reader.load().select("key", "value")
+        return reader.option("maxOffsetsPerTrigger", pace.messages_per_batch).load().select("key", "value")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages published so far."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,12 +13,14 @@ from kinsift.functions.times import utc_hour
 from kinsift.jobs import job
 from kinsift.operators.bloom import BLOCKS_SCHEMA, BloomFilter, BloomParams
 from kinsift.operators.distinct_sketch import DistinctSketch
+from kinsift.operators.frequent_keys import merge_counters
 from kinsift.operators.moments import draw_positions
+from kinsift.operators.ranking import top_rows
 from kinsift.operators.sampling import sample_rows
 from kinsift.plans.urls import MIN_FILTER_BITS, build_popular_filter, distinct_urls
 from kinsift.plans.visitors import N_DRAWS, describe_draws, visitor_stream
 from kinsift.sources.catalog import SCHEMAS, read_table, table_path
-from kinsift.storage import exists, is_complete, load_params, output_folder, pin_params, save_params
+from kinsift.storage import exists, is_complete, load_params, output_folder, pin_params
 from kinsift.streaming.inputs import open_stream, replay_in_order
 from kinsift.streaming.runner import Pace, append_files, checkpoint_of, finish, for_each_batch, keep_table
 from kinsift.streaming.tables import SnapshotTable, UpsertTable
@@ -24,6 +28,21 @@ from kinsift.streaming.tables import SnapshotTable, UpsertTable
 _ESTIMATE = "n_visits bigint, estimate double"
 
 
+@dataclass(frozen=True)
+class _Draws:
+    """What a sample depends on, and so must not change while it is kept."""
+
+    size: int
+    seed: int
+
+
+@dataclass(frozen=True)
+class FrequentParams:
+    """So many counters are kept. Of n visits, a URL is surely reported from 2 n / `n_counters` on."""
+
+    n_counters: int = 1_000
+
+
 def sample_table(spark: SparkSession, output: str) -> SnapshotTable:
     """The current sample."""
     return SnapshotTable(spark, f"{output}/sample", f"{SCHEMAS['visits']}, n_seen bigint")
@@ -46,6 +65,13 @@ def hourly_visitors_table(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, f"{output}/hourly_visitors", f"window_start timestamp, {_ESTIMATE}", ["window_start"])
 
 
+def frequent_urls(spark: SparkSession, output: str) -> DataFrame:
+    """The ranking of `stream_frequent_urls` as of its last complete batch."""
+    n_counters = load_params(spark, FrequentParams, f"{output}/counter_params").n_counters
+    frequent = _url_counters(spark, output).read().where(F.col("estimate") * n_counters >= F.col("n_visits"))
+    return top_rows(frequent, [F.desc("estimate"), "url"], n_counters)
+
+
 def growing_filter(spark: SparkSession, output: str) -> BloomFilter:
     """The filter of `stream_url_filter_growth` as of its last complete batch."""
     return BloomFilter(load_params(spark, BloomParams, f"{output}/filter/params"), _filter_blocks(spark, output).read())
@@ -65,6 +91,7 @@ def stream_visit_sample(
     Each batch is sampled together with the previous sample, which gives the sample of everything seen so far.
     """
     output = output_folder(spark, output)
+    pin_params(spark, _Draws(size, seed), f"{output}/sample_params")
     table = sample_table(spark, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -113,12 +140,15 @@ def stream_moment_estimates(
     """Keep estimates of the first three frequency moments of the visitors, from `n_draws` sampled visits.
 
     A stored table has no order, so it is replayed in `seq` order. Raw or followed files must arrive in that order.
+    A visit that turns up after later ones were counted cannot be put in its place, and makes the job fail.
     """
     output = output_folder(spark, output)
+    pin_params(spark, _Draws(n_draws, seed), f"{output}/moment_params")
     table, inbox = moments_table(spark, output), f"{output}/inbox"
     if exists(spark, table_path(source, "visits")) and not pace.follow:
-        for visits in replay_in_order(read_table(spark, source, "visits").select("seq", "visitor_id"), "seq", inbox):
-            finish(start_moment_estimates(visits, table, Pace(), n_draws, seed))
+        stored = read_table(spark, source, "visits").select("seq", "visitor_id")
+        for visits in replay_in_order(stored, "seq", inbox, pace):
+            finish(start_moment_estimates(visits, table, pace, n_draws, seed))
     else:
         finish(start_moment_estimates(open_stream(spark, source, "visits", inbox, pace), table, pace, n_draws, seed))
     return table.read().drop("last_seq")
@@ -165,6 +195,7 @@ def stream_popular_url_check(
 ) -> DataFrame:
     """Filter a stream of visits down to those whose URL may be on the popular list, using a saved Bloom filter."""
     output = output_folder(spark, output)
+    pin_params(spark, bloom, f"{output}/filter/params")
     popular = build_popular_filter(spark, source, f"{output}/filter", bloom)
     visits = open_stream(spark, source, "visits", f"{output}/inbox", pace).select("seq", "visitor_id", "url")
     finish(append_files(popular.probe(visits, "url").where("passes").drop("passes"), f"{output}/passing_visits", pace))
@@ -186,10 +217,11 @@ def stream_url_filter_growth(
     """
     output = output_folder(spark, output)
     params_path = f"{output}/filter/params"
-    if not is_complete(spark, params_path):
-        n_bits = n_bits or max(MIN_FILTER_BITS, 2 * read_table(spark, source, "visits").count())
-        save_params(spark, BloomParams(n_bits, n_hashes), params_path)
-    params, table = load_params(spark, BloomParams, params_path), _filter_blocks(spark, output)
+    if is_complete(spark, params_path):
+        n_bits = n_bits or load_params(spark, BloomParams, params_path).n_bits
+    params = BloomParams(n_bits or max(MIN_FILTER_BITS, 2 * read_table(spark, source, "visits").count()), n_hashes)
+    pin_params(spark, params, params_path)
+    table = _filter_blocks(spark, output)
     visits = open_stream(spark, source, "visits", f"{output}/inbox", pace)
     finish(keep_table(params.set_bits(visits, "url"), table, pace))
 
@@ -204,6 +236,39 @@ def stream_url_filter_growth(
     )
 
 
+@job
+def stream_frequent_urls(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    pace: Pace = Pace(),
+    summary: FrequentParams = FrequentParams(),
+) -> DataFrame:
+    """Keep the most common URLs with their approximate counts, in a fixed number of counters.
+
+    Of n visits, no estimate is more than n / `n_counters` too low, and no URL with fewer visits than that is reported.
+    """
+    output = output_folder(spark, output)
+    pin_params(spark, summary, f"{output}/counter_params")
+    table = _url_counters(spark, output)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        earlier = table.read(before=batch_id)
+        last = earlier.first()
+        n_visits = batch.count() + (last.n_visits if last else 0)
+        counted = earlier.drop("n_visits").union(batch.select("url", F.lit(1)))
+        counters = merge_counters(counted, "url", summary.n_counters)
+        table.write(counters.withColumn("n_visits", F.lit(n_visits).cast("bigint")), batch_id)
+
+    visits = open_stream(spark, source, "visits", f"{output}/inbox", pace).select("url").dropna()
+    finish(for_each_batch(visits, handle, checkpoint_of(table.path), pace))
+    return frequent_urls(spark, output)
+
+
+def _url_counters(spark: SparkSession, output: str) -> SnapshotTable:
+    return SnapshotTable(spark, f"{output}/url_counters", "url string, estimate bigint, n_visits bigint")
+
+
 def _filter_blocks(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, f"{output}/filter/blocks", BLOCKS_SCHEMA, ["block"])
 

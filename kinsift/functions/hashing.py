@@ -86,7 +86,7 @@ def polynomial_hash(text: Column | str, base: float, prime: int) -> Column:
     """The sum of code point i times base^i, modulo `prime`.
 
     With a whole base it is exact for a text of any length. With a fractional one it is the whole part of a 64-bit
-    floating-point sum, and 0 for a text so long that the sum overflows.
+    floating-point sum, and null for a text so long that the sum overflows.
     """
     characters = F.split(text, "")
     if base == int(base):
@@ -94,7 +94,7 @@ def polynomial_hash(text: Column | str, base: float, prime: int) -> Column:
         return F.aggregate(F.reverse(characters), zero, lambda total, one: (total * int(base) + F.ascii(one)) % prime)
     terms = F.transform(characters, lambda one, place: F.ascii(one) * F.pow(base, place))
     remainder = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) % prime
-    return F.floor(F.nanvl(remainder, F.lit(0.0)))
+    return F.floor(F.nanvl(remainder, F.lit(None).cast("double")))
 
 
 def candidate_chance(agreement: Column, n_tables: Column | int, key_length: Column | int) -> Column:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from kinsift.operators.joins import broadcast_if_small
+from kinsift.operators.joins import lookup_join
 from kinsift.storage import materialize, save_table
 
 MAX_LABELS = 1_000
@@ -30,6 +30,7 @@ class NaiveBayes:
     labels: list[str]
     priors: list[int]
     weights: DataFrame
+    n_features: int
 
     @classmethod
     def fit(cls, examples: DataFrame, path: str, min_count: int = 1, smoothing: float = 1.0) -> NaiveBayes:
@@ -65,11 +66,12 @@ class NaiveBayes:
         labels = _read_labels(spark, path)
         weights = spark.read.schema("feature string, scores array<bigint>").parquet(f"{path}/weights")
         priors = [log_odds(row.n_examples) for row in labels]
-        return cls([row.label for row in labels], priors, broadcast_if_small(weights))
+        return cls([row.label for row in labels], priors, weights, weights.count())
 
     def score_lists(self, rows: DataFrame, keys: Sequence[str], features: str) -> DataFrame:
         """`keys` and one of the `scores` per label, for rows that hold their features in one array."""
-        sightings = rows.select(*keys, F.explode_outer(features).alias("feature")).join(self.weights, "feature", "left")
+        listed = rows.select(*keys, F.explode_outer(features).alias("feature"))
+        sightings = lookup_join(listed, self.weights, "feature", self.n_features, "left")
         evidence = [F.sum(_weight("scores", place)) for place in range(len(self.labels))]
         return sightings.groupBy(*keys).agg(self._with_priors(evidence))
 
@@ -78,8 +80,8 @@ class NaiveBayes:
         names = [f"_scores{number}" for number in range(len(features))]
         looked_up = rows
         for name, feature in zip(names, features):
-            weights = self.weights.toDF(f"{name}_feature", name)
-            looked_up = looked_up.join(weights, feature == F.col(f"{name}_feature"), "left")
+            keyed, weights = looked_up.withColumn("_feature", feature), self.weights.toDF("_feature", name)
+            looked_up = lookup_join(keyed, weights, "_feature", self.n_features, "left")
         evidence = [sum(_weight(name, place) for name in names) for place in range(len(self.labels))]
         return looked_up.select(*rows.columns, self._with_priors(evidence))
 

@@ -47,6 +47,16 @@ class Copies:
         `a` and `b` hold rows of `distinct` on the way in and members on the way out, with `a.id` below `b.id`.
         Other columns are passed through. A bag paired with itself gives the pairs among its copies.
         """
+        ascending = F.col("a.id") < F.col("b.id")
+        members = self.expand_with(self, pairs.withColumn("_bags_differ", F.col("a.bag_key") != F.col("b.bag_key")))
+        in_order = {
+            "a": F.when(ascending, F.col("a")).otherwise(F.col("b")),
+            "b": F.when(ascending, F.col("b")).otherwise(F.col("a")),
+        }
+        return members.where(ascending | F.col("_bags_differ")).withColumns(in_order).drop("_bags_differ")
+
+    def expand_with(self, other: Copies, pairs: DataFrame) -> DataFrame:
+        """Turn pairs of one of these distinct bags, `a`, and one of `other`'s, `b`, into all pairs of their members."""
         scores = [name for name in pairs.columns if name not in ("a", "b")]
         n_rows = F.col("a.n_copies").cast("double") * F.col("b.n_copies")
         keyed = pairs.select(
@@ -57,16 +67,7 @@ class Copies:
         halves = bucket_join(keyed, self._side("a"), "key_a", self.n_members).repartition(
             task_count(pairs.sparkSession, totals["n_rows"], _ROWS_PER_TASK), "a.id", "key_b"
         )
-        ascending = F.col("a.id") < F.col("b.id")
-        return (
-            bucket_join(halves, self._side("b"), "key_b", self.n_members)
-            .where(ascending | (F.col("key_a") != F.col("key_b")))
-            .select(
-                F.when(ascending, F.col("a")).otherwise(F.col("b")).alias("a"),
-                F.when(ascending, F.col("b")).otherwise(F.col("a")).alias("b"),
-                *scores,
-            )
-        )
+        return bucket_join(halves, other._side("b"), "key_b", other.n_members).select("a", "b", *scores)
 
     def _side(self, name: str) -> DataFrame:
         member = F.struct(*(column for column in self.members.columns if column != "bag_key"))

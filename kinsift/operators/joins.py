@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinsift.session import task_count
-from kinsift.storage import materialize_measured
+from kinsift.session import shuffle_partitions, task_count
+from kinsift.storage import materialize_counted, materialize_measured
 
 # The most narrow rows that are sent to every executor.
 BROADCAST_ROWS = 500_000
@@ -32,6 +32,24 @@ def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     return F.broadcast(rows) if is_small(n_rows) else rows.hint("merge")
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, n_table: int, how: str = "inner") -> DataFrame:
+    """An inner or left join of rows with a table of at most `n_table` rows, in which `key` is unique.
+
+    A small table is broadcast. Otherwise the rows of every common key, null included, are hashed into parts that each
+    get a copy of its entry. That reads the rows twice, so they should be cheap to recompute.
+    """
+    if is_small(n_table):
+        return rows.join(F.broadcast(table), key, how)
+
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / TILE_ROWS).alias("_n_parts"))
+    common = broadcast_if_small(*materialize_counted(sizes.where("_n_parts > 1")))
+    n_parts, own_hash = F.coalesce("_n_parts", F.lit(1)), F.xxhash64(*rows.columns)
+    part = F.when(F.isnull(key), own_hash).otherwise(F.pmod(own_hash, n_parts))
+    parted = rows.join(common, key, "left").withColumn("_part", part).drop("_n_parts")
+    copied = table.join(common, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return parted.join(copied.drop("_n_parts").hint("merge"), [key, "_part"], how).drop("_part")
+
+
 def bucket_join(left: DataFrame, right: DataFrame, key: str, n_right: int) -> DataFrame:
     """An inner many-to-many join on `key` in which no task has to work through a crowded key alone.
 
@@ -52,7 +70,7 @@ def bucket_join(left: DataFrame, right: DataFrame, key: str, n_right: int) -> Da
         keys += ["_left", "_right"]
     spark = left.sparkSession
     n_tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        shuffle_partitions(spark),
         task_count(spark, n_right, _ROWS_PER_TASK),
         task_count(spark, totals["n_tiles"] * TILE_ROWS**2, _PAIRS_PER_TASK),
     )

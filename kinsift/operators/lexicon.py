@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinsift.functions.text import clean_words, runs_without_digits
-from kinsift.operators.joins import broadcast_if_small
+from kinsift.operators.joins import lookup_join
 from kinsift.operators.partitioning import spread_by
 from kinsift.operators.stop_words import StopWords, in_order
 
@@ -44,7 +44,7 @@ def usual_lemmas(lexicon: DataFrame) -> DataFrame:
 def lemmatize(texts: DataFrame, key: str, lexicon: DataFrame) -> DataFrame:
     """`key` and `words`: the cleaned words of each `text` in order, each replaced by its usual lemma."""
     words = spread_by(texts, key).select(key, F.posexplode_outer(clean_words("text")).alias("position", "word"))
-    looked_up = words.join(broadcast_if_small(usual_lemmas(lexicon), lexicon.count()), "word", "left")
+    looked_up = lookup_join(words, usual_lemmas(lexicon), "word", lexicon.count(), "left")
     return looked_up.groupBy(key).agg(in_order("position", F.coalesce("lemma", "word")).alias("words"))
 
 
@@ -52,14 +52,15 @@ class Analyzer:
     """Turns texts into index terms: cleaned, lemmatized, without digits, short words and stop words."""
 
     def __init__(self, lexicon: DataFrame, stop_words: StopWords) -> None:
-        self._lemmas = broadcast_if_small(usual_lemmas(lexicon), lexicon.count())
+        self._lemmas, self._n_words = usual_lemmas(lexicon), lexicon.count()
         self._stop_words = stop_words
 
     def term_counts(self, texts: DataFrame, key: str) -> DataFrame:
         """The unique `key` of each `text`, a `term`, and `tf`, the number of times it occurs in that text."""
         words = spread_by(texts, key).select(key, F.explode(clean_words("text")).alias("word"))
         runs = runs_without_digits(F.coalesce("lemma", "word"))
-        terms = words.join(self._lemmas, "word", "left").select(key, F.explode(runs).alias("term"))
+        looked_up = lookup_join(words, self._lemmas, "word", self._n_words, "left")
+        terms = looked_up.select(key, F.explode(runs).alias("term"))
         kept = self._stop_words.drop_rows(terms.where(F.length("term") >= MIN_TERM_LENGTH), "term")
         return kept.groupBy(key, "term").agg(F.count("*").cast("int").alias("tf"))
 
@@ -69,5 +70,5 @@ def label_sentiment(words: DataFrame, lexicon: DataFrame) -> DataFrame:
     valence = F.col("valence")
     polar = lexicon.where(~F.isnan(valence) & (valence != 0))
     labels = polar.select("word", F.when(valence > 0, "Positive").otherwise("Negative").alias("sentiment"))
-    labelled = words.join(broadcast_if_small(labels), "word", "left")
+    labelled = lookup_join(words, labels, "word", lexicon.count(), "left")
     return labelled.select(*words.columns, F.coalesce("sentiment", F.lit("Neutral")).alias("sentiment"))

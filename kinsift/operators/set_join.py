@@ -9,6 +9,10 @@ reject most pairs that do meet before their sets are fetched, and never a simila
 * Repeated meetings. Long sets, which saturate the bitmap, join a little more of their prefix and must meet that much
   more often.
 
+Under a small vocabulary no element stays rare. Sets can then be keyed by pairs of elements instead: with the elements
+hashed into g groups, any g + 1 shared ones include two of one group, so the prefixes grow by g and pair up within
+groups only. That takes a few times more keys, and far fewer sets meet.
+
 Any numbering of the elements gives the same pairs. It is fastest when higher numbers are rarer, as term ids are;
 `number_by_frequency` arranges that for other elements.
 
@@ -40,6 +44,8 @@ _WORDS = [f"bits{number}" for number in range(8)]
 _OVERLAP_PER_MEETING = 24
 # Sets whose sizes lie within this factor form a class. No int size has a class above 63.
 _SIZE_CLASS_RATIO = 1.5
+# Keys of two elements use one group for every so many elements that a pair has to share.
+_OVERLAP_PER_GROUP = 4
 _ELEMENTS_PER_TASK = 2_000_000
 
 
@@ -52,24 +58,34 @@ def number_by_frequency(items: DataFrame, element: str, name: str) -> DataFrame:
     return ranked.select(*items.columns, number.alias(name))
 
 
-def similar_pairs(sets: DataFrame, threshold: float, with_self: Column | None = None) -> DataFrame:
+def similar_pairs(
+    sets: DataFrame, threshold: float, with_self: Column | None = None, pair_keys: bool = False
+) -> DataFrame:
     """Every unordered pair of rows, each with a unique `id` and a `bag`, whose Jaccard similarity reaches `threshold`.
 
     Returns the two rows as structs `a` and `b`, with `n_shared`, `n_either` and `jaccard`. Rows that meet the
     condition `with_self` are also paired with themselves. Collapse copies first, or all of them are compared.
+    `pair_keys` suits sets drawn from a few thousand elements, and changes no row.
     """
     ratio, stored = _as_ratio(threshold), _StoredSets.of(sets)
-    pairs = _join(stored, stored, ratio)
+    pairs = _join(stored, stored, ratio, pair_keys)
     if with_self is not None:
         row, size = F.struct(*sets.columns), F.size("bag.elements")
         pairs = pairs.union(stored.rows.where(with_self).select(row, row, size, size, F.lit(1.0)))
     return pairs
 
 
-def similar_between(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+def similar_between(left: DataFrame, right: DataFrame, threshold: float, pair_keys: bool = False) -> DataFrame:
     """Like `similar_pairs`, with `a` from `left` and `b` from `right`, which should be the smaller table."""
     ratio = _as_ratio(threshold)
-    return _join(*in_parallel(left.sparkSession, lambda: _StoredSets.of(left), lambda: _StoredSets.of(right)), ratio)
+    sides = in_parallel(left.sparkSession, lambda: _StoredSets.of(left), lambda: _StoredSets.of(right))
+    return _join(*sides, ratio, pair_keys)
+
+
+def closer_than(pairs: DataFrame, max_distance: float) -> DataFrame:
+    """`a`, `b` and `distance` of those joined pairs whose Jaccard distance lies strictly below `max_distance`."""
+    unshared = (F.col("n_either") - F.col("n_shared")) / F.col("n_either")
+    return pairs.where(unshared < max_distance).select("a", "b", (1 - F.col("jaccard")).alias("distance"))
 
 
 @dataclass(frozen=True)
@@ -91,24 +107,41 @@ class _StoredSets:
         rows, totals = materialize_measured(described, n_sets=F.count("*"), n_elements=F.sum(size))
         return cls(rows, **totals)
 
-    def prefixes(self, ratio: Fraction, smallest_partner: Fraction) -> DataFrame:
-        """One row per `element` at which a set may first meet a partner, with the largest such partner as `reach`."""
+    def keys(self, ratio: Fraction, smallest_partner: Fraction, classes: str, pair_keys: bool) -> DataFrame:
+        """One row per `key` at which a set may first meet a partner, with the largest such partner as `reach`.
+
+        A key includes a size `class`, one of those in the SQL array `classes`.
+        """
         n_tasks = task_count(self.rows.sparkSession, self.n_elements, _ELEMENTS_PER_TASK)
         sets = self.rows.repartition(n_tasks, "id").selectExpr("*", "bag.elements", "size(bag.elements) AS size")
+        # The smallest sets of a class bound its groups, and have none if one shared element may be all.
+        least = _ceil(ratio, f"floor(pow({_SIZE_CLASS_RATIO}D, class))")
+        n_groups = f"least(ceil({least} / {_OVERLAP_PER_GROUP}), {least} - 1)" if pair_keys else "0"
         overlap = _ceil(ratio / (1 + ratio) * (1 + smallest_partner), "size")
-        prefix = f"slice(reverse(elements), 1, int(size - {overlap} + {overlap} DIV {_OVERLAP_PER_MEETING} + 1))"
-        possible = f"(size - place + (size - place) DIV {_OVERLAP_PER_MEETING - 1})"
+        length = f"int(size - {overlap} + {overlap} DIV {_OVERLAP_PER_MEETING} + n_groups + 1)"
+        placed = (
+            sets.selectExpr("*", f"explode({classes}) AS class")
+            .selectExpr("*", f"{n_groups} AS n_groups")
+            .selectExpr("*", f"slice(reverse(elements), 1, {length}) AS prefix")
+            .selectExpr("*", "posexplode_outer(prefix) AS (place, element)")
+        )
+        possible = f"(size - place + n_groups + (size - place + n_groups) DIV {_OVERLAP_PER_MEETING - 1})"
         reach = f"{possible} * {ratio.numerator + ratio.denominator} DIV {ratio.numerator} - size AS reach"
-        placed = sets.selectExpr("*", f"posexplode_outer({prefix}) AS (place, element)")
-        return placed.selectExpr("id", *_WORDS, "size", "element", reach)
+        key = "element * 64L + class"
+        if pair_keys:
+            placed = placed.selectExpr("*", "explode(slice(prefix, 1, place + 1)) AS earlier").where(
+                "if(n_groups = 0, earlier = element, earlier != element AND pmod(earlier - 0L - element, n_groups) = 0)"
+            )
+            key = "xxhash64(class, earlier, element)"
+        return placed.selectExpr("id", *_WORDS, "size", "class", reach, f"{key} AS key")
 
     def payloads(self, side: str) -> DataFrame:
         row = F.struct(*(name for name in self.rows.columns if name not in _WORDS))
         return broadcast_if_small(self.rows.select(F.col("id").alias(f"id_{side}"), row.alias(side)), self.n_elements)
 
 
-def _join(left: _StoredSets, right: _StoredSets, ratio: Fraction) -> DataFrame:
-    meetings = _meetings(left, right, ratio).groupBy("id_a", "id_b")
+def _join(left: _StoredSets, right: _StoredSets, ratio: Fraction, pair_keys: bool) -> DataFrame:
+    meetings = _meetings(left, right, ratio, pair_keys).groupBy("id_a", "id_b")
     required = f"max({_ceil(ratio / (1 + ratio), 'size_a + size_b')} DIV {_OVERLAP_PER_MEETING}) + 1"
     candidates = meetings.agg(F.expr(f"count(*) >= {required}").alias("met_enough")).where("met_enough")
     fetched = candidates.join(left.payloads("a"), "id_a").join(right.payloads("b"), "id_b")
@@ -121,25 +154,25 @@ def _join(left: _StoredSets, right: _StoredSets, ratio: Fraction) -> DataFrame:
     )
 
 
-def _meetings(left: _StoredSets, right: _StoredSets, ratio: Fraction) -> DataFrame:
-    """One row per pair of sets and early element they share, unless their sizes or bitmaps rule the pair out."""
+def _meetings(left: _StoredSets, right: _StoredSets, ratio: Fraction, pair_keys: bool) -> DataFrame:
+    """One row per pair of sets and early key they share, unless their sizes or bitmaps rule the pair out."""
 
     def size_class(size: str) -> str:
         return f"floor(log({_SIZE_CLASS_RATIO}D, least({size}, {2**31})))"
 
-    def keyed(prefixes: DataFrame, side: str, classes: str) -> DataFrame:
-        columns = (f"{name} AS {name}_{side}" for name in ("id", "size", "reach", *_WORDS))
-        return prefixes.selectExpr("*", f"{classes} AS class").selectExpr("element * 64L + class AS key", *columns)
+    def as_side(keys: DataFrame, side: str) -> DataFrame:
+        return keys.selectExpr("key", *(f"{name} AS {name}_{side}" for name in ("id", "size", "reach", *_WORDS)))
 
     # Within one table, `a` is never the smaller set. That finds each pair once and shortens the prefix of `b`.
     smallest_a = Fraction(1) if left is right else ratio
-    a = keyed(left.prefixes(ratio, ratio), "a", size_class("size"))
-    classes_of_a = f"explode_outer(sequence({size_class(_ceil(smallest_a, 'size'))}, {size_class('reach')}))"
-    b = keyed(right.prefixes(ratio, smallest_a), "b", classes_of_a)
+    a = as_side(left.keys(ratio, ratio, f"array({size_class('size')})", pair_keys), "a")
+    classes_of_a = f"sequence({size_class(_ceil(smallest_a, 'size'))}, {size_class(_ceil(1 / ratio, 'size'))})"
+    b = as_side(right.keys(ratio, smallest_a, classes_of_a, pair_keys).where(f"class <= {size_class('reach')}"), "b")
 
     skipped_share = ratio / (1 + ratio) * (1 + smallest_a) * (1 - Fraction(1, _OVERLAP_PER_MEETING))
     n_classes = math.ceil(math.log(1 / (ratio * smallest_a), _SIZE_CLASS_RATIO)) + 1
-    met = bucket_join(a, b, "key", math.ceil(right.n_sets + right.n_elements * (1 - skipped_share)) * n_classes)
+    n_keys = b.count() if pair_keys else math.ceil(right.n_sets + right.n_elements * (1 - skipped_share)) * n_classes
+    met = bucket_join(a, b, "key", n_keys)
     if left is right:
         met = met.where("size_b < size_a OR (size_b = size_a AND id_b < id_a)")
     unshared = (1 - ratio) / (1 + ratio)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kinsift.functions.evaluation import with_column_once
 from kinsift.functions.text import clean_words, sentences
 from kinsift.operators.classifier import NaiveBayes, log_odds
-from kinsift.operators.joins import broadcast_if_small
+from kinsift.operators.joins import lookup_join
 from kinsift.operators.lexicon import WORD_CLASSES, lemma_for, word_class
 
 # How much likelier a word's usual class is than another of its classes, before looking at the sentence.
@@ -38,7 +38,7 @@ def words_in_context(texts: DataFrame, key: str, lexicon: DataFrame) -> DataFram
     usual = word_class(F.col("tag"))
     classes = F.array(*(F.when((usual == name) | F.col("lemmas")[name].isNotNull(), name) for name in WORD_CLASSES))
     known = lexicon.select("word", "lemmas", usual.alias("usual_class"), F.array_compact(classes).alias("classes"))
-    return words.join(broadcast_if_small(known, lexicon.count()), "word", "left")
+    return lookup_join(words, known, "word", lexicon.count(), "left")
 
 
 def train_tagger(words: DataFrame, path: str) -> NaiveBayes:
@@ -56,11 +56,11 @@ def tag_words(words: DataFrame, model: NaiveBayes) -> DataFrame:
         return F.when(F.col("usual_class") == label, score + log_odds(USUAL_CLASS_ODDS)).when(is_possible, score)
 
     is_uncertain = F.col("classes").isNull() | (F.size("classes") > 1)
-    scored = model.score_columns(words, [F.when(is_uncertain, feature) for feature in _features()])
+    scored = model.score_columns(words.where(is_uncertain), _features())
     weighed = F.array(*(weigh(place, label) for place, label in enumerate(model.labels))).cast("array<bigint>")
     chosen = F.coalesce(model.best_label(F.col("weighed")), "usual_class", F.lit("noun"))
-    judged = with_column_once(scored, "weighed", F.when(is_uncertain, weighed))
-    tagged = judged.select(*words.columns, chosen.alias("word_class"))
+    judged = with_column_once(scored, "weighed", weighed).select(*words.columns, chosen.alias("word_class"))
+    tagged = judged.union(words.where(~is_uncertain).withColumn("word_class", F.col("usual_class")))
     return tagged.withColumn("lemma", F.coalesce(lemma_for(F.col("lemmas"), F.col("word_class")), "word"))
 
 

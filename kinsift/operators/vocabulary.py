@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinsift.operators.counting import collect_bags
-from kinsift.operators.joins import BROADCAST_ROWS, broadcast_if_small
+from kinsift.operators.joins import BROADCAST_ROWS, lookup_join
 from kinsift.operators.lexicon import Analyzer
 from kinsift.operators.ranking import number_rows, top_rows
 from kinsift.storage import save_table
@@ -52,11 +52,11 @@ class Vocabulary:
 
     def encode(self, term_counts: DataFrame) -> DataFrame:
         """Add `term_id` and `idf` to rows with a `term`, dropping those outside the vocabulary."""
-        return term_counts.join(broadcast_if_small(self.terms.select("term", "term_id", "idf"), self.max_size), "term")
+        return lookup_join(term_counts, self.terms.select("term", "term_id", "idf"), "term", self.max_size)
 
     def describe(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add vocabulary columns to rows with a `term_id`."""
-        return rows.join(broadcast_if_small(self.terms.select("term_id", *columns), self.max_size), "term_id")
+        return lookup_join(rows, self.terms.select("term_id", *columns), "term_id", self.max_size)
 
 
 @dataclass(frozen=True)

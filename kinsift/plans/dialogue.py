@@ -20,7 +20,7 @@ from kinsift.operators.joins import broadcast_if_small
 from kinsift.operators.partitioning import spread
 from kinsift.operators.ranking import top_rows
 from kinsift.operators.sampling import split_holdout
-from kinsift.operators.set_join import similar_pairs
+from kinsift.operators.set_join import closer_than, similar_pairs
 from kinsift.operators.signature_model import SignatureModel, SignatureParams
 from kinsift.operators.stop_words import tokenize_punctuation_first
 from kinsift.operators.vocabulary import Vocabulary, from_sparse_vectors, read_ml_vectors, to_bags, to_sparse_vectors
@@ -258,6 +258,4 @@ def _distinct_terms(lines: DataFrame) -> DataFrame:
 
 def _close_pairs(sets: DataFrame, max_distance: float) -> DataFrame:
     """Unordered pairs `a` and `b` of distinct sets, with their `distance`, which is below `max_distance`."""
-    pairs = similar_pairs(sets, 1 - max_distance)
-    unshared = (F.col("n_either") - F.col("n_shared")) / F.col("n_either")
-    return pairs.where(unshared < max_distance).select("a", "b", (1 - F.col("jaccard")).alias("distance"))
+    return closer_than(similar_pairs(sets, 1 - max_distance, pair_keys=True), max_distance)

@@ -15,7 +15,7 @@ from kinsift.operators.ranking import number_rows, top_rows
 from kinsift.sources.catalog import read_spread
 from kinsift.sources.players import RECORD_COLUMNS, parse_plain_lines, parse_records
 from kinsift.sources.sinks import FolderSink, Sink, accepted, deliver, quarantine
-from kinsift.storage import output_folder, save_table
+from kinsift.storage import materialize_measured, output_folder, save_table
 
 PLAYERS_VIEW = "players"
 
@@ -110,14 +110,20 @@ def player_name_collisions(
     n_buckets: int = 1_000_000,
     universal: UniversalHash = replace(UNIVERSAL, prime=LARGE_PRIME),
 ) -> DataFrame:
-    """Compare bases of the polynomial text hash by the collisions of the players' names. Base 1 ignores their order."""
+    """Compare bases of the polynomial text hash by the collisions of the players' names. Base 1 ignores their order.
+
+    A name so long that a fractional base overflows has no hash. Such names take no part and count as `n_overflowing`.
+    """
     names = read_players(spark, source).select("short_name").dropna().distinct()
     numbers = F.array(*(polynomial_hash("short_name", base, universal.prime) for base in bases))
 
     def bucketing(place: int, base: float) -> Bucketing:
         return Bucketing(f"base {base:g}", n_buckets, lambda key: universal(f"{key}[{place}]") % n_buckets)
 
-    return collision_report(names.select(numbers.alias("key")), [bucketing(*each) for each in enumerate(bases)])
+    overflows = F.exists("key", F.isnull)
+    keys, totals = materialize_measured(names.select(numbers.alias("key")), n_overflowing=F.count_if(overflows))
+    report = collision_report(keys.where(~overflows), [bucketing(*each) for each in enumerate(bases)])
+    return report.withColumn("n_overflowing", F.lit(totals["n_overflowing"]).cast("bigint"))
 
 
 def export_players(players: DataFrame, sink: Sink) -> DataFrame:

@@ -11,6 +11,7 @@ from kinsift.functions.times import from_epoch_seconds, parse_instant
 # Fields are declared as variants because their JSON type matters: a time may be a number or a text.
 ACTION_SCHEMA = "time: variant, action: variant"
 MESSAGE_SCHEMA = "created_at: variant, text: variant"
+QUOTING_SCHEMA = "text: variant, quoted: variant"
 
 NOT_AN_OBJECT = "not one complete JSON object"
 NO_TEXT = "no top-level text"
@@ -40,3 +41,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
     reason = F.when(record.isNull(), NOT_AN_OBJECT).when(F.col("text").isNull(), NO_TEXT)
     return parsed.withColumn("reason", reason).drop("record")
+
+
+def parse_quotes(messages: DataFrame) -> DataFrame:
+    """Add each payload's top-level `text` and, as `quote`, that of the object it quotes. Either may be null."""
+    record = F.col("record")
+    quote = F.try_variant_get(record["quoted"], "$.text", "variant")
+    texts = {"text": json_text(record["text"]), "quote": json_text(quote)}
+    return with_json_object(messages, "payload", QUOTING_SCHEMA, "record").withColumns(texts).drop("record")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.operators.ranking import number_rows
-from kinsift.storage import arrow_location, full_path
+from kinsift.session import task_count
+from kinsift.storage import arrow_location, full_path, materialize_measured
+
+_FOLDERS_PER_TASK = 16
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,16 +37,31 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file at any depth: its `path` below the folder and its `content`."""
     root = full_path(spark, folder)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    filled = files.select(F.substr("path", F.lit(len(root) + 2)).alias("path"), F.col("content").cast("string"))
+    return filled.union(_empty_files(spark, root).withColumn("content", F.lit("")))
+
 
-    def list_empty_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Spark's readers pass over files of no bytes. Like them, this ignores hidden names."""
+def _empty_files(spark: SparkSession, root: str) -> DataFrame:
+    """The `path`s of the files of no bytes, which Spark's readers pass over. Tasks list the folders level by level."""
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, location = arrow_location(root)
-        found = file_system.get_file_info(fs.FileSelector(location, recursive=True))
-        paths = (file.path[len(location) + 1 :] for file in found if file.is_file and file.size == 0)
-        visible = [path for path in paths if not re.search(r"(^|/)[._]", path)]
-        yield pa.record_batch({"path": pa.array(visible, pa.string())})
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            entries = file_system.get_file_info(fs.FileSelector(f"{location}/{folder}".rstrip("/")))
+            # Like Spark's readers, this ignores hidden names.
+            kept = [entry for entry in entries if not entry.size and not entry.base_name.startswith((".", "_"))]
+            if kept:
+                paths = [entry.path[len(location) + 1 :] for entry in kept]
+                yield pa.record_batch({"path": paths, "is_file": [entry.is_file for entry in kept]})
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    filled = files.select(F.substr("path", F.lit(len(root) + 2)).alias("path"), F.col("content").cast("string"))
-    empty = spark.range(1, numPartitions=1).mapInArrow(list_empty_files, "path string")
-    return filled.union(empty.withColumn("content", F.lit("")))
+    folders, n_folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), 1
+    found = folders.limit(0)
+    while n_folders:
+        dealt = folders.repartition(task_count(spark, n_folders, _FOLDERS_PER_TASK))
+        level, totals = materialize_measured(
+            dealt.mapInArrow(list_folders, "path string, is_file boolean"), n_folders=F.count_if(~F.col("is_file"))
+        )
+        found = found.union(level.where("is_file").select("path"))
+        folders, n_folders = level.where("NOT is_file").select("path"), totals["n_folders"]
+    return found

@@ -6,10 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from kinsift.operators import (
+    candidate_scoring,
     exact_search,
+    graph_index,
     inverted_index,
     joins,
-    minhash_index,
     neighbor_graph,
     sampling,
     stop_words,
@@ -17,7 +18,7 @@ from kinsift.operators import (
 )
 from kinsift.session import get_session
 from tests import odd_rows, random_rows
-from tests.support import Outcome, write_source
+from tests.support import Outcome, check_stored_plans, write_source
 
 
 @pytest.fixture(scope="session")
@@ -39,7 +40,9 @@ def spark(tmp_path_factory):
     }
     session = get_session("kinsift tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    with pytest.MonkeyPatch.context() as patch:
+        check_stored_plans(patch)
+        yield session
     session.stop()
 
 
@@ -89,7 +92,8 @@ def lower_limits(patch):
     patch.setattr(inverted_index, "PUSHED_TERMS", 0)
     patch.setattr(exact_search, "BROADCAST_VALUES", 0)
     patch.setattr(exact_search, "SHARD_VALUES", 400)
-    patch.setattr(minhash_index, "HARMLESS_PAIRS", 0)
+    patch.setattr(candidate_scoring, "CELL_VALUES", 12)
+    patch.setattr(graph_index, "VISITS_PER_COPY", 7)
     patch.setattr(sampling, "CUT_RANGE_ROWS", 1)
     patch.setattr(neighbor_graph, "MAX_CELL_POINTS", 200)
     patch.setattr(neighbor_graph, "TARGET_CELL_POINTS", 80)

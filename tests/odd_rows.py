@@ -94,6 +94,18 @@ PAYLOADS = [
     " ",
 ]
 
+QUOTING_PAYLOADS = [
+    json.dumps({"text": text, "quoted": quoted})
+    for text, quoted in [
+        ("apple berry cedar", {"text": "The CEDAR, berry  apple apple!"}),
+        ("apple berry cedar", {"text": "apple berry delta"}),
+        ("apple berry", {"text": "the ..."}),
+        ("the", {"text": ["apple berry"]}),
+        ("ember", '{"text": "apple berry"}'),
+        ("ember", [{"text": "apple berry"}]),
+    ]
+]
+
 POST_TEXTS = [
     "Apples apple berry, cedar the 42 ab",
     None,
@@ -101,7 +113,7 @@ POST_TEXTS = [
     " \n\t\r\n",
     "?! 123",
     "APPLE ber-ry cedar\u0085delta it's",
-    "ran running better saw wi5ldly",
+    "ran running better saw wi5ldly Mevrin ledrin moglai",
     "café café 漢字語 𝒜𝒷𝒸𝒹𝑒𝒻😀x ²³½ a_b_c",
     "\n\none\ntwo\r\n \r\n\nthree\n\n \n",
     "apple " * 300 + "berry",
@@ -142,7 +154,7 @@ _COPIED = _vector()
 TABLES = {
     "player_lines": _numbered(("roster.csv", line) for line in PLAYER_LINES),
     "action_lines": [(f"file-{number % 2}.json", line) for number, line in enumerate(ACTION_LINES)],
-    "feed_messages": [row for row in _numbered((utc(2024, 3, 25), text) for text in PAYLOADS) for _ in range(2)][1:],
+    "feed_messages": (_numbered((utc(2024, 3, 25), text) for text in PAYLOADS + QUOTING_PAYLOADS) * 2)[1:],
     "posts": _numbered(((text, (True, None, False)[n % 3]) for n, text in enumerate(POST_TEXTS)), start=-5),
     "review_lines": _numbered(
         (line,)

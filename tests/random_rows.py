@@ -9,7 +9,7 @@ from tests import odd_rows
 PIECES = [
     *' ,"\\\'*#_-.:{}[]\t\r\n\x00\x0b\x1c\x85\xa0 ​　́',
     *"0179aZéÉß²٣漢𝒜😀",
-    *[" ", " ", "\n", '""', "the", "apple", "apples", "ran", "good", "#velmorik", "1000000"],
+    *[" ", " ", "\n", '""', "the", "apple", "apples", "ran", " mevrin ", "good", "#velmorik", "1000000"],
 ]
 
 _random = random.Random(11)

@@ -1,19 +1,23 @@
 """Building sources, running SQL and comparing rows."""
 
 import datetime
+import re
 from collections import Counter
 from dataclasses import dataclass
-from itertools import starmap
+from itertools import batched, starmap
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Row
+from pyspark.sql import DataFrameWriter, Row
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kinsift.functions import minhash
 from kinsift.sources.catalog import SCHEMAS
 
 BAG_ROWS = "id bigint, bag struct<elements: array<int>, counts: array<int>, weights: array<double>>"
@@ -89,6 +93,24 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable(plan):
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+
+
+def check_stored_plans(patch):
+    """Check the plan of everything that is checkpointed or saved, which a job's final plan no longer shows."""
+
+    def checked(method):
+        def call(self, *arguments, **options):
+            assert_scalable(plan_of(self._df if isinstance(self, DataFrameWriter) else self))
+            return method(self, *arguments, **options)
+
+        return call
+
+    for owner, name in ((DataFrame, "checkpoint"), (DataFrameWriter, "save"), (DataFrameWriter, "parquet")):
+        patch.setattr(owner, name, checked(getattr(owner, name)))
+
+
 def grouped(values, *keys):
     """Rows by one column's value, or by a tuple of several."""
     groups = {}
@@ -111,6 +133,13 @@ def bag_rows(spark, bags, weights=None):
     return spark.createDataFrame(table, BAG_ROWS)
 
 
+def bucket_keys(spark, bags, measure, n_tables, weights=None):
+    """Each bag's set of buckets under keys of two min-hash values."""
+    signature = minhash.signature(F.col("bag"), measure, 2 * n_tables, 2021)
+    signed = sorted(rows(bag_rows(spark, dict(enumerate(bags.values())), weights).select("id", signature)))
+    return {name: set(enumerate(batched(values, 2))) for name, (_, values) in zip(bags, signed)}
+
+
 def similarity(measure, a, b, weights=None):
     """A measure straight from its definition; None for a zero divisor."""
     a, b = (Counter(set(bag) if measure == "jaccard" else bag) for bag in (a, b))

@@ -1,21 +1,22 @@
 """Similarity measures, signatures, exact joins and indexes on small bags, against their definitions."""
 
 import random
+from dataclasses import replace
 from itertools import combinations, product
-from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from kinsift.functions import minhash
-from kinsift.functions.bags import MEASURES
+from kinsift.functions.bags import MEASURES, Measure, set_of
+from kinsift.operators import clustered_table
 from kinsift.operators.copies import Copies
 from kinsift.operators.exact_search import most_similar
 from kinsift.operators.minhash_index import MinHashIndex, MinHashParams
-from kinsift.operators.minhash_tuning import Sweep, shape_for
+from kinsift.operators.minhash_tuning import Sweep
 from kinsift.operators.set_join import similar_between, similar_pairs
-from tests.support import assert_same_rows, bag_rows, rows, similarity
+from tests.support import assert_same_rows, bag_rows, plan_of, rows, similarity
 
 BAGS = {0: [0, 1, 1, 4, 6, 8], 1: [2, 3, 4, 4, 4, 7, 8], 2: [1, 4, 6, 6, 7], 3: [0, 5, 6, 8], 4: [5, 5], 5: []}
 WEIGHTS = [0.5, 2, 6, 1, 3, 0, 1.5, 4, 0.1]
@@ -35,7 +36,7 @@ def families(seed, n_families, universe, sizes):
 
 def signature_values(spark, bags, measure, n_values, weights=None):
     signature = minhash.signature(F.col("bag"), measure, n_values, 2021)
-    return dict(rows(bag_rows(spark, bags, weights).select("id", signature["values"])))
+    return dict(rows(bag_rows(spark, bags, weights).select("id", signature)))
 
 
 @pytest.mark.parametrize("measure", MEASURES)
@@ -61,16 +62,17 @@ def test_a_signature_does_not_depend_on_other_rows_or_on_its_length(spark):
     assert signature_values(spark, {1: BAGS[1]}, "weighted_minmax", 10, WEIGHTS)[1] == together[1][:10]
 
 
+@pytest.mark.parametrize("pair_keys", [False, True])
 @pytest.mark.parametrize("threshold", [0.1, 0.25, 0.5, 2 / 3, 1.0])
-def test_set_joins_miss_no_pair(spark, any_size, threshold):
+def test_set_joins_miss_no_pair(spark, any_size, threshold, pair_keys):
     bags = families(2, 12, range(-20, 20), [1, 2, 3, 8]) | {
         100 + number: bag for number, bag in families(3, 12, range(1500), [30, 100, 400]).items()
     }
     similar = [(a, b) for a, b in combinations(bags, 2) if (similarity("jaccard", bags[a], bags[b]) or 0) >= threshold]
     table = bag_rows(spark, bags)
-    within = rows(similar_pairs(table, threshold).select(F.least("a.id", "b.id"), F.greatest("a.id", "b.id")))
-    assert sorted(within) == similar
-    between = similar_between(table.where("id % 2 = 0"), table.where("id % 2 = 1"), threshold)
+    within = similar_pairs(table, threshold, pair_keys=pair_keys)
+    assert sorted(rows(within.select(F.least("a.id", "b.id"), F.greatest("a.id", "b.id")))) == similar
+    between = similar_between(table.where("id % 2 = 0"), table.where("id % 2 = 1"), threshold, pair_keys)
     found = rows(between.select(F.least("a.id", "b.id"), F.greatest("a.id", "b.id")))
     assert sorted(found) == [(a, b) for a, b in similar if (a + b) % 2]
 
@@ -117,30 +119,52 @@ def test_index_retrieves_exactly_the_bucket_mates(spark, any_size, tmp_path):
 
 
 def test_queries_in_a_crowd_of_near_copies_get_their_true_best_matches(spark, any_size, tmp_path, monkeypatch):
-    monkeypatch.setattr("kinsift.operators.minhash_index.most_similar", exact := Mock(wraps=most_similar))
+    monkeypatch.setattr("kinsift.operators.candidate_scoring.CELL_VALUES", 400)
     crowd = {number: [*range(20), 100 + number % 45, 200 + number % 2] for number in range(120)}
     base = crowd | {500: range(300, 320), 501: range(301, 321)}
     queries = {0: [*range(20), 100, 200], 1: [*range(19), 107], 2: range(300, 320)}
     index = MinHashIndex.build(bag_rows(spark, base), str(tmp_path))
     index.delete(spark.range(1))
     del base[0]
-    found = index.nearest(bag_rows(spark, queries), 3, 0.4).select("query_id", "id", "score", "rank")
-    assert_same_rows(rows(found), rows(most_similar(bag_rows(spark, queries), bag_rows(spark, base), "jaccard", 3)))
-    answered_exactly = [row.id for call in exact.call_args_list for row in rows(call.args[0])]
-    assert sorted(answered_exactly) == ([0, 1] if any_size == "large" else [])
+    exact = most_similar(bag_rows(spark, queries), bag_rows(spark, base), "jaccard", 3)
+    assert_same_rows(rows(index.nearest(bag_rows(spark, queries), 3)), rows(exact))
 
 
-def test_wanted_similarity_spares_weak_mates_and_keeps_strong_ones(spark, tmp_path):
+def test_weak_mates_are_scored_too_and_a_threshold_cuts_exactly(spark, tmp_path):
     base = {number: range(number, number + 100) for number in range(100)}
     index, query = MinHashIndex.build(bag_rows(spark, base), str(tmp_path)), bag_rows(spark, {0: range(100)})
-    everything, screened = ({row.score for row in rows(index.matches(query, wanted))} for wanted in (0, 0.6))
-    assert {score for score in everything if score >= 0.6} <= screened
-    assert min(screened) > 0.25 > min(everything)
+    everything, strong = ({row.score for row in rows(index.matches(query, threshold))} for threshold in (0, 0.6))
+    assert {score for score in everything if score >= 0.6} == strong and min(everything) < 0.25
 
 
-@pytest.mark.parametrize("failing_table", ["buckets", "members"])
+def test_a_callers_own_measure_is_used_everywhere(spark, tmp_path):
+    dice = Measure("dice", divisor=lambda shared, a, b: (a + b) / 2)
+    query, base = bag_rows(spark, {0: [1, 2]}), bag_rows(spark, {1: [2, 3], 2: [1, 2, 3]})
+    index = MinHashIndex.build(base, str(tmp_path), MinHashParams(key_length=1))
+    assert_same_rows(rows(most_similar(query, base, dice, 2)), [(0, 2, 0.8, 1), (0, 1, 0.5, 2)])
+    assert_same_rows(rows(index.nearest(query, 2, replace(dice, is_distance=True))), [(0, 2, 0.2, 1), (0, 1, 0.5, 2)])
+    assert rows(base.where("id = 1").select(dice(F.col("bag"), set_of(F.lit([1, 2]))))) == [(0.5,)]
+
+
+def test_a_few_queries_read_a_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(clustered_table, "PART_ROWS", 20)
+    base = {number: range(10 * number, 10 * number + 9) for number in range(200)}
+    index = MinHashIndex.build(bag_rows(spark, base), str(tmp_path), MinHashParams(n_tables=3))
+    read, n_rows_read = clustered_table.ClusteredTable.read, []
+
+    def counted_read(table, parts=None):
+        n_rows_read.append(read(table, parts).count())
+        return read(table, parts)
+
+    monkeypatch.setattr(clustered_table.ClusteredTable, "read", counted_read)
+    found = index.matches(bag_rows(spark, {0: base[7]}))
+    assert rows(found) == [(0, 7, 1.0)] and "PartitionFilters: [part" in plan_of(found)
+    assert sum(n_rows_read) < 0.15 * len(base) * (3 + 1 + 1)
+
+
+@pytest.mark.parametrize("failing_table", ["buckets", "bags", "changes"])
 def test_interrupted_insert_is_completed_by_repeating_it(spark, tmp_path, monkeypatch, failing_table):
-    params, added = MinHashParams("minmax", n_tables=3, with_lookup=True), {7: BAGS[0], 8: [20, 21]}
+    params, added = MinHashParams("minmax", n_tables=3), {7: BAGS[0], 8: [20, 21]}
     whole = MinHashIndex.build(bag_rows(spark, BAGS | added), str(tmp_path / "whole"), params)
     index = MinHashIndex.build(bag_rows(spark, BAGS), str(tmp_path / "grown"), params)
     write = DataFrameWriter.parquet
@@ -159,7 +183,7 @@ def test_interrupted_insert_is_completed_by_repeating_it(spark, tmp_path, monkey
     assert_same_rows(rows(index.matches(bag_rows(spark, added))), rows(whole.matches(bag_rows(spark, added))))
 
 
-def test_deleting_a_record_leaves_its_copies_until_a_rebuild_restores_it(spark, tmp_path):
+def test_deleting_a_record_leaves_its_copies_and_a_rebuild_restores_it(spark, tmp_path):
     records, query = bag_rows(spark, {1: [4, 5], 2: [4, 5], 3: [4, 5]}), bag_rows(spark, {0: [4, 5]})
     index = MinHashIndex.build(records, str(tmp_path))
     index.delete(spark.createDataFrame([(1,), (99,)], "id bigint"))
@@ -167,6 +191,21 @@ def test_deleting_a_record_leaves_its_copies_until_a_rebuild_restores_it(spark,
     assert MinHashIndex.build(records, str(tmp_path)).members().count() == 3
 
 
+def test_records_are_restored_and_replaced_and_compaction_purges_what_is_outdated(spark, tmp_path):
+    bags = {number: [number, 10 + number] for number in range(1, 7)}
+    index = MinHashIndex.build(bag_rows(spark, {number: bags[number] for number in range(1, 6)}), str(tmp_path))
+    index.delete(spark.range(1, 3))
+    index.insert(bag_rows(spark, {2: bags[2], 3: bags[6], 4: []}))
+    expected = [(2, 2, 1.0), (5, 5, 1.0), (6, 3, 1.0)]
+    assert sorted(rows(index.matches(bag_rows(spark, bags)))) == expected
+
+    index.compact()
+    assert sorted(rows(MinHashIndex.open(spark, str(tmp_path)).matches(bag_rows(spark, bags)))) == expected
+    (version,) = tmp_path.iterdir()
+    stored = {table.name: spark.read.parquet(str(table)).count() for table in version.iterdir()}
+    assert stored == {"params": 1, "members": 3, "bags": 3, "buckets": 150}
+
+
 def test_sweep_counts_equal_brute_force(spark):
     bags = {number: set(bag) for number, bag in families(6, 8, range(30), [3, 9]).items() if bag}
     queries, base = ({number: bag for number, bag in bags.items() if number % 2 == side} for side in (0, 1))
@@ -180,10 +219,3 @@ def test_sweep_counts_equal_brute_force(spark):
         true = [count for (a, b), count in collisions.items() if similarity("jaccard", bags[a], bags[b]) >= 0.4]
         assert (row.n_true, row.n_found) == (len(true), sum(map(bool, true)))
         assert row.n_collisions == sum(collisions.values())
-
-
-def test_keys_grow_with_the_corpus_while_recall_holds():
-    assert shape_for(100_000, 0.4, 50, 2) == (50, 2)
-    shapes = [shape_for(10**power, 0.4, 50, 2) for power in (6, 7, 9)]
-    assert [key_length for _, key_length in shapes] == [3, 4, 5]
-    assert all(0.99 <= 1 - (1 - 0.4**key_length) ** n_tables < 0.995 for n_tables, key_length in shapes)

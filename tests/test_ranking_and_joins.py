@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kinsift.operators import joins
 from kinsift.operators.counting import count_items
 from kinsift.operators.ranking import number_rows, running_total, sorted_slices, top_rows_per_group
-from tests.support import grouped, plan_of, rows
+from tests.support import assert_same_rows, grouped, plan_of, rows
 
 
 def skewed(spark, n_rows):
@@ -33,6 +33,22 @@ def test_running_total_carries_over_slices(spark):
     assert [row.total for row in totals] == list(accumulate(row.score for row in totals))
 
 
+def test_running_totals_start_afresh_in_each_group(spark, any_size):
+    totals = sorted(rows(running_total(skewed(spark, 300), ["id"], "score", "total", ["key"])))
+    for own in grouped(totals, "key").values():
+        assert [row.total for row in own] == list(accumulate(row.score for row in own))
+
+
+def test_a_lookup_without_a_broadcast_spreads_a_common_key_and_nulls(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "TILE_ROWS", 16)
+    words = spark.range(2_000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 10 = 1 THEN id END AS key")
+    table = spark.range(1_000).selectExpr("id AS key", "-id AS value")
+    joined = rows(joins.lookup_join(words, table, "key", 1_000, "left").withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:3] for row in joined], rows(words.join(table, "key", "left")))
+    assert max(Counter(row.task for row in joined).values()) < 0.36 * len(joined)
+
+
 def test_groups_are_trimmed_before_the_shuffle(spark):
     assert "Partial" in plan_of(top_rows_per_group(skewed(spark, 10), ["key"], ["id"], 3))
 

@@ -6,15 +6,17 @@ from unittest.mock import Mock
 import pytest
 
 from kinsift.__main__ import build_parser, main
-from kinsift.jobs import all_jobs, table_jobs
+from kinsift.jobs import all_jobs
+from kinsift.plans.corpus import CorpusParams
 from kinsift.storage import output_folder, save_table, shared_folder
+from kinsift.versions import Versions
 from tests.support import rows
 
 
 def test_every_job_has_a_command():
     parser = build_parser()
     for name in all_jobs():
-        required = [] if name in table_jobs() or name.startswith("load_") else ["--saved", "earlier"]
+        required = ["--saved", "earlier"] if "_saved_" in name else []
         assert parser.parse_args([name, "in", "out", *required]).job == name
     assert "post_jaccard_search" in parser.format_help()
 
@@ -50,3 +52,14 @@ def test_only_a_table_is_ever_replaced(spark, tmp_path):
         with pytest.raises(FileExistsError):
             save_table(spark.range(1), str(path))
     assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_a_version_counts_once_published_and_only_this_runs_own_are_removed(spark, tmp_path):
+    (tmp_path / "version-000001").mkdir()
+    versions = Versions(spark, str(tmp_path))
+    versions.publish(first := versions.begin(), CorpusParams(seed=1))
+    second = versions.begin()
+    assert versions.open(CorpusParams) == (first, CorpusParams(seed=1))
+    versions.publish(second, CorpusParams(seed=2))
+    assert versions.open(CorpusParams) == (second, CorpusParams(seed=2))
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["version-000001", "version-000003"]

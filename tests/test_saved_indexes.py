@@ -4,10 +4,10 @@ import pytest
 
 from kinsift.plans import saved_indexes
 from kinsift.plans.post_minhash import post_weighted_minhash_index
-from kinsift.plans.post_text import keyword_cosine_ranking
+from kinsift.plans.post_text import keyword_cosine_ranking, post_text_search
 from kinsift.plans.vectors import vector_angular_index, vector_graph_search
 from kinsift.streaming.posts import stream_saved_post_matching
-from tests.odd_rows import TABLES
+from tests.odd_rows import POST_TEXTS, TABLES
 from tests.support import assert_same_rows, rows, write_source
 
 
@@ -31,6 +31,14 @@ def test_keywords_are_answered_without_the_posts(spark, odd_source, tmp_path):
     assert_same_rows(rows(saved_indexes.search_saved_keywords(spark, source, str(tmp_path / "saved"))), expected)
 
 
+def test_further_texts_are_answered_without_rebuilding(spark, odd_source, tmp_path):
+    post_text_search(spark, odd_source, str(tmp_path), searches=[])
+    files = sorted(tmp_path.rglob("*"))
+    found = rows(saved_indexes.search_saved_texts(spark, odd_source, str(tmp_path), ["THREE two?", "the", "", "three"]))
+    assert sorted(found) == [(1, 19, 2, 1, POST_TEXTS[8]), (4, 19, 1, 1, POST_TEXTS[8])]
+    assert sorted(tmp_path.rglob("*")) == files
+
+
 @pytest.mark.parametrize("build", [vector_angular_index, vector_graph_search])
 def test_a_saved_vector_is_found_again(spark, odd_source, tmp_path, build):
     build(spark, odd_source, str(tmp_path / "saved"))

@@ -21,8 +21,8 @@ from kinsift.plans.files_sql import LIST_ENTRIES
 from kinsift.plans.players_sql import LOADED_PLAYERS
 from kinsift.sources.catalog import read_table
 from kinsift.streaming import visits as streams
-from tests.odd_rows import LARGEST, SMALLEST
-from tests.support import assert_same_rows, grouped, rows, sql, utc
+from tests.odd_rows import LARGEST, PLAYER_LINES, SMALLEST
+from tests.support import assert_same_rows, grouped, rows, sql, utc, write_source
 
 JOBS = (
     streams.stream_moment_estimates,
@@ -224,6 +224,13 @@ def test_name_collisions_equal_brute_force(result, source):
     assert_same_rows([row[:6] for row in result(players.player_name_collisions)], expected)
 
 
+def test_names_that_overflow_a_fractional_base_are_reported_instead_of_colliding(spark, tmp_path):
+    names = ["Ana", "a" * 9_000, "b" * 9_000]
+    lines = [(number, "roster.csv", PLAYER_LINES[1].replace("A. Ana", name)) for number, name in enumerate(names, 1)]
+    report = rows(players.player_name_collisions(spark, write_source(tmp_path, player_lines=lines)))
+    assert {(row.n_keys, row.collisions, row.n_overflowing) for row in report} == {(1, 0, 2)}
+
+
 def test_drawing_every_position_gives_the_exact_moments(spark):
     stream = spark.range(100).selectExpr("id AS seq", "id * id % 10 AS key")
     estimates = estimate_moments(draw_positions(stream, 100), 100)

@@ -13,6 +13,7 @@ from kinsift.plans.vectors import vector_exact_neighbors
 from kinsift.sources import vector_files
 from kinsift.sources.catalog import SCHEMAS, read_table
 from kinsift.sources.csv_files import write_indexed_csv
+from kinsift.sources.events import NOT_AN_OBJECT, parse_actions, parse_messages
 from kinsift.sources.sinks import CallbackSink
 from tests import odd_rows
 from tests.support import assert_same_rows, rows, sql
@@ -184,3 +185,18 @@ def test_raw_vector_files_are_searched_and_their_broken_records_set_aside(spark,
     nearest = vector_exact_neighbors(spark, source, str(tmp_path / "out"), width=2)
     assert sorted(rows(nearest)) == [(0, 0, 5.0, 2), (0, 2, 1.0, 1)]
     assert saved(spark, tmp_path / "out/unusable") == [(1, "not 2 values", "base_vectors")]
+
+
+@pytest.mark.parametrize(
+    ("parse", "column", "field"), [(parse_actions, "line", "action"), (parse_messages, "payload", "text")]
+)
+def test_no_line_can_pass_for_the_parsers_own_closing_item(spark, parse, column, field):
+    # The lines are made up to imitate the item that the parser appends.
+    expected = {
+        '{"time":1711324993,"FIELD":"B","_closing":"x"}': ("B", None),
+        '{"_closing":{"a":[1],"a":2},"FIELD":"C"}': ("C", None),
+        '{"time":1711324993,"FIELD":"A"},{"_closing":true}]} junk': (None, NOT_AN_OBJECT),
+        '{"FIELD":"A"},{"_closing":"' + "0" * 64 + '"}]}': (None, NOT_AN_OBJECT),
+    }
+    lines = spark.createDataFrame([(line.replace("FIELD", field),) for line in expected], [column])
+    assert rows(parse(lines).select(field, "reason")) == list(expected.values())

@@ -2,6 +2,7 @@
 
 import json
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -14,10 +15,10 @@ from kinsift.operators.distinct_sketch import DistinctSketch
 from kinsift.plans.visitors import visitor_daily_distinct
 from kinsift.streaming import actions, feed, feed_sql, visits
 from kinsift.streaming.runner import Pace
-from kinsift.streaming.tables import AppendTable, SnapshotTable, UpsertTable
+from kinsift.streaming.tables import AppendTable, CompactingTable, SnapshotTable, UpsertTable
 from kinsift.streaming.topics import FolderTopic, KafkaTopic, open_topic
 from tests import odd_rows
-from tests.support import assert_same_rows, rows, sql, write_rows
+from tests.support import assert_same_rows, rows, sql, utc, write_rows
 
 STREAMS = {name: job for name, job in table_jobs().items() if name.startswith("stream_")}
 
@@ -77,10 +78,66 @@ def test_jobs_continue_with_the_files_that_arrived_since_their_last_run(run_all,
         assert_same_rows(outcomes[continued[job]].result().rows, at_once.result().rows)
 
 
-def test_stored_sketches_are_not_continued_under_other_hashes(spark, odd_source, tmp_path):
-    visitor_daily_distinct(spark, odd_source, str(tmp_path), n_loads=1)
-    with pytest.raises(ValueError, match="seed=2021"):
-        visitor_daily_distinct(spark, odd_source, str(tmp_path), DistinctSketch(seed=1))
+def visit_rows(numbers):
+    return [(seq, utc(2024, 3, 25), seq % 7, f"/{seq % 5}") for seq in numbers]
+
+
+def test_stored_state_is_not_continued_under_other_settings(run_all, odd_source, tmp_path):
+    other_settings = {
+        visitor_daily_distinct: {"sketch": DistinctSketch(seed=1)},
+        visits.stream_visit_sample: {"seed": 1},
+        visits.stream_moment_estimates: {"n_draws": 60},
+        visits.stream_url_filter_growth: {"n_hashes": 3},
+        visits.stream_frequent_urls: {"summary": visits.FrequentParams(5)},
+    }
+    first = [partial(job, output=str(tmp_path / job.__name__), pace=Pace(99)) for job in other_settings]
+    assert all(future.result().rows for future in run_all(first, odd_source).values())
+    again = [partial(job, **settings) for job, settings in zip(first, other_settings.values())]
+    assert all("was begun with" in str(future.exception()) for future in run_all(again, odd_source).values())
+
+
+def test_a_late_file_of_earlier_visits_is_merged_or_refused(spark, tmp_path):
+    jobs = (visitor_daily_distinct, visits.stream_moment_estimates)
+    daily, moments = (partial(job, spark, str(tmp_path), str(tmp_path / job.__name__)) for job in jobs)
+    (tmp_path / "visits.parquet").mkdir()
+    write_rows(tmp_path / "visits.parquet/a.parquet", "visits", visit_rows(range(100, 200)))
+    assert daily().first().n_visits == moments().first().n_visits == 100
+    write_rows(tmp_path / "visits.parquet/b.parquet", "visits", visit_rows(range(100)))
+    assert daily().first().n_visits == 200
+    with pytest.raises(ValueError, match="up to seq 199"):
+        moments()
+
+
+def test_a_single_file_may_grow_but_not_lose_rows(spark, tmp_path):
+    def run(numbers):
+        write_rows(tmp_path / "visits.parquet", "visits", visit_rows(numbers))
+        return visits.stream_distinct_visitors(spark, str(tmp_path), str(tmp_path / "out")).first().n_visits
+
+    assert [run(range(100)), run([*range(200), 5])] == [100, 201]
+    with pytest.raises(ValueError, match="changed or removed"):
+        run(range(1, 300))
+
+
+def test_an_ordered_replay_follows_files_per_batch(spark, tmp_path):
+    (tmp_path / "visits.parquet").mkdir()
+    for number in range(4):
+        write_rows(tmp_path / f"visits.parquet/{number}.parquet", "visits", visit_rows(range(number, 40, 4)))
+    for files_per_batch, n_batches in ((1, 4), (4, 1)):
+        output = str(tmp_path / f"out{files_per_batch}")
+        assert visits.stream_moment_estimates(spark, str(tmp_path), output, Pace(files_per_batch)).count() == 40
+        assert visits.moments_table(spark, output).next_batch_id() == n_batches
+
+
+@pytest.mark.parametrize("n_counters", [8, 1_000])
+def test_frequent_urls_keep_their_bounds_in_a_fixed_number_of_counters(spark, source, tmp_path, n_counters):
+    counts = Counter(row.url for row in sql(source, "SELECT url FROM visits WHERE url IS NOT NULL"))
+    summary, slack = visits.FrequentParams(n_counters), counts.total() / n_counters
+    found = rows(visits.stream_frequent_urls(spark, source, str(tmp_path), summary=summary).orderBy("rank"))
+    assert {url for url, n in counts.items() if n >= 2 * slack} <= {row.url for row in found}
+    assert all(max(slack, counts[row.url] - slack) <= row.estimate <= counts[row.url] for row in found)
+    assert [row[2:] for row in found] == [(counts.total(), rank + 1) for rank in range(len(found))]
+    assert found == sorted(found, key=lambda row: (-row.estimate, row.url))
+    assert all(spark.read.parquet(str(slot)).count() <= n_counters for slot in (tmp_path / "url_counters").iterdir())
 
 
 def test_moment_estimates_refuse_visits_out_of_order(spark, tmp_path):
@@ -148,6 +205,15 @@ def test_upserts_survive_replays_and_reuse_a_fixed_number_of_folders(spark, tmp_
     assert len(list(tmp_path.iterdir())) == 4
 
 
+def test_appended_batches_are_merged_into_few_folders_and_survive_replays(spark, tmp_path):
+    table = CompactingTable(spark, str(tmp_path), "id bigint", fan_in=2)
+    for batch in (0, 1, 2, 2, 3, 4, 4, 5, 6, 7, 8, 9, 10):
+        table.write(spark.range(batch, batch + 1), batch)
+        assert sorted(row.id for row in rows(table.read())) == list(range(batch + 1))
+    assert len(list(tmp_path.glob("slot-*"))) == 4
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 4
+
+
 def test_snapshots_do_not_pile_up(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
     for batch in range(5):

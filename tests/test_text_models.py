@@ -86,6 +86,15 @@ def test_tagger_reads_ambiguous_and_unknown_words_from_their_sentence(spark, tmp
     ]
 
 
+def test_tagger_has_no_dominant_task_when_nothing_is_broadcast(spark, sample_source, monkeypatch):
+    expected = rows(post_context_lemmas(spark, sample_source))
+    monkeypatch.setattr("kinsift.operators.joins.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("kinsift.operators.joins.TILE_ROWS", 100)
+    tagged = rows(post_context_lemmas(spark, sample_source).selectExpr("*", "spark_partition_id() AS task"))
+    assert sorted(row[:-1] for row in tagged) == sorted(expected)
+    assert max(Counter(row.task for row in tagged).values()) < 0.3 * len(tagged)
+
+
 def test_tagger_recovers_the_class_of_words_held_out_of_the_lexicon(spark, sample_source, tmp_path):
     lexicon = sql(sample_source, "SELECT * FROM lexicon ORDER BY md5(word)")
     hidden, posts = lexicon[: len(lexicon) // 10], sql(sample_source, "SELECT * FROM posts")

@@ -1,5 +1,7 @@
 """The vector indexes, graphs and their reports, against brute force in NumPy."""
 
+import os
+import re
 from dataclasses import dataclass
 from statistics import fmean
 
@@ -7,13 +9,15 @@ import numpy as np
 import pytest
 
 from kinsift.functions.vectors import VectorHash
-from kinsift.operators import graph_index, neighbor_graph, vector_index
+from kinsift.operators import clustered_table, neighbor_graph
 from kinsift.operators.exact_search import nearest_vectors
 from kinsift.operators.graph_index import GraphIndex, GraphParams
-from kinsift.operators.vector_index import VectorIndex, fit_cell_width
+from kinsift.operators.vector_index import VectorIndex, WidthFit, fit_cell_width
 from kinsift.plans import vector_quality, vectors
 from kinsift.plans.vectors_sql import USABLE_BASE, USABLE_QUERIES
-from tests.support import assert_same_rows, grouped, rows, sql
+from kinsift.sources.vector_files import write_vector_files
+from tests.conftest import lower_limits
+from tests.support import assert_same_rows, grouped, plan_of, rows, sql
 
 SEARCHES = {
     "euclidean": vectors.vector_euclidean_search,
@@ -211,7 +215,7 @@ def test_neighbor_graph_of_any_size_with_many_copies(spark, any_size, n_points):
 
 
 @pytest.mark.parametrize("overlap", [(), (1, 1)])
-def test_tiny_or_random_cells_still_give_every_point_its_links(spark, monkeypatch, overlap):
+def test_tiny_cells_still_give_every_point_its_links(spark, monkeypatch, overlap):
     monkeypatch.setattr(neighbor_graph, "MAX_CELL_POINTS", 30)
     monkeypatch.setattr(neighbor_graph, "TARGET_CELL_POINTS", 5)
     monkeypatch.setattr(neighbor_graph, "OVERLAP", overlap)
@@ -220,8 +224,7 @@ def test_tiny_or_random_cells_still_give_every_point_its_links(spark, monkeypatc
     assert share_of_right_links(links, Points.of(points), 16) >= 0.8
 
 
-def test_walks_descend_through_layers_and_fewer_links_equal_a_sparser_graph(spark, any_size, monkeypatch, tmp_path):
-    monkeypatch.setattr(graph_index, "ENTRY_POINTS", 16)
+def test_walks_descend_through_layers_and_fewer_links_equal_a_sparser_graph(spark, any_size, tmp_path):
     points, asked = clustered(4, 1200), clustered(5, 60)[20:]
     GraphIndex.build(table_of(spark, points), str(tmp_path / "dense"), GraphParams(n_links=12))
     sparse = GraphIndex.build(table_of(spark, points[::-1]), str(tmp_path / "sparse"), GraphParams(n_links=6))
@@ -252,10 +255,79 @@ def test_reopened_index_takes_inserts_and_retrieves_exactly_the_bucket_mates(spa
     assert sorted([row.query_id, row.id] for row in rows(index.top(table_of(spark, asked), 90))) == mates
 
 
-def test_near_copies_in_the_base_do_not_make_fresh_queries_miss(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(vector_index, "SAMPLE_VECTORS", 100)
+def test_near_copies_in_the_base_do_not_make_fresh_queries_miss(spark, tmp_path):
     points, asked = clustered(9, 1500)[500:], clustered(10, 300)[100:]
     shaken = [(10 * number + copy, [vec[0] + copy / 128, *vec[1:]]) for number, vec in points for copy in range(10)]
-    index = VectorIndex.build(table_of(spark, shaken), str(tmp_path), VectorHash("euclidean", 10, 4))
+    keys, fit = VectorHash("euclidean", 10, 4), WidthFit(least_sample=100)
+    index = VectorIndex.build(table_of(spark, shaken), str(tmp_path), keys, fit=fit)
     found = rows(index.nearest(table_of(spark, asked)).withColumnRenamed("id", "vec_id"))
     assert accuracy_of(found, Points.of(asked), Points.of(shaken), "euclidean") >= 0.8
+
+
+def test_few_queries_shuffle_no_vector_and_get_the_rows_of_the_join(spark, monkeypatch, tmp_path):
+    index = VectorIndex.build(table_of(spark, clustered(11, 600)), str(tmp_path), VectorHash("angular", 4, 12))
+    asked = table_of(spark, clustered(11, 600)[190:230])
+
+    def search():
+        return [index.nearest(asked), index.top(asked, 3), index.reach_by_setting(asked, [2, 4], [8, 12])]
+
+    scanned = search()
+    assert re.findall(r"Join|Exchange \w+\(\w+", plan_of(scanned[0])) == ["Exchange hashpartitioning(query_id"]
+    assert max(row.n_candidates for row in rows(scanned[0])) > 200
+    lower_limits(monkeypatch)
+    for joined, expected in zip(search(), scanned):
+        assert_same_rows(rows(joined), rows(expected))
+
+
+def test_a_callers_own_family_and_distance(spark, any_size, tmp_path):
+    class Grid:
+        def keys_of(self, vectors):
+            return vectors[:, :2] // 10
+
+    points = [(1, [1.0, 50.0]), (2, [55.0, 3.0]), (3, [20.0, 20.0]), (4, [1.0, 50.0])]
+    VectorIndex.build(table_of(spark, points), str(tmp_path), Grid())
+    index, asked = VectorIndex.open(spark, str(tmp_path), Grid()), table_of(spark, [(0, [5.0, 5.0])])
+    found = index.matches(asked, lambda a, b: np.abs(a - b).max(axis=1))
+    assert sorted(rows(found)) == [(0, 1, 45.0), (0, 2, 50.0), (0, 4, 45.0)]
+
+
+def test_graphs_keep_their_bounds_on_over_ten_thousand_vectors_and_hops_read_little(spark, monkeypatch, tmp_path):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    base, queries = Points.of(sql(source, USABLE_BASE)), Points.of(sql(source, USABLE_QUERIES))
+    assert len(base.place) > 10_000
+    links = grouped(rows(vectors.vector_neighbor_graph(spark, source)), "vec_id")
+    assert links.keys() == base.place.keys()
+    assert all(len({row.neighbor_id for row in own}) == 16 for own in links.values())
+    sampled = Points.of((number, base.values[base.place[number]].tolist()) for number in sorted(links)[::40])
+    reach = dict(zip(sampled.place, np.sort(sampled.distances(base))[:, 16]))
+    assert fmean(row.distance <= reach[number] + 1e-9 for number in reach for row in links[number]) >= 0.8
+
+    monkeypatch.setattr(clustered_table, "PART_ROWS", 6_000)
+    found = rows(vectors.vector_graph_search(spark, source, str(tmp_path)))
+    assert accuracy_of(found, queries, base, "euclidean") >= 0.7
+    assert fmean(row.n_candidates for row in found) <= len(base.place) / 4
+
+    read, n_read = clustered_table.ClusteredTable.read, []
+
+    def counted_read(table, parts):
+        n_read.append(read(table, parts).count())
+        return read(table, parts)
+
+    monkeypatch.setattr(clustered_table.ClusteredTable, "read", counted_read)
+    GraphIndex.open(spark, str(tmp_path / "graph")).nearest(table_of(spark, [(0, queries.values[0].tolist())]))
+    assert sum(n_read) < len(base.place) / 2
+
+
+def test_searches_are_judged_by_the_loaded_truth_even_where_that_is_wrong(spark, tmp_path):
+    points = clustered(12, 60)[20:]
+    files = {
+        "base": (table_of(spark, points), "fvecs"),
+        "queries": (table_of(spark, points[:3]), "fvecs"),
+        "truth": (spark.createDataFrame([(0, [0, 5, 6]), (1, [5, 6, 1]), (2, [5, 6, 7])], ["id", "vec"]), "ivecs"),
+    }
+    for name, (table, suffix) in files.items():
+        write_vector_files(table, "id", "vec", str(tmp_path / name), suffix)
+    for n_top, hits in ((1, [True, False, False]), (3, [True, True, False])):
+        judged = vector_quality.benchmark_vector_files(spark, str(tmp_path), width=8, n_top=n_top, methods=["angular"])
+        expected = [("angular", n, n, 0.0, rank, hits[n], fmean(hits)) for n, rank in enumerate([1, 3, None])]
+        assert_same_rows(rows(judged), expected)

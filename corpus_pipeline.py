@@ -27,7 +27,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones, keeping the number of tokens. A null source is one like any other."""
+    """Thin out large sources and repeat small ones, keeping the number of tokens. Null is a source like any other."""
     return resample_sources(spread(docs))
 
 

@@ -46,7 +46,7 @@ class ByteBpe:
         self._decoder = per_worker(spark, Decoder, dict(ranks))
 
     def encode(self, text: Column | str, packed: bool = False) -> Column:
-        """A text's ids as an array or, if `packed`, as little-endian 32-bit integers. Null and empty texts have none."""
+        """A text's ids as an array or, if `packed`, as little-endian 32-bit integers. A null text has none."""
         return map_chunks(text, partial(_encode, self._encoder, packed), "binary" if packed else "array<int>")
 
     def decode(self, ids: Column | str) -> Column:

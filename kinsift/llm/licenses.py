@@ -30,7 +30,7 @@ _SENTENCE_END = (
 def scan_licenses(docs: DataFrame, rules: LicenseRules | None = None) -> DataFrame:
     """Add what each whole `text` says about its licence.
 
-    * `license_sentences`: its sentences about licensing, as `number` from 0, `identifier` and `text`. One that matches
+    * `license_sentences`: its sentences about licensing, as `number` from 0, `text` and `identifier`. One that matches
       no known sentence is `unknown`; it breaks any rule it interrupts, since it may be an added condition.
     * `findings`: each stretch that a rule matches, as `license`, `first_sentence` and `last_sentence`.
     * `licenses`: the distinct licences found, in the order of the text.
@@ -55,7 +55,7 @@ def _license_sentences(text: Column, rules: LicenseRules) -> Column:
     def identified(sentence: Column) -> Column:
         patterns = [(identifier, f" (?:{pattern}) ") for identifier, pattern in rules.sentences.items()]
         identifier = let(_normalised(sentence["text"], rules), lambda words: _first_match(words, patterns))
-        return F.struct(sentence["number"].alias("number"), identifier.alias("identifier"), sentence["text"].alias("text"))
+        return sentence.withField("identifier", identifier)
 
     parts = F.filter(F.split(text, _SENTENCE_END), lambda part: part.rlike(r"\p{L}"))
     numbered = F.transform(parts, lambda part, number: F.struct(number.alias("number"), F.trim(part).alias("text")))

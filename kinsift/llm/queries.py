@@ -41,7 +41,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def in_fold(fold: int, n_folds: int) -> Column:
-    """Whether the CRC-32 of `doc_id` as text leaves this remainder. A null id is in every fold, so never learnt from."""
+    """Whether the CRC-32 of `doc_id` as text leaves this remainder. A null id is in every fold."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == fold, F.lit(True))
 
 

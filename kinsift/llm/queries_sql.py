@@ -4,7 +4,8 @@ _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 COPY_GROUPS = rf"""
 WITH RECURSIVE split AS (
-    SELECT doc_id, regexp_extract_all(translate(text, '{_ASCII_UPPER}', '{_ASCII_UPPER.lower()}'), '[^\x20\x09-\x0D]+') AS words
+    SELECT doc_id, translate(text, '{_ASCII_UPPER}', '{_ASCII_UPPER.lower()}') AS lowered,
+           regexp_extract_all(lowered, '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ),
 shingles AS (
@@ -32,7 +33,9 @@ WITH vectors AS (
     WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 )
 SELECT query.vec_id AS query_id,
-       (row_number() OVER (PARTITION BY query.vec_id ORDER BY list_dot_product(query.vec, base.vec) DESC, base.vec_id))::INT AS rank,
+       (row_number() OVER (
+           PARTITION BY query.vec_id ORDER BY list_dot_product(query.vec, base.vec) DESC, base.vec_id
+       ))::INT AS rank,
        base.vec_id, list_dot_product(query.vec, base.vec)::BIGINT AS score
 FROM vectors query JOIN vectors base ON query.vec_id != base.vec_id
 WHERE query.vec_id % 50 = 0 QUALIFY rank <= 5

@@ -128,7 +128,8 @@ class _Encoder:
 
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Encode words as lines of a few texts, which costs far less than a call for each."""
-        texts = [b"\n".join((*some, b"")).decode(errors="replace") for some in itertools.batched(words, _WORDS_PER_TEXT)]
+        groups = itertools.batched(words, _WORDS_PER_TEXT)
+        texts = (b"\n".join((*some, b"")).decode(errors="replace") for some in groups)
         encoded = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
         ids = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32)
         is_break = ids == self._tokenizer.token_to_id("\n")
@@ -136,7 +137,11 @@ class _Encoder:
 
 
 def _write_files(
-    encoder: Callable[[], _Encoder], folder: str, id_type: str, params: TokenFileParams, batches: Iterator[pa.RecordBatch]
+    encoder: Callable[[], _Encoder],
+    folder: str,
+    id_type: str,
+    params: TokenFileParams,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Write one task's documents, and yield their rows of the index."""
     file_system, location = arrow_location(folder)

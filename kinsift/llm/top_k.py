@@ -84,7 +84,7 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, params: TopKParams = Top
         .groupBy("task", "cell")
         for side in (blocks, shards)
     )
-    found = blocks.cogroup(shards).applyInArrow(partial(_search, params), f"query_id bigint, vec_id bigint, gain {kind}")
+    found = blocks.cogroup(shards).applyInArrow(partial(_search, params), f"query_id long, vec_id long, gain {kind}")
     ranked = top_rows_per_group(found, ["query_id"], [F.desc("gain"), "vec_id"], params.k)
     score = F.col("gain") if params.metric == "inner_product" else F.abs("gain")
     return ranked.select("query_id", "rank", "vec_id", score.alias("score"))

@@ -44,7 +44,8 @@ def test_any_texts_are_encoded_as_by_the_library(encoders, texts):
 @pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\S+\s*|\s+"])
 def test_another_vocabulary_and_pattern(pattern):
     ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    assert encoded(Encoder(ranks, pattern), ODD_TEXTS) == library(ranks, pattern).encode_ordinary_batch([text or "" for text in ODD_TEXTS])
+    expected = library(ranks, pattern).encode_ordinary_batch([text or "" for text in ODD_TEXTS])
+    assert encoded(Encoder(ranks, pattern), ODD_TEXTS) == expected
 
 
 @pytest.mark.parametrize("seed", range(10))

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from kinsift.llm.fingerprints import CHARACTER, OrderMinHash, likeness, to_hex
-from kinsift.llm.queries import document_fingerprints
+from kinsift.llm.queries import document_fingerprints, read_documents
 from tests.llm.corpus import ODD_DOCS, ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import plan_of, rows
 
@@ -87,6 +87,7 @@ def test_the_end_of_a_very_long_text_counts(spark):
 
 
 def test_equal_documents_share_a_fingerprint(spark, sample_source):
-    joined = document_fingerprints(spark, sample_source).join(spark.read.parquet(f"{sample_source}/documents.parquet"), "doc_id")
-    n_texts, n_both, n_prints = joined.agg(*(F.count_distinct(*by) for by in (["text"], ["text", "fingerprint"], ["fingerprint"]))).first()
+    joined = document_fingerprints(spark, sample_source).join(read_documents(spark, sample_source), "doc_id")
+    counts = F.count_distinct("text"), F.count_distinct("text", "fingerprint"), F.count_distinct("fingerprint")
+    n_texts, n_both, n_prints = joined.agg(*counts).first()
     assert n_texts == n_both and n_prints > 0.95 * n_texts

@@ -97,7 +97,8 @@ def test_combinations_of_frequent_tokens_meet_far_fewer_sets_than_single_ones():
     chance = random.Random(1)
     universe = [chance.getrandbits(64) for _ in range(2_000)]
     sets = [set(chance.sample(universe, 40)) for _ in range(1_000)]
-    single, paired = (Counter(key for own in keys_of(sets, JoinParams(5, 80, limits)) for key in own) for limits in ((), (1,)))
+    keyed = (keys_of(sets, JoinParams(class_limits=limits)) for limits in ((), (1,)))
+    single, paired = (Counter(key for own in keys for key in own) for keys in keyed)
     assert 5 * sum(n * (n - 1) for n in paired.values()) < sum(n * (n - 1) for n in single.values())
 
 

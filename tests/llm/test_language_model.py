@@ -29,7 +29,8 @@ def trained(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("model"))
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(language_model, "TOKENS_PER_REPLICA", 25_000)
-        LanguageModel.train(with_clashing_columns(documents(spark, TRAINING), "word"), path, MaxEntParams(table_bits=14))
+        docs = with_clashing_columns(documents(spark, TRAINING), "word")
+        LanguageModel.train(docs, path, MaxEntParams(table_bits=14))
     return path
 
 

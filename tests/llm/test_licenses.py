@@ -74,7 +74,7 @@ def test_notices_are_recognised_by_their_sentences_in_order(scanned, text):
 
 def test_findings_point_to_their_sentences(scanned):
     row = scanned["\n".join(BSD)]
-    clauses = ["copyright", "all-rights-reserved", "bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement", "no-warranty"]
+    clauses = "copyright all-rights-reserved bsd-grant bsd-source bsd-binary bsd-endorsement no-warranty".split()
     assert [(one["number"], one["identifier"]) for one in row.license_sentences] == list(enumerate(clauses))
     assert row.findings == [{"license": "BSD-3-Clause", "first_sentence": 0, "last_sentence": 6}]
 
@@ -86,6 +86,8 @@ def test_odd_rows_have_no_findings_and_need_neither_python_nor_a_shuffle(spark):
 
 
 def test_a_caller_can_bring_rules(spark):
-    rules = LicenseRules(["share"], [("colour", "color")], {"a": "share the color", "b": "share alike"}, [("Own", "a b?")])
+    sentences = {"a": "share the color", "b": "share alike"}
+    rules = LicenseRules(["share"], [("colour", "color")], sentences, [("Own", "a b?")])
     table = documents(spark, [(1, "Share the colour! Thanks. Share alike.", None)])
-    assert rows(scan_licenses(table, rules))[0].findings == [{"license": "Own", "first_sentence": 0, "last_sentence": 2}]
+    (row,) = rows(scan_licenses(table, rules))
+    assert row.findings == [{"license": "Own", "first_sentence": 0, "last_sentence": 2}]

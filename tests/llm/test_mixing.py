@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, grouped, rows
 
 TOTALS = np.array([90_000.0, 9_000, 500, 500])
 SIZES = SourceSizes(TOTALS[:3], np.array([1.0, 1, 2]))
-DOCS = [(number, "w " * (number % 19), "web" if number % 10 else "books" if number % 100 else None) for number in range(3_000)]
+DOCS = [(n, "w " * (n % 19), "web" if n % 10 else "books" if n % 100 else None) for n in range(3_000)]
 
 
 def weights_for(params):
@@ -49,7 +49,7 @@ def test_the_stream_and_each_block_hold_the_sources_in_proportion(spark, any_siz
     for _, text, source in DOCS:
         corpus[source] += len(words_of(text)) + 1
     weights, blocks = {row.source: row.weight for row in draws}, grouped(draws, "block")
-    exponents = [math.log(weights[source] / weights["web"], corpus[source] / corpus["web"]) for source in ("books", None)]
+    exponents = [math.log(weights[name] / weights["web"], corpus[name] / corpus["web"]) for name in ("books", None)]
     assert sum(weights.values()) == pytest.approx(1) and exponents[0] == pytest.approx(exponents[1])
     quotas = {source: weight * corpus.total() for source, weight in weights.items()}
     assert tokens_by_source(draws) == pytest.approx(quotas, abs=19)

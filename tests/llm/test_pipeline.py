@@ -17,10 +17,11 @@ LABELS = [(doc[0], 1) for doc in CLEAN[::2] + ODD_DOCS] + [(doc[0], 0) for doc i
 
 
 def run(spark, folder, docs, labels):
-    with_clashing_columns(documents(spark, docs), "score", "n_tokens", "epoch").write.parquet(f"{folder}/documents.parquet")
+    table = with_clashing_columns(documents(spark, docs), "score", "n_tokens", "epoch")
+    table.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
     corpus_pipeline.run(spark, str(folder), f"{folder}/out")
-    return [spark.read.parquet(f"{folder}/{name}") for name in ("documents.parquet", *(f"out/{name}" for name, _ in corpus_pipeline.STAGES))]
+    return [table, *(spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES)]
 
 
 @pytest.fixture(scope="module")

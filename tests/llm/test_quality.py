@@ -5,7 +5,14 @@ import pyarrow as pa
 import pytest
 
 from kinsift.llm import quality
-from kinsift.llm.quality import SubwordClassifier, SubwordParams, bounded_sample, fit_quality_model, keep_quality, score_quality
+from kinsift.llm.quality import (
+    SubwordClassifier,
+    SubwordParams,
+    bounded_sample,
+    fit_quality_model,
+    keep_quality,
+    score_quality,
+)
 from tests.llm.corpus import ODD_DOCS, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows
 
@@ -46,7 +53,8 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, model):
 
 def test_the_end_of_a_very_long_text_counts(spark, model):
     texts = [prose(1, 5_000), f"{prose(1, 5_000)} {prose(2, 30_000).upper()}"]
-    assert [row.predicted for row in rows(score_quality(documents(spark, [(0, text, None) for text in texts]), model))] == [1, 0]
+    scored = score_quality(documents(spark, [(0, text, None) for text in texts]), model)
+    assert [row.predicted for row in rows(scored)] == [1, 0]
 
 
 def test_unseen_words_are_classed_by_their_character_ngrams(spark):

@@ -25,7 +25,10 @@ QUERIES = (
     queries.document_mixture,
     queries.embedding_neighbors,
 )
-SQL = {queries.document_copy_groups: queries_sql.COPY_GROUPS, queries.embedding_neighbors: queries_sql.EMBEDDING_NEIGHBORS}
+SQL = {
+    queries.document_copy_groups: queries_sql.COPY_GROUPS,
+    queries.embedding_neighbors: queries_sql.EMBEDDING_NEIGHBORS,
+}
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +81,8 @@ def test_quality_is_predicted_for_held_out_documents(result, docs):
     scored = result(queries.document_quality)
     assert [row[:2] for row in scored] == [(doc.doc_id, zlib.crc32(b"%d" % doc.doc_id) % 4 == 2) for doc in docs]
     for label, least in ((0, 0.8), (1, 0.97)):
-        assert fmean(row.predicted == label for row, doc in zip(scored, docs) if row.held_out and doc.quality == label) >= least
+        judged = [row for row, doc in zip(scored, docs) if row.held_out and doc.quality == label]
+        assert fmean(row.predicted == label for row in judged) >= least
 
 
 def test_licence_lines_are_found_and_nothing_else(result, docs):
@@ -91,7 +95,8 @@ def test_licence_lines_are_found_and_nothing_else(result, docs):
 
 def test_shards_hold_every_document_once(result, docs):
     written = result(queries.document_shards)
-    assert [row[:3] for row in written] == [(doc.doc_id, len(text) + 1, zlib.crc32(text)) for doc in docs for text in [doc.text.encode()]]
+    expected = [(doc.doc_id, len(doc.text.encode()) + 1, zlib.crc32(doc.text.encode())) for doc in docs]
+    assert [row[:3] for row in written] == expected
     assert_even_and_gapless(written, 16)
 
 
@@ -103,6 +108,7 @@ def test_the_mixture_is_as_long_as_the_corpus_and_more_even(result, docs):
 
 def test_empty_tables_give_no_rows(spark, run_all, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    for name, schema in {"labels": "doc_id bigint, quality int", "embeddings": "vec_id bigint, embedding array<float>"}.items():
+    schemas = {"labels": "doc_id bigint, quality int", "embeddings": "vec_id bigint, embedding array<float>"}
+    for name, schema in schemas.items():
         spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert [future.result().rows for future in run_all(QUERIES, str(tmp_path)).values()] == [[]] * len(QUERIES)

@@ -30,7 +30,8 @@ def test_odd_rows_are_all_kept_in_even_shards(spark, n_shards):
     shuffled = shuffle_into_shards(table, n_shards, bucket_bytes=50_000)
     found = rows(shuffled)
     assert shuffled.columns == [*table.drop("shard", "slot").columns, "shard", "slot"]
-    assert_same_rows([(*row[:3], row.start, *row.tags) for row in found], [(*doc, "extra", ("k", doc[0])) for doc in ODD_DOCS])
+    expected = [(*doc, "extra", ("k", doc[0])) for doc in ODD_DOCS]
+    assert_same_rows([(*row[:3], row.start, *row.tags) for row in found], expected)
     assert_even_and_gapless(found, n_shards)
     assert not re.search("Python|Arrow", plan_of(shuffled))
 
@@ -62,6 +63,7 @@ def test_rows_that_differ_only_in_where_their_nulls_are_stay_apart(spark):
 def test_files_hold_their_shard_in_order(spark, tmp_path):
     assert write_shards(spark.range(500), str(tmp_path), 2, bucket_bytes=8_000).count() == 500
     files = sorted((tmp_path / "shard=1").glob("*.parquet"))
-    assert len(files) > 1 and [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == [*range(250)]
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert len(files) > 1 and slots == list(range(250))
     with pytest.raises(FileExistsError):
         write_shards(spark.range(5), str(tmp_path), 2)

@@ -11,23 +11,26 @@ from kinsift.llm import top_k
 from kinsift.llm.top_k import TopKParams, exact_top_k, segment_statistics
 from tests.support import assert_same_rows, rows
 
-ODD_VECTORS = [(None, [1, 2]), (900, None), (901, [1, None]), (902, []), (903, [7] * 30), (903, [7] * 30), (904, [0] * 21)]
+ODD_VECTORS = [(None, [1, 2]), (900, None), (901, [1, None]), (902, []), *[(903, [7] * 30)] * 2, (904, [0] * 21)]
 
 
 def clustered(n_points, width=21):
     """Whole-numbered points around a few centres; the first third are copies of one point."""
     chance = np.random.default_rng(0)
-    values = chance.integers(-99, 99, (8, width))[chance.integers(0, 8, n_points)] + chance.integers(-9, 9, (n_points, width))
+    centres = chance.integers(-99, 99, (8, width))
+    values = centres[chance.integers(0, 8, n_points)] + chance.integers(-9, 9, (n_points, width))
     values[: n_points // 3] = values[0]
     return list(zip(chance.permutation(n_points).tolist(), values.tolist()))
 
 
 def brute_force(queries, base, params):
     def usable(table):
-        return [(n, vec) for n, vec in table if None not in (n, vec) and all(x is not None and math.isfinite(x) for x in vec)]
+        filled = ((n, vec) for n, vec in table if None not in (n, vec) and None not in vec)
+        return [(n, vec) for n, vec in filled if all(map(math.isfinite, vec))]
 
     for query, own in usable(queries):
-        pairs = [(n, list(zip_longest(own, vec, fillvalue=0))) for n, vec in usable(base) if n != query or not params.exclude_own]
+        others = ((n, vec) for n, vec in usable(base) if n != query or not params.exclude_own)
+        pairs = [(n, list(zip_longest(own, vec, fillvalue=0))) for n, vec in others]
         if params.metric == "euclidean":
             best = sorted((sum((x - y) ** 2 for x, y in values), n) for n, values in pairs)
         else:
@@ -36,7 +39,8 @@ def brute_force(queries, base, params):
 
 
 def search(spark, queries, base, params=TopKParams(), kind="bigint"):
-    tables = (spark.createDataFrame(side, f"{name} bigint, vec array<{kind}>") for side, name in ((queries, "query_id"), (base, "vec_id")))
+    sides = {"query_id": queries, "vec_id": base}
+    tables = (spark.createDataFrame(side, f"{name} bigint, vec array<{kind}>") for name, side in sides.items())
     return rows(exact_top_k(*(table.selectExpr("*", "1 AS id", "2 AS cell", "3 AS score") for table in tables), params))
 
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kinsift.functions.arrays import flatten, owners_of
@@ -30,7 +30,8 @@ BLOCK_TOKENS = 2**20
 _SCREENED_BELOW = np.uint64(2**64 // 3)
 _TEXT_BYTES_PER_SCREENED = 16
 _SIGHTING = np.dtype([("token", "<u4"), ("text", "<i8")])
-_TALLY = np.dtype([("token", "<u8"), ("count", "<u4")])
+_TALLY = np.dtype([("hash", "<u8"), ("count", "<u4")])
+_TALLIES = "range int, tallies binary"
 _SEVERAL_TEXTS = 0
 
 
@@ -68,7 +69,7 @@ def distinct_texts(docs: DataFrame, n_bytes: int, params: JoinParams) -> tuple[D
     n_own = F.coalesce(F.when(F.size("texts") == 1, F.col("n_own")), F.lit(0))
     texts = known.select(F.explode("texts").alias("text"), n_own.alias("n_own")).withColumn("key", content_key("text"))
     with shuffle_files_released(docs.sparkSession):
-        sets = texts.mapInArrow(partial(_open_sets, params), "key binary, size bigint, block bigint, tokens array<long>")
+        sets = texts.mapInArrow(partial(_open_sets, params), "key binary, size long, block long, tokens array<long>")
         stored, totals = materialize_measured(
             sets.withColumn("node", F.monotonically_increasing_id()), n_tokens=F.sum(F.size("tokens"))
         )
@@ -78,15 +79,14 @@ def distinct_texts(docs: DataFrame, n_bytes: int, params: JoinParams) -> tuple[D
 def shared_frequencies(sets: DataFrame, n_tokens: int) -> DataFrame:
     """For each `block`, rows of packed `tallies`: in how many of all sets its tokens occur, where that is over 1."""
     n_ranges = task_count(sets.sparkSession, n_tokens, BLOCK_TOKENS)
-    asked = sets.select("block", "tokens").mapInArrow(partial(_tally, n_ranges), "range int, tallies binary, block bigint")
-    by_range = asked.repartitionById(n_ranges, "range").groupBy("range")
-    return by_range.applyInArrow(_sum_tallies, "block bigint, tallies binary")
+    asked = sets.select("block", "tokens").mapInArrow(partial(_tally, n_ranges), f"{_TALLIES}, block bigint")
+    return _by_range(asked, n_ranges).applyInArrow(_sum_tallies, "block bigint, tallies binary")
 
 
 def look_up_frequencies(tokens: np.ndarray, answers: pa.Table) -> np.ndarray:
     """The frequency of each of a block's tokens, from its rows of `shared_frequencies`."""
     tallies = _unpack(answers["tallies"], _TALLY)[0]
-    places = pc.index_in(tokens, pa.array(np.ascontiguousarray(tallies["token"]))).fill_null(-1).to_numpy()
+    places = pc.index_in(tokens, pa.array(np.ascontiguousarray(tallies["hash"]))).fill_null(-1).to_numpy()
     return np.append(tallies["count"], 1)[places]
 
 
@@ -97,9 +97,12 @@ def _own_shingles(docs: DataFrame, n_bytes: int, params: JoinParams) -> DataFram
     """
     n_ranges = task_count(docs.sparkSession, n_bytes / _TEXT_BYTES_PER_SCREENED, 2 * BLOCK_TOKENS)
     seen = docs.select("text_hash", "text").mapInArrow(partial(_sight, params, n_ranges), "range int, sightings binary")
-    by_range = seen.repartitionById(n_ranges, "range").groupBy("range")
-    counted = by_range.applyInArrow(_count_own, "text_hash bigint, n_own bigint")
-    return counted.groupBy("text_hash").agg(F.sum("n_own").alias("n_own"))
+    counted = _by_range(seen, n_ranges).applyInArrow(lambda rows: _count_own(n_ranges, rows), _TALLIES)
+    return _by_range(counted, n_ranges).applyInArrow(_sum_own, "text_hash bigint, n_own bigint")
+
+
+def _by_range(packed: DataFrame, n_ranges: int) -> GroupedData:
+    return packed.repartitionById(n_ranges, "range").groupBy("range")
 
 
 def _sight(params: JoinParams, n_ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,10 +115,18 @@ def _sight(params: JoinParams, n_ranges: int, batches: Iterator[pa.RecordBatch])
         yield pa.record_batch(_pack(sightings, tokens * np.uint64(3), n_ranges), ["range", "sightings"])
 
 
-def _count_own(rows: pa.Table) -> pa.Table:
+def _count_own(n_ranges: int, rows: pa.Table) -> pa.Table:
+    """Count each text's own tokens in one range of tokens, and pack the counts by ranges of texts."""
     sightings = _unpack(rows["sightings"], _SIGHTING)[0]
     texts = _sole_texts(sightings["token"], sightings["text"])[1]
-    return pa.table(list(np.unique(texts[texts != _SEVERAL_TEXTS], return_counts=True)), ["text_hash", "n_own"])
+    texts, counts = np.unique(texts[texts != _SEVERAL_TEXTS].view(np.uint64), return_counts=True)
+    return pa.table(_pack(np.rec.fromarrays([texts, counts], dtype=_TALLY), texts, n_ranges), ["range", "tallies"])
+
+
+def _sum_own(rows: pa.Table) -> pa.Table:
+    tallies = _unpack(rows["tallies"], _TALLY)[0]
+    texts, numbers = np.unique(tallies["hash"], return_inverse=True)
+    return pa.table({"text_hash": texts.view(np.int64), "n_own": np.bincount(numbers, tallies["count"]).astype(int)})
 
 
 def _sole_texts(tokens: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,15 +159,16 @@ def _tally(n_ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         for sets in (batch[first:end] for first, end in zip(firsts, [*firsts[1:], len(batch)])):
             tokens, counts = np.unique(flatten(sets["tokens"])[0].view(np.uint64), return_counts=True)
             numbers, packed = _pack(np.rec.fromarrays([tokens, counts], dtype=_TALLY), tokens, n_ranges)
-            yield pa.record_batch({"range": numbers, "tallies": packed, "block": pa.repeat(sets["block"][0], len(packed))})
+            blocks = pa.repeat(sets["block"][0], len(packed))
+            yield pa.record_batch({"range": numbers, "tallies": packed, "block": blocks})
 
 
 def _sum_tallies(rows: pa.Table) -> pa.Table:
     tallies, bounds = _unpack(rows["tallies"], _TALLY)
-    distinct = np.unique(tallies["token"], return_inverse=True)[1]
+    distinct = np.unique(tallies["hash"], return_inverse=True)[1]
     totals = np.minimum(np.bincount(distinct, tallies["count"]), 2**32 - 1)[distinct]
     shared = np.flatnonzero(totals > 1)
-    answers = np.rec.fromarrays([tallies["token"][shared], totals[shared]], dtype=_TALLY)
+    answers = np.rec.fromarrays([tallies["hash"][shared], totals[shared]], dtype=_TALLY)
     return pa.table({"block": rows["block"], "tallies": as_binary(answers, np.searchsorted(shared, bounds))})
 
 

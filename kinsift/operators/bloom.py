@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.functions.hashing import DEFAULT_SEED, seeded_bucket, seeded_hash
-from kinsift.operators.joins import broadcast_if_small
+from kinsift.operators.joins import broadcast_if_small, lookup_join
 from kinsift.storage import load_params, save_params, save_table
 
 BLOCK_WORDS = 16
@@ -48,10 +48,15 @@ class BloomParams:
     def test_bits(self, rows: DataFrame, key: str, blocks: DataFrame) -> DataFrame:
         """Add `passes` to a table or stream: whether all bits of its key are set. A null key never passes."""
         stored = blocks.select(F.col("block").alias("_block"), F.col("words").alias("_words"))
-        stored = broadcast_if_small(stored, math.ceil(self.n_bits / BLOCK_BITS))
+        placed, n_blocks = self._with_block(rows, key), math.ceil(self.n_bits / BLOCK_BITS)
+        if rows.isStreaming:
+            # A stream's common keys cannot be counted beforehand, but its batches are bounded.
+            looked_up = placed.join(broadcast_if_small(stored, n_blocks), "_block", "left")
+        else:
+            looked_up = lookup_join(placed, stored, "_block", n_blocks, "left")
         is_set = [F.getbit(F.get("_words", F.shiftright(bit, 6)), bit % 64) == 1 for bit in self._bits()]
         passes = reduce(operator.and_, [F.col(key).isNotNull(), F.col("_words").isNotNull(), *is_set])
-        return self._with_block(rows, key).join(stored, "_block", "left").select(*rows.columns, passes.alias("passes"))
+        return looked_up.select(*rows.columns, passes.alias("passes"))
 
     def _with_block(self, rows: DataFrame, key: str) -> DataFrame:
         """A block is chosen through a uniform bit, so a shorter last block gets fewer keys."""

@@ -21,7 +21,7 @@ from kinsift.functions.vectors import lengths, roughly_nearest_rows
 from kinsift.operators.joins import broadcast_if_small, bucket_join
 from kinsift.operators.ranking import top_rows_per_group
 from kinsift.session import task_count
-from kinsift.storage import materialize, materialize_measured
+from kinsift.storage import materialize, materialize_columns, materialize_measured
 
 # A cell is split while it has more than the first number of points, into cells of about the second.
 MAX_CELL_POINTS = 4_096
@@ -50,8 +50,9 @@ def neighbor_graph(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Data
     are compared, since nobody needs more of them as neighbours. The others share the links of the last of those.
     """
     is_last = F.col("copy_no") == k + 1
-    points, totals = materialize_measured(first_copies(vectors, k + 1), n_last=F.count_if(is_last))
-    links = near_links(points.select(F.lit(0).alias("layer"), "id", "vec"), k, seed).select("id", "links")
+    compared = first_copies(vectors, k + 1).withColumn("layer", F.lit(0))
+    points, totals = materialize_measured(compared, n_last=F.count_if(is_last))
+    links = near_links(points.select("layer", "id", "vec"), k, seed).select("id", "links")
     if totals["n_last"]:
         links = materialize(links)
         shared = links.join(points.where(is_last), "id").select("vec_key", F.col("id").alias("last_id"), "links")
@@ -110,7 +111,7 @@ def _carve(points: DataFrame, least_points: int, seed: int) -> tuple[DataFrame,
         n_tasks = task_count(points.sparkSession, totals["n_points"], _POINTS_PER_TASK)
         split = _follow_leaders(sized.where(F.col("size").isNotNull()), overlap, least_points, seed, n_tasks)
         moved = split.withColumn("cell", F.xxhash64("cell", "leader")).select(*points.columns)
-        points = materialize(sized.where(F.col("size").isNull()).select(*points.columns).union(moved))
+        points = materialize_columns(sized.where(F.col("size").isNull()).select(*points.columns).union(moved))
 
 
 def _follow_leaders(crowded: DataFrame, overlap: int, least_points: int, seed: int, n_tasks: int) -> DataFrame:

@@ -8,7 +8,7 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from kinsift.jobs import Job, all_jobs, run_job
 from kinsift.session import get_session
@@ -16,11 +16,11 @@ from kinsift.session import get_session
 _LOCATIONS = ("spark", "source", "output")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of its parameters and each field of its settings."""
     parser = argparse.ArgumentParser(prog="kinsift", description="Similarity search and stream summaries on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, function in all_jobs().items():
+    for name, function in jobs.items():
         about = inspect.getdoc(function)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("source", help="the folder that holds the input tables")
@@ -36,19 +36,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    given = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the job that the arguments name, among the given `jobs` or else the library's own."""
+    jobs = jobs or all_jobs()
+    given = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("kinsift").setLevel(logging.INFO)
     options = {}
-    for option, (kind, default) in _parameters(all_jobs()[given["job"]]).items():
+    for option, (kind, default) in _parameters(jobs[given["job"]]).items():
         if dataclasses.is_dataclass(default):
             options[option] = kind(**{field.name: given[field.name] for field in dataclasses.fields(kind)})
         else:
             options[option] = given[option]
     spark = get_session(f"kinsift {given['job']}")
-    result = run_job(spark, given["job"], given["source"], given["output"], **options)
+    result = run_job(spark, jobs[given["job"]], given["source"], given["output"], **options)
     if given["show"]:
         result.show(given["show"])
 

@@ -47,9 +47,8 @@ def table_jobs() -> dict[str, Job]:
     }
 
 
-def run_job(spark: SparkSession, name: str, source: str, output: str, **options: object) -> DataFrame:
+def run_job(spark: SparkSession, function: Job, source: str, output: str, **options: object) -> DataFrame:
     """Run a job and save its rows as `output/result`. Indexes, models and quarantines go beside them."""
-    function = all_jobs()[name]
     if "output" in inspect.signature(function).parameters:
         options["output"] = output
     return save_table(function(spark, source, **options), f"{output.rstrip('/')}/result")

@@ -14,7 +14,7 @@ from tests.support import rows
 
 
 def test_every_job_has_a_command():
-    parser = build_parser()
+    parser = build_parser(all_jobs())
     for name in all_jobs():
         required = ["--saved", "earlier"] if "_saved_" in name else []
         assert parser.parse_args([name, "in", "out", *required]).job == name

@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinsift.functions.arrays import flatten, owners_of
@@ -65,17 +65,47 @@ def drop_near_copies(docs: DataFrame, params: JoinParams = JoinParams()) -> Data
     return restore(firsts.join(kept, "kept", "left_semi"), docs).union(docs.where(~has_words))
 
 
-def _group_texts(docs: DataFrame, params: JoinParams) -> tuple[DataFrame, DataFrame]:
-    """Each row's `doc_id` with the `key` of its text, and each key's `size`, `first_id`, `n_docs` and `component`."""
+def near_copy_links(docs: DataFrame, params: JoinParams = JoinParams()) -> tuple[DataFrame, DataFrame]:
+    """Every link between two different texts as `text_a`, `text_b` and `jaccard`, and each `doc_id`'s `text_id`.
+
+    A text goes by the least id among its copies. Rows are treated as in `near_copy_groups`, which is the one to use
+    where the groups are enough: their links can be as many as their members squared.
+    """
+    members, texts, n_tokens = _texts_of(docs, params)
+    sets = texts.where(F.size("tokens") > 0)
+    postings = _shared_postings(sets, n_tokens, params).select("key", "node", "size", "reach")
+    pairs = _meet(postings, postings, F.col("other.node") < F.col("node"), params)
+    named = materialize(texts.where("size > 0").select("key", "node").join(_copies(members), "key"))
+    links = _verify(pairs, sets, n_tokens, params)
+    for side in "ab":
+        links = links.join(named.selectExpr(f"node AS {side}", f"first_id AS id_{side}"), side)
+    return (
+        links.selectExpr("array_sort(array(id_a, id_b)) AS ids", "jaccard").selectExpr(
+            "ids[0] AS text_a", "ids[1] AS text_b", "jaccard"
+        ),
+        members.join(named, "key", "left").select("doc_id", F.coalesce("first_id", "doc_id").alias("text_id")),
+    )
+
+
+def _texts_of(docs: DataFrame, params: JoinParams) -> tuple[DataFrame, DataFrame, int]:
+    """Each row's `doc_id` with the `key` of its text, and what `distinct_texts` gives."""
     docs = docs.select("doc_id", or_empty("text").alias("text"))
     members, totals = materialize_measured(
         docs.select("doc_id", content_key("text").alias("key"), F.octet_length("text").alias("length")),
         n_bytes=F.sum("length"),
     )
-    texts, n_tokens = shingles.distinct_texts(docs, totals["n_bytes"], params)
+    return members, *shingles.distinct_texts(docs, totals["n_bytes"], params)
+
+
+def _copies(members: DataFrame) -> DataFrame:
+    return members.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_docs"))
+
+
+def _group_texts(docs: DataFrame, params: JoinParams) -> tuple[DataFrame, DataFrame]:
+    """Each row's `doc_id` with the `key` of its text, and each key's `size`, `first_id`, `n_docs` and `component`."""
+    members, texts, n_tokens = _texts_of(docs, params)
     components = _link_sets(texts.where(F.size("tokens") > 0), n_tokens, params)
-    copies = members.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_docs"))
-    labelled = texts.select("key", "size", "node").join(components, "node", "left").join(copies, "key")
+    labelled = texts.select("key", "size", "node").join(components, "node", "left").join(_copies(members), "key")
     return members, materialize(labelled.withColumn("component", F.coalesce("component", "node")))
 
 
@@ -84,11 +114,11 @@ def _link_sets(sets: DataFrame, n_tokens: int, params: JoinParams) -> DataFrame:
     postings = _shared_postings(sets, n_tokens, params)
     may_link = params.is_link(F.least("reach", "hub_reach"), F.col("size"), F.col("hub_size"))
     spokes = postings.where(may_link & (F.col("node") != F.col("hub"))).select("hub", "node", "hub_size", "size")
-    components = connected_components(_verify(spokes, sets, n_tokens, params))
+    components = connected_components(_verify(spokes, sets, n_tokens, params).drop("jaccard"))
 
     labelled = postings.select("key", "node", "size", "reach", "hub").join(components, "node", "left")
     remaining = _pairs_across_components(labelled.withColumn("component", F.coalesce("component", "node")), params)
-    return connected_components(components.union(_verify(remaining, sets, n_tokens, params)))
+    return connected_components(components.union(_verify(remaining, sets, n_tokens, params).drop("jaccard")))
 
 
 def _shared_postings(sets: DataFrame, n_tokens: int, params: JoinParams) -> DataFrame:
@@ -135,17 +165,20 @@ def _pairs_across_components(postings: DataFrame, params: JoinParams) -> DataFra
         F.coalesce(of_hub, F.min("component")).alias("main"), (F.min("component") != F.max("component")).alias("mixed")
     )
     unsettled = materialize(postings.join(materialize(keys.where("mixed")), "key").where("node != hub"))
-    strays = unsettled.where("component != main").select("key", F.struct("*").alias("stray"))
-    strays, n_strays = materialize_counted(strays)
-    stray = F.col("stray")
-    is_new = (F.col("component") == F.col("main")) | (F.col("component") < stray["component"])
-    may_link = params.is_link(F.least("reach", stray["reach"]), F.col("size"), stray["size"])
-    met = bucket_join(unsettled, strays, "key", n_strays).where(is_new & may_link)
-    return met.select(stray["node"], "node", stray["size"], "size")
+    is_new = (F.col("component") == F.col("main")) | (F.col("component") < F.col("other.component"))
+    return _meet(unsettled, unsettled.where("component != main"), is_new, params)
+
+
+def _meet(postings: DataFrame, others: DataFrame, is_wanted: Column, params: JoinParams) -> DataFrame:
+    """The wanted pairs of a posting and an `other` one of its key that may link, as two nodes and their sizes."""
+    others, n_others = materialize_counted(others.select("key", F.struct("*").alias("other")))
+    may_link = params.is_link(F.least("reach", "other.reach"), F.col("size"), F.col("other.size"))
+    met = bucket_join(postings, others, "key", n_others).where(is_wanted & may_link)
+    return met.select("other.node", "node", "other.size", "size")
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, n_tokens: int, params: JoinParams) -> DataFrame:
-    """Those of the pairs, given as two nodes and their sizes, whose sets link.
+    """`a`, `b` and `jaccard` of those of the pairs, given as two nodes and their sizes, whose sets link.
 
     Pairs fall into the cells of a grid with a bounded share of the sets along each side. A set travels once to a
     cell however many pairs it has there, and a hub's pairs are spread over a whole row of cells.
@@ -163,7 +196,7 @@ def _verify(pairs: DataFrame, sets: DataFrame, n_tokens: int, params: JoinParams
         rows.repartitionById(n_tasks, "task").groupBy("task")
         for rows in (pairs.select(task.alias("task"), "a", "b"), needs.join(sets.select("node", "tokens"), "node"))
     )
-    return cells.cogroup(needed).applyInArrow(partial(_verify_cell, params), "a bigint, b bigint")
+    return cells.cogroup(needed).applyInArrow(partial(_verify_cell, params), "a bigint, b bigint, jaccard double")
 
 
 def _verify_cell(params: JoinParams, pairs: pa.Table, sets: pa.Table) -> pa.Table:
@@ -179,4 +212,5 @@ def _verify_cell(params: JoinParams, pairs: pa.Table, sets: pa.Table) -> pa.Tabl
         hits = is_marked.take(numbered.take(ranges(bounds[others], sizes[others])))
         overlaps[first:end] = np.add.reduceat(hits, bounds_of(sizes[others])[:-1])
         is_marked[own] = 0
-    return pairs.select(["a", "b"]).filter(params.is_link(overlaps, sizes[a], sizes[b]))
+    scored = pa.table({"a": pairs["a"], "b": pairs["b"], "jaccard": overlaps / (sizes[a] + sizes[b] - overlaps)})
+    return scored.filter(params.is_link(overlaps, sizes[a], sizes[b]))

@@ -21,8 +21,8 @@ from kinsift.llm.batches import bounds_of, mix, ranges, run_starts
 
 Counts = TypeVar("Counts", np.ndarray, Column)
 
-# The fewest tokens that a group contributes to a prefix, on average. Larger groups give shorter prefixes but more keys.
-_GROUP_TOKENS = 3
+# What a group loses of the largest sets of a level, on average. Larger groups give shorter prefixes but more keys.
+_GROUP_TOKENS = 8
 
 
 @dataclass(frozen=True)
@@ -67,9 +67,8 @@ def prefix_keys(
     own_levels, lowest_levels = np.frexp(sizes)[1].astype(np.int64), np.frexp(needed)[1]
     for drop in range((own_levels - lowest_levels).max(initial=-1) + 1):
         levels = np.maximum(own_levels - drop, 1)
-        n_groups = _group_counts(params, 2 ** (levels - 1))[owners]
-        widths = np.where(n_groups > 0, classes, 1)
-        groups = (tokens % np.maximum(n_groups, 1).astype(np.uint64)).astype(np.int64)
+        n_groups, widest = (per_set[owners] for per_set in _grouping(params, 2 ** (levels - 1)))
+        widths, groups = np.minimum(classes, widest), (tokens % n_groups.astype(np.uint64)).astype(np.int64)
         group_keys = (owners * (len(params.class_limits) + 2) + widths) * (n_groups.max(initial=0) + 1) + groups
         by_group = np.argsort(group_keys, kind="stable")
         n_earlier = ranges(0, np.diff(run_starts(group_keys[by_group]), append=len(tokens)))
@@ -84,14 +83,20 @@ def prefix_keys(
         for width in np.unique(widths):
             lasts = np.flatnonzero(completes_keys & (widths[by_group] == width))
             sources, keys = _combinations(tokens[by_group], lasts, n_earlier[lasts], width)
-            yield owners[by_group[sources]], keys, reach[by_group[sources]]
+            numbers = owners[by_group[sources]]
+            # A combination may recur at another level with another reach, and must not be taken for this one.
+            yield numbers, keys + levels[numbers].astype(np.uint64) * (width > 1), reach[by_group[sources]]
 
 
-def _group_counts(params: JoinParams, least_size: np.ndarray) -> np.ndarray:
-    """The groups per class for sets from this size on, or 0 if they are too small to combine tokens at all."""
-    n_classes, needed = len(params.class_limits) + 1, params.least_overlap(least_size)
-    never_lost = max(n_classes * (n_classes - 1) // 2, 1)
-    return np.minimum(np.maximum((least_size - needed) // _GROUP_TOKENS, 1), (needed - 1) // never_lost)
+def _grouping(params: JoinParams, least_size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The groups per class at the level that begins with this size, and the most tokens that a key may combine.
+
+    The tokens that groups never count as lost must stay fewer than those that a pair has to share.
+    """
+    most_lost = 2 * least_size * (100 - params.percent) // params.percent
+    n_groups = np.maximum(most_lost // _GROUP_TOKENS, 1)
+    never_lost_per_group = np.cumsum(np.arange(len(params.class_limits) + 1))
+    return n_groups, np.searchsorted(never_lost_per_group, (params.least_overlap(least_size) - 1) // n_groups, "right")
 
 
 def _combinations(

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from kinsift.llm import batches, components, shingles
-from kinsift.llm.jaccard_join import drop_near_copies, near_copy_groups
+from kinsift.llm.jaccard_join import drop_near_copies, near_copy_groups, near_copy_links
 from kinsift.llm.prefixes import JoinParams, prefix_keys
 from tests.conftest import lower_limits
 from tests.llm.corpus import ODD_DOCS, ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
@@ -75,7 +75,7 @@ def keys_of(sets, params):
     keys = [{} for _ in sets]
     for found in prefix_keys(params, tokens, frequencies, lengths, sizes):
         for number, key, reach in zip(*found):
-            keys[number][key] = max(reach, keys[number].get(key, 0))
+            assert keys[number].setdefault(key, reach) == reach
     return keys
 
 
@@ -114,6 +114,16 @@ def test_groups_equal_brute_force_however_the_work_is_cut(spark, monkeypatch):
             assert_same_rows(found, brute_force(docs, params))
 
 
+def test_every_link_between_different_texts_is_listed_once(spark):
+    docs = [doc for doc in hard_docs() if doc not in ODD_DOCS[len(ODD_TEXTS) :]]
+    firsts = {text or "": doc_id for doc_id, text, _ in sorted(docs, reverse=True)}
+    sets = sorted((doc_id, shingle_set(text)) for text, doc_id in firsts.items() if words_of(text))
+    scored = ((a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(sets, 2))
+    links, members = near_copy_links(documents(spark, docs))
+    assert_same_rows(rows(links), [link for link in scored if link[2] >= 0.8])
+    assert_same_rows(rows(members), [(doc_id, firsts[text] if words_of(text) else doc_id) for doc_id, text, _ in docs])
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     docs = hard_docs()
     table = with_clashing_columns(documents(spark, docs), "kept")

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from kinsift.__main__ import main
 from kinsift.llm import queries, queries_sql
+from kinsift.llm.__main__ import JOBS
 from tests.llm.corpus import documents, words_of
 from tests.llm.test_byte_bpe import RANKS, library
 from tests.llm.test_sharding import assert_even_and_gapless
@@ -112,3 +114,9 @@ def test_empty_tables_give_no_rows(spark, run_all, tmp_path):
     for name, schema in schemas.items():
         spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert [future.result().rows for future in run_all(QUERIES, str(tmp_path)).values()] == [[]] * len(QUERIES)
+
+
+def test_the_command_line_passes_options_on_and_saves_the_result(spark, sample_source, tmp_path, monkeypatch):
+    monkeypatch.setattr("kinsift.__main__.get_session", lambda name: spark)
+    main(["embedding_neighbors", sample_source, str(tmp_path), "--k", "2", "--segment-lengths", "8", "2"], JOBS)
+    assert {row.rank for row in spark.read.parquet(str(tmp_path / "result")).collect()} == {1, 2}

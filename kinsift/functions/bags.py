@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kinsift.functions.arrays import flatten, owners_of, ranges_of, runs_of
+from kinsift.functions.arrays import flatten, owners_of, ranges, runs_of
 from kinsift.functions.hashing import content_key
 
 BAG_TYPE = "struct<elements: array<int>, counts: array<int>, weights: array<double>>"
@@ -93,7 +93,7 @@ class Measure:
         spread_out, shared, lengths = np.zeros(len(distinct)), np.zeros(len(rows)), np.diff(right.bounds)[columns]
         for pairs in runs_of(rows):
             own = slice(*left.bounds[rows[pairs.start] :][:2])
-            others = ranges_of(right.bounds[columns[pairs]], lengths[pairs])
+            others = ranges(right.bounds[columns[pairs]], lengths[pairs])
             spread_out[left_slots[own]] = left.values[own]
             overlaps = self.overlap(spread_out[right_slots[others]], right.values[others])
             n_pairs = pairs.stop - pairs.start

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift import storage
-from kinsift.functions.arrays import ranges_of, to_matrix
+from kinsift.functions.arrays import ranges, to_matrix
 from kinsift.functions.hashing import DEFAULT_SEED, seeded_bucket, seeded_uniform
 from kinsift.functions.vectors import lengths
 from kinsift.operators.clustered_table import ClusteredTable, part_count
@@ -213,7 +213,7 @@ def _walk_within_cell(guests: pa.Table, nodes: pa.Table) -> pa.Table:
         return np.where(ids.take(rows, mode="clip") == wanted, rows, len(ids))
 
     def links_of(rows: np.ndarray, n_links: int) -> np.ndarray:
-        places = ranges_of(bounds[rows], bounds[rows + 1] - bounds[rows])
+        places = ranges(bounds[rows], bounds[rows + 1] - bounds[rows])
         return places[ranks[places] <= n_links]
 
     targets, ranks = rows_of(links.field("id").to_numpy()), links.field("rank").to_numpy()

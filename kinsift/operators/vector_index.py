@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinsift.functions.arrays import flatten, ranges_of, to_lists, to_matrix
+from kinsift.functions.arrays import flatten, ranges, to_lists, to_matrix
 from kinsift.functions.hashing import seeded_uniform
 from kinsift.functions.vectors import (
     HashFamily,
@@ -247,7 +247,7 @@ def _scan(queries: pa.Table, metric: Metric, mask: int, batches: Iterator[pa.Rec
         are_mates = np.zeros((len(stored), len(queries)), bool)
         for order, probed, filed in zip(orders, probes, keys.T & mask):
             starts, ends = probed.searchsorted(filed), probed.searchsorted(filed, "right")
-            are_mates[np.repeat(np.arange(len(stored)), ends - starts), order[ranges_of(starts, ends - starts)]] = True
+            are_mates[np.repeat(np.arange(len(stored)), ends - starts), order[ranges(starts, ends - starts)]] = True
         pairs = np.argwhere(are_mates)
         for rows, askers in map(np.transpose, _pieces(pairs, _MEASURED_PAIRS)):
             columns = {"query_id": query_ids[askers], "ids": stored["ids"].take(rows)}

@@ -32,7 +32,7 @@ from kinsift.llm.batches import (
     run_sums,
 )
 from kinsift.llm.training import load_weights, mixing_step, save_weights
-from kinsift.storage import load_params, materialize_counted, save_params
+from kinsift.storage import load_params, materialize_counted, save_params, shuffle_files_released
 
 # A replica takes at least so many gradient steps in a pass, so that a few examples are learnt as well as many.
 _LEAST_STEPS = 1_500
@@ -83,7 +83,8 @@ class SubwordClassifier:
             n_repeats = math.ceil(_LEAST_STEPS * n_replicas / n_examples)
             learn = partial(_descend, params, params.learning_rate * (1 - number / params.n_passes), n_repeats)
             drawn = sample.withColumn("draw", seeded_hash(params.seed + number + 1, "text", "label"))
-            weights = mixing_step(drawn, n_replicas, weights, learn)
+            with shuffle_files_released(examples.sparkSession):
+                weights = mixing_step(drawn, n_replicas, weights, learn)
         return cls(examples.sparkSession, params, weights)
 
     def probabilities(self, text: Column | str) -> Column:
@@ -183,7 +184,8 @@ class _Features:
         gram_bounds = bounds_of(n_grams.sum(axis=1))
         own = np.insert(grams, gram_bounds[1:], mix(hashes[firsts] + GOLDEN))
         buckets, pairs = ((hashed % np.uint64(params.n_buckets)).view(np.int64) for hashed in (own, differences))
-        return cls(buckets, np.append(gram_bounds + np.arange(len(gram_bounds)), len(own)), numbers, pairs, words.bounds)
+        bounds = np.append(gram_bounds + np.arange(len(gram_bounds)), len(own))
+        return cls(buckets, bounds, numbers, pairs, words.bounds)
 
     def averages(self, vectors: np.ndarray) -> np.ndarray:
         """For each text, the mean of its features' rows of `vectors`."""

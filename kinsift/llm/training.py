@@ -36,6 +36,7 @@ def mixing_step(examples: DataFrame, n_replicas: int, weights: np.ndarray, learn
             yield pa.record_batch({"slice": numbers, "n": np.full(len(changes), n_examples), "changes": changes})
 
     def average(replicas: pa.Table) -> pa.Table:
+        replicas = replicas.sort_by("changes")
         changes = _floats(replicas["changes"]).reshape(len(replicas), -1)
         mean = np.average(changes, 0, replicas["n"].to_numpy()).astype(np.float32)
         return pa.table({"slice": replicas["slice"][:1], "changes": [mean.tobytes()]})

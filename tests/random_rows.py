@@ -30,7 +30,7 @@ def _numbered(n_rows, make):
 
 
 def _message():
-    fields = {"created_at": "2024-03-25T10:15:00Z", "text": _text(30)}
+    fields = {"created_at": "2024-03-25T10:15:00Z", "text": _text(30), "quoted": {"text": _text(4)}}
     return odd_rows.VISITS[0][1], _damaged(json.dumps(fields, ensure_ascii=False))
 
 

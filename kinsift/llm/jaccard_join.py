@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinsift.functions.arrays import flatten, owners_of
+from kinsift.functions.arrays import flatten, owners_of, ranges
 from kinsift.functions.hashing import content_key, seeded_bucket
 from kinsift.llm import shingles
-from kinsift.llm.batches import bounds_of, mix, ranges, run_starts, run_sums
+from kinsift.llm.batches import bounds_of, mix, run_starts, run_sums
 from kinsift.llm.components import connected_components
 from kinsift.llm.expressions import WORD, or_empty
 from kinsift.llm.prefixes import JoinParams, prefix_keys
@@ -124,8 +124,9 @@ def _link_sets(sets: DataFrame, n_tokens: int, params: JoinParams) -> DataFrame:
 def _shared_postings(sets: DataFrame, n_tokens: int, params: JoinParams) -> DataFrame:
     """The postings that could lead to a link, each with the `hub`, `hub_size` and `hub_reach` of its key."""
     n_tasks = task_count(sets.sparkSession, n_tokens, shingles.BLOCK_TOKENS)
+    task = (F.col("block") % n_tasks).cast("int")
     blocks, answers = (
-        side.repartition(n_tasks, "block").groupBy("block")
+        side.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "block")
         for side in (sets.drop("key"), shingles.shared_frequencies(sets, n_tokens))
     )
     postings = materialize_columns(blocks.cogroup(answers).applyInArrow(partial(_index_block, params), _POSTINGS))

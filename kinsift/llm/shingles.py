@@ -33,6 +33,8 @@ _SIGHTING = np.dtype([("token", "<u4"), ("text", "<i8")])
 _TALLY = np.dtype([("hash", "<u8"), ("count", "<u4")])
 _TALLIES = "range int, tallies binary"
 _SEVERAL_TEXTS = 0
+# A prime above any number of tasks, so that blocks' numbers are unique and fall evenly on any number of remainders.
+_BLOCK_STRIDE = 2**31 - 1
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +149,7 @@ def _open_sets(params: JoinParams, batches: Iterator[pa.RecordBatch]) -> Iterato
         sizes = np.diff(bounds)
         is_open = sizes - texts["n_own"].to_numpy() >= params.least_overlap(sizes)
         kept = bounds_of(sizes * is_open)
-        blocks = (TaskContext.get().partitionId() << 32) + (n_stored + kept[:-1]) // BLOCK_TOKENS
+        blocks = (n_stored + kept[:-1]) // BLOCK_TOKENS * _BLOCK_STRIDE + TaskContext.get().partitionId()
         n_stored += kept[-1]
         stored = as_lists(tokens[np.repeat(is_open, sizes)].view(np.int64), kept)
         yield pa.record_batch({"key": texts["key"], "size": sizes, "block": blocks, "tokens": stored})

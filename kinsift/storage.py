@@ -116,6 +116,13 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def require_unused(spark: SparkSession, path: str) -> None:
+    """Refuse a path that is a file or a folder with anything in it, for output that must not replace earlier output."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) and len(file_system.listStatus(location)):
+        raise FileExistsError(f"{path} is already in use")
+
+
 def save_params(spark: SparkSession, params: object, path: str) -> None:
     """Write a dataclass of plain values as a table of one row."""
     columns = [

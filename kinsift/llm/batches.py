@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import Iterator, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
-Built = TypeVar("Built")
+from kinsift.functions.arrays import ranges
 
 # A task works on about this many bytes at a time, or on one value if that is longer.
 CHUNK_BYTES = 2 * 2**20
@@ -38,12 +35,6 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
 
 
-def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
-    """For each start, so many consecutive numbers from there on, all end to end."""
-    bounds = bounds_of(lengths)
-    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
-
-
 def run_starts(ordered: np.ndarray) -> np.ndarray:
     """The first place of each run of equal values."""
     return np.flatnonzero(np.concatenate(([len(ordered) > 0], ordered[1:] != ordered[:-1])))
@@ -140,44 +131,18 @@ class Words:
         return hash_spans(self.data, self.starts, self.lengths)
 
 
-def chunks(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """Cut batches of strings, binary values or lists into slices of bounded size. No value is cut."""
-    return (values[part] for values in batches for part in _bounded_parts(values))
+def chunks(batches: Iterable[pa.Array], n_bytes: int) -> Iterator[pa.Array]:
+    """Cut batches of strings, binary values or lists into slices of about `n_bytes`. No value is cut."""
+    return (values[part] for values in batches for part in _bounded_parts(values, n_bytes))
 
 
 def row_chunks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches of rows into slices in which one column has a bounded size."""
-    return (rows[part] for rows in batches for part in _bounded_parts(rows[column]))
+    return (rows[part] for rows in batches for part in _bounded_parts(rows[column], CHUNK_BYTES))
 
 
-def _bounded_parts(values: pa.Array) -> Iterator[slice]:
+def _bounded_parts(values: pa.Array, n_bytes: int) -> Iterator[slice]:
     is_list = pa.types.is_list(values.type)
     lengths = (pc.list_value_length if is_list else pc.binary_length)(values).fill_null(0).to_numpy()
-    firsts = run_starts(bounds_of(lengths)[:-1] * (8 if is_list else 1) // CHUNK_BYTES)
+    firsts = run_starts(bounds_of(lengths)[:-1] * (8 if is_list else 1) // n_bytes)
     return map(slice, firsts, [*firsts[1:], len(values)])
-
-
-def map_chunks(column: Column | str, kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """The column that `kernel` computes from `column`, chunk by chunk."""
-
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(kernel, chunks(batches))
-
-    # Unmarked, the call would be copied into every filter and projection that uses its result.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(column)
-
-
-def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments: object) -> Callable[[], Built]:
-    """Broadcast plain arguments of bounded size, and return a function that gives tasks `build(*arguments)`.
-
-    A Python worker builds the object once and keeps it, with its caches, for as long as it keeps the broadcast.
-    """
-    shipped = spark.sparkContext.broadcast({"arguments": arguments})
-
-    def built() -> Built:
-        holder = shipped.value
-        if "built" not in holder:
-            holder["built"] = build(*holder["arguments"])
-        return holder["built"]
-
-    return built

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -13,10 +13,11 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 
-from kinsift.llm.batches import as_binary, as_lists, bounds_of, flat_bytes, map_chunks, per_worker
+from kinsift.llm.batches import as_binary, as_lists, bounds_of, flat_bytes
 from kinsift.llm.segments import SegmentCache
 from kinsift.llm.transducer import MergeTransducer
 from kinsift.llm.utf8 import Utf8Stream
+from kinsift.llm.workers import WorkerObject
 
 # The customary split of byte-level vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,20 +43,21 @@ class ByteBpe:
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes((byte,)) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self._encoder = per_worker(spark, Encoder, dict(ranks), pattern)
-        self._decoder = per_worker(spark, Decoder, dict(ranks))
+        self._codec = WorkerObject(spark, _Codec, dict(ranks), pattern)
 
     def encode(self, text: Column | str, packed: bool = False) -> Column:
         """A text's ids as an array or, if `packed`, as little-endian 32-bit integers. A null text has none."""
-        return map_chunks(text, partial(_encode, self._encoder, packed), "binary" if packed else "array<int>")
+        if packed:
+            return self._codec.map(text, _Codec.pack, "binary")
+        return self._codec.map(text, _Codec.encode, "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
         """The text of ids in either form. Null has the empty text; unknown ids and broken characters become U+FFFD."""
-        return map_chunks(ids, partial(_decode, self._decoder), "string")
+        return self._codec.map(ids, _Codec.decode, "string")
 
     def round_trip(self, text: Column | str) -> Column:
         """A struct of a text's packed `ids` and the text `decoded` from them, from one Python worker instead of two."""
-        return map_chunks(text, partial(_round_trip, self._encoder, self._decoder), "ids binary, decoded string")
+        return self._codec.map(text, _Codec.round_trip, "ids binary, decoded string")
 
 
 class Encoder:
@@ -63,7 +65,7 @@ class Encoder:
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self._transducer, self._pattern = MergeTransducer(ranks), regex.compile(pattern)
-        self._cache = SegmentCache(self._encode_segments)
+        self._cache = SegmentCache(self._encode_segments, slot_bits=20, pool_ids=2**22)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""
@@ -108,23 +110,39 @@ class Decoder:
         return "".join(self.stream(ids[first : first + _IDS_PER_FEED] for first in range(0, len(ids), _IDS_PER_FEED)))
 
 
-def _encode(encoder: Callable[[], Encoder], packed: bool, texts: pa.Array) -> pa.Array:
-    ids, bounds = encoder().encode(texts)
-    return as_binary(ids.astype("<u4", copy=False), bounds) if packed else as_lists(ids.view(np.int32), bounds)
+class _Codec:
+    """Both directions on Arrow arrays. Each is built when it is first used."""
 
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str) -> None:
+        self._ranks, self._pattern = ranks, pattern
 
-def _decode(decoder: Callable[[], Decoder], encoded: pa.Array) -> pa.Array:
-    if pa.types.is_list(encoded.type):
-        ids = encoded.flatten().fill_null(-1).to_numpy()
-        bounds = bounds_of(pc.list_value_length(encoded).fill_null(0).to_numpy())
-    else:
-        data, byte_bounds = flat_bytes(encoded)
-        if np.any(byte_bounds % 4):
-            raise ValueError("packed ids take four bytes each")
-        ids, bounds = data.view("<u4"), byte_bounds // 4
-    return pa.array([decoder().decode(ids[start:end]) for start, end in zip(bounds, bounds[1:])], pa.string())
+    @cached_property
+    def _encoder(self) -> Encoder:
+        return Encoder(self._ranks, self._pattern)
 
+    @cached_property
+    def _decoder(self) -> Decoder:
+        return Decoder(self._ranks)
 
-def _round_trip(encoder: Callable[[], Encoder], decoder: Callable[[], Decoder], texts: pa.Array) -> pa.Array:
-    ids = _encode(encoder, True, texts)
-    return pa.StructArray.from_arrays([ids, _decode(decoder, ids)], ["ids", "decoded"])
+    def encode(self, texts: pa.Array) -> pa.Array:
+        ids, bounds = self._encoder.encode(texts)
+        return as_lists(ids.view(np.int32), bounds)
+
+    def pack(self, texts: pa.Array) -> pa.Array:
+        ids, bounds = self._encoder.encode(texts)
+        return as_binary(ids.astype("<u4", copy=False), bounds)
+
+    def decode(self, encoded: pa.Array) -> pa.Array:
+        if pa.types.is_list(encoded.type):
+            ids = encoded.flatten().fill_null(-1).to_numpy()
+            bounds = bounds_of(pc.list_value_length(encoded).fill_null(0).to_numpy())
+        else:
+            data, byte_bounds = flat_bytes(encoded)
+            if np.any(byte_bounds % 4):
+                raise ValueError("packed ids take four bytes each")
+            ids, bounds = data.view("<u4"), byte_bounds // 4
+        return pa.array([self._decoder.decode(ids[start:end]) for start, end in zip(bounds, bounds[1:])], pa.string())
+
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.pack(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.functions.hashing import seeded_bucket, seeded_hash
-from kinsift.llm.batches import as_lists, distinct, map_chunks, per_worker, row_chunks, run_sums
+from kinsift.llm.batches import as_lists, distinct, row_chunks, run_sums
 from kinsift.llm.maxent import (
     N_CONTEXT_WORDS,
     N_OWN_SUBCLASSES,
@@ -30,6 +30,7 @@ from kinsift.llm.maxent import (
     Tokens,
 )
 from kinsift.llm.training import load_weights, mixing_step, save_weights
+from kinsift.llm.workers import WorkerObject
 from kinsift.operators.joins import is_small
 from kinsift.storage import load_params, materialize_columns, save_params, save_table
 
@@ -92,8 +93,8 @@ class LanguageModel:
         summary, frequent = self._summary, self.vocabulary.where(F.col("count") >= self._summary.least_frequent)
         words, counts = (column.to_numpy() for column in frequent.select("word", "count").toArrow())
         context = (summary.common, summary.masses, self.params.table_bits)
-        scorer = per_worker(docs.sparkSession, _Scorer, words, counts, self.weights, *context)
-        scores = map_chunks("text", lambda texts: scorer().score(texts), _PARTIAL_SCORE)
+        scorer = WorkerObject(docs.sparkSession, _Scorer, words, counts, self.weights, *context)
+        scores = scorer.map("text", _Scorer.score, _PARTIAL_SCORE)
         partly = docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
         partly = materialize_columns(partly.withColumn("row", F.monotonically_increasing_id()))
 

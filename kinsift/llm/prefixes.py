@@ -17,7 +17,8 @@ from typing import TypeVar
 import numpy as np
 from pyspark.sql import Column
 
-from kinsift.llm.batches import bounds_of, mix, ranges, run_starts
+from kinsift.functions.arrays import ranges
+from kinsift.llm.batches import bounds_of, mix, run_starts
 
 Counts = TypeVar("Counts", np.ndarray, Column)
 

@@ -16,22 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinsift.functions.arrays import ranges
 from kinsift.functions.hashing import DEFAULT_SEED, seeded_hash
-from kinsift.llm.batches import (
-    GOLDEN,
-    Words,
-    as_lists,
-    bounds_of,
-    distinct,
-    hash_spans,
-    map_chunks,
-    mix,
-    per_worker,
-    ranges,
-    row_chunks,
-    run_sums,
-)
+from kinsift.llm.batches import GOLDEN, Words, as_lists, bounds_of, distinct, hash_spans, mix, row_chunks, run_sums
 from kinsift.llm.training import load_weights, mixing_step, save_weights
+from kinsift.llm.workers import WorkerObject
 from kinsift.storage import load_params, materialize_counted, save_params, shuffle_files_released
 
 # A replica takes at least so many gradient steps in a pass, so that a few examples are learnt as well as many.
@@ -91,8 +80,8 @@ class SubwordClassifier:
         """An array of each class's probability, from the whole text. Null, empty and blank texts score alike."""
         vectors, output = np.split(self.weights, [self.params.n_buckets])
         # The model is linear up to the softmax, so each bucket's vector can pass the output layer beforehand.
-        logits = per_worker(self.spark, np.asarray, vectors @ output.T)
-        return map_chunks(text, partial(_predict, self.params, logits), "array<double>")
+        logits = WorkerObject(self.spark, np.asarray, vectors @ output.T)
+        return logits.map(text, partial(_predict, self.params), "array<double>")
 
     def save(self, path: str) -> None:
         """Write the model as tables in a folder."""
@@ -207,8 +196,8 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
-def _predict(params: SubwordParams, logits, texts: pa.Array) -> pa.Array:
-    probabilities = _softmax(_Features.of(texts, params).averages(logits()))
+def _predict(params: SubwordParams, logits: np.ndarray, texts: pa.Array) -> pa.Array:
+    probabilities = _softmax(_Features.of(texts, params).averages(logits))
     return as_lists(probabilities.ravel(), np.arange(len(texts) + 1) * params.n_classes)
 
 

@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 import numpy as np
 
-from kinsift.llm.batches import BYTE_MASKS, bounds_of, eight_byte_view, mix, ranges
+from kinsift.functions.arrays import ranges
+from kinsift.llm.batches import BYTE_MASKS, bounds_of, eight_byte_view, mix
 
 # Takes segments, and returns all their ids end to end and the number of ids of each.
 SegmentEncoder = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]

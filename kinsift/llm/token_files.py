@@ -10,7 +10,7 @@ from __future__ import annotations
 import itertools
 import os
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from kinsift.llm.batches import Words, bounds_of, per_worker, row_chunks, run_starts
+from kinsift.llm.batches import Words, bounds_of, row_chunks, run_starts
 from kinsift.llm.expressions import or_empty
 from kinsift.llm.seekable import SeekableReader, SeekableWriter
 from kinsift.llm.segments import SegmentCache
+from kinsift.llm.workers import WorkerObject
 from kinsift.operators.joins import broadcast_if_small
 from kinsift.operators.ranking import running_total
 from kinsift.session import shuffle_partitions
@@ -82,8 +83,13 @@ class TokenFiles:
         texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
         order = ["doc_id", F.xxhash64("text")]
         ordered = texts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
-        encoder = per_worker(spark, _Encoder, definition, params.wordwise)
-        written = ordered.mapInArrow(partial(_write_files, encoder, folder, id_type, params), _INDEX)
+        encoder = WorkerObject(spark, _Encoder, definition, params.wordwise)
+
+        def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with encoder.held() as built:
+                yield from _write_files(built, folder, id_type, params, batches)
+
+        written = ordered.mapInArrow(write_part, _INDEX)
         lengths = save_table(written, f"{path}/index").groupBy("file").agg(F.sum("n_tokens").alias("length"))
         ends = running_total(lengths, ["file"], "length", "end")
         save_table(ends.selectExpr("file", "end - length AS first", f"'{id_type}' AS id_type"), f"{path}/files")
@@ -137,11 +143,7 @@ class _Encoder:
 
 
 def _write_files(
-    encoder: Callable[[], _Encoder],
-    folder: str,
-    id_type: str,
-    params: TokenFileParams,
-    batches: Iterator[pa.RecordBatch],
+    encoder: _Encoder, folder: str, id_type: str, params: TokenFileParams, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write one task's documents, and yield their rows of the index."""
     file_system, location = arrow_location(folder)
@@ -152,7 +154,7 @@ def _write_files(
         with file_system.open_output_stream(f"{location}/{draft}") as sink:
             writer, offset = SeekableWriter(sink, params.frame_tokens * np.dtype(id_type).itemsize, params.level), 0
             for docs in itertools.chain([first_chunk], remaining):
-                ids, bounds = encoder().encode(docs["text"])
+                ids, bounds = encoder.encode(docs["text"])
                 writer.write(np.insert(ids.astype(id_type), bounds[1:], params.end_id).tobytes())
                 bounds = offset + bounds + np.arange(len(bounds))
                 places = {"file": [name] * len(docs), "offset": bounds[:-1], "n_tokens": np.diff(bounds)}

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from kinsift.functions.arrays import flatten, owners_of
+from kinsift.functions.arrays import flatten, owners_of, ranges
 from kinsift.functions.hashing import seeded_bucket
-from kinsift.llm.batches import ranges, run_starts
+from kinsift.llm.batches import run_starts
 from kinsift.operators.ranking import top_rows_per_group
 from kinsift.session import task_count
 from kinsift.storage import materialize_measured

@@ -8,6 +8,7 @@ That form has far too many states to list, so each is built when the input first
 
 from __future__ import annotations
 
+import marshal
 from collections.abc import Mapping
 
 # One reading of the bytes not yet emitted: some whole tokens, and the beginning of the next.
@@ -16,6 +17,8 @@ Guess = tuple[tuple[int, ...], bytes]
 _END = 256
 _ALPHABET = 257
 _NO_MERGE = 2**62
+# The last version of `marshal` in which equal values give equal bytes.
+_PLAIN_FORMAT = 2
 
 
 class MergeTransducer:
@@ -33,9 +36,11 @@ class MergeTransducer:
     def _forget(self) -> None:
         # A state is numbered in steps of the alphabet, so that adding a byte to it gives the key of an arc.
         self._arcs: dict[int, tuple[int, tuple[int, ...]]] = {_END: (0, ())}
-        self._guesses: list[tuple[Guess, ...]] = [()]
-        self._states: dict[tuple[Guess, ...], int] = {(): 0}
+        # A state's guesses are kept serialised, in a fifth of the room, since only a new arc needs them.
+        self._guesses: list[bytes] = []
+        self._states: dict[bytes, int] = {}
         self._stable: dict[tuple[int, ...], bool] = {}
+        self._number(())
 
     def encode(self, piece: bytes) -> list[int]:
         """The ids of one piece of text. A piece that is a token is that token, whether or not merges lead to it."""
@@ -52,12 +57,12 @@ class MergeTransducer:
 
     def longest_lookahead(self) -> int:
         """The most bytes that any state built so far has read without emitting them."""
-        guesses = (state[0] for state in self._guesses[1:])
+        guesses = (marshal.loads(state)[0] for state in self._guesses[1:])
         return max((len(rest) + sum(len(self._tokens[one]) for one in ids) for ids, rest in guesses), default=0)
 
     def _determinise(self, state: int, symbol: int) -> tuple[int, tuple[int, ...]]:
         """Build the arc that leaves a state on a byte, or at the end of the piece."""
-        guesses = self._guesses[state // _ALPHABET]
+        guesses = marshal.loads(self._guesses[state // _ALPHABET])
         if len(self._arcs) > self._max_arcs:
             self._forget()
             state = self._number(guesses)
@@ -74,10 +79,11 @@ class MergeTransducer:
         return arc
 
     def _number(self, guesses: tuple[Guess, ...]) -> int:
-        if guesses not in self._states:
-            self._states[guesses] = len(self._guesses) * _ALPHABET
-            self._guesses.append(guesses)
-        return self._states[guesses]
+        packed = marshal.dumps(guesses, _PLAIN_FORMAT)
+        if packed not in self._states:
+            self._states[packed] = len(self._guesses) * _ALPHABET
+            self._guesses.append(packed)
+        return self._states[packed]
 
     def _finish(self, guesses: tuple[Guess, ...]) -> tuple[int, ...]:
         """The pending tokens if one ends here. Exactly one guess allows that."""

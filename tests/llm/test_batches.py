@@ -1,13 +1,16 @@
 """Splitting, hashing and caching on flat bytes, against plain Python."""
 
+import time
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kinsift.llm import batches
 from kinsift.llm.batches import Words, bounds_of, chunks
 from kinsift.llm.segments import SegmentCache
+from kinsift.llm.workers import WorkerObject
 from tests.llm.corpus import words_of
 
 texts = st.lists(st.none() | st.text("aAbZ@[é \t\n\r\x00\x08\x0e", max_size=40), min_size=2, max_size=8)
@@ -28,10 +31,9 @@ def test_long_words_differ_by_any_byte_and_by_the_order_of_their_parts():
     assert len(set(Words.of(pa.array(variants)).hashes())) == 41
 
 
-def test_chunks_are_bounded_but_never_cut_a_value(monkeypatch):
-    monkeypatch.setattr(batches, "CHUNK_BYTES", 10)
+def test_chunks_are_bounded_but_never_cut_a_value():
     values = ["x" * 4, None, "x" * 7, "x" * 50, "", "x"]
-    assert [part.to_pylist() for part in chunks([pa.array(values)])] == [values[:3], values[3:4], values[4:]]
+    assert [part.to_pylist() for part in chunks([pa.array(values)], 10)] == [values[:3], values[3:4], values[4:]]
 
 
 def test_a_tiny_cache_is_always_right_and_spares_repeats():
@@ -48,3 +50,14 @@ def test_a_tiny_cache_is_always_right_and_spares_repeats():
         ids, bounds = cache.encode(data, bounds_of(lengths)[:-1], lengths)
         assert ids.tolist() == data.tolist() and bounds.tolist() == bounds_of(lengths).tolist()
     assert asked.count(b"\x00") < 40
+
+
+def test_a_worker_keeps_its_object_between_tasks_until_it_is_idle(monkeypatch):
+    monkeypatch.setattr("kinsift.llm.workers._IDLE_SECONDS", 0.5)
+    context = SimpleNamespace(broadcast=lambda value: SimpleNamespace(value=value))
+    shared, seen = WorkerObject(SimpleNamespace(sparkContext=context), list), []
+    for pause in (0, 1.5, 0):
+        with shared.held() as built:
+            seen.append(built)
+        time.sleep(pause)
+    assert seen[0] is seen[1] is not seen[2]

@@ -32,7 +32,7 @@ from kinsift.llm.maxent import (
 from kinsift.llm.training import load_weights, mixing_step, save_weights
 from kinsift.llm.workers import WorkerObject
 from kinsift.operators.joins import is_small
-from kinsift.storage import load_params, materialize_columns, save_params, save_table
+from kinsift.storage import load_params, materialize_columns, require_unused, save_params, save_table
 
 TOKENS_PER_REPLICA = 2**21
 
@@ -51,11 +51,12 @@ class LanguageModel:
 
     @classmethod
     def train(cls, docs: DataFrame, path: str, params: MaxEntParams = MaxEntParams()) -> LanguageModel:
-        """Learn from every whole `text`, and save the model in a folder.
+        """Learn from every whole `text`, and save the model in a new folder.
 
         Tokens are the runs of anything but ASCII white space, with A-Z lower-cased, and one end token per text. A null
         text is empty, and repeated rows count each time. An empty table gives a model that knows no token.
         """
+        require_unused(docs.sparkSession, path)
         counted = docs.select("text").mapInArrow(_count_tokens, _VOCABULARY).groupBy("word", "spelling")
         vocabulary = save_table(counted.agg(F.sum("count").alias("count")), f"{path}/vocabulary")
         model = cls(vocabulary, params, params.blank_weights())

@@ -21,7 +21,14 @@ from kinsift.functions.hashing import DEFAULT_SEED, seeded_hash
 from kinsift.llm.batches import GOLDEN, Words, as_lists, bounds_of, distinct, hash_spans, mix, row_chunks, run_sums
 from kinsift.llm.training import load_weights, mixing_step, save_weights
 from kinsift.llm.workers import WorkerObject
-from kinsift.storage import load_params, materialize_counted, save_params, shuffle_files_released
+from kinsift.storage import (
+    load_params,
+    materialize,
+    materialize_counted,
+    require_unused,
+    save_params,
+    shuffle_files_released,
+)
 
 # A replica takes at least so many gradient steps in a pass, so that a few examples are learnt as well as many.
 _LEAST_STEPS = 1_500
@@ -84,7 +91,8 @@ class SubwordClassifier:
         return logits.map(text, partial(_predict, self.params), "array<double>")
 
     def save(self, path: str) -> None:
-        """Write the model as tables in a folder."""
+        """Write the model as tables in a new folder."""
+        require_unused(self.spark, path)
         save_weights(self.spark, self.weights, f"{path}/weights")
         save_params(self.spark, self.params, f"{path}/params")
 
@@ -114,7 +122,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, params: SubwordParams
     """
     known = labels.select("doc_id", F.col("quality").alias("label")).dropna().distinct()
     chosen = bounded_sample(known, params.max_examples, params.seed)
-    examples, _ = materialize_counted(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    examples = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     return SubwordClassifier.fit(examples, params)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kinsift.functions.hashing import DEFAULT_SEED, seeded_bucket
 from kinsift.llm.records import IDENTITY, fields_of, identify, restore
 from kinsift.operators.ranking import running_total
-from kinsift.storage import replace_table
+from kinsift.storage import require_unused
 
 BUCKET_BYTES = 16 * 2**20
 
@@ -60,11 +60,11 @@ def write_shards(
 ) -> DataFrame:
     """Save `shuffle_into_shards` as Parquet folders `path/shard=N`, and return the saved rows.
 
-    A shard's files, read by their part numbers, give its rows by `slot`. Shards already at `path` are refused.
+    A shard's files, read by their part numbers, give its rows by `slot`. A `path` already in use is refused.
     """
+    require_unused(table.sparkSession, path)
     shuffled = shuffle_into_shards(table, n_shards, seed, bucket_bytes)
-    writer = shuffled.sortWithinPartitions("shard", "slot").write.format("parquet").partitionBy("shard")
-    replace_table(writer, table.sparkSession, path)
+    shuffled.sortWithinPartitions("shard", "slot").write.mode("append").partitionBy("shard").parquet(path)
     return table.sparkSession.read.schema(shuffled.schema).parquet(path)
 
 

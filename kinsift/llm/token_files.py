@@ -30,7 +30,7 @@ from kinsift.llm.workers import WorkerObject
 from kinsift.operators.joins import broadcast_if_small
 from kinsift.operators.ranking import running_total
 from kinsift.session import shuffle_partitions
-from kinsift.storage import arrow_location, exists, full_path, save_table
+from kinsift.storage import arrow_location, full_path, require_unused, save_table
 
 _INDEX = "doc_id bigint, file string, offset bigint, n_tokens bigint"
 _WORDS_PER_TEXT = 16
@@ -71,11 +71,10 @@ class TokenFiles:
 
         Null and empty texts are stored as the end id alone. Null ids come first. Rows with the same id are all
         stored, in an order that their texts decide. Other columns are ignored, and an empty table gives no files.
-        A file appears under its name only when complete, so tasks can be repeated. An existing corpus is refused.
+        A file appears under its name only when complete, so tasks can be repeated. A `path` in use is refused.
         """
         spark, folder = docs.sparkSession, f"{full_path(docs.sparkSession, path)}/tokens"
-        if exists(spark, folder):
-            raise FileExistsError(f"{path} already holds token files")
+        require_unused(spark, path)
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         largest_id = max(params.end_id, *Tokenizer.from_str(definition).get_vocab().values())
         id_type = "<u2" if largest_id < 2**16 else "<u4"

@@ -34,11 +34,13 @@ class WorkerObject(Generic[Built]):
     def held(self) -> Iterator[Built]:
         """The object, for the length of a task."""
         holder = self._shipped.value
+        if "release" in holder:
+            holder["release"].cancel()
         if (built := holder.pop("idle", None)) is None:
             built = self._build(*holder["arguments"])
         yield built
         holder["idle"] = built
-        release = threading.Timer(_IDLE_SECONDS, _release, (holder,))
+        holder["release"] = release = threading.Timer(_IDLE_SECONDS, _release, (holder,))
         release.daemon = True
         release.start()
 

@@ -10,7 +10,7 @@ from kinsift.llm.quality import fit_quality_model, keep_quality
 from kinsift.llm.queries import read_documents, read_labels, with_round_trip
 from kinsift.operators.partitioning import spread
 from kinsift.sources.catalog import table_path
-from kinsift.storage import output_folder, save_table
+from kinsift.storage import output_folder, require_unused, save_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,11 +40,12 @@ STAGES = [("quality", filter_quality), ("near_copies", deduplicate), ("mixture",
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the `documents` of a folder. Each stage's rows are saved under its name in `output`.
+    """Apply the stages to the `documents` of a folder. Each stage's rows are saved under its name in a new `output`.
 
     Texts are taken whole, further columns are carried along, and an empty table gives an empty result.
     """
     docs, folder = spark.read.parquet(table_path(sf_dir, "documents")), output_folder(spark, output)
+    require_unused(spark, folder)
     for name, stage in STAGES:
         docs = save_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from kinsift import storage
 from kinsift.functions.arrays import ranges, to_matrix
+from kinsift.functions.evaluation import with_column_once
 from kinsift.functions.hashing import DEFAULT_SEED, seeded_bucket, seeded_uniform
 from kinsift.functions.vectors import lengths
 from kinsift.operators.clustered_table import ClusteredTable, part_count
@@ -37,9 +38,9 @@ from kinsift.versions import Versions
 # Each layer holds one in so many vectors of the layer below.
 LAYER_RATIO = 12
 # A cell that more walks than this visit in one hop is copied to several tasks.
-VISITS_PER_COPY = 128
+VISITS_PER_COPY = 48
 
-_VISITS_PER_TASK = 10_000
+_VISITS_PER_TASK = 2_500
 # A node with its vector and links takes about the room of so many narrow rows.
 _NODE_ROWS = 32
 _STEP = "struct<id: bigint, cell: bigint>"
@@ -197,8 +198,9 @@ def _hop(walks: DataFrame, visits: DataFrame, n_visits: int, nodes: DataFrame) -
             F.expr("flatten(collect_list(measured)) AS measured"),
         )
     )
-    frontier = "filter(flatten(finds.links), link -> NOT array_contains(measured, link.id)) AS frontier"
-    return merged.selectExpr("*", frontier)
+    opened = with_column_once(merged, "unmeasured", F.expr("array_except(flatten(finds.links).id, measured)"))
+    frontier = "filter(flatten(finds.links), link -> array_contains(unmeasured, link.id)) AS frontier"
+    return opened.selectExpr(*merged.columns, frontier)
 
 
 def _walk_within_cell(guests: pa.Table, nodes: pa.Table) -> pa.Table:

@@ -14,6 +14,7 @@ from kinsift.operators.counting import collect_bags, count_items
 from kinsift.operators.minhash_index import MinHashIndex, MinHashParams
 from kinsift.operators.ranking import number_rows
 from kinsift.operators.set_join import number_by_frequency, similar_between, similar_pairs
+from kinsift.session import in_parallel
 from kinsift.sources.catalog import read_spread, read_table
 from kinsift.sources.images import feature_files, parse_features, parse_queries, photo_name
 from kinsift.storage import materialize, output_folder, save_table
@@ -82,8 +83,11 @@ def image_search(
     """
     output = output_folder(spark, output)
     images = _word_sets(read_images(spark, source), "image_id")
-    index = MinHashIndex.build(images, f"{output}/index", MinHashParams("jaccard", n_tables, key_length, seed))
-    queries = materialize(read_queries(spark, source))
+    index, queries = in_parallel(
+        spark,
+        lambda: MinHashIndex.build(images, f"{output}/index", MinHashParams("jaccard", n_tables, key_length, seed)),
+        lambda: materialize(read_queries(spark, source)),
+    )
     save_table(queries.where(F.col("words").isNull()).drop("words"), f"{output}/missing_queries")
     found = index.matches(_word_sets(queries.dropna(), "query_path"))
     return _ranked_photos(found.toDF("query_path", "image_id", "jaccard"))

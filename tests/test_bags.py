@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from functools import partial
 from itertools import combinations, product
 
 import pytest
@@ -16,6 +17,7 @@ from kinsift.operators.exact_search import most_similar
 from kinsift.operators.minhash_index import MinHashIndex, MinHashParams
 from kinsift.operators.minhash_tuning import Sweep
 from kinsift.operators.set_join import similar_between, similar_pairs
+from kinsift.session import in_parallel
 from tests.support import assert_same_rows, bag_rows, plan_of, rows, similarity
 
 BAGS = {0: [0, 1, 1, 4, 6, 8], 1: [2, 3, 4, 4, 4, 7, 8], 2: [1, 4, 6, 6, 7], 3: [0, 5, 6, 8], 4: [5, 5], 5: []}
@@ -62,19 +64,25 @@ def test_a_signature_does_not_depend_on_other_rows_or_on_its_length(spark):
     assert signature_values(spark, {1: BAGS[1]}, "weighted_minmax", 10, WEIGHTS)[1] == together[1][:10]
 
 
-@pytest.mark.parametrize("pair_keys", [False, True])
 @pytest.mark.parametrize("threshold", [0.1, 0.25, 0.5, 2 / 3, 1.0])
-def test_set_joins_miss_no_pair(spark, any_size, threshold, pair_keys):
+def test_set_joins_miss_no_pair(spark, any_size, threshold):
     bags = families(2, 12, range(-20, 20), [1, 2, 3, 8]) | {
         100 + number: bag for number, bag in families(3, 12, range(1500), [30, 100, 400]).items()
     }
     similar = [(a, b) for a, b in combinations(bags, 2) if (similarity("jaccard", bags[a], bags[b]) or 0) >= threshold]
     table = bag_rows(spark, bags)
-    within = similar_pairs(table, threshold, pair_keys=pair_keys)
-    assert sorted(rows(within.select(F.least("a.id", "b.id"), F.greatest("a.id", "b.id")))) == similar
-    between = similar_between(table.where("id % 2 = 0"), table.where("id % 2 = 1"), threshold, pair_keys)
-    found = rows(between.select(F.least("a.id", "b.id"), F.greatest("a.id", "b.id")))
-    assert sorted(found) == [(a, b) for a, b in similar if (a + b) % 2]
+    joins = {
+        partial(similar_pairs, table): similar,
+        partial(similar_between, table.where("id % 2 = 0"), table.where("id % 2 = 1")): [
+            (a, b) for a, b in similar if (a + b) % 2
+        ],
+    }
+
+    def check(join, pair_keys):
+        found = join(threshold, pair_keys=pair_keys).select(F.least("a.id", "b.id"), F.greatest("a.id", "b.id"))
+        assert sorted(rows(found)) == joins[join]
+
+    in_parallel(spark, *(partial(check, *variant) for variant in product(joins, (False, True))))
 
 
 def test_set_join_refuses_a_threshold_that_all_pairs_reach(spark):

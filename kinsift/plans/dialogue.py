@@ -26,7 +26,7 @@ from kinsift.operators.stop_words import tokenize_punctuation_first
 from kinsift.operators.vocabulary import Vocabulary, from_sparse_vectors, read_ml_vectors, to_bags, to_sparse_vectors
 from kinsift.plans.corpus import read_stop_words
 from kinsift.sources.catalog import read_table
-from kinsift.storage import materialize, materialize_counted, output_folder, save_table
+from kinsift.storage import exists, materialize, materialize_counted, output_folder, save_table, set_aside
 
 log = logging.getLogger(__name__)
 
@@ -135,7 +135,9 @@ def dialogue_mllib_signatures(
     vectors = read_ml_vectors(spark, f"{output}/vectors")
     estimator = MinHashLSH(inputCol="vector", outputCol="hashes", seed=hashes.seed, numHashTables=hashes.n_values)
     model = estimator.fit(vectors)
-    model.write().overwrite().save(f"{output}/mllib_model")
+    if exists(spark, f"{output}/mllib_model"):
+        set_aside(spark, output, ["mllib_model"])
+    model.save(f"{output}/mllib_model")
     values = F.transform("hashes", lambda vector: F.unwrap_udt(vector)["values"][0].cast("int").cast("string"))
     return model.transform(vectors).select("line_id", "speaker", F.array_join(values, " ").alias("signature"))
 

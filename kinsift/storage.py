@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import dataclasses
+import logging
 import tempfile
 import threading
+import time
 import typing
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
 from pyarrow import fs
@@ -17,15 +19,21 @@ from pyspark.sql import functions as F
 
 from kinsift.session import is_local
 
+log = logging.getLogger(__name__)
+
 Params = typing.TypeVar("Params")
 
 _SQL_TYPES = {int: "bigint", float: "double", str: "string", bool: "boolean"}
 _SIZED_FILES = 16
 _OBSERVATION_SECONDS = 30
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_TABLE_FILES = "{part-,.part-,_,._,.spark-staging-}*"
+_TABLE_FILES = ("part-", ".part-", "_", "._", ".spark-staging-")
+# Readers pass over names that begin with an underscore.
+_SET_ASIDE = "_replaced-"
 
+# What this run has made, and so may remove: whole folders, and by folder the names of files.
 _own_folders: set[str] = set()
+_own_files: dict[str, set[str]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,7 +67,9 @@ def materialize_columns(rows: DataFrame) -> DataFrame:
     Loops that join need this form. A checkpoint keeps its plan's size estimate, which every join multiplies, so after
     some dozens of steps the planner would be reckoning with numbers of millions of digits.
     """
-    return save_table(rows, output_folder(rows.sparkSession, None))
+    path = output_folder(rows.sparkSession, None)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
@@ -97,17 +107,47 @@ def shuffle_files_released(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def replace_table(writer: DataFrameWriter, spark: SparkSession, path: str) -> None:
-    """Write a table in place of its earlier version. A path that holds anything but a table's files is refused."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        own_files = file_system.globStatus(_locate(spark, f"{path}/{_TABLE_FILES}")[1]) or []
-        if len(own_files) < len(file_system.listStatus(location)):
-            raise FileExistsError(f"{path} holds files that are not part of a table, so it is not replaced")
-    writer.mode("overwrite").save(path)
-    if not is_complete(spark, path):
-        # Some clusters turn Spark's own marker off.
-        touch(spark, f"{path}/_SUCCESS")
+def replace_table(writer: DataFrameWriter, spark: SparkSession, path: str, marker: str = "_SUCCESS") -> None:
+    """Write a table in place of its earlier version, and then the empty file `marker`, which says that it is whole.
+
+    Of the earlier version, only files that this run wrote are removed. All others are kept by `set_aside`. A path that
+    holds anything but a table's files is refused.
+    """
+    folder, file_system = full_path(spark, path), _locate(spark, path)[0]
+    # Markers sort before data, so a table that is interrupted here no longer counts as whole.
+    earlier = sorted(_names_in(spark, folder))
+    if earlier and not (is_folder(spark, folder) and all(name.startswith(_TABLE_FILES) for name in earlier)):
+        raise FileExistsError(f"{path} holds files that are not part of a table, so it is not replaced")
+    if _own_files.pop(folder, set()).issuperset(earlier):
+        for name in earlier:
+            if not file_system.delete(_locate(spark, f"{folder}/{name}")[1], False):
+                raise OSError(f"{folder}/{name} could not be removed")
+    else:
+        set_aside(spark, folder, earlier)
+    writer.mode("append").save(path)
+    written = set(_names_in(spark, folder))
+    if marker not in written:
+        touch(spark, f"{folder}/{marker}")
+    _own_files[folder] = written | {marker}
+
+
+def set_aside(spark: SparkSession, folder: str, names: Sequence[str]) -> None:
+    """Free some names in a folder without losing anything: what has them is kept in a new subfolder `_replaced-*`."""
+    kept = f"{folder}/{_SET_ASIDE}{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    file_system, location = _locate(spark, kept)
+    file_system.mkdirs(location)
+    for name in names:
+        if not file_system.rename(_locate(spark, f"{folder}/{name}")[1], _locate(spark, f"{kept}/{name}")[1]):
+            raise OSError(f"{folder}/{name} could not be set aside")
+    log.warning("what an earlier run wrote is kept in %s", kept)
+
+
+def _names_in(spark: SparkSession, folder: str) -> list[str]:
+    """What a folder holds, if it is there, besides what was set aside."""
+    file_system, location = _locate(spark, folder)
+    listed = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (listed[place].getPath().getName() for place in range(len(listed)))
+    return [name for name in names if not name.startswith(_SET_ASIDE)]
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinsift.operators.joins import broadcast_if_small
-from kinsift.storage import find_paths, materialize_counted, replace_table, touch
+from kinsift.storage import find_paths, materialize_counted, replace_table
 
 _MARKER = "_BATCH_"
 
@@ -29,9 +29,7 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store one batch."""
-        folder = self._folder(batch_id)
-        replace_table(rows.write.format("parquet"), self.spark, folder)
-        touch(self.spark, f"{folder}/{_MARKER}{batch_id}")
+        replace_table(rows.write.format("parquet"), self.spark, self._folder(batch_id), f"{_MARKER}{batch_id}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""

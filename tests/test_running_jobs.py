@@ -8,6 +8,7 @@ import pytest
 from kinsift.__main__ import build_parser, main
 from kinsift.jobs import all_jobs
 from kinsift.plans.corpus import CorpusParams
+from kinsift.plans.dialogue import dialogue_mllib_signatures
 from kinsift.storage import output_folder, save_table, shared_folder
 from kinsift.versions import Versions
 from tests.support import rows
@@ -54,6 +55,31 @@ def test_only_a_table_is_ever_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_rerun_replaces_the_rows_and_keeps_the_earlier_runs_files(spark, tmp_path):
+    spark.range(5).write.mode("append").parquet(str(tmp_path))
+    earlier = {file.name: file.read_bytes() for file in tmp_path.iterdir()}
+    for n_rows in (3, 2):
+        save_table(spark.range(n_rows), str(tmp_path))
+        assert spark.read.parquet(str(tmp_path)).count() == n_rows
+    (kept,) = tmp_path.glob("_replaced-*")
+    assert {file.name: file.read_bytes() for file in kept.iterdir()} == earlier
+
+
+def test_files_that_others_add_to_this_runs_table_are_kept(spark, tmp_path):
+    save_table(spark.range(3), str(tmp_path))
+    (tmp_path / "_notes").write_text("keep")
+    assert save_table(spark.range(2), str(tmp_path)).count() == 2
+    assert [file.read_text() for file in tmp_path.glob("_replaced-*/_notes")] == ["keep"]
+
+
+def test_a_saved_model_destroys_nothing_that_had_its_name(spark, odd_source, tmp_path):
+    (tmp_path / "mllib_model").mkdir()
+    (tmp_path / "mllib_model/notes.txt").write_text("keep")
+    dialogue_mllib_signatures(spark, odd_source, str(tmp_path))
+    assert (tmp_path / "mllib_model/metadata").is_dir()
+    assert [file.read_text() for file in tmp_path.glob("_replaced-*/mllib_model/notes.txt")] == ["keep"]
+
+
 def test_a_version_counts_once_published_and_only_this_runs_own_are_removed(spark, tmp_path):
     (tmp_path / "version-000001").mkdir()
     versions = Versions(spark, str(tmp_path))

@@ -222,6 +222,16 @@ def test_snapshots_do_not_pile_up(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == 3
 
 
+def test_a_restarted_stream_keeps_the_earlier_runs_snapshots_and_no_more(spark, tmp_path, monkeypatch):
+    table = SnapshotTable(spark, str(tmp_path), "id bigint")
+    for batches in (range(2), range(1, 8)):
+        monkeypatch.setattr("kinsift.storage._own_files", {})
+        for batch in batches:
+            table.write(spark.range(batch, batch + 1), batch)
+    assert (rows(table.read()), rows(table.read(before=7))) == ([(7,)], [(6,)])
+    assert sorted(marker.name for marker in tmp_path.glob("*/_replaced-*/_BATCH_*")) == ["_BATCH_0", "_BATCH_1"]
+
+
 def test_a_batch_that_fails_half_way_is_not_seen(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     table.write(spark.range(2), 0)

@@ -149,6 +149,6 @@ def document_token_files(
         spark.read.parquet(table_path(source, "documents")),
         f"{output_folder(spark, output)}/corpus",
         tokenizer_file("word_bpe_49k.json", tokenizer_folder),
-        TokenFileParams(end_id=1, wordwise=True),
+        TokenFileParams(end_id=1, wordwise=True, caseless=True, stops=".,;:!?)"),
     )
     return files.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from kinsift.llm.batches import Words, bounds_of, row_chunks, run_starts
+from kinsift.llm.batches import Words, as_binary, bounds_of, flat_bytes, row_chunks, run_starts
 from kinsift.llm.expressions import or_empty
 from kinsift.llm.seekable import SeekableReader, SeekableWriter
 from kinsift.llm.segments import SegmentCache
@@ -36,6 +37,8 @@ _INDEX = "doc_id bigint, file string, offset bigint, n_tokens bigint"
 _WORDS_PER_TEXT = 16
 # Documents that begin within the same so many tokens of a file are read by one task, and returned together.
 _TOKENS_PER_READ = 2**19
+# In UTF-8, no combining mark begins with a lower byte.
+_FIRST_MARK_BYTE = 0xCC
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,8 @@ class TokenFileParams:
     """`end_id` follows every document. A frame holds `frame_tokens` ids, and a file ends after about `file_tokens`.
 
     Set `wordwise` only for a tokenizer that drops white space and encodes what lies between independently. Each
-    distinct word is then tokenized once, which is several times faster.
+    distinct word is then tokenized once, which is several times faster. "Word," and "word" count as one if the
+    tokenizer is also `caseless`, and parts each of the ASCII signs in `stops` from a letter before it.
     """
 
     end_id: int
@@ -51,6 +55,8 @@ class TokenFileParams:
     frame_tokens: int = 2**15
     file_tokens: int = 2**28
     level: int = 1
+    caseless: bool = False
+    stops: str = ""
 
     def __post_init__(self) -> None:
         if not 0 <= self.end_id < 2**32 or min(self.frame_tokens, self.file_tokens) < 1:
@@ -82,7 +88,7 @@ class TokenFiles:
         texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
         order = ["doc_id", F.xxhash64("text")]
         ordered = texts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
-        encoder = WorkerObject(spark, _Encoder, definition, params.wordwise)
+        encoder = WorkerObject(spark, _Encoder, definition, params.wordwise, params.caseless, params.stops)
 
         def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with encoder.held() as built:
@@ -111,11 +117,14 @@ class TokenFiles:
 
 
 class _Encoder:
-    def __init__(self, definition: str, wordwise: bool) -> None:
+    def __init__(self, definition: str, wordwise: bool, caseless: bool, stops: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache = SegmentCache(self._encode_words) if wordwise else None
+        self._caseless, self._is_stop = caseless, np.isin(np.arange(256), list(stops.encode("ascii")))
+        added = [token.content.encode().lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added_tokens = re.compile(b"|".join(map(re.escape, added)) or b"(?!)")
         if wordwise:
             self._tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
         # Spark gives a task one core, so the library's own threads would only get in each other's way.
@@ -124,13 +133,31 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""
         if self._cache:
-            words = Words.of(texts, lower=False)
+            words = Words.of(self._respelt(texts), lower=False)
             ids, bounds = self._cache.encode(words.data, words.starts, words.lengths)
             return ids, bounds[words.bounds]
         whole = (text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist())
         each = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in whole]
         return np.fromiter(itertools.chain.from_iterable(each), np.uint32), bounds_of([len(ids) for ids in each])
 
+    def _respelt(self, texts: pa.Array) -> pa.Array:
+        """Texts with the same ids in fewer distinct words: without capitals, and with a space before each stop.
+
+        Added tokens are matched as they are spelt, and a mark may combine with a small letter but not with its capital.
+        So texts among which there may be an added token, and capitals that a mark may follow, stay as they are.
+        """
+        data, bounds = flat_bytes(texts)
+        lowered = data.tobytes().lower()
+        if not lowered or self._added_tokens.search(lowered):
+            return texts
+        small = np.frombuffer(lowered, np.uint8)
+        if self._caseless:
+            before_marks = np.flatnonzero(data[1:] >= _FIRST_MARK_BYTE)
+            data, original = small.copy(), data
+            data[before_marks] = original[before_marks]
+        cuts = np.flatnonzero((small[:-1] - np.uint8(ord("a")) < 26) & self._is_stop.take(data[1:])) + 1
+        return as_binary(np.insert(data, cuts, 0x20), bounds + np.searchsorted(cuts, bounds))
+
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Encode words as lines of a few texts, which costs far less than a call for each."""
         groups = itertools.batched(words, _WORDS_PER_TEXT)

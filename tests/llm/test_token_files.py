@@ -2,10 +2,14 @@
 
 import io
 import struct
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,6 +24,8 @@ from tests.support import assert_same_rows, rows
 WORD_BPE, BYTE_BPE = tokenizer_file("word_bpe_49k.json"), tokenizer_file("byte_bpe_50k.json")
 DATA = np.random.default_rng(0).bytes(1_000)
 DOCS = [(number, prose(number, 30), None) for number in range(80)]
+STOPS = ".,;:!?)"
+PIECES = [*"aAIJsST1' \nÉΣ漢\u0307\u030c\u0591\xa0", *STOPS, "Word", "<|", "endoftext|>", "EndOfText|>"]
 
 
 def seekable(data, frame_bytes=64):
@@ -57,10 +63,28 @@ def test_damage_is_noticed_in_the_frames_that_are_read_and_only_there():
             SeekableReader(io.BytesIO(cut_off))
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    definition = Path(WORD_BPE).read_text(encoding="utf-8")
+    return token_files._Encoder(definition, wordwise=True, caseless=True, stops=STOPS), Tokenizer.from_str(definition)
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1, max_size=4))
+@example(["J\u030c J\u0591\u030c", "Word", ".IT'S,'S"])
+@example(["<|EndOfText|> A.", "<|endoftext|>"])
+def test_words_that_share_a_spelling_keep_their_own_ids(encoders, texts):
+    own, library = encoders
+    ids, bounds = own.encode(pa.array(texts, pa.string()))
+    expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == expected
+
+
 @pytest.mark.parametrize(
     ("vocabulary", "params", "id_type"),
     [
         (WORD_BPE, TokenFileParams(1, wordwise=True, frame_tokens=100, file_tokens=500), "<u2"),
+        (WORD_BPE, TokenFileParams(1, wordwise=True, caseless=True, stops=STOPS), "<u2"),
         (BYTE_BPE, TokenFileParams(70_000), "<u4"),
     ],
 )

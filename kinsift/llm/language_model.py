@@ -1,6 +1,6 @@
 """Training a hashed maximum-entropy language model on a whole corpus, and scoring texts with it.
 
-The context weights have a fixed size and are broadcast. The vocabulary holds every word and stays a table: its
+The context weights have a fixed size and are broadcast. The vocabulary numbers every word and stays a table: its
 commonest words are broadcast too, and the rest, which are rare and so make no hot keys, are looked up by a join.
 """
 
@@ -15,35 +15,38 @@ from functools import cached_property, partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift.functions.hashing import seeded_bucket, seeded_hash
 from kinsift.llm.batches import as_lists, distinct, row_chunks, run_sums
-from kinsift.llm.maxent import (
-    N_CONTEXT_WORDS,
-    N_OWN_SUBCLASSES,
-    N_SUBCLASSES,
-    SMOOTHING,
-    ContextModel,
-    MaxEntParams,
-    Tokens,
-)
-from kinsift.llm.training import load_weights, mixing_step, save_weights
+from kinsift.llm.maxent import N_OWN_SUBCLASSES, N_SUBCLASSES, ContextModel, MaxEntParams, NumberedTexts, Tokens
+from kinsift.llm.training import load_weights, mix_in_place, save_large_weights
+from kinsift.llm.word_tree import SMOOTHING, WordTree
 from kinsift.llm.workers import WorkerObject
 from kinsift.operators.joins import is_small
-from kinsift.storage import load_params, materialize_columns, require_unused, save_params, save_table
+from kinsift.operators.ranking import number_rows
+from kinsift.storage import (
+    load_params,
+    materialize_columns,
+    require_unused,
+    save_params,
+    save_table,
+    shuffle_files_released,
+)
 
 TOKENS_PER_REPLICA = 2**21
 
-_VOCABULARY = "word bigint, spelling int, count bigint"
+_COUNTS = "word bigint, spelling int, count bigint"
+_VOCABULARY = "word bigint, subclass int, count bigint, number bigint"
 _CHUNKS_PER_COUNT = 16
-_PARTIAL_SCORE = "struct<n_tokens: bigint, log_counts: double, log_gain: double, rare: array<bigint>>"
+_PARTLY_NUMBERED = "struct<numbers: binary, rare: array<struct<place: bigint, word: bigint>>>"
+_SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 @dataclass
 class LanguageModel:
-    """A trained model. `vocabulary` has each training token's 64-bit hash, spelling subclass and exact count."""
+    """A trained model. `vocabulary` has each training token's 64-bit hash, subclass, exact count and number."""
 
     vocabulary: DataFrame
     params: MaxEntParams
@@ -57,17 +60,19 @@ class LanguageModel:
         text is empty, and repeated rows count each time. An empty table gives a model that knows no token.
         """
         require_unused(docs.sparkSession, path)
-        counted = docs.select("text").mapInArrow(_count_tokens, _VOCABULARY).groupBy("word", "spelling")
-        vocabulary = save_table(counted.agg(F.sum("count").alias("count")), f"{path}/vocabulary")
+        counted = docs.select("text").mapInArrow(_count_tokens, _COUNTS).groupBy("word", "spelling")
+        with shuffle_files_released(docs.sparkSession):
+            counts = materialize_columns(counted.agg(F.sum("count").alias("count")))
+            vocabulary = save_table(_number_words(counts), f"{path}/vocabulary")
         model = cls(vocabulary, params, params.blank_weights())
         summary = model._summary
-        learn = partial(ContextModel(summary.common, summary.masses, params.table_bits).learn, params.learning_rate)
+        learn = partial(_learn, ContextModel(summary.tree, params.table_bits), summary.width, params.learning_rate)
         n_replicas = math.ceil(summary.n_tokens / params.n_steps / TOKENS_PER_REPLICA)
-        drawn = docs.select("text", seeded_hash(params.seed, "doc_id", "text").alias("draw"))
+        drawn = model._number_frequent(docs, seeded_hash(params.seed, "doc_id", "text").alias("draw"))
         for step in range(params.n_steps):
-            share = drawn.where(seeded_bucket(params.seed, params.n_steps, "draw") == step)
-            model.weights = mixing_step(share, n_replicas, model.weights, learn)
-        save_weights(docs.sparkSession, model.weights, f"{path}/weights")
+            share = model._number_rare(drawn.where(seeded_bucket(params.seed, params.n_steps, "draw") == step))
+            mix_in_place(share, n_replicas, model.weights, learn)
+        save_large_weights(docs.sparkSession, model.weights, f"{path}/weights")
         save_params(docs.sparkSession, params, f"{path}/params")
         return model
 
@@ -91,26 +96,32 @@ class LanguageModel:
         token. Null and repeated ids and rows are scored one by one, other columns are ignored, and an empty table
         stays empty.
         """
+        scorer = WorkerObject(docs.sparkSession, _Scorer, self._summary, self.weights, self.params.table_bits)
+
+        def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with scorer.held() as built:
+                yield from map(built.score, row_chunks(batches, "numbers"))
+
+        numbered = self._number_rare(self._number_frequent(docs, F.col("doc_id")))
+        return numbered.mapInArrow(score_batches, f"doc_id {dict(numbered.dtypes)['doc_id']}, {_SCORES}")
+
+    def _number_frequent(self, docs: DataFrame, key: Column) -> DataFrame:
+        """Store each text's `key`, a unique `row` and its packed `numbers`, with its `rare` words as unknown ones."""
         summary, frequent = self._summary, self.vocabulary.where(F.col("count") >= self._summary.least_frequent)
-        words, counts = (column.to_numpy() for column in frequent.select("word", "count").toArrow())
-        context = (summary.common, summary.masses, self.params.table_bits)
-        scorer = WorkerObject(docs.sparkSession, _Scorer, words, counts, self.weights, *context)
-        scores = scorer.map("text", _Scorer.score, _PARTIAL_SCORE)
-        partly = docs.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
-        partly = materialize_columns(partly.withColumn("row", F.monotonically_increasing_id()))
-
-        uses = partly.select("row", F.explode("rare").alias("word"))
-        rare = uses.join(self.vocabulary.select("word", "count").hint("shuffle_hash"), "word").groupBy("row")
-        rare = rare.agg(F.count("*").alias("n"), F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("log_rare"))
-        n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))
-        base_mass = summary.n_tokens + SMOOTHING * (summary.n_words + 1)
-        return partly.withColumn("rare", F.size("rare")).join(rare, "row", "left").select(
-            "doc_id",
-            "n_tokens",
-            (n_tokens - F.col("rare") + F.coalesce("n", F.lit(0))).alias("n_known"),
-            (log_counts + n_tokens * math.log10(SMOOTHING / base_mass)).alias("base_score"),
-            (log_counts + n_tokens * math.log10(SMOOTHING / summary.masses.sum()) + F.col("log_gain")).alias("score"),
-        )
+        words, numbers = (column.to_numpy() for column in frequent.select("word", "number").toArrow())
+        unknown = summary.tree.subclass_bounds[1:] - 1
+        numberer = WorkerObject(docs.sparkSession, _Numberer, words, numbers, unknown, summary.width)
+        partly = docs.select(key, numberer.map("text", _Numberer.number, _PARTLY_NUMBERED).alias("text"))
+        partly = partly.select("*", "text.*").drop("text")
+        return materialize_columns(partly.withColumn("row", F.monotonically_increasing_id()))
+
+    def _number_rare(self, partly: DataFrame) -> DataFrame:
+        """Replace the `rare` words by the places and numbers of those `found` in the vocabulary, null if none is."""
+        uses = partly.select("row", F.inline("rare"))
+        known = uses.join(self.vocabulary.select("word", "number").hint("shuffle_hash"), "word")
+        # A row's words lie scattered after the join, so lists made before they meet would hardly save anything.
+        found = known.repartition("row").groupBy("row").agg(F.collect_list(F.struct("place", "number")).alias("found"))
+        return partly.drop("rare").join(found.hint("shuffle_hash"), "row", "left").drop("row")
 
     @cached_property
     def _summary(self) -> _Summary:
@@ -119,50 +130,90 @@ class LanguageModel:
 
 @dataclass(frozen=True)
 class _Summary:
-    """The bounded facts about a vocabulary. The words counted `least_frequent` times or more may be broadcast."""
+    """What tasks know of a vocabulary. The words counted `least_frequent` times or more may be broadcast."""
 
     n_tokens: int
     n_words: int
     least_frequent: int
-    common: np.ndarray
-    masses: np.ndarray
+    tree: WordTree
 
     @classmethod
     def of(cls, vocabulary: DataFrame) -> _Summary:
-        magnitude = (F.length(F.bin("count")) - 1).alias("magnitude")
-        cells = vocabulary.groupBy("spelling", magnitude).agg(F.count("*"), F.sum("count")).toArrow()
-        spellings, magnitudes, n_words, n_tokens = (column.to_numpy() for column in cells)
-        least = next(bits for bits in itertools.count() if is_small(n_words[magnitudes >= bits].sum()))
+        cells = vocabulary.groupBy("subclass", "count").agg(F.count("*")).toArrow()
+        subclasses, counts, n_words = (column.to_numpy() for column in cells)
+        least = next(2**bits for bits in itertools.count() if is_small(n_words[counts >= 2**bits].sum()))
+        # Each subclass but those of the commonest words ends in an unknown word.
+        shared = np.arange(min(n_words.sum(), N_OWN_SUBCLASSES), N_SUBCLASSES)
+        unknown = (shared, np.zeros_like(shared), np.ones_like(shared))
+        tree = WordTree(*map(np.append, (subclasses, counts, n_words), unknown))
+        return cls(int(counts @ n_words), int(n_words.sum()), least, tree)
 
-        commonest = vocabulary.orderBy(F.desc("count"), "word").limit(N_CONTEXT_WORDS).toArrow()
-        words, own_spellings, counts = (column.to_numpy() for column in commonest)
-        own = counts[:N_OWN_SUBCLASSES] + SMOOTHING
-        masses = np.bincount(spellings, n_tokens + SMOOTHING * n_words, N_SUBCLASSES) + SMOOTHING
-        masses -= np.bincount(own_spellings[: len(own)], own, N_SUBCLASSES)
-        masses[: len(own)] = own
-        return cls(int(n_tokens.sum()), int(n_words.sum()), 2**least, words.view(np.uint64), masses)
+    @property
+    def width(self) -> int:
+        """The bytes that the highest number of a word takes."""
+        return -(-int(self.tree.subclass_bounds[-1] - 1).bit_length() // 8)
 
 
-class _Scorer:
-    def __init__(self, words: np.ndarray, counts: np.ndarray, weights: np.ndarray, *context: object) -> None:
-        self._places, self._log_counts = pd.Index(words), np.append(np.log10(1 + counts / SMOOTHING), 0.0)
-        self._weights, self._context = weights, ContextModel(*context)
+class _Numberer:
+    def __init__(self, words: np.ndarray, numbers: np.ndarray, unknown: np.ndarray, width: int) -> None:
+        self._places, self._numbers = pd.Index(words), np.append(numbers, 0)
+        self._unknown, self._width = unknown, width
 
-    def score(self, texts: pa.Array) -> pa.StructArray:
-        """All of each text's score but the counts of its rare words, which are listed instead."""
+    def number(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's packed numbers, and its rare words with their places."""
         tokens = Tokens.of(texts)
         words = tokens.hashes.view(np.int64)
         places = self._places.get_indexer(words)
-        rare = np.flatnonzero(places < 0)
+        numbers, rare = self._numbers[places], np.flatnonzero(places < 0)
+        numbers[rare] = self._unknown[tokens.spellings[rare]]
+        bounds = np.searchsorted(rare, tokens.bounds)
+        uses = pa.record_batch({"place": rare - np.repeat(tokens.bounds[:-1], np.diff(bounds)), "word": words[rare]})
         columns = {
-            "n_tokens": np.diff(tokens.bounds),
-            "log_counts": run_sums(self._log_counts[places], tokens.bounds),
-            "log_gain": run_sums(self._context.log_gains(self._weights, tokens), tokens.bounds) / math.log(10),
-            "rare": as_lists(words[rare], np.searchsorted(rare, tokens.bounds)),
+            "numbers": NumberedTexts(numbers, tokens.bounds).packed(self._width),
+            "rare": as_lists(uses.to_struct_array(), bounds),
         }
         return pa.record_batch(columns).to_struct_array()
 
 
+class _Scorer:
+    def __init__(self, summary: _Summary, weights: np.ndarray, table_bits: int) -> None:
+        self._width, self._base_mass = summary.width, summary.n_tokens + SMOOTHING * (summary.n_words + 1)
+        self._weights, self._context = weights, ContextModel(summary.tree, table_bits)
+
+    def score(self, docs: pa.RecordBatch) -> pa.RecordBatch:
+        """The scores of numbered texts."""
+        texts = NumberedTexts.unpacked(docs["numbers"], self._width, docs["found"])
+        counts, logs = self._context.assess(self._weights, texts)
+        columns = {
+            "doc_id": docs["doc_id"],
+            "n_tokens": np.diff(texts.bounds),
+            "n_known": run_sums(np.sign(counts), texts.bounds),
+            "base_score": run_sums(np.log10((counts + SMOOTHING) / self._base_mass), texts.bounds),
+            "score": run_sums(logs, texts.bounds) / math.log(10),
+        }
+        return pa.record_batch(columns)
+
+
+def _learn(model: ContextModel, width: int, rate: float, weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> int:
+    """Learn from numbered texts, and return their number of tokens."""
+    n_tokens = 0
+    for docs in row_chunks(batches, "numbers"):
+        texts = NumberedTexts.unpacked(docs["numbers"], width, docs["found"])
+        model.learn(rate, weights, texts)
+        n_tokens += len(texts.numbers)
+    return n_tokens
+
+
+def _number_words(counts: DataFrame) -> DataFrame:
+    """Give the words their subclasses, and number them as `WordTree` does, leaving room for the unknown words."""
+    commonest = [row.word for row in counts.orderBy(F.desc("count"), "word").take(N_OWN_SUBCLASSES)]
+    own = F.array_position(F.lit(commonest).cast("array<bigint>"), F.col("word")) - 1
+    subclass = F.when(F.col("word").isin(commonest), own).otherwise(F.col("spelling")).cast("int")
+    words = counts.select("word", subclass.alias("subclass"), "count")
+    ranked = number_rows(words, ["subclass", F.desc("count"), "word"], rank="number", start=0)
+    return ranked.withColumn("number", F.col("number") + F.greatest(F.col("subclass") - len(commonest), F.lit(0)))
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the tokens of each chunk, and merge the counts of several chunks before they leave the task."""
 

@@ -1,37 +1,34 @@
 """The arithmetic of a hashed maximum-entropy language model (Mikolov et al., 2011) on batches of texts.
 
-The softmax over words is factored: first a class, then a subclass within it, then the word within that. The first two
-choices depend on the context through n-gram and skip features, each of which is hashed to one row of weights. The last
-has only the word itself as a feature, so its best weights are the words' counts.
+The softmax over words is factored: first a class, then a subclass within it, then the word within that by the turns of
+its path in a binary tree. Every choice depends on the context through n-gram and skip features of whole words. A
+feature is hashed to one row of weights for the class, one for the subclass and one for each leg of the path.
 
 The commonest words are subclasses of their own. All others, seen or not, get one from their first two bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from kinsift.functions.hashing import DEFAULT_SEED
-from kinsift.llm.batches import GOLDEN, Words, mix, ranges, row_chunks
+from kinsift.llm.batches import BYTE_MASKS, GOLDEN, Words, as_binary, eight_byte_view, flat_bytes, mix, ranges
+from kinsift.llm.word_tree import LEG_TURNS, Paths, WordTree
 
-# The number of classes, and of subclasses in each.
-BRANCHES = 16
+# The number of classes, and of subclasses in each. A row of so many weights also holds the nodes of one leg.
+BRANCHES = 2**LEG_TURNS
 N_SUBCLASSES = BRANCHES**2
 N_OWN_SUBCLASSES = 128
-# In a context, so many common words stand for themselves, and the others for their subclass.
-N_CONTEXT_WORDS = 1_024
 # Each feature, as how far back its words lie: the bigram, the trigram and a skip bigram.
 FEATURES = ((1,), (1, 2), (2,))
-# What is added to every word's count.
-SMOOTHING = 0.1
 
 _BATCH_TOKENS = 4_096
-_BEFORE_TEXT = N_CONTEXT_WORDS + N_SUBCLASSES
+_BEFORE_TEXT = 2**63
 # A row starts as if it had been used so often, and one use bends the loss by at most so much.
 _PRIOR_USES, _CURVATURE = 16.0, 0.5
 
@@ -40,7 +37,7 @@ _PRIOR_USES, _CURVATURE = 16.0, 0.5
 class MaxEntParams:
     """Each feature has 2^`table_bits` rows of weights. Training meets every text once, in `n_steps` mixing steps."""
 
-    table_bits: int = 15
+    table_bits: int = 18
     n_steps: int = 3
     learning_rate: float = 0.25
     seed: int = DEFAULT_SEED
@@ -67,66 +64,97 @@ class Tokens:
         return cls(words.hashes(), by_initials.astype(np.int32).take(first.astype(np.intp) << 8 | second), words.bounds)
 
 
-class ContextModel:
-    """How the context moves the probability of a token's subclass away from that subclass's share of the corpus.
+@dataclass(frozen=True)
+class NumberedTexts:
+    """Some texts as the numbers of their tokens' words. Text i has those from `bounds[i]` up to `bounds[i + 1]`."""
+
+    numbers: np.ndarray
+    bounds: np.ndarray
+
+    def packed(self, width: int) -> pa.Array:
+        """One binary value for each text, with `width` bytes a number."""
+        data = self.numbers.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width]
+        return as_binary(data.ravel(), self.bounds * width)
 
-    `common` has the hashes of the commonest words, most common first, and `masses` each subclass's smoothed count.
-    """
+    @classmethod
+    def unpacked(cls, packed: pa.Array, width: int, found: pa.Array) -> NumberedTexts:
+        """Read packed texts. `found` lists for each the places of further known words, and their numbers."""
+        data, bounds = flat_bytes(packed)
+        numbers = (eight_byte_view(data)[: len(data) : width] & BYTE_MASKS[width]).view(np.int64)
+        bounds //= width
+        places, known = (column.to_numpy() for column in found.flatten().flatten())
+        numbers[np.repeat(bounds[:-1], pc.list_value_length(found).fill_null(0).to_numpy()) + places] = known
+        return cls(numbers, bounds)
+
+
+class ContextModel:
+    """The probability of each word of a `tree` after a context. Under blank weights it is its share of the corpus."""
 
-    def __init__(self, common: np.ndarray, masses: np.ndarray, table_bits: int) -> None:
-        self._ranks, self._table_bits = pd.Index(common), table_bits
-        shares = (masses / masses.sum()).reshape(BRANCHES, BRANCHES)
-        self._log_shares = np.log(shares).ravel()
+    def __init__(self, tree: WordTree, table_bits: int) -> None:
+        self._tree, self._table_bits = tree, table_bits
+        shares = (tree.subclass_masses / tree.subclass_masses.sum()).reshape(BRANCHES, BRANCHES)
         # Row 0 is for the choice of a class, and row 1 + c for the choice within class c.
         self._log_priors = np.log(np.vstack((shares.sum(axis=1), shares))).astype(np.float32)
 
-    def learn(self, rate: float, weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> int:
-        """Ascend the log-likelihood of some texts in mini-batches, and return their number of tokens."""
-        table, uses, n_tokens = *self._split(weights), 0
-        for docs in row_chunks(batches, "text"):
-            subclasses, contexts = self._observe(Tokens.of(docs["text"]))
-            n_tokens += len(subclasses)
-            # Mini-batches of evenly spaced tokens keep one long or repetitive text from steering a step.
-            n_batches = -(-len(subclasses) // _BATCH_TOKENS)
-            for first in range(n_batches):
-                rows, priors, outcomes = self._choices(subclasses[first::n_batches], contexts[:, first::n_batches])
-                odds = np.exp(self._logits(table, rows, priors))
-                odds *= (-1 / (odds @ np.ones(BRANCHES, np.float32)))[:, None]
-                odds.ravel()[outcomes] += 1
-                self._ascend(table, uses, rows, odds, rate)
-        return n_tokens
-
-    def log_gains(self, weights: np.ndarray, tokens: Tokens) -> np.ndarray:
-        """For each token, the natural logarithm of its subclass's probability in context over its share."""
-        table, (subclasses, contexts) = self._split(weights)[0], self._observe(tokens)
-        gains = -self._log_shares.take(subclasses)
-        for first in range(0, len(subclasses), _BATCH_TOKENS):
-            span = slice(first, first + _BATCH_TOKENS)
-            rows, priors, outcomes = self._choices(subclasses[span], contexts[:, span])
+    def learn(self, rate: float, weights: np.ndarray, texts: NumberedTexts) -> None:
+        """Ascend the log-likelihood of some texts in mini-batches."""
+        table, uses = self._split(weights)
+        words, subclasses, _, paths = self._observe(texts)
+        all_contexts = self._contexts(texts)
+        # Mini-batches of evenly spaced tokens keep one long or repetitive text from steering a step.
+        n_batches = -(-len(words) // _BATCH_TOKENS)
+        for first in range(n_batches):
+            batch, contexts = words[first::n_batches].copy(), all_contexts[:, first::n_batches].copy()
+            rows, priors, outcomes = self._choices(subclasses.take(batch), contexts)
+            odds = np.exp(self._logits(table, rows, priors))
+            odds *= (-1 / (odds @ np.ones(BRANCHES, np.float32)))[:, None]
+            odds.ravel()[outcomes] += 1
+            self._ascend(table, uses, rows, odds, rate)
+
+            _, rows, slots, sides, log_odds = self._turns(table, paths, batch, contexts)
+            gradients = sides * (0.5 - 0.5 * np.tanh(0.5 * log_odds))
+            for own_rows, own_slots in zip(rows, slots):
+                np.add.at(table.ravel(), own_slots.ravel(), (gradients * self._steps(uses, own_rows, rate)).ravel())
+
+    def assess(self, weights: np.ndarray, texts: NumberedTexts) -> tuple[np.ndarray, np.ndarray]:
+        """For each token, its word's count and the natural logarithm of its probability in context."""
+        table, contexts = self._split(weights)[0], self._contexts(texts)
+        words, subclasses, counts, paths = self._observe(texts)
+        logs = np.zeros(len(words))
+        for first in range(0, len(words), _BATCH_TOKENS):
+            batch = words[span := slice(first, first + _BATCH_TOKENS)]
+            rows, priors, outcomes = self._choices(subclasses.take(batch), contexts[:, span])
             logits = self._logits(table, rows, priors)
             chosen = logits.ravel().take(outcomes) - np.log(np.exp(logits) @ np.ones(BRANCHES, np.float32))
-            gains[span] += chosen.reshape(2, -1).sum(axis=0)
-        return gains
-
-    def _observe(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's subclass, and for each feature the hash of the token's context."""
-        ranks = self._ranks.get_indexer(tokens.hashes)
-        subclasses = np.where((ranks >= 0) & (ranks < N_OWN_SUBCLASSES), ranks, tokens.spellings)
-        symbols = np.where(ranks >= 0, ranks, N_CONTEXT_WORDS + tokens.spellings).view(np.uint64)
-        contexts = np.zeros((len(FEATURES), len(symbols)), np.uint64)
+            logs[span] += chosen.reshape(2, -1).sum(axis=0)
+
+            owners, *_, log_odds = self._turns(table, paths, batch, contexts[:, span])
+            turns = np.minimum(log_odds, 0) - np.log1p(np.exp(-np.abs(log_odds)))
+            logs[span] += np.bincount(owners, turns.sum(axis=0), len(batch))
+        return counts.take(words), logs
+
+    def _observe(self, texts: NumberedTexts) -> tuple[np.ndarray, np.ndarray, np.ndarray, Paths]:
+        """Each token's place among the distinct words of the texts, and their subclasses, counts and paths."""
+        words, numbers = pd.factorize(texts.numbers, sort=True)
+        return words, *self._tree.describe(numbers), self._tree.paths(numbers)
+
+    @staticmethod
+    def _contexts(texts: NumberedTexts) -> np.ndarray:
+        """For each feature, a 64-bit hash of the words in each token's context."""
+        contexts = np.zeros((len(FEATURES), len(texts.numbers)), np.uint64)
         for context, distances in zip(contexts, FEATURES):
             for distance in distances:
-                earlier = np.roll(symbols, distance)
-                earlier[ranges(tokens.bounds[:-1], np.minimum(np.diff(tokens.bounds), distance))] = _BEFORE_TEXT
-                context += earlier
-                context *= GOLDEN
-        return subclasses, (contexts >> np.uint64(64 - self._table_bits)).astype(np.int32)
+                earlier = np.roll(texts.numbers.view(np.uint64), distance)
+                earlier[ranges(texts.bounds[:-1], np.minimum(np.diff(texts.bounds), distance))] = _BEFORE_TEXT
+                context[:] = mix(context + earlier + GOLDEN)
+        return contexts
 
     def _choices(self, subclasses: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The choices of all classes and then of all subclasses: rows per feature, priors, and flat outcomes."""
         classes, within = np.divmod(subclasses, BRANCHES)
         priors = np.concatenate((np.zeros_like(classes), classes + 1))
-        rows = (np.hstack((contexts, contexts)) + priors) & (2**self._table_bits - 1)
+        firsts = (contexts >> np.uint64(64 - self._table_bits)).view(np.int64)
+        rows = (np.hstack((firsts, firsts)) + priors) & (2**self._table_bits - 1)
         rows += (np.arange(len(FEATURES)) << self._table_bits)[:, None]
         return rows, priors, np.concatenate((classes, within)) + BRANCHES * np.arange(len(priors))
 
@@ -136,18 +164,37 @@ class ContextModel:
             logits += table.take(own, axis=0)
         return logits
 
-    @staticmethod
-    def _ascend(table: np.ndarray, uses: np.ndarray, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
-        """Add each gradient to its rows. A row's step shrinks with its past uses and its uses in this batch."""
+    def _turns(self, table: np.ndarray, paths: Paths, words: np.ndarray, contexts: np.ndarray) -> list[np.ndarray]:
+        """The legs to some tokens' words: tokens, rows and flat slots per feature, sides, and log-odds in context."""
+        firsts = paths.bounds.take(words)
+        n_legs = paths.bounds.take(words + 1) - firsts
+        owners, legs = np.repeat(np.arange(len(words)), n_legs), ranges(firsts, n_legs)
+        nodes, sides, log_odds = (turns.take(legs, axis=1) for turns in (paths.nodes, paths.sides, paths.log_odds))
+        hashes = (contexts.take(owners, axis=1) ^ paths.starts.take(legs).view(np.uint64)) * GOLDEN
+        places = (hashes >> np.uint64(64 - self._table_bits - LEG_TURNS)).view(np.int64)
+        places += (np.arange(len(FEATURES)) << self._table_bits + LEG_TURNS)[:, None]
+        # The low bits of a place permute the nodes, so that the much used first nodes are spread over a row.
+        slots = places[:, None] ^ nodes.astype(np.int64)
+        for own in slots:
+            log_odds += sides * table.take(own)
+        return [owners, places >> LEG_TURNS, slots, sides, log_odds]
+
+    @classmethod
+    def _ascend(cls, table: np.ndarray, uses: np.ndarray, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
+        """Add each gradient to its rows."""
         # Taken as complex numbers, two weights move with each scattered addition.
         pairs, columns = table.view(np.complex64).ravel(), np.tile(np.arange(BRANCHES // 2), len(gradients))
         for own in rows:
-            before = uses.take(own)
-            np.add.at(uses, own, np.float32(1))
-            steps = 1 / (np.sqrt(_PRIOR_USES + before) / rate + _CURVATURE * (uses.take(own) - before))
-            moves = (gradients * steps[:, None]).view(np.complex64).ravel()
+            moves = (gradients * cls._steps(uses, own, rate)[:, None]).view(np.complex64).ravel()
             np.add.at(pairs, np.repeat(own * (BRANCHES // 2), BRANCHES // 2) + columns, moves)
 
+    @staticmethod
+    def _steps(uses: np.ndarray, rows: np.ndarray, rate: float) -> np.ndarray:
+        """Count a use of each row, and return its step, which shrinks with its past uses and its uses in this batch."""
+        before = uses.take(rows)
+        np.add.at(uses, rows, np.float32(1))
+        return 1 / (np.sqrt(_PRIOR_USES + before) / rate + _CURVATURE * (uses.take(rows) - before))
+
     @staticmethod
     def _split(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         n_rows = len(weights) // (BRANCHES + 1)

@@ -6,10 +6,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from kinsift.llm.batches import as_binary, flat_bytes
-from kinsift.storage import save_table
+from kinsift.storage import save_table, shuffle_files_released
 
 # Changes the weights in place by what it learns from some batches, and returns how many examples they held.
 Learner = Callable[[np.ndarray, Iterator[pa.RecordBatch]], int]
@@ -17,6 +18,7 @@ Learner = Callable[[np.ndarray, Iterator[pa.RecordBatch]], int]
 MOST_REPLICAS = 1_024
 
 _SLICE_WEIGHTS = 2**14
+_PART_SLICES = 64
 
 
 def mixing_step(examples: DataFrame, n_replicas: int, weights: np.ndarray, learn: Learner) -> np.ndarray:
@@ -26,7 +28,24 @@ def mixing_step(examples: DataFrame, n_replicas: int, weights: np.ndarray, learn
     copy of the weights is broadcast and one comes back. A lost task is simply repeated.
     """
     shipped = examples.sparkSession.sparkContext.broadcast(weights)
-    bounds = _slice_bounds(weights.size)
+    averaged = _mean_changes(examples, n_replicas, shipped, weights.size, learn).toArrow().sort_by("slice")
+    shipped.destroy()
+    return weights + _floats(averaged["changes"]).reshape(weights.shape) if len(averaged) else weights
+
+
+def mix_in_place(examples: DataFrame, n_replicas: int, weights: np.ndarray, learn: Learner) -> None:
+    """Like `mixing_step`, for flat weights too large to copy freely: the changes are fetched and added part by part."""
+    shipped = examples.sparkSession.sparkContext.broadcast(weights)
+    with shuffle_files_released(examples.sparkSession):
+        averaged = _mean_changes(examples, n_replicas, shipped, weights.size, learn)
+        averaged = averaged.repartition(-(-weights.size // (_PART_SLICES * _SLICE_WEIGHTS))).toArrow()
+    shipped.destroy()
+    for number, changes in zip(averaged["slice"].to_pylist(), averaged["changes"]):
+        weights[number * _SLICE_WEIGHTS : (number + 1) * _SLICE_WEIGHTS] += np.frombuffer(changes.as_py(), np.float32)
+
+
+def _mean_changes(examples: DataFrame, n_replicas: int, shipped: Broadcast, size: int, learn: Learner) -> DataFrame:
+    bounds = _slice_bounds(size)
 
     def run_replica(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shipped.value.copy()
@@ -43,9 +62,7 @@ def mixing_step(examples: DataFrame, n_replicas: int, weights: np.ndarray, learn
 
     shares = examples.repartition(min(max(n_replicas, 1), MOST_REPLICAS)).sortWithinPartitions("draw")
     learnt = shares.mapInArrow(run_replica, "slice bigint, n bigint, changes binary")
-    averaged = learnt.groupBy("slice").applyInArrow(average, "slice bigint, changes binary").toArrow().sort_by("slice")
-    shipped.destroy()
-    return weights + _floats(averaged["changes"]).reshape(weights.shape) if len(averaged) else weights
+    return learnt.groupBy("slice").applyInArrow(average, "slice bigint, changes binary")
 
 
 def save_weights(spark: SparkSession, weights: np.ndarray, path: str) -> None:
@@ -54,6 +71,18 @@ def save_weights(spark: SparkSession, weights: np.ndarray, path: str) -> None:
     save_table(spark.createDataFrame(pa.table({"slice": np.arange(len(slices)), "weights": slices})).coalesce(1), path)
 
 
+def save_large_weights(spark: SparkSession, weights: np.ndarray, path: str) -> None:
+    """Like `save_weights`, for flat weights too large to be sent inside a task's description."""
+    shipped, bounds = spark.sparkContext.broadcast(weights), _slice_bounds(weights.size)
+
+    def parts(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = as_binary(shipped.value, bounds)
+        yield from pa.table({"slice": np.arange(len(slices)), "weights": slices}).to_batches(_PART_SLICES)
+
+    save_table(spark.range(1, numPartitions=1).mapInArrow(parts, "slice bigint, weights binary"), path)
+    shipped.destroy()
+
+
 def load_weights(spark: SparkSession, path: str) -> np.ndarray:
     """Read back what `save_weights` wrote, as a flat array."""
     return _floats(spark.read.parquet(path).toArrow().sort_by("slice")["weights"]).copy()

@@ -9,7 +9,8 @@ import pytest
 
 from kinsift.llm import language_model
 from kinsift.llm.language_model import LanguageModel
-from kinsift.llm.maxent import N_OWN_SUBCLASSES, N_SUBCLASSES, ContextModel, MaxEntParams, Tokens
+from kinsift.llm.maxent import N_OWN_SUBCLASSES, N_SUBCLASSES, ContextModel, MaxEntParams, NumberedTexts
+from kinsift.llm.word_tree import WordTree
 from tests.llm.corpus import ODD_DOCS, documents, with_clashing_columns, words_of
 from tests.support import assert_same_rows, rows
 
@@ -65,13 +66,33 @@ def test_held_out_texts_gain_from_ngram_and_skip_features(spark, trained):
     assert skipped.score < right.score - 10
 
 
-def test_the_probabilities_of_all_subclasses_after_a_context_add_up_to_one():
+def test_rare_words_of_equal_initials_and_counts_are_told_apart_as_context_and_as_target(spark, tmp_path, monkeypatch):
+    # A made-up language: 1,100 words are commoner than those of the phrases, which differ only in their last letters.
+    common = [" ".join(f"common{n}" for n in range(1_100))] * 31
+    phrases = [phrase for n in range(20) for phrase in (f"left{n} right{n}", f"opens{n} gap closes{n}")] * 30
+    monkeypatch.setattr("kinsift.operators.joins.BROADCAST_ROWS", 20)
+    LanguageModel.train(documents(spark, [(n, text, None) for n, text in enumerate(common + phrases)]), str(tmp_path))
+    pairs = ((1, 1), (2, 1), (1, 2))
+    texts = [form.format(*pair) for form in ("left{} right{}", "opens{} gap closes{}") for pair in pairs]
+    found = scores(spark, str(tmp_path), texts)
+    for seen, *swapped in (found[:3], found[3:]):
+        for other in swapped:
+            assert other.base_score == pytest.approx(seen.base_score)
+            assert other.score < seen.score - 0.1
+
+
+def test_the_probabilities_of_all_words_after_a_context_add_up_to_one():
     chance, params = np.random.default_rng(0), MaxEntParams(table_bits=8)
-    masses, weights = chance.uniform(1, 99, N_SUBCLASSES), chance.normal(size=len(params.blank_weights())).astype("f")
-    model = ContextModel(np.arange(N_OWN_SUBCLASSES, dtype=np.uint64), masses, params.table_bits)
-    words = np.array([[5, 200, last] for last in range(N_SUBCLASSES)]).ravel()
-    tokens = Tokens(words.astype(np.uint64), words, np.arange(N_SUBCLASSES + 1) * 3)
-    assert np.exp(model.log_gains(weights, tokens)[2::3]) @ masses / masses.sum() == pytest.approx(1, abs=1e-5)
+    subclasses = np.append(np.arange(N_SUBCLASSES), chance.integers(N_OWN_SUBCLASSES, N_SUBCLASSES, 300))
+    counts, n_words = chance.integers(0, 99, len(subclasses)), chance.integers(1, 99, len(subclasses))
+    n_words[:N_SUBCLASSES] = 1
+    model = ContextModel(WordTree(subclasses, counts, n_words), params.table_bits)
+    words = np.array([[5, 200, last] for last in range(n_words.sum())]).ravel()
+    texts = NumberedTexts(words, np.arange(n_words.sum() + 1) * 3)
+    weights = chance.normal(size=len(params.blank_weights())).astype("f")
+    assert np.exp(model.assess(weights, texts)[1][2::3]).sum() == pytest.approx(1, abs=1e-5)
+    own, logs = model.assess(params.blank_weights(), texts)
+    np.testing.assert_allclose(np.exp(logs), (own + 0.1) / (n_words @ (counts + 0.1)), rtol=1e-5)
 
 
 def test_a_score_does_not_depend_on_the_rows_around_it(spark, trained):

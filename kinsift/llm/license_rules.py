@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,17 +11,20 @@ from dataclasses import dataclass
 class LicenseRules:
     """What a scan knows.
 
-    * `cues`: lower-case stems. A sentence with none of them is not about licensing and is passed over.
+    * `cues`: lower-case stems. A sentence with one of them is about licensing even if it matches no pattern.
     * `synonyms`: patterns and their replacements, applied in order to a sentence of lower-case words and numbers.
     * `sentences`: identifiers and the patterns that a sentence is searched for. The first that is found names it.
     * `rules`: licences and the identifiers that must follow each other, optional ones ending in `?`. Where several
       rules fit, the first applies.
+    * `keywords`: groups of lower-case stems, which only save work. Every sentence that matches a pattern must hold a
+      cue or all stems of some group. By default all sentences are tried.
     """
 
     cues: Sequence[str]
     synonyms: Sequence[tuple[str, str]]
     sentences: Mapping[str, str]
     rules: Sequence[tuple[str, str]]
+    keywords: Sequence[Sequence[str]] = ((),)
 
 
 _CUES = (
@@ -75,10 +79,14 @@ _VERSIONS = {
 }
 _UNVERSIONED = ("MIT", "ISC", "Zlib", "Unlicense", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause")
 
+_GRANT_VERBS = ("licensed", "released", "distributed", "published", "available", "provided", "modify it", "subject")
+# What is "available to MIT" goes to an institution: after "to", these names need a version or the word "license".
+_RECIPIENT = r" (?:the |an? )?(?:mit|isc|zlib|apache|bsd|mpl|epl|bsl) (?!license|\d)"
+
 # The words that lead up to a licence's name in a sentence that grants it.
 _GRANT = (
     r"(?:(?<!not )(?<!never )(?<!no longer )(?<!n t )"
-    r"(?:licensed|released|distributed|published|available|provided|modify it|subject) (?:to you )?(?:under|to)"
+    rf"(?:{'|'.join(_GRANT_VERBS)}) (?:to you )?(?:under|(?<=licensed )to|to(?!{_RECIPIENT}))"
     r"|(?<=^ )license|spdx license identifier) (?:the terms (?:and conditions )?of )?(?:the |an? )?"
 )
 
@@ -131,6 +139,13 @@ def _named_licenses() -> dict[str, str]:
     return names | {name: _spoken(name) for name in (*versioned, *_UNVERSIONED, *families)}
 
 
+def _keywords(pattern: str) -> list[list[str]]:
+    """For each alternative of a pattern, the stems outside its groups and optional parts, the longest first."""
+    while (plainer := re.sub(r"\\.|\[[^]]*]|\([^()]*\)|[a-z ](?:[?*]|{[^}]*})", " ", pattern)) != pattern:
+        pattern = plainer
+    return [sorted(re.findall("[a-z]+", alternative), key=len, reverse=True) for alternative in pattern.split("|")]
+
+
 def common_rules() -> LicenseRules:
     """Rules for the common software and Creative Commons licences. One granted without a version has its family's name.
 
@@ -138,12 +153,14 @@ def common_rules() -> LicenseRules:
     """
     named = _named_licenses()
     grants = (*_TEXT_RULES, *((name, f"grants-{name}") for name in named))
+    phrases = (*(f"{verb} under|{verb} to" for verb in _GRANT_VERBS), *_TEXT_SENTENCES.values())
     return LicenseRules(
-        _CUES,
+        (*_CUES, *(f"{verb} under" for verb in _GRANT_VERBS)),
         _SYNONYMS,
         {f"grants-{name}": _GRANT + pattern for name, pattern in named.items()} | _TEXT_SENTENCES,
         (
             *((name, f"copyright? all-rights-reserved? {sequence}") for name, sequence in grants),
             ("LicenseRef-All-Rights-Reserved", "copyright? all-rights-reserved"),
         ),
+        [stems for phrase in phrases for stems in _keywords(phrase)],
     )

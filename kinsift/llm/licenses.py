@@ -46,23 +46,31 @@ def scan_licenses(docs: DataFrame, rules: LicenseRules | None = None) -> DataFra
 
 
 def _license_sentences(text: Column, rules: LicenseRules) -> Column:
-    def has_any(stems: Iterable[str]):
-        return lambda lowered: reduce(Column.__or__, (lowered.contains(stem) for stem in stems))
+    def holds(passage: Column, groups: Iterable[Iterable[str]]) -> Column:
+        def any_group(lowered: Column) -> Column:
+            whole = (reduce(Column.__and__, map(lowered.contains, stems), F.lit(True)) for stems in groups)
+            return reduce(Column.__or__, whole, F.lit(False))
 
-    def is_about_licensing(sentence: Column) -> Column:
-        return let(F.regexp_replace(F.lower(sentence["text"]), r"\s\W*+", " "), has_any(rules.cues))
+        return let(passage, any_group)
+
+    def has_cue(sentence: Column) -> Column:
+        return holds(F.regexp_replace(F.lower(sentence["text"]), r"\s\W*+", " "), [[cue] for cue in rules.cues])
+
+    def may_matter(passage: Column) -> Column:
+        longest = sorted({max(cue.split(), key=len) for cue in rules.cues})
+        return holds(F.lower(passage), [*([word] for word in longest), *rules.keywords])
 
     def identified(sentence: Column) -> Column:
         patterns = [(identifier, f" (?:{pattern}) ") for identifier, pattern in rules.sentences.items()]
         identifier = let(_normalised(sentence["text"], rules), lambda words: _first_match(words, patterns))
         return sentence.withField("identifier", identifier)
 
-    parts = F.filter(F.split(text, _SENTENCE_END), lambda part: part.rlike(r"\p{L}"))
+    parts = F.filter(F.split(text, _SENTENCE_END), lambda part: part.rlike(r"[\p{L}©]"))
     numbered = F.transform(parts, lambda part, number: F.struct(number.alias("number"), F.trim(part).alias("text")))
-    sentences = F.transform(F.filter(numbered, is_about_licensing), identified)
-    # Most texts hold not even the longest word of any cue, and need not be cut into sentences.
-    may_have_cue = let(F.lower(text), has_any(sorted({max(cue.split(), key=len) for cue in rules.cues})))
-    return F.when(may_have_cue, sentences).otherwise(F.array())
+    tried = F.transform(F.filter(numbered, lambda sentence: may_matter(sentence["text"])), identified)
+    sentences = F.filter(tried, lambda sentence: (sentence["identifier"] != UNKNOWN) | has_cue(sentence))
+    # Most texts hold neither keywords nor the longest word of any cue, and need not be cut into sentences.
+    return F.when(may_matter(text), sentences).otherwise(F.array())
 
 
 def _normalised(sentence: Column, rules: LicenseRules) -> Column:

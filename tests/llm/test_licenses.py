@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from kinsift.llm.license_rules import LicenseRules
+from kinsift.llm.license_rules import LicenseRules, common_rules
 from kinsift.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_DOCS, documents, prose, with_clashing_columns
 from tests.support import plan_of, rows
@@ -55,6 +55,13 @@ EXPECTED = {
     "x = 1\n# SPDX-License-Identifier: BSD-2-Clause\ny = 2": ["BSD-2-Clause"],
     "© 2020 Example Press. All rights\nreserved.": ["LicenseRef-All-Rights-Reserved"],
     "All rights reserved. Released under the MIT License. Released under the MIT License.": ["MIT"],
+    "Released under MIT.": ["MIT"],
+    "Distributed under Apache-2.0.": ["Apache-2.0"],
+    "Available under MPL 2.0.": ["MPL-2.0"],
+    "Released under BSD-3-Clause.": ["BSD-3-Clause"],
+    "Subject to the terms of EPL 2.0.": ["EPL-2.0"],
+    "Released under Example-1.0.": [],
+    "The rooms are available to MIT students.": [],
     "This is not licensed under the MIT License.": [],
     "The MIT License is older than the Apache License, Version 2.0.": [],
     f"{prose(0, 30_000)}. This work is dedicated to the public domain.": ["LicenseRef-Public-Domain"],
@@ -79,6 +86,47 @@ def test_findings_point_to_their_sentences(scanned):
     assert row.findings == [{"license": "BSD-3-Clause", "first_sentence": 0, "last_sentence": 6}]
 
 
+def test_a_grant_of_an_unlisted_licence_is_unknown_and_everyday_words_are_passed_over(scanned):
+    assert [one["identifier"] for one in scanned["Released under Example-1.0."].license_sentences] == ["unknown"]
+    assert scanned["The rooms are available to MIT students."].license_sentences == []
+
+
+PHRASES = {
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit-grant",
+    "this permission notice shall be included in all copies": "mit-notice",
+    "distribute this software for any purpose with or without fee is hereby granted provided": "isc-grant",
+    "redistribution and use in source and binary forms with or without modification are permitted": "bsd-grant",
+    "redistributions of source code must retain": "bsd-source",
+    "redistributions in binary form must reproduce": "bsd-binary",
+    "advertising materials mentioning features or use of this software": "bsd-advertising",
+    "to endorse or promote products derived from this software": "bsd-endorsement",
+    "free and unencumbered software released into the public domain": "unlicense-grant",
+    "placed in the public domain": "public-domain",
+    "as is and with no warranties": "no-warranty",
+    "without any warranty": "no-warranty",
+    "in no event shall they be liable": "no-liability",
+    "obtain a copy of the terms": "where-to-read",
+    "see the licence for more": "where-to-read",
+    "all rights reserved": "all-rights-reserved",
+    "© 2020": "copyright",
+    "licence MIT": "grants-MIT",
+    "SPDX licence identifier ISC": "grants-ISC",
+    "subject to MPL 2.0": "grants-MPL-2.0",
+    "provided to you under Zlib": "grants-Zlib",
+}
+
+
+def test_every_pattern_is_found_without_a_cue_and_whatever_parts_its_words(spark):
+    identifiers = common_rules().sentences.keys()
+    verbs = ("licenced", "released", "distributed", "published", "available", "provided", "modify it", "subject")
+    names = [identifier.removeprefix("grants-") for identifier in identifiers if identifier.startswith("grants-")]
+    phrases = PHRASES | {f"{verb} under {name}": f"grants-{name}" for verb in verbs for name in names}
+    assert set(phrases.values()) == identifiers
+    expected = {phrase.replace(" ", gap): [identifier] for phrase, identifier in phrases.items() for gap in " -"}
+    found = rows(scan_licenses(documents(spark, [(0, text, None) for text in expected])))
+    assert {row.text: [one["identifier"] for one in row.license_sentences] for row in found} == expected
+
+
 def test_odd_rows_have_no_findings_and_need_neither_python_nor_a_shuffle(spark):
     result = scan_licenses(with_clashing_columns(documents(spark, ODD_DOCS), "findings", "Licenses"))
     assert [(*row[:4], *row[-3:]) for row in rows(result)] == [(*doc, "extra", [], [], []) for doc in ODD_DOCS]
@@ -91,3 +139,9 @@ def test_a_caller_can_bring_rules(spark):
     table = documents(spark, [(1, "Share the colour! Thanks. Share alike.", None)])
     (row,) = rows(scan_licenses(table, rules))
     assert row.findings == [{"license": "Own", "first_sentence": 0, "last_sentence": 2}]
+
+
+def test_the_patterns_of_a_caller_need_no_cues(spark):
+    rules = LicenseRules(["share"], [], {"a": "free for all"}, [("Own", "a")])
+    (row,) = rows(scan_licenses(documents(spark, [(1, "Thanks. Free for all.", None)]), rules))
+    assert row.findings == [{"license": "Own", "first_sentence": 1, "last_sentence": 1}]

@@ -1,7 +1,16 @@
 """Searches whose stored data and memory stay in proportion to their input, with the results of brute force."""
 
+from itertools import product
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from kinsift.functions.bags import MEASURES
+from kinsift.functions.mates import FiledBags
 from kinsift.operators.minhash_index import MinHashIndex
-from tests.support import bag_rows, rows
+from tests.support import bag_rows, rows, similarity
+from tests.test_bags import families
 
 
 def crowd(n_bags):
@@ -24,3 +33,17 @@ def test_pairs_of_bucket_mates_are_not_shuffled(spark, tmp_path):
         return bytes_shuffled(spark) - before
 
     assert shuffled_by_search(1_200) < 5 * shuffled_by_search(300)
+
+
+@pytest.mark.parametrize("measure", ["jaccard", "minmax", "weighted_minmax"])
+def test_mates_far_below_a_threshold_are_not_scored_and_none_that_reaches_it_is_lost(spark, measure):
+    bags = {number: bag for number, bag in families(3, 25, range(3_000), [2, 30, 400]).items() if bag}
+    weights = [0.1 + element % 7 for element in range(3_000)]
+    shard = bag_rows(spark, bags, weights).withColumn("buckets", F.lit([1, 2])).toArrow()
+    batches = FiledBags(shard, MEASURES[measure]).mates(shard, np.full(len(bags), 0.5))
+    scored = {(a, b): score for batch in batches for a, b, score in zip(*batch)}
+    pairs = product(enumerate(bags.values()), repeat=2)
+    exact = {(a, b): similarity(measure, left, right, weights) for (a, left), (b, right) in pairs}
+    assert scored.keys() >= {pair for pair, score in exact.items() if score >= 0.5}
+    assert scored == pytest.approx({pair: exact[pair] for pair in scored})
+    assert len(scored) < len(exact) / 5

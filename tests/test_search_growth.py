@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from kinsift.functions.bags import MEASURES
 from kinsift.functions.mates import FiledBags
+from kinsift.operators import exact_search
 from kinsift.operators.minhash_index import MinHashIndex
-from tests.support import bag_rows, rows, similarity
+from tests.support import assert_same_rows, bag_rows, plan_of, rows, similarity
 from tests.test_bags import families
 
 
@@ -47,3 +48,14 @@ def test_mates_far_below_a_threshold_are_not_scored_and_none_that_reaches_it_is_
     assert scored.keys() >= {pair for pair, score in exact.items() if score >= 0.5}
     assert scored == pytest.approx({pair: exact[pair] for pair in scored})
     assert len(scored) < len(exact) / 5
+
+
+def test_queries_beyond_one_broadcast_are_answered_in_passes(spark, tmp_path, monkeypatch):
+    bags = bag_rows(spark, crowd(30))
+    index = MinHashIndex.build(bags, str(tmp_path))
+    at_once = rows(index.nearest(bags, 3))
+    monkeypatch.setattr(exact_search, "BROADCAST_VALUES", 800)
+    in_passes = index.nearest(bags, 3)
+    assert len(at_once) == 90 and "CoGroups" not in plan_of(in_passes)
+    assert_same_rows(rows(in_passes), at_once)
+    assert sorted(rows(index.matches(bags, 0.95))) == [(number, number, 1) for number in range(30)]

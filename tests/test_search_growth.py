@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kinsift.functions.bags import MEASURES
 from kinsift.functions.mates import FiledBags
 from kinsift.operators import exact_search
+from kinsift.operators.candidate_scoring import score_bucket_mates
 from kinsift.operators.minhash_index import MinHashIndex
 from tests.support import assert_same_rows, bag_rows, plan_of, rows, similarity
 from tests.test_bags import families
@@ -59,3 +60,9 @@ def test_queries_beyond_one_broadcast_are_answered_in_passes(spark, tmp_path, mo
     assert len(at_once) == 90 and "CoGroups" not in plan_of(in_passes)
     assert_same_rows(rows(in_passes), at_once)
     assert sorted(rows(index.matches(bags, 0.95))) == [(number, number, 1) for number in range(30)]
+
+
+def test_of_many_tied_mates_only_the_smallest_ids_are_passed_on(spark, any_size):
+    stored = bag_rows(spark, {number: [1, 1, 1, 100 + number] for number in range(60)})
+    sides = (side.withColumn("buckets", F.lit([7])) for side in (bag_rows(spark, {0: [1, 1]}), stored))
+    assert sorted(rows(score_bucket_mates(*sides, MEASURES["minmax"], k=3))) == [(0, 0, 0.5), (0, 1, 0.5), (0, 2, 0.5)]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kinsift.functions.bags import MEASURES
+from kinsift.functions.bags import MEASURES, Measure
 from kinsift.functions.mates import FiledBags
 from kinsift.operators import exact_search
 from kinsift.operators.candidate_scoring import score_bucket_mates
@@ -66,3 +66,14 @@ def test_of_many_tied_mates_only_the_smallest_ids_are_passed_on(spark, any_size)
     stored = bag_rows(spark, {number: [1, 1, 1, 100 + number] for number in range(60)})
     sides = (side.withColumn("buckets", F.lit([7])) for side in (bag_rows(spark, {0: [1, 1]}), stored))
     assert sorted(rows(score_bucket_mates(*sides, MEASURES["minmax"], k=3))) == [(0, 0, 0.5), (0, 1, 0.5), (0, 2, 0.5)]
+
+
+def test_exact_search_unpacks_a_bounded_number_of_elements_at_a_time(spark, monkeypatch):
+    def few_at_a_time(a, b):
+        assert len(a) <= 150
+        return np.minimum(a, b)
+
+    monkeypatch.setattr(exact_search, "BAG_VALUES_AT_ONCE", 100)
+    query, base = bag_rows(spark, {0: crowd(200)[150]}), bag_rows(spark, crowd(200))
+    found = exact_search.most_similar(query, base, Measure("jaccard", few_at_a_time), 3)
+    assert_same_rows(rows(found), [(0, 150, 1.0, 1), (0, 0, 20 / 22, 2), (0, 1, 20 / 22, 3)])

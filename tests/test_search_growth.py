@@ -77,3 +77,17 @@ def test_exact_search_unpacks_a_bounded_number_of_elements_at_a_time(spark, monk
     query, base = bag_rows(spark, {0: crowd(200)[150]}), bag_rows(spark, crowd(200))
     found = exact_search.most_similar(query, base, Measure("jaccard", few_at_a_time), 3)
     assert_same_rows(rows(found), [(0, 150, 1.0, 1), (0, 0, 20 / 22, 2), (0, 1, 20 / 22, 3)])
+
+
+def test_limits_from_earlier_shards_lose_no_weighted_match(spark, monkeypatch):
+    monkeypatch.setattr("kinsift.operators.candidate_scoring.CELL_VALUES", 300)
+    bags = {number: bag for number, bag in families(4, 15, range(900), [5, 60]).items() if bag}
+    weights = [0.1 + element % 7 for element in range(900)]
+    filed = bag_rows(spark, bags, weights).withColumn("buckets", F.lit([7])).coalesce(1)
+    expected = []
+    for a, bag in bags.items():
+        scores = {b: similarity("weighted_minmax", bag, other, weights) for b, other in bags.items()}
+        best = sorted(filter(scores.get, scores), key=lambda b: (-round(scores[b], 9), b))[:3]
+        expected += [(a, b, scores[b], similarity("minmax", bag, bags[b])) for b in best]
+    found = score_bucket_mates(filed, filed, MEASURES["weighted_minmax"], k=3, also=[MEASURES["minmax"]])
+    assert_same_rows(rows(found), expected)

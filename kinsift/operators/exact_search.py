@@ -35,6 +35,7 @@ BROADCAST_VALUES = 4_000_000
 SHARD_VALUES = 4_000_000
 # A task unpacks and searches so many values of the base at a time, which bounds its memory.
 BAG_VALUES_AT_ONCE = 1_000_000
+VECTOR_VALUES_AT_ONCE = 800_000
 # The most blocks of queries that are broadcast one after another.
 MOST_PASSES = 16
 # Every task passes on its best rows for every query, so the tasks must not grow in number with the base.
@@ -85,7 +86,7 @@ def nearest_vectors(
             owners = np.repeat(first + np.arange(len(points)), list(map(len, rows)))
             yield owners, np.concatenate(rows), {"cost": np.concatenate(distances)}
 
-    search = ShardedSearch(search_vectors, k, SHARD_VALUES)
+    search = ShardedSearch(search_vectors, k, VECTOR_VALUES_AT_ONCE)
     found = search.run(queries.select("id", "vec"), base.select("id", "vec"), F.size("vec"))
     return found.withColumnRenamed("cost", "distance")
 

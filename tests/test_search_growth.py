@@ -91,3 +91,22 @@ def test_limits_from_earlier_shards_lose_no_weighted_match(spark, monkeypatch):
         expected += [(a, b, scores[b], similarity("minmax", bag, bags[b])) for b in best]
     found = score_bucket_mates(filed, filed, MEASURES["weighted_minmax"], k=3, also=[MEASURES["minmax"]])
     assert_same_rows(rows(found), expected)
+
+
+@pytest.fixture
+def few_vectors_at_a_time(monkeypatch):
+    """Make an exact search fail if it unpacks more values of the base at once than it is allowed."""
+    nearest_rows = exact_search.nearest_rows
+
+    def checked(asked, stored, *options):
+        assert stored[1:].size < 2_000
+        return nearest_rows(asked, stored, *options)
+
+    monkeypatch.setattr(exact_search, "VECTOR_VALUES_AT_ONCE", 2_000)
+    monkeypatch.setattr(exact_search, "nearest_rows", checked)
+
+
+def test_exact_neighbors_come_from_bounded_shards(spark, few_vectors_at_a_time):
+    base = spark.range(3_000, numPartitions=1).selectExpr("id", "array_repeat(float(id DIV 2), 4) AS vec")
+    found = exact_search.nearest_vectors(base.where("id = 2999"), base, 3)
+    assert sorted(rows(found)) == [(2999, 2996, 2, 3), (2999, 2998, 0, 1), (2999, 2999, 0, 2)]

@@ -10,6 +10,7 @@ from kinsift.functions.bags import MEASURES, Measure
 from kinsift.functions.mates import FiledBags
 from kinsift.operators import exact_search
 from kinsift.operators.candidate_scoring import score_bucket_mates
+from kinsift.operators.joins import roughly_among
 from kinsift.operators.minhash_index import MinHashIndex
 from tests.support import assert_same_rows, bag_rows, plan_of, rows, similarity
 from tests.test_bags import families
@@ -110,3 +111,11 @@ def test_exact_neighbors_come_from_bounded_shards(spark, few_vectors_at_a_time):
     base = spark.range(3_000, numPartitions=1).selectExpr("id", "array_repeat(float(id DIV 2), 4) AS vec")
     found = exact_search.nearest_vectors(base.where("id = 2999"), base, 3)
     assert sorted(rows(found)) == [(2999, 2996, 2, 3), (2999, 2998, 0, 1), (2999, 2999, 0, 2)]
+
+
+def test_entries_that_nobody_probes_are_dropped_before_any_shuffle(spark):
+    entries, wanted = (spark.range(n_rows).select("id", F.xxhash64("id").alias("key")) for n_rows in (400_000, 2_000))
+    before = bytes_shuffled(spark)
+    kept = sorted(row.id for row in rows(roughly_among(entries, wanted, "key")))
+    assert kept[:2_000] == list(range(2_000)) and len(kept) < 2_100
+    assert bytes_shuffled(spark) - before < 400_000

@@ -13,34 +13,39 @@ its highest layer. A version of the index is a folder of tables:
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinsift import storage
-from kinsift.functions.arrays import ranges, to_matrix
+from kinsift.functions.arrays import flatten, owners_of, ranges, runs_of, to_matrix
 from kinsift.functions.evaluation import with_column_once
 from kinsift.functions.hashing import DEFAULT_SEED, seeded_bucket, seeded_uniform
 from kinsift.functions.vectors import lengths
 from kinsift.operators.clustered_table import ClusteredTable, part_count
-from kinsift.operators.joins import broadcast_if_small
+from kinsift.operators.joins import broadcast_if_small, is_small
 from kinsift.operators.neighbor_graph import first_copies, near_links
 from kinsift.operators.ranking import top_rows_per_group
 from kinsift.operators.settings import each_setting
-from kinsift.session import in_parallel, task_count
+from kinsift.session import core_count, in_parallel, task_count
 from kinsift.versions import Versions
 
 # Each layer holds one in so many vectors of the layer below.
 LAYER_RATIO = 12
 # A cell that more walks than this visit in one hop is copied to several tasks.
 VISITS_PER_COPY = 48
+# Walks with up to so many array values in all are broadcast to the cells, which then stay where they lie.
+BROADCAST_WALK_VALUES = 8_000_000
 
 _VISITS_PER_TASK = 2_500
+_SCANS_PER_CORE = 3
 # A node with its vector and links takes about the room of so many narrow rows.
 _NODE_ROWS = 32
 _STEP = "struct<id: bigint, cell: bigint>"
@@ -50,6 +55,7 @@ _NODES = "cell bigint, id bigint, vec array<float>, links array<struct<id: bigin
 # `frontier` of nodes that it measures next.
 _WALK = ["n_links", "beam", "query_id"]
 _FINDS = f"array<struct<distance: double, id: bigint, links: array<{_STEP}>>>"
+_GUEST = [*_WALK, "query_vec", "measured", "finds.distance AS to_beat", "frontier.id AS starts"]
 _VISITED = f"n_links int, beam int, query_id bigint, finds {_FINDS}, measured array<bigint>"
 
 
@@ -159,18 +165,42 @@ def _both_ways(chosen: DataFrame, homes: DataFrame, n_links: int) -> DataFrame:
 
 def _walk_to_the_end(walks: DataFrame, nodes: ClusteredTable) -> DataFrame:
     """Hop until no walk has a frontier. Every hop is stored, so the plan stays short and lost work is one hop's."""
-    ended = []
+    spark, ended, walks = walks.sparkSession, [], storage.materialize_columns(walks)
+    n_values = "sum(size(query_vec) + size(measured) + size(finds) + 2 * size(frontier))"
     while True:
-        walks = storage.materialize_columns(walks)
         ended.append(walks.where("size(frontier) = 0"))
         visits = walks.selectExpr("*", "explode(array_distinct(frontier.cell)) AS cell")
         if not (parts := nodes.parts_of(visits)):
             return reduce(DataFrame.unionByName, ended)
-        walks = _hop(walks.where("size(frontier) > 0"), visits, sum(parts.values()), nodes.read(parts))
-
-
-def _hop(walks: DataFrame, visits: DataFrame, n_visits: int, nodes: DataFrame) -> DataFrame:
-    """Send every walk to its frontier's cells, keep its nearest finds, and make their unmeasured links the frontier."""
+        going, n_visits = walks.where("size(frontier) > 0"), sum(parts.values())
+        if is_small(n_visits) and going.selectExpr(n_values).first()[0] <= BROADCAST_WALK_VALUES:
+            guests = going.selectExpr(*_GUEST, "array_distinct(frontier.cell) AS cells")
+            shipped = spark.sparkContext.broadcast(guests.toArrow().combine_chunks())
+            visited = _visit_in_place(shipped, visits, nodes.read_unsplit(parts, _SCANS_PER_CORE * core_count(spark)))
+            walks = storage.materialize_columns(_move_on(going, visited))
+            shipped.destroy()
+        else:
+            walks = storage.materialize_columns(_move_on(going, _visit_by_shuffle(visits, n_visits, nodes.read(parts))))
+
+
+def _visit_in_place(guests: Broadcast, visits: DataFrame, nodes: DataFrame) -> DataFrame:
+    """What broadcast walks find in their frontiers' cells, each of which lies within one partition of `nodes`."""
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, bounds = flatten(guests.value["cells"])
+        order = np.argsort(wanted)
+        wanted, owners, nearest = wanted[order], owners_of(bounds)[order], {}
+        runs = (batch[run] for batch in batches for run in runs_of(batch["cell"].to_numpy()))
+        for cell, pieces in groupby(runs, lambda run: run["cell"][0].as_py()):
+            visitors = guests.value.take(owners[wanted.searchsorted(cell) : wanted.searchsorted(cell, "right")])
+            yield from _walk_within_cell(visitors, pa.Table.from_batches(pieces), nearest).to_batches()
+
+    cells = nodes.join(F.broadcast(visits.select("cell").distinct()), "cell")
+    return cells.sortWithinPartitions("cell").mapInArrow(visit, _VISITED)
+
+
+def _visit_by_shuffle(visits: DataFrame, n_visits: int, nodes: DataFrame) -> DataFrame:
+    """What any number of walks find in their frontiers' cells."""
     n_copies = F.ceil(F.count("*") / VISITS_PER_COPY).alias("n_copies")
     loads = broadcast_if_small(visits.groupBy("cell").agg(n_copies), n_visits)
     cells = nodes.join(loads, "cell")
@@ -178,16 +208,16 @@ def _hop(walks: DataFrame, visits: DataFrame, n_visits: int, nodes: DataFrame) -
     guests = visits.join(loads, "cell").select(
         F.col("cell").alias("visited_cell"),
         seeded_bucket(0, F.col("n_copies"), *_WALK).alias("visited_copy"),
-        *_WALK,
-        "query_vec",
-        "measured",
-        F.col("finds.distance").alias("to_beat"),
-        F.col("frontier.id").alias("starts"),
+        *map(F.expr, _GUEST),
     )
-    n_tasks = task_count(walks.sparkSession, n_visits, _VISITS_PER_TASK)
+    n_tasks = task_count(visits.sparkSession, n_visits, _VISITS_PER_TASK)
     guests = guests.repartition(n_tasks, "visited_cell", "visited_copy").groupBy("visited_cell", "visited_copy")
     cells = cells.repartition(n_tasks, "cell", "copy").groupBy("cell", "copy")
-    visited = guests.cogroup(cells).applyInArrow(_walk_within_cell, _VISITED)
+    return guests.cogroup(cells).applyInArrow(lambda some, cell: _walk_within_cell(some, cell, {}), _VISITED)
+
+
+def _move_on(walks: DataFrame, visited: DataFrame) -> DataFrame:
+    """Keep every walk's nearest finds, and make their unmeasured links the frontier."""
     merged = (
         walks.drop("frontier")
         .unionByName(visited, allowMissingColumns=True)
@@ -203,8 +233,11 @@ def _hop(walks: DataFrame, visits: DataFrame, n_visits: int, nodes: DataFrame) -
     return opened.selectExpr(*merged.columns, frontier)
 
 
-def _walk_within_cell(guests: pa.Table, nodes: pa.Table) -> pa.Table:
-    """Let each visiting walk follow the links inside a cell while its finds improve, and list what it measured."""
+def _walk_within_cell(guests: pa.Table, nodes: pa.Table, nearest: dict[tuple, np.ndarray]) -> pa.Table:
+    """Let each visiting walk follow the links inside a cell while its finds improve, and list what it measured.
+
+    `nearest` keeps each walk's best distances over the cells of one hop. Finds beyond those are not passed on.
+    """
     nodes = nodes.sort_by("id")
     ids, vectors, all_links = nodes["id"].to_numpy(), to_matrix(nodes["vec"]), nodes["links"].combine_chunks()
     links, bounds = all_links.flatten(), all_links.offsets.to_numpy()
@@ -220,8 +253,9 @@ def _walk_within_cell(guests: pa.Table, nodes: pa.Table) -> pa.Table:
 
     targets, ranks = rows_of(links.field("id").to_numpy()), links.field("rank").to_numpy()
     found, found_distances, followed, measured = [], [], [], []
-    columns = ("n_links", "beam", "query_vec", "measured", "to_beat", "starts")
-    for n_links, beam, query, earlier, distances, starts in zip(*(guests[name].to_numpy() for name in columns)):
+    columns = (guests[name].to_numpy() for name in (*_WALK, "query_vec", "measured", "to_beat", "starts"))
+    for n_links, beam, query_id, query, earlier, distances, starts in zip(*columns):
+        known = nearest.get(walk := (n_links, beam, query_id), distances)
         is_open = np.ones(len(ids) + 1, bool)
         is_open[rows_of(earlier)] = is_open[-1] = False
         was_open, best, ahead = is_open.copy(), np.full(len(distances), -1), rows_of(starts)
@@ -231,9 +265,11 @@ def _walk_within_cell(guests: pa.Table, nodes: pa.Table) -> pa.Table:
             kept = np.argsort(distances, kind="stable")[:beam]
             best, distances = np.append(best, ahead)[kept], distances[kept]
             ahead = targets[links_of(best[kept >= n_earlier], n_links)]
-        found.append(ids[best[best >= 0]])
-        found_distances.append(distances[best >= 0])
-        for row in best[best >= 0]:
+        nearest[walk] = np.sort(np.append(known, distances[best >= 0]))[:beam]
+        is_find = (best >= 0) & (distances <= nearest[walk].max(initial=0))
+        found.append(ids[best[is_find]])
+        found_distances.append(distances[is_find])
+        for row in best[is_find]:
             followed.append(bounds[row] + np.flatnonzero(ranks[bounds[row] : bounds[row + 1]] <= n_links))
         measured.append(ids[np.flatnonzero(was_open != is_open)])
 

@@ -3,13 +3,15 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from kinsift.functions.bags import MEASURES, Measure
 from kinsift.functions.mates import FiledBags
-from kinsift.operators import exact_search
+from kinsift.operators import exact_search, graph_index
 from kinsift.operators.candidate_scoring import score_bucket_mates
+from kinsift.operators.clustered_table import ClusteredTable
 from kinsift.operators.joins import roughly_among
 from kinsift.operators.minhash_index import MinHashIndex
 from tests.support import assert_same_rows, bag_rows, plan_of, rows, similarity
@@ -119,3 +121,31 @@ def test_entries_that_nobody_probes_are_dropped_before_any_shuffle(spark):
     kept = sorted(row.id for row in rows(roughly_among(entries, wanted, "key")))
     assert kept[:2_000] == list(range(2_000)) and len(kept) < 2_100
     assert bytes_shuffled(spark) - before < 400_000
+
+
+def test_a_few_walks_visit_the_cells_where_they_lie(spark, tmp_path, monkeypatch):
+    graph, queries = graph_index.GraphIndex.build(points(spark, 900, 256), str(tmp_path)), points(spark, 2, 256)
+    assert graph._nodes().read_unsplit(range(graph.params.n_parts), 2).count() == 900
+
+    def walked():
+        before = bytes_shuffled(spark)
+        return sorted(rows(graph.walk(queries, [8], [3]))), bytes_shuffled(spark) - before
+
+    in_place, few_bytes = walked()
+    monkeypatch.setattr(graph_index, "BROADCAST_WALK_VALUES", 0)
+    by_shuffle, many_bytes = walked()
+    assert in_place == by_shuffle and few_bytes < many_bytes / 10
+
+
+def test_unsplit_folders_are_shared_among_tasks(spark, tmp_path):
+    table = ClusteredTable(spark, str(tmp_path), "key bigint", ["key"], 6)
+    for _ in range(2):
+        table.append(spark.range(100).toDF("key"))
+    placed = rows(table.read_unsplit(range(6), 3).select("key", F.spark_partition_id().alias("task")))
+    assert (len(placed), len(set(placed))) == (200, 100)
+    assert table.read_unsplit(range(6), 3).rdd.getNumPartitions() == 3
+
+
+def points(spark, n_points, width):
+    values = np.random.default_rng(n_points).random((n_points, width), np.float32)
+    return spark.createDataFrame(pa.table({"id": np.arange(n_points), "vec": list(values)}))

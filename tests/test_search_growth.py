@@ -149,3 +149,9 @@ def test_unsplit_folders_are_shared_among_tasks(spark, tmp_path):
 def points(spark, n_points, width):
     values = np.random.default_rng(n_points).random((n_points, width), np.float32)
     return spark.createDataFrame(pa.table({"id": np.arange(n_points), "vec": list(values)}))
+
+
+def test_lists_of_true_neighbors_may_be_longer_than_a_shard(spark, few_vectors_at_a_time):
+    base = spark.range(300, numPartitions=1).selectExpr("id", "array_repeat(float(id), 64) AS vec")
+    found = exact_search.nearest_vectors(base.where("id = 299"), base, 100)
+    assert sorted(rows(found.select("rank", "id"))) == [(rank, 300 - rank) for rank in range(1, 101)]

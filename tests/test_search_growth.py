@@ -14,7 +14,8 @@ from kinsift.operators.candidate_scoring import score_bucket_mates
 from kinsift.operators.clustered_table import ClusteredTable
 from kinsift.operators.joins import roughly_among
 from kinsift.operators.minhash_index import MinHashIndex
-from tests.support import assert_same_rows, bag_rows, plan_of, rows, similarity
+from kinsift.plans.vector_quality import vector_search_sweep
+from tests.support import assert_same_rows, bag_rows, plan_of, rows, similarity, write_source
 from tests.test_bags import families
 
 
@@ -155,3 +156,9 @@ def test_lists_of_true_neighbors_may_be_longer_than_a_shard(spark, few_vectors_a
     base = spark.range(300, numPartitions=1).selectExpr("id", "array_repeat(float(id), 64) AS vec")
     found = exact_search.nearest_vectors(base.where("id = 299"), base, 100)
     assert sorted(rows(found.select("rank", "id"))) == [(rank, 300 - rank) for rank in range(1, 101)]
+
+
+def test_the_angular_sweep_takes_its_truth_from_bounded_shards(spark, tmp_path, few_vectors_at_a_time):
+    base = [tuple(row) for row in rows(points(spark, 80, 128))]
+    source = write_source(tmp_path, base_vectors=base, query_vectors=base[:3])
+    assert [row.accuracy for row in rows(vector_search_sweep(spark, source))] == [1] * 9

@@ -16,7 +16,7 @@ from kinsift.operators.settings import each_setting
 from kinsift.session import in_parallel, task_count
 from kinsift.storage import materialize_counted
 
-_KEYS_PER_TASK = 5_000_000
+_KEYS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -78,9 +78,15 @@ class Sweep:
         )
         n_tasks = task_count(bags.sparkSession, n_bags * n_bands * len(self.key_lengths), _KEYS_PER_TASK)
         signed = bags.repartition(n_tasks, "bag_key").withColumn("values", self._values("bag"))
+        shortest, longest = min(self.key_lengths), max(self.key_lengths)
+        names = [f"value{place}" for place in range(longest)]
+        values = (f"values[band * {longest} + {place}] AS {name}" for place, name in enumerate(names))
+        entries = each_setting(signed, band=range(n_bands)).selectExpr("band", "n_queries", "n_base", *values)
+        further = (F.when(F.col("key_length") > place, F.col(names[place])) for place in range(shortest, longest))
+        # Longer keys only subdivide the buckets of the shortest, so one shuffle serves all lengths.
         per_band = (
-            each_setting(signed, key_length=self.key_lengths, band=range(n_bands))
-            .groupBy("key_length", "band", self._key("values", F.col("band")))
+            each_setting(entries.repartition(n_tasks, "band", *names[:shortest]), key_length=self.key_lengths)
+            .groupBy("key_length", "band", *names[:shortest], *further)
             .agg((F.sum("n_queries") * F.sum("n_base")).alias("n_mates"))
             .groupBy("key_length", "band")
             .agg(F.sum("n_mates").alias("n_collisions"))

@@ -7,13 +7,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from kinsift import storage
 from kinsift.functions.bags import MEASURES, Measure
 from kinsift.functions.mates import FiledBags
 from kinsift.operators import exact_search, graph_index
 from kinsift.operators.candidate_scoring import score_bucket_mates
 from kinsift.operators.clustered_table import ClusteredTable
+from kinsift.operators.copies import distinct_bags, with_bag_key
 from kinsift.operators.joins import roughly_among
 from kinsift.operators.minhash_index import MinHashIndex
+from kinsift.operators.minhash_tuning import Sweep
 from kinsift.plans.vector_quality import vector_search_sweep
 from tests.support import assert_same_rows, bag_rows, plan_of, rows, similarity, write_source
 from tests.test_bags import families
@@ -162,3 +165,15 @@ def test_the_angular_sweep_takes_its_truth_from_bounded_shards(spark, tmp_path,
     base = [tuple(row) for row in rows(points(spark, 80, 128))]
     source = write_source(tmp_path, base_vectors=base, query_vectors=base[:3])
     assert [row.accuracy for row in rows(vector_search_sweep(spark, source))] == [1] * 9
+
+
+def test_further_key_lengths_of_a_sweep_shuffle_no_more_entries(spark):
+    bags = bag_rows(spark, {number: range(9 * number, 9 * number + 9) for number in range(600)})
+    bags = storage.materialize(distinct_bags(with_bag_key(bags)))
+
+    def shuffled_for(key_lengths):
+        before = bytes_shuffled(spark)
+        assert {row.n_collisions for row in rows(Sweep([50], key_lengths)._collisions(bags, bags, 1))} == {600}
+        return bytes_shuffled(spark) - before
+
+    assert shuffled_for([2, 3, 4]) < 1.2 * shuffled_for([2, 4])

@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from kinsift.llm.batches import as_binary, flat_bytes
-from kinsift.storage import save_table, shuffle_files_released
+from kinsift.storage import materialize, save_table, shuffle_files_released
 
 # Changes the weights in place by what it learns from some batches, and returns how many examples they held.
 Learner = Callable[[np.ndarray, Iterator[pa.RecordBatch]], int]
@@ -38,10 +38,11 @@ def mix_in_place(examples: DataFrame, n_replicas: int, weights: np.ndarray, lear
     shipped = examples.sparkSession.sparkContext.broadcast(weights)
     with shuffle_files_released(examples.sparkSession):
         averaged = _mean_changes(examples, n_replicas, shipped, weights.size, learn)
-        averaged = averaged.repartition(-(-weights.size // (_PART_SLICES * _SLICE_WEIGHTS))).toArrow()
+        # Stored, the parts can be fetched one at a time, and none depends on the weights that they are added to.
+        averaged = materialize(averaged.repartition(-(-weights.size // (_PART_SLICES * _SLICE_WEIGHTS))))
     shipped.destroy()
-    for number, changes in zip(averaged["slice"].to_pylist(), averaged["changes"]):
-        weights[number * _SLICE_WEIGHTS : (number + 1) * _SLICE_WEIGHTS] += np.frombuffer(changes.as_py(), np.float32)
+    for number, changes in averaged.toLocalIterator():
+        weights[number * _SLICE_WEIGHTS : (number + 1) * _SLICE_WEIGHTS] += np.frombuffer(changes, np.float32)
 
 
 def _mean_changes(examples: DataFrame, n_replicas: int, shipped: Broadcast, size: int, learn: Learner) -> DataFrame:

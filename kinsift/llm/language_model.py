@@ -1,7 +1,7 @@
 """Training a hashed maximum-entropy language model on a whole corpus, and scoring texts with it.
 
-The context weights have a fixed size and are broadcast. The vocabulary numbers every word and stays a table: its
-commonest words are broadcast too, and the rest, which are rare and so make no hot keys, are looked up by a join.
+The context weights have a fixed size and lie in a shared file. The vocabulary numbers every word and stays a table: its
+commonest words are broadcast, and the rest, which are rare and so make no hot keys, are looked up by a join.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kinsift.functions.hashing import seeded_bucket, seeded_hash
 from kinsift.llm.batches import as_lists, distinct, row_chunks, run_sums
 from kinsift.llm.maxent import N_OWN_SUBCLASSES, N_SUBCLASSES, ContextModel, MaxEntParams, NumberedTexts, Tokens
-from kinsift.llm.training import load_weights, mix_in_place, save_large_weights
+from kinsift.llm.training import SharedWeights, load_weights, mix_in_place, save_large_weights
 from kinsift.llm.word_tree import SMOOTHING, WordTree
 from kinsift.llm.workers import WorkerObject
 from kinsift.operators.joins import is_small
@@ -29,9 +29,11 @@ from kinsift.operators.ranking import number_rows
 from kinsift.storage import (
     load_params,
     materialize_columns,
+    output_folder,
     require_unused,
     save_params,
     save_table,
+    scratch_folder,
     shuffle_files_released,
 )
 
@@ -61,17 +63,19 @@ class LanguageModel:
         """
         require_unused(docs.sparkSession, path)
         counted = docs.select("text").mapInArrow(_count_tokens, _COUNTS).groupBy("word", "spelling")
-        with shuffle_files_released(docs.sparkSession):
-            counts = materialize_columns(counted.agg(F.sum("count").alias("count")))
+        with shuffle_files_released(docs.sparkSession), scratch_folder(docs.sparkSession) as scratch:
+            counts = materialize_columns(counted.agg(F.sum("count").alias("count")), f"{scratch}/counts")
             vocabulary = save_table(_number_words(counts), f"{path}/vocabulary")
         model = cls(vocabulary, params, params.blank_weights())
         summary = model._summary
         learn = partial(_learn, ContextModel(summary.tree, params.table_bits), summary.width, params.learning_rate)
         n_replicas = math.ceil(summary.n_tokens / params.n_steps / TOKENS_PER_REPLICA)
-        drawn = model._number_frequent(docs, seeded_hash(params.seed, "doc_id", "text").alias("draw"))
-        for step in range(params.n_steps):
-            share = model._number_rare(drawn.where(seeded_bucket(params.seed, params.n_steps, "draw") == step))
-            mix_in_place(share, n_replicas, model.weights, learn)
+        draw = seeded_hash(params.seed, "doc_id", "text").alias("draw")
+        with scratch_folder(docs.sparkSession) as scratch:
+            drawn = model._number_frequent(docs, draw, f"{scratch}/texts")
+            for step in range(params.n_steps):
+                share = model._number_rare(drawn.where(seeded_bucket(params.seed, params.n_steps, "draw") == step))
+                mix_in_place(share, n_replicas, model.weights, learn)
         save_large_weights(docs.sparkSession, model.weights, f"{path}/weights")
         save_params(docs.sparkSession, params, f"{path}/params")
         return model
@@ -96,7 +100,8 @@ class LanguageModel:
         token. Null and repeated ids and rows are scored one by one, other columns are ignored, and an empty table
         stays empty.
         """
-        scorer = WorkerObject(docs.sparkSession, _Scorer, self._summary, self.weights, self.params.table_bits)
+        shared = SharedWeights.write(docs.sparkSession, self.weights, output_folder(docs.sparkSession, None))
+        scorer = WorkerObject(docs.sparkSession, _Scorer, self._summary, shared, self.params.table_bits)
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with scorer.held() as built:
@@ -105,7 +110,7 @@ class LanguageModel:
         numbered = self._number_rare(self._number_frequent(docs, F.col("doc_id")))
         return numbered.mapInArrow(score_batches, f"doc_id {dict(numbered.dtypes)['doc_id']}, {_SCORES}")
 
-    def _number_frequent(self, docs: DataFrame, key: Column) -> DataFrame:
+    def _number_frequent(self, docs: DataFrame, key: Column, path: str | None = None) -> DataFrame:
         """Store each text's `key`, a unique `row` and its packed `numbers`, with its `rare` words as unknown ones."""
         summary, frequent = self._summary, self.vocabulary.where(F.col("count") >= self._summary.least_frequent)
         words, numbers = (column.to_numpy() for column in frequent.select("word", "number").toArrow())
@@ -113,7 +118,7 @@ class LanguageModel:
         numberer = WorkerObject(docs.sparkSession, _Numberer, words, numbers, unknown, summary.width)
         partly = docs.select(key, numberer.map("text", _Numberer.number, _PARTLY_NUMBERED).alias("text"))
         partly = partly.select("*", "text.*").drop("text")
-        return materialize_columns(partly.withColumn("row", F.monotonically_increasing_id()))
+        return materialize_columns(partly.withColumn("row", F.monotonically_increasing_id()), path)
 
     def _number_rare(self, partly: DataFrame) -> DataFrame:
         """Replace the `rare` words by the places and numbers of those `found` in the vocabulary, null if none is."""
@@ -176,9 +181,9 @@ class _Numberer:
 
 
 class _Scorer:
-    def __init__(self, summary: _Summary, weights: np.ndarray, table_bits: int) -> None:
+    def __init__(self, summary: _Summary, weights: SharedWeights, table_bits: int) -> None:
         self._width, self._base_mass = summary.width, summary.n_tokens + SMOOTHING * (summary.n_words + 1)
-        self._weights, self._context = weights, ContextModel(summary.tree, table_bits)
+        self._weights, self._context = weights.read(), ContextModel(summary.tree, table_bits)
 
     def score(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         """The scores of numbered texts."""

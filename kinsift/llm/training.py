@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from kinsift.llm.batches import as_binary, flat_bytes
-from kinsift.storage import materialize, save_table, shuffle_files_released
+from kinsift.storage import arrow_location, full_path, save_table, scratch_folder, shuffle_files_released
 
 # Changes the weights in place by what it learns from some batches, and returns how many examples they held.
 Learner = Callable[[np.ndarray, Iterator[pa.RecordBatch]], int]
@@ -19,6 +20,35 @@ MOST_REPLICAS = 1_024
 
 _SLICE_WEIGHTS = 2**14
 _PART_SLICES = 64
+_CACHE_LINE_BYTES = 64
+
+
+@dataclass(frozen=True)
+class SharedWeights:
+    """Flat 32-bit weights in one file that all tasks read. A broadcast would put a copy on every executor's disk."""
+
+    folder: str
+    n_bytes: int
+
+    @classmethod
+    def write(cls, spark: SparkSession, weights: np.ndarray, folder: str) -> SharedWeights:
+        """Store weights in a new folder that every executor can reach."""
+        shared = cls(full_path(spark, folder), weights.nbytes)
+        file_system, location = arrow_location(shared.folder)
+        file_system.create_dir(location)
+        with file_system.open_output_stream(f"{location}/weights") as stream:
+            stream.write(weights)
+        return shared
+
+    def read(self) -> np.ndarray:
+        """A copy of the weights. It starts on a cache line, so that a row of 16 does not straddle two."""
+        room = np.empty(self.n_bytes + _CACHE_LINE_BYTES, np.uint8)
+        aligned = room[-room.ctypes.data % _CACHE_LINE_BYTES :][: self.n_bytes]
+        file_system, location = arrow_location(self.folder)
+        with file_system.open_input_file(f"{location}/weights") as file:
+            if file.readinto(aligned) != self.n_bytes:
+                raise OSError(f"the weights in {self.folder} are incomplete")
+        return aligned.view(np.float32)
 
 
 def mixing_step(examples: DataFrame, n_replicas: int, weights: np.ndarray, learn: Learner) -> np.ndarray:
@@ -28,32 +58,34 @@ def mixing_step(examples: DataFrame, n_replicas: int, weights: np.ndarray, learn
     copy of the weights is broadcast and one comes back. A lost task is simply repeated.
     """
     shipped = examples.sparkSession.sparkContext.broadcast(weights)
-    averaged = _mean_changes(examples, n_replicas, shipped, weights.size, learn).toArrow().sort_by("slice")
+    averaged = _mean_changes(examples, n_replicas, lambda: shipped.value.copy(), learn).toArrow().sort_by("slice")
     shipped.destroy()
     return weights + _floats(averaged["changes"]).reshape(weights.shape) if len(averaged) else weights
 
 
 def mix_in_place(examples: DataFrame, n_replicas: int, weights: np.ndarray, learn: Learner) -> None:
     """Like `mixing_step`, for flat weights too large to copy freely: the changes are fetched and added part by part."""
-    shipped = examples.sparkSession.sparkContext.broadcast(weights)
-    with shuffle_files_released(examples.sparkSession):
-        averaged = _mean_changes(examples, n_replicas, shipped, weights.size, learn)
-        # Stored, the parts can be fetched one at a time, and none depends on the weights that they are added to.
-        averaged = materialize(averaged.repartition(-(-weights.size // (_PART_SLICES * _SLICE_WEIGHTS))))
-    shipped.destroy()
-    for number, changes in averaged.toLocalIterator():
-        weights[number * _SLICE_WEIGHTS : (number + 1) * _SLICE_WEIGHTS] += np.frombuffer(changes, np.float32)
-
-
-def _mean_changes(examples: DataFrame, n_replicas: int, shipped: Broadcast, size: int, learn: Learner) -> DataFrame:
-    bounds = _slice_bounds(size)
-
+    spark = examples.sparkSession
+    with scratch_folder(spark) as scratch:
+        shared = SharedWeights.write(spark, weights, f"{scratch}/before")
+        with shuffle_files_released(spark):
+            _mean_changes(examples, n_replicas, shared.read, learn).write.parquet(f"{scratch}/changes")
+        file_system, location = arrow_location(f"{scratch}/changes")
+        for name in pq.ParquetDataset(location, file_system).files:
+            with pq.ParquetFile(name, filesystem=file_system) as file:
+                for row in (row for part in file.iter_batches(_PART_SLICES) for row in part.to_pylist()):
+                    first = row["slice"] * _SLICE_WEIGHTS
+                    weights[first : first + _SLICE_WEIGHTS] += np.frombuffer(row["changes"], np.float32)
+
+
+def _mean_changes(examples: DataFrame, n_replicas: int, copy: Callable[[], np.ndarray], learn: Learner) -> DataFrame:
     def run_replica(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shipped.value.copy()
+        own = copy()
         if n_examples := learn(own, batches):
-            changes = as_binary((own - shipped.value).ravel(), bounds)
-            numbers = np.arange(len(changes))
-            yield pa.record_batch({"slice": numbers, "n": np.full(len(changes), n_examples), "changes": changes})
+            own -= copy()
+            changes = as_binary(own.ravel(), _slice_bounds(own.size))
+            columns = {"slice": np.arange(len(changes)), "n": np.full(len(changes), n_examples), "changes": changes}
+            yield from pa.table(columns).to_batches(_PART_SLICES)
 
     def average(replicas: pa.Table) -> pa.Table:
         replicas = replicas.sort_by("changes")
@@ -74,14 +106,14 @@ def save_weights(spark: SparkSession, weights: np.ndarray, path: str) -> None:
 
 def save_large_weights(spark: SparkSession, weights: np.ndarray, path: str) -> None:
     """Like `save_weights`, for flat weights too large to be sent inside a task's description."""
-    shipped, bounds = spark.sparkContext.broadcast(weights), _slice_bounds(weights.size)
+    with scratch_folder(spark) as scratch:
+        shared, bounds = SharedWeights.write(spark, weights, scratch), _slice_bounds(weights.size)
 
-    def parts(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = as_binary(shipped.value, bounds)
-        yield from pa.table({"slice": np.arange(len(slices)), "weights": slices}).to_batches(_PART_SLICES)
+        def parts(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            slices = as_binary(shared.read(), bounds)
+            yield from pa.table({"slice": np.arange(len(slices)), "weights": slices}).to_batches(_PART_SLICES)
 
-    save_table(spark.range(1, numPartitions=1).mapInArrow(parts, "slice bigint, weights binary"), path)
-    shipped.destroy()
+        save_table(spark.range(1, numPartitions=1).mapInArrow(parts, "slice bigint, weights binary"), path)
 
 
 def load_weights(spark: SparkSession, path: str) -> np.ndarray:

@@ -1,9 +1,15 @@
 """Parameter mixing for weights that are too large to copy freely."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
-from kinsift.llm.training import mix_in_place
+from kinsift.llm.language_model import LanguageModel
+from kinsift.llm.maxent import MaxEntParams
+from kinsift.llm.training import SharedWeights, mix_in_place
+from kinsift.storage import shared_folder
+from tests.llm.corpus import documents
 
 
 def test_changes_are_added_without_being_collected_whole(spark, monkeypatch):
@@ -16,3 +22,28 @@ def test_changes_are_added_without_being_collected_whole(spark, monkeypatch):
         monkeypatch.setattr(type(examples), method, lambda _: pytest.fail("all changes were fetched at once"))
     mix_in_place(examples, 2, weights, learn)
     assert np.array_equal(weights, 1 + np.arange(len(weights)) % 5)
+
+
+def test_training_broadcasts_no_weights_and_keeps_nothing_of_its_steps(spark, tmp_path, monkeypatch):
+    def stored():
+        shuffles = Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*.data")
+        return {*shuffles, *Path(shared_folder(spark)).rglob("part-*")}
+
+    def checked(value):
+        assert not isinstance(value, np.ndarray)
+        return broadcast(value)
+
+    broadcast, before = spark.sparkContext.broadcast, stored()
+    monkeypatch.setattr(spark.sparkContext, "broadcast", checked)
+    texts = (" ".join(map(str, words)) for words in np.random.default_rng(0).integers(0, 50, (100, 1_000)))
+    docs = documents(spark, [(number, text, None) for number, text in enumerate(texts)])
+    LanguageModel.train(docs, str(tmp_path), MaxEntParams(table_bits=12))
+    assert sum(path.stat().st_size for path in stored() - before) < 20_000
+
+
+def test_shared_weights_come_back_whole_and_aligned(spark, tmp_path):
+    weights = np.arange(100_003, dtype=np.float32)
+    copy = SharedWeights.write(spark, weights, str(tmp_path)).read()
+    assert np.array_equal(copy, weights) and copy.ctypes.data % 64 == 0
+    with pytest.raises(OSError, match="incomplete"):
+        SharedWeights(f"file:{tmp_path}", weights.nbytes + 4).read()

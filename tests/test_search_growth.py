@@ -15,7 +15,7 @@ from kinsift.operators.candidate_scoring import score_bucket_mates
 from kinsift.operators.clustered_table import ClusteredTable
 from kinsift.operators.copies import distinct_bags, with_bag_key
 from kinsift.operators.joins import roughly_among
-from kinsift.operators.minhash_index import MinHashIndex
+from kinsift.operators.minhash_index import MinHashIndex, MinHashParams
 from kinsift.operators.minhash_tuning import Sweep
 from kinsift.plans.vector_quality import vector_search_sweep
 from tests.support import assert_same_rows, bag_rows, plan_of, rows, similarity, write_source
@@ -177,3 +177,22 @@ def test_further_key_lengths_of_a_sweep_shuffle_no_more_entries(spark):
         return bytes_shuffled(spark) - before
 
     assert shuffled_for([2, 3, 4]) < 1.2 * shuffled_for([2, 4])
+
+
+def apart(numbers):
+    """Bags that have nothing in common."""
+    return {number: range(9 * number, 9 * number + 9) for number in numbers}
+
+
+def test_an_insert_beyond_one_broadcast_does_not_shuffle_the_entries_of_the_index(spark, tmp_path, monkeypatch):
+    def shuffled_by_insert(n_tables):
+        params, added = MinHashParams(n_tables=n_tables), bag_rows(spark, apart([5_000, 5_001]))
+        index = MinHashIndex.build(bag_rows(spark, apart(range(1_000))), str(tmp_path / str(n_tables)), params)
+        before = bytes_shuffled(spark)
+        index.insert(added)
+        n_bytes = bytes_shuffled(spark) - before
+        assert index.entries().count() == 1_002 * n_tables
+        return n_bytes
+
+    monkeypatch.setattr("kinsift.operators.joins.BROADCAST_ROWS", 0)
+    assert shuffled_by_insert(50) < 1.5 * shuffled_by_insert(1)

@@ -11,6 +11,8 @@ from kinsift.storage import stored_size
 # Stored bytes that are worth a task of their own, and bytes above which a file is sure to be read by several tasks.
 _SMALLEST_SHARE = 128 * 1024
 _SPLITTABLE_SHARE = 128 * 1024 * 1024
+# The stored bytes that one task takes apart. Grouping the words of a text takes many times the room of the text.
+TAKEN_APART_SHARE = 4 * 1024 * 1024
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -20,8 +22,12 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def spread_by(rows: DataFrame, key: str) -> DataFrame:
-    """Partition rows by a unique key before they are taken apart, which is cheaper than shuffling the parts."""
-    n_tasks = _deserved_tasks(rows)
+    """Partition rows by a unique key before they are taken apart, which is cheaper than shuffling the parts.
+
+    Adaptive execution would size the tasks by the whole rows, and their parts would then outgrow a task's memory.
+    """
+    n_shares = stored_size(rows)[1] // TAKEN_APART_SHARE
+    n_tasks = n_shares if n_shares > core_count(rows.sparkSession) else _deserved_tasks(rows)
     return rows.repartition(n_tasks, key) if n_tasks else rows.repartition(key)
 
 

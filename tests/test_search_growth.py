@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kinsift import storage
 from kinsift.functions.bags import MEASURES, Measure
 from kinsift.functions.mates import FiledBags
-from kinsift.operators import exact_search, graph_index
+from kinsift.operators import exact_search, graph_index, partitioning
 from kinsift.operators.candidate_scoring import score_bucket_mates
 from kinsift.operators.clustered_table import ClusteredTable
 from kinsift.operators.copies import distinct_bags, with_bag_key
@@ -196,3 +196,11 @@ def test_an_insert_beyond_one_broadcast_does_not_shuffle_the_entries_of_the_inde
 
     monkeypatch.setattr("kinsift.operators.joins.BROADCAST_ROWS", 0)
     assert shuffled_by_insert(50) < 1.5 * shuffled_by_insert(1)
+
+
+def test_tasks_that_take_rows_apart_grow_in_number_with_the_table(spark, tmp_path, monkeypatch):
+    texts = storage.save_table(spark.range(2_000).selectExpr("id", "md5(string(id)) AS text"), str(tmp_path))
+    n_shares = 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(partitioning, "TAKEN_APART_SHARE", storage.stored_size(texts)[1] // n_shares)
+    dealt = partitioning.spread_by(texts, "id")
+    assert dealt.rdd.getNumPartitions() >= n_shares and dealt.count() == 2_000

@@ -4,6 +4,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,3 +205,34 @@ def test_tasks_that_take_rows_apart_grow_in_number_with_the_table(spark, tmp_pat
     monkeypatch.setattr(partitioning, "TAKEN_APART_SHARE", storage.stored_size(texts)[1] // n_shares)
     dealt = partitioning.spread_by(texts, "id")
     assert dealt.rdd.getNumPartitions() >= n_shares and dealt.count() == 2_000
+
+
+def test_many_queries_get_the_same_mates_without_regrouping_the_entries(spark, tmp_path, monkeypatch):
+    bags = bag_rows(spark, {number: [number, number, number + 1, number + 2] for number in range(1_000)})
+    index = MinHashIndex.build(bags.where("id < 900"), str(tmp_path), MinHashParams("minmax"))
+    index.update(bags.where("id >= 900"), spark.range(10))
+
+    def searched(lookups_per_part):
+        monkeypatch.setattr("kinsift.operators.minhash_index.LOOKUPS_PER_PART", lookups_per_part)
+        before = bytes_shuffled(spark)
+        return sorted(rows(index.matches(bags))), bytes_shuffled(spark) - before
+
+    (scanned, few_bytes), (looked_up, many_bytes) = searched(1), searched(1_000)
+    assert scanned == looked_up and {row.id for row in scanned} == set(range(10, 1_000))
+    assert few_bytes < many_bytes / 10
+
+
+def test_an_index_saved_without_values_beside_its_bags_is_searched_by_its_entries(spark, tmp_path, monkeypatch):
+    bags = bag_rows(spark, apart(range(5)))
+    MinHashIndex.build(bags, str(tmp_path / "new"))
+    for path in (tmp_path / "new").rglob("[!.]*"):
+        target = tmp_path / "old" / path.relative_to(tmp_path / "new")
+        target.parent.mkdir(parents=True, exist_ok=True)
+        if path.suffix == ".parquet":
+            table = pq.ParquetFile(path).read()
+            pq.write_table(table.select([name for name in table.column_names if "values" not in name]), target)
+        elif path.is_file():
+            target.touch()
+    monkeypatch.setattr("kinsift.operators.minhash_index.LOOKUPS_PER_PART", 0)
+    found = MinHashIndex.open(spark, str(tmp_path / "old")).matches(bags)
+    assert sorted(rows(found)) == [(number, number, 1) for number in range(5)]

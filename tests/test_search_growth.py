@@ -236,3 +236,21 @@ def test_an_index_saved_without_values_beside_its_bags_is_searched_by_its_entrie
     monkeypatch.setattr("kinsift.operators.minhash_index.LOOKUPS_PER_PART", 0)
     found = MinHashIndex.open(spark, str(tmp_path / "old")).matches(bags)
     assert sorted(rows(found)) == [(number, number, 1) for number in range(5)]
+
+
+@pytest.mark.parametrize("measure", ["jaccard", "minmax", "weighted_minmax"])
+def test_the_best_mates_are_found_without_scoring_most_others(spark, measure):
+    chance, weights = np.random.default_rng(0), [0.1 + element % 7 for element in range(1_000)]
+    bags = dict(enumerate(chance.integers(0, 1_000, (300, 25)).tolist()))
+    shard = bag_rows(spark, bags, weights).withColumn("buckets", F.lit([1, 2])).toArrow()
+
+    def scored(k):
+        table = np.full((300, 300), -1.0)
+        for owners, mates, scores in FiledBags(shard, MEASURES[measure]).mates(shard, np.zeros(300), k):
+            table[owners, mates] = scores
+        return table
+
+    every, few = scored(None), scored(3)
+    is_best = every >= np.sort(every)[:, [-3]]
+    assert (every >= 0).all() and np.array_equal(few[is_best], every[is_best])
+    assert (few >= 0).mean() < 0.2

@@ -49,8 +49,8 @@ from kinsift.storage import (
 _DISTINCT = "ids array<bigint>, vec array<float>, keys array<bigint>"
 _MATES = "query_id bigint, ids array<bigint>, distance double"
 # A scan looks for mates among so many pairs at a time, and measures so many at a time.
-_MATCHED_PAIRS = 2**23
-_MEASURED_PAIRS = 2**12
+_MATCHED_PAIRS = 2**19
+_MEASURED_PAIRS = 2**11
 
 
 @dataclass(frozen=True)
@@ -248,8 +248,8 @@ def _scan(queries: pa.Table, metric: Metric, mask: int, batches: Iterator[pa.Rec
         for order, probed, filed in zip(orders, probes, keys.T & mask):
             starts, ends = probed.searchsorted(filed), probed.searchsorted(filed, "right")
             are_mates[np.repeat(np.arange(len(stored)), ends - starts), order[ranges(starts, ends - starts)]] = True
-        pairs = np.argwhere(are_mates)
-        for rows, askers in map(np.transpose, _pieces(pairs, _MEASURED_PAIRS)):
+        for pairs in _pieces(np.flatnonzero(are_mates), _MEASURED_PAIRS):
+            rows, askers = np.divmod(pairs, len(queries))
             columns = {"query_id": query_ids[askers], "ids": stored["ids"].take(rows)}
             columns["distance"] = distances_of(query_vectors[askers], vectors[rows], metric)
             if mask != -1:

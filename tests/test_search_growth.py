@@ -1,5 +1,6 @@
 """Searches whose stored data and memory stay in proportion to their input, with the results of brute force."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from kinsift import storage
 from kinsift.functions.bags import MEASURES, Measure
 from kinsift.functions.mates import FiledBags
-from kinsift.operators import exact_search, graph_index, partitioning
+from kinsift.operators import exact_search, graph_index, partitioning, vector_index
 from kinsift.operators.candidate_scoring import score_bucket_mates
 from kinsift.operators.clustered_table import ClusteredTable
 from kinsift.operators.copies import distinct_bags, with_bag_key
@@ -254,3 +255,15 @@ def test_the_best_mates_are_found_without_scoring_most_others(spark, measure):
     is_best = every >= np.sort(every)[:, [-3]]
     assert (every >= 0).all() and np.array_equal(few[is_best], every[is_best])
     assert (few >= 0).mean() < 0.2
+
+
+def test_a_scan_of_one_crowded_bucket_holds_few_pairs_at_a_time():
+    vectors = list(np.random.default_rng(0).random((10_000, 4), np.float32))
+    stored = pa.record_batch({"id": np.arange(10_000), "vec": vectors, "keys": [[7]] * 10_000})
+    queries = pa.table(stored[:400].columns, ["query_id", "query_vec", "query_keys"])
+    tracemalloc.start()
+    try:
+        assert sum(map(len, vector_index._scan(queries, "euclidean", -1, [stored]))) == 4_000_000
+        assert tracemalloc.get_traced_memory()[1] < 30_000_000
+    finally:
+        tracemalloc.stop()

@@ -10,6 +10,7 @@ The index is a folder of tables:
 
 from __future__ import annotations
 
+import itertools
 import math
 import statistics
 from collections.abc import Iterator, Sequence
@@ -48,9 +49,11 @@ from kinsift.storage import (
 
 _DISTINCT = "ids array<bigint>, vec array<float>, keys array<bigint>"
 _MATES = "query_id bigint, ids array<bigint>, distance double"
+_TALLIES = "query_id bigint, key_length int, tables_needed bigint, distance double, n_candidates bigint"
 # A scan looks for mates among so many pairs at a time, and measures so many at a time.
 _MATCHED_PAIRS = 2**19
 _MEASURED_PAIRS = 2**11
+_BATCHES_PER_TALLY = 16
 
 
 @dataclass(frozen=True)
@@ -169,25 +172,19 @@ class VectorIndex:
         """
         if self._family_name() != "angular":
             raise ValueError("only angular keys can be shortened")
-        found = self._candidates(queries, None, mask=2 ** min(key_lengths) - 1)
-        agreeing = "transform(differences, bits -> (bits & (shiftleft(1L, key_length) - 1)) = 0)"
-        by_band = (
-            each_setting(found, key_length=key_lengths)
-            .groupBy("query_id", "key_length", F.expr(f"array_position({agreeing}, true) AS tables_needed"))
-            .agg(F.min("distance").alias("distance"), F.sum(F.size("ids")).alias("n_candidates"))
-        )
         return (
-            each_setting(by_band, n_tables=table_counts)
-            .where("tables_needed BETWEEN 1 AND n_tables")
+            each_setting(self._candidates(queries, None, key_lengths), n_tables=table_counts)
+            .where("tables_needed <= n_tables")
             .groupBy("n_tables", "key_length", "query_id")
             .agg(F.min("distance").alias("distance"), F.sum("n_candidates").alias("n_candidates"))
         )
 
-    def _candidates(self, queries: DataFrame, metric: Metric | None, mask: int = -1) -> DataFrame:
+    def _candidates(self, queries: DataFrame, metric: Metric | None, key_lengths: Sequence[int] = ()) -> DataFrame:
         """`query_id`, `distance` and ascending `ids`: all bucket mates, with the copies in a batch measured once.
 
-        With a `mask`, keys need to agree in those bits only, and `differences` has the bits in which they differ.
+        With `key_lengths`, keys need to agree in so many first bits only, and tasks pass on just a `_tally` of mates.
         """
+        mask = 2 ** min(key_lengths) - 1 if key_lengths else -1
         metric = metric or ("manhattan" if self._family_name() == "manhattan" else "euclidean")
         queries, totals = materialize_measured(
             self._keyed(queries).toDF("query_id", "query_vec", "query_keys"),
@@ -196,8 +193,12 @@ class VectorIndex:
         )
         if totals["n_keys"] + totals["n_values"] <= exact_search.BROADCAST_VALUES:
             shared = self.spark.sparkContext.broadcast(queries.toArrow())
-            schema = _MATES if mask == -1 else f"{_MATES}, differences array<bigint>"
-            return self._stored().mapInArrow(lambda batches: _scan(shared.value, metric, mask, batches), schema)
+
+            def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                found = _scan(shared.value, metric, mask, batches)
+                return _tally(key_lengths, found) if key_lengths else found
+
+            return self._stored().mapInArrow(scan, _TALLIES if key_lengths else _MATES)
 
         distinct = materialize(self._stored().mapInArrow(_collapse_copies, _DISTINCT).withColumn("id", F.col("ids")[0]))
         key = F.xxhash64("band", F.col("bucket").bitwiseAND(mask)).alias("key")
@@ -205,7 +206,8 @@ class VectorIndex:
         mates = bucket_join(_unfold(distinct).select(key, "id"), probes, "key", totals["n_keys"])
         fetched = mates.select("query_id", "id").distinct().join(distinct, "id").join(queries, "query_id")
         differences = F.zip_with("keys", "query_keys", lambda a, b: a.bitwiseXOR(b)).alias("differences")
-        return fetched.select("query_id", "ids", distance("query_vec", "vec", metric).alias("distance"), differences)
+        found = fetched.select("query_id", "ids", distance("query_vec", "vec", metric).alias("distance"), differences)
+        return found.mapInArrow(lambda batches: _tally(key_lengths, batches), _TALLIES) if key_lengths else found
 
     def _family_name(self) -> str | None:
         return self.params.family if isinstance(self.params, VectorHash) else None
@@ -257,5 +259,33 @@ def _scan(queries: pa.Table, metric: Metric, mask: int, batches: Iterator[pa.Rec
             yield pa.record_batch(columns)
 
 
+def _tally(key_lengths: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The least `distance` and the number of mates by query, `key_length` and the first table that finds them."""
+
+    def described(mates: pa.RecordBatch) -> list[np.ndarray]:
+        differences = flatten(mates["differences"])[0].reshape(len(mates), -1)
+        agreeing = (differences & (2**key_length - 1) == 0 for key_length in key_lengths)
+        columns = (column.to_numpy() for column in (mates["query_id"], mates["distance"], mates["ids"].value_lengths()))
+        return [*map(np.copy, columns), *((agree.argmax(axis=1) + 1) * agree.any(axis=1) for agree in agreeing)]
+
+    for some in itertools.batched(map(described, batches), _BATCHES_PER_TALLY):
+        askers, distances, n_copies, *tables_needed = map(np.concatenate, zip(*some))
+        query_ids, askers = np.unique(askers, return_inverse=True)
+        for key_length, needed in zip(key_lengths, tables_needed):
+            cells = needed * len(query_ids) + askers
+            totals = np.bincount(cells, n_copies * (needed > 0)).astype(np.int64)
+            least, filled = np.full(len(totals), np.inf), np.flatnonzero(totals)
+            np.minimum.at(least, cells, distances)
+            yield pa.record_batch(
+                {
+                    "query_id": query_ids[filled % len(query_ids)],
+                    "key_length": np.full(len(filled), key_length, np.int32),
+                    "tables_needed": filled // len(query_ids),
+                    "distance": least[filled],
+                    "n_candidates": totals[filled],
+                }
+            )
+
+
 def _pieces(values: Sequence, size: int) -> Iterator[Sequence]:
     return (values[first : first + size] for first in range(0, len(values), size))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kinsift import storage
 from kinsift.functions.bags import MEASURES, Measure
 from kinsift.functions.mates import FiledBags
+from kinsift.functions.vectors import VectorHash
 from kinsift.operators import exact_search, graph_index, partitioning, vector_index
 from kinsift.operators.candidate_scoring import score_bucket_mates
 from kinsift.operators.clustered_table import ClusteredTable
@@ -267,3 +268,23 @@ def test_a_scan_of_one_crowded_bucket_holds_few_pairs_at_a_time():
         assert tracemalloc.get_traced_memory()[1] < 30_000_000
     finally:
         tracemalloc.stop()
+
+
+def test_short_keys_are_tallied_inside_the_tasks(spark, tmp_path, monkeypatch, any_size):
+    base, params = points(spark, 2_000, 8), VectorHash("angular", 3, 6)
+    index = vector_index.VectorIndex.build(base, str(tmp_path), params)
+    map_in_arrow, mapped = type(base).mapInArrow, []
+
+    def recorded(*arguments):
+        mapped.append(map_in_arrow(*arguments))
+        return mapped[-1]
+
+    monkeypatch.setattr(type(base), "mapInArrow", recorded)
+    found = rows(index.reach_by_setting(base.where("id < 2"), [1, 3], [2, 6]))
+    vectors = np.array([row.vec for row in sorted(rows(base))])
+    keys, expected = params.keys_of(vectors), []
+    for n_tables, key_length, query in product([1, 3], [2, 6], range(2)):
+        mates = vectors[((keys ^ keys[query])[:, :n_tables] % 2**key_length == 0).any(axis=1)]
+        expected.append((n_tables, key_length, query, np.linalg.norm(mates - vectors[query], axis=1).min(), len(mates)))
+    assert_same_rows(found, expected)
+    assert mapped[-1].count() < sum(row.n_candidates for row in found) / 20
